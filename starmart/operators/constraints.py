@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from starmart.functions.text import stored_length
 from starmart.operators.keys import union_all
 from starmart.schema.table import TEXT, TableSpec
 
+# Tables of `rule` and `n_rows` that are empty when all is well.
+Faults = Iterable[DataFrame]
+
 
 class ConstraintViolation(Exception):
     """Rows break a rule of their table."""
@@ -98,61 +101,38 @@ def overlong_texts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """`table_name`, `rule`, `n_rows` for each broken key, required column or foreign key."""
-    parents = {spec.name: rows for spec, rows in tables.items()}
-    return _tally(fault for spec, rows in tables.items() for fault in _faults(spec, rows, parents))
+def violations(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]) -> Faults:
+    """Broken keys, required columns and foreign keys. `parents` holds each parent table's ids."""
+    yield key_violations(spec, rows, spec.primary_key)
+    for column in spec.unique:
+        yield key_violations(spec, rows.where(f"{column} IS NOT NULL"), [column])
+    # Parquet's null counts answer this filter without reading any data.
+    incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in spec.required))
+    yield _labelled(incomplete, spec, "null in a required column")
+    for column, parent in spec.parents.items():
+        orphans = missing_parents(rows, column, parents[parent])
+        yield _labelled(orphans, spec, f"unknown {column}", "n_rows")
 
 
-def primary_key_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Like `violations`, for the primary keys alone."""
-    return _tally(_key_faults(spec, rows) for spec, rows in tables.items())
+def key_violations(spec: TableSpec, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    repeats = rows.groupBy(*key).count().where("count > 1")
+    return _labelled(repeats, spec, f"repeated {', '.join(key)}", "count")
 
 
-def insert_violations(
-    spec: TableSpec, new_rows: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Like `violations`, for the rules that adding `new_rows` to `stored` would break."""
-    faults = list(_faults(spec, new_rows, parents))
-    faults.append(_labelled(new_rows.where(any_too_long(spec.max_lengths)), spec, "length", "1"))
+def insert_violations(spec: TableSpec, new_rows: DataFrame, stored: DataFrame) -> Faults:
+    """What else stops `new_rows` from joining `stored`: over-long texts and keys that are taken."""
+    yield _labelled(new_rows.where(any_too_long(spec.max_lengths)), spec, "text too long")
     for key in (list(spec.primary_key), *([column] for column in spec.unique)):
         clashes = new_rows.join(stored, key, "left_semi")
-        faults.append(_labelled(clashes, spec, f"stored {', '.join(key)}", "1"))
-    return _tally(faults)
-
-
-def _faults(
-    spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]
-) -> Iterator[DataFrame]:
-    """A table's own faults. The first column of each of `parents` is its primary key."""
-    yield _key_faults(spec, rows)
-    nulls = missing_values(rows, spec.required).where("n_null > 0")
-    yield _labelled(nulls, spec, F.concat(F.lit("required "), "column_name"), "n_null")
-    for column in spec.unique:
-        yield _labelled(repeated_values(rows, column, spec.id_column), spec, f"unique {column}")
-    for column, parent_name in spec.parents.items():
-        parent = parents[parent_name]
-        orphans = missing_parents(rows, column, parent.select(parent.columns[0]))
-        yield _labelled(orphans, spec, f"foreign key {column}")
-
-
-def _key_faults(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    return _labelled(primary_key_faults(rows, spec.primary_key), spec, "primary key")
-
-
-def _labelled(
-    found: DataFrame, spec: TableSpec, rule: Column | str, n_rows: str = "n_rows"
-) -> DataFrame:
-    labelled = found.select(F.lit(spec.name), F.lit(rule), F.expr(n_rows))
-    return labelled.toDF("table_name", "rule", "n_rows")
+        yield _labelled(clashes, spec, f"already stored {', '.join(key)}")
 
 
-def _tally(faults: Iterable[DataFrame]) -> DataFrame:
-    return union_all(faults).groupBy("table_name", "rule").agg(F.sum("n_rows").alias("n_rows"))
+def _labelled(found: DataFrame, spec: TableSpec, rule: str, n_rows: str = "1") -> DataFrame:
+    return found.select(F.lit(f"{spec.name}: {rule}"), F.expr(n_rows)).toDF("rule", "n_rows")
 
 
-def fail_on(found: DataFrame) -> None:
-    """Raises if there are `violations`. They hold one row per rule, whatever the tables' size."""
-    broken = sorted(f"{row.table_name}: {row.rule} ({row.n_rows} rows)" for row in found.collect())
-    if broken:
-        raise ConstraintViolation("; ".join(broken))
+def fail_on(faults: Faults) -> None:
+    """Raises if there is any fault. Only one count per rule is collected."""
+    totals = union_all(faults).groupBy("rule").sum("n_rows").collect()
+    if totals:
+        raise ConstraintViolation("; ".join(f"{rule} ({n} rows)" for rule, n in sorted(totals)))

@@ -42,9 +42,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    around = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("near"))
-    rank = F.xxhash64(F.lit(step), "near")
-    return around.groupBy("node").agg(F.min_by("near", rank).alias("leader"))
+    """Each node follows its first-ranked neighbour, or itself, and then that one's choice."""
+    near = edges.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("near"))
+    first = F.min_by("near", F.xxhash64(F.lit(step), "near")).alias("choice")
+    choices = summarize(near, ["node"], first)
+    return choices.join(choices.toDF("choice", "leader"), "choice").select("node", "leader")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

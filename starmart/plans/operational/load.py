@@ -8,13 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import (
-    any_null,
-    any_of,
-    any_too_long,
-    fail_on,
-    primary_key_violations,
-)
+from starmart.operators.constraints import any_null, any_of, any_too_long, fail_on, key_violations
 from starmart.operators.keys import flag_known, summarize, union_all
 from starmart.plans.warehouse.catch_up import DEFAULT_CUTOFF
 from starmart.runtime.scratch import materialize
@@ -25,8 +19,6 @@ from starmart.sources.database import Database
 from starmart.sources.raw import STAFF_FLAGS, Source
 from starmart.sources.store import Store
 
-_SPECS = {spec.name: spec for spec in OPERATIONAL_TABLES}
-
 
 def rejects_of(spec: TableSpec) -> TableSpec:
     """The quarantine of a table. Identical rejects share one row, counted in `n_rows`."""
@@ -42,8 +34,7 @@ def _judge(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
         rows = rows.groupBy(*spec.columns).agg(F.count("*").alias("n_rows"))
 
     for column, parent in spec.parents.items():
-        parent_ids = store.read(parent).select(_SPECS[parent].id_column)
-        rows = flag_known(rows, column, parent_ids, f"known_{column}")
+        rows = flag_known(rows, column, store.ids(parent), f"known_{column}")
     rows = rows.withColumn(
         "reason",
         F.when(any_null(spec.required), "missing_value")
@@ -95,10 +86,10 @@ def load_operational_store(
         due = [spec for spec in tier if spec in delivered or spec in STAFF_FLAGS]
         run_together(spark, *(partial(_load_table, store, source, spec) for spec in due))
     # Different rows under one primary key are a fault upstream that no rule here can settle.
-    fail_on(primary_key_violations({spec: store[spec] for spec in delivered}))
+    fail_on(key_violations(spec, store[spec], spec.primary_key) for spec in delivered)
 
     def outcome(spec: TableSpec) -> DataFrame:
-        rejected = store.quarantine[spec].select(F.coalesce(F.sum("n_rows"), F.lit(0)))
+        rejected = store.quarantine[rejects_of(spec)].select(F.coalesce(F.sum("n_rows"), F.lit(0)))
         loaded = store[spec].agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("n_loaded"))
         return loaded.withColumn("n_rejected", rejected.scalar())
 

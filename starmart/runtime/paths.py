@@ -27,7 +27,7 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):

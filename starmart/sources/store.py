@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.dates import month_of
-from starmart.operators.constraints import fail_on, insert_violations
+from starmart.operators.constraints import Faults, fail_on, insert_violations, violations
 from starmart.operators.keys import first_per_key, union_all
 from starmart.runtime.paths import SharedPath, unique_name
 from starmart.runtime.scratch import output_folder
@@ -201,7 +201,7 @@ class Store:
         return table
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        return self.read(spec.name)
+        return _scan(self.folder / spec.name, spec.ddl).selectExpr(spec.columns)
 
     def __contains__(self, spec: TableSpec) -> bool:
         return (self.folder / spec.name / COLUMNS_FILE).exists()
@@ -216,6 +216,11 @@ class Store:
         ddl = (folder / COLUMNS_FILE).read_text()
         return _scan(folder, ddl).select(StructType.fromDDL(ddl).names)
 
+    def ids(self, name: str) -> DataFrame:
+        """The first column of a table: the one that foreign keys point to."""
+        rows = self.read(name)
+        return rows.select(rows.columns[0])
+
     def recreate(self, specs: Iterable[TableSpec]) -> None:
         """Starts over with typed, empty tables. The old ones are set aside, not deleted."""
         tables = [self.folder / name for name in self.table_names()]
@@ -227,18 +232,22 @@ class Store:
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Appends all of `rows`, or raises and stores none if one breaks a rule of the table."""
         table = self.table(spec)
-        parents = {name: self.read(name) for name in spec.parents.values()}
-        with table.appending(rows) as written:
-            fail_on(insert_violations(spec, written, table.read(), parents))
+        with table.appending(rows) as new:
+            fail_on([*self._violations(spec, new), *insert_violations(spec, new, table.read())])
+
+    def validate(self, *specs: TableSpec) -> None:
+        """Raises `ConstraintViolation` on a broken key, required column or foreign key."""
+        fail_on(fault for spec in specs for fault in self._violations(spec, self[spec]))
+
+    def _violations(self, spec: TableSpec, rows: DataFrame) -> Faults:
+        return violations(spec, rows, {name: self.ids(name) for name in set(spec.parents.values())})
 
     def row_counts(self, column: str = "n_rows") -> DataFrame:
         """`table_name` and, in `column`, the number of rows that each table holds by now."""
-        return union_all(
+        counts = [
             self.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
             for name in self.table_names()
-        )
-
-    def create_views(self) -> None:
-        """Makes every table available to `spark.sql` under its own name."""
-        for name in self.table_names():
-            self.read(name).createOrReplaceTempView(name)
+        ]
+        if not counts:
+            return self.spark.createDataFrame([], f"table_name string, {column} bigint")
+        return union_all(counts)
