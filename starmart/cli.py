@@ -71,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter, hints[parameter.name])
-        command.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="DIR", help="write the result there as Parquet")
     return parser
 
 

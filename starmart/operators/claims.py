@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import summarize, union_all
 from starmart.runtime.scratch import materialize
 
-CLAIMS_PER_TASK = 500_000
+CLAIMS_PER_TASK = 50_000
 
 # What a key holds for a claimant. A claimant's verdict is the worst among its keys.
 _FREE, _IN_DOUBT, _TAKEN = range(3)
@@ -41,9 +41,10 @@ def refused_claimants(
     Each of `keys` is a column that must stay unique; nulls never clash. A claimant may have many
     rows in `offers`, and is also refused if they clash among themselves.
     """
-    claims = materialize(_claims(offers, keys, F.col(claimant)).groupBy("claimant", "key").count())
-    taken = _claims(stored, keys, F.lit(None))
-    hopeless = union_all([claims.where("count > 1"), claims.join(taken, "key", "left_semi")])
+    claims = materialize(_claims(offers.withColumnRenamed(claimant, "claimant"), keys, "claimant"))
+    taken = summarize(_claims(stored, keys), ["key"], F.count("*"))
+    twice = claims.groupBy("claimant", "key").count().where("count > 1")
+    hopeless = union_all([twice, claims.join(taken, "key", "left_semi")])
     refused = [materialize(hopeless.select("claimant").distinct())]
 
     pending = _contested(claims.join(refused[0], "claimant", "left_anti"))
@@ -60,9 +61,10 @@ def refused_claimants(
     return union_all(refused).toDF(claimant)
 
 
-def _claims(rows: DataFrame, keys: Sequence[str], claimant) -> DataFrame:
+def _claims(rows: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
+    """One row per value in `keys`, tagged with its column so that the columns never collide."""
     tagged = [F.concat(F.lit(f"{n}:"), F.col(key).cast("string")) for n, key in enumerate(keys)]
-    claims = rows.select(claimant.alias("claimant"), F.explode(F.array(*tagged)).alias("key"))
+    claims = rows.select(*kept, F.explode(F.array(*tagged)).alias("key"))
     return claims.where(F.col("key").isNotNull())
 
 

@@ -123,7 +123,7 @@ def insert_violations(spec: TableSpec, new_rows: DataFrame, stored: DataFrame) -
     """What else stops `new_rows` from joining `stored`: over-long texts and keys that are taken."""
     yield _labelled(new_rows.where(any_too_long(spec.max_lengths)), spec, "text too long")
     for key in (list(spec.primary_key), *([column] for column in spec.unique)):
-        clashes = new_rows.join(stored, key, "left_semi")
+        clashes = new_rows.join(stored.select(key).distinct(), key, "left_semi")
         yield _labelled(clashes, spec, f"already stored {', '.join(key)}")
 
 

@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregates.
 
-Edges have the columns `src` and `dst`, and nodes the column `node`. Each step is materialised, so
-plans stay short and a lost executor costs at most one step.
+Edges have the columns `src` and `dst`, and nodes the column `node`. The state is materialised every
+few steps, so plans stay short and a lost executor costs little.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import summarize, union_all
 from starmart.runtime.scratch import materialize
 
+# Hops that share a plan also share one shuffle of the edges.
+_HOPS_PER_PLAN = 4
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, `component` (its lowest node) and `size`, ignoring the direction of edges.
@@ -63,52 +66,62 @@ def cheapest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, `cost`, `hops` for every node that can be reached from `starts`.
 
     Edges carry a `cost` of at least 0, in a type wide enough for the totals. `hops` is the fewest
-    edges among the cheapest paths. Only nodes that improved in one step are expanded in the next.
+    edges among the cheapest paths. Only nodes that have just improved are expanded again.
     """
     cost_type = edges.schema["cost"].dataType
-    edges = materialize(edges.groupBy("src", "dst").agg(F.min("cost").alias("step_cost")))
+    edges = materialize(edges.select("src", "dst", F.col("cost").alias("step_cost")))
     best = materialize(
         starts.withColumns(
             {"cost": F.lit(0).cast(cost_type), "hops": F.lit(0), "improved": F.lit(True)}
         )
     )
     while not (frontier := best.where("improved")).isEmpty():
-        offers = frontier.join(edges, F.col("node") == F.col("src")).select(
-            F.col("dst").alias("node"),
-            (F.col("cost") + F.col("step_cost")).cast(cost_type).alias("cost"),
-            (F.col("hops") + 1).alias("hops"),
-            "improved",
-        )
-        best = materialize(
-            union_all([best.withColumn("improved", F.lit(False)), offers])
-            .groupBy("node")
-            .agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
-            .select("node", "path.*")
-        )
+        paths = [best.withColumn("improved", F.lit(False))]
+        for _ in range(_HOPS_PER_PLAN):
+            frontier = _cheapest(
+                frontier.join(edges, F.col("node") == F.col("src")).select(
+                    F.col("dst").alias("node"),
+                    (F.col("cost") + F.col("step_cost")).cast(cost_type).alias("cost"),
+                    (F.col("hops") + 1).alias("hops"),
+                    "improved",
+                )
+            )
+            paths.append(frontier)
+        best = materialize(_cheapest(union_all(paths)))
     return best.drop("improved")
 
 
+def _cheapest(paths: DataFrame) -> DataFrame:
+    cheapest = F.min(F.struct("cost", "hops", "improved")).alias("path")
+    return summarize(paths, ["node"], cheapest).select("node", "path.*")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, n_steps: int) -> DataFrame:
     """`node`, `score` after `n_steps` of PageRank. The scores sum to 1.
 
-    Edges carry a positive `weight` and join known nodes. A node without outgoing edges hands its
-    score to all nodes evenly.
+    Edges carry a positive `weight` and join known nodes. Whatever does not travel along an edge,
+    including the whole score of a dead end, is shared evenly by all nodes. That common part is kept
+    in one extra node, null, which makes each step a single join and sum.
     """
-    edges = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    n_nodes = max(nodes.count(), 1)
+    edges = materialize(edges.select("src", "dst", "weight"))
     outgoing = summarize(edges, ["src"], F.sum("weight").alias("outgoing"))
-    share = damping * F.col("weight") / F.col("outgoing")
-    shares = materialize(edges.join(outgoing, "src").select("src", "dst", share.alias("share")))
-    n_nodes = nodes.count()
-
-    def scored(rows: DataFrame, column: str, received: DataFrame) -> DataFrame:
-        # Whatever did not travel along an edge is spread evenly, so only `received` is kept.
-        travelled = received.select(F.coalesce(F.sum("received"), F.lit(0.0))).scalar()
-        score = F.coalesce("received", F.lit(0.0)) + (1 - travelled) / max(n_nodes, 1)
-        own = received.withColumnRenamed("dst", column)
-        return rows.join(own, column, "left").withColumn("score", score)
-
-    received = shares.select("dst", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(n_steps):
-        flows = scored(shares, "src", received).groupBy("dst")
-        received = materialize(flows.agg(F.sum(F.col("share") * F.col("score")).alias("received")))
-    return scored(nodes, "node", received).select("node", "score")
+    along_edges = edges.join(outgoing, "src").select(
+        "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    held_back = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping).alias("share")
+    to_common = nodes.toDF("src").join(outgoing, "src", "left").select("src", held_back)
+    links = materialize(union_all([along_edges, to_common]))
+    from_common = links.groupBy("dst").agg((F.sum("share") / n_nodes).alias("share"))
+    links = materialize(union_all([links, from_common]))
+
+    held = nodes.sparkSession.sql("SELECT bigint(NULL) AS node, 1d AS part")
+    for step in range(1, n_steps + 1):
+        flows = links.join(held, F.col("src").eqNullSafe(F.col("node"))).groupBy("dst")
+        held = flows.agg(F.sum(F.col("part") * F.col("share"))).toDF("node", "part")
+        if step % _HOPS_PER_PLAN == 0 or step == n_steps:
+            held = materialize(held)
+
+    common = held.where(F.col("node").isNull()).select("part").scalar()
+    score = F.coalesce("part", F.lit(0.0)) + common / n_nodes
+    return nodes.join(held, "node", "left").select("node", score.alias("score"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import summarize
 from starmart.runtime.scratch import materialize
+from starmart.runtime.session import spread
 
 MAX_EDITS = 2
 
@@ -24,7 +25,7 @@ MAX_EDITS = 2
 _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
 
 # A group gets one more segment each time its size is multiplied by this.
-_CROWDING = 3.0
+_CROWDING = 4.0
 
 
 def close_pairs(texts: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -33,12 +34,10 @@ def close_pairs(texts: DataFrame, group: Sequence[str]) -> DataFrame:
     `texts` has a unique `id` and a `text`. An edit inserts, deletes or replaces one code point.
     """
     sizes = summarize(texts, group, F.min("id").alias("group_id"), F.count("*").alias("n"))
-    n_segments = F.greatest(F.ceil(F.log(_CROWDING, "n")), F.lit(MAX_EDITS + 1)).cast("int")
-    members = materialize(
-        texts.join(sizes.where("n > 1"), list(group)).select(
-            "group_id", "id", "text", n_segments.alias("n_segments")
-        )
-    )
+    crowding = F.ceil(F.log(_CROWDING, "n")).cast("int")
+    n_segments = F.greatest(crowding, F.lit(MAX_EDITS + 1)).alias("n_segments")
+    grouped = texts.join(sizes.where("n > 1"), list(group))
+    members = spread(materialize(grouped.select("group_id", "id", "text", n_segments)))
     shorter = _signatures(members, _GROWTHS[:1]).toDF("group_id", "signature", "id_x", "text_x")
     longer = _signatures(members, _GROWTHS).toDF("group_id", "signature", "id_y", "text_y")
     return (

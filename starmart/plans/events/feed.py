@@ -16,12 +16,14 @@ from starmart.sources.store import Store
 
 
 def cleaned(feed: DataFrame) -> DataFrame:
-    """The distinct rows that have a name, a city and a state, newest first. Null counts as empty."""
+    """The distinct rows with a name, a city and a state, newest first. Null counts as empty."""
     complete = feed.select(*FEED_COLUMNS).where(is_filled("event_name", "city", "state"))
     return complete.fillna("").distinct().orderBy(*map(F.desc, FEED_COLUMNS))
 
 
-def clean_event_feed(spark: SparkSession, source_dir: str, feed_dir: str | None = None) -> DataFrame:
+def clean_event_feed(
+    spark: SparkSession, source_dir: str, feed_dir: str | None = None
+) -> DataFrame:
     """Rewrites the feed as CSV without repeats and incomplete rows, newest first.
 
     Returns the new files' records, with the `position` that each has in them.
@@ -35,13 +37,16 @@ def clean_event_feed(spark: SparkSession, source_dir: str, feed_dir: str | None
 def event_feed_csv_round_trip(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Writes the CSV feed `<output_dir>/feed` and reads it back typed. Bad dates are quarantined."""
+    """Writes the CSV feed `<output_dir>/feed` and reads it back with a typed date.
+
+    Rows with a bad date go to quarantine instead.
+    """
     output = Store.at(spark, output_dir, "feed")
     feed = Source(spark, source_dir)[EVENT_FEED]
     is_dated = parse_iso_date("event_date").isNotNull()
 
     quarantine = output.quarantine.table(REJECTED_FEED_ROW)
-    quarantine.append(quarantine.absent(feed.where(~is_dated).withColumn("reason", F.lit("bad_date"))))
+    quarantine.append_absent(feed.where(~is_dated).withColumn("reason", F.lit("bad_date")))
     write_feed(feed.where(is_dated), output.folder / "feed")
     return read_feed(output.folder / "feed")
 

@@ -44,7 +44,7 @@ def bad_cards(cards: DataFrame) -> DataFrame:
 
 def quarantine_bad_cards(store: Store, cards: DataFrame) -> None:
     quarantine = store.quarantine.table(REJECTED_CARD)
-    quarantine.append(quarantine.absent(bad_cards(cards)))
+    quarantine.append_absent(bad_cards(cards))
 
 
 def _page_yield(pages: DataFrame, cards: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def scrape_event_feed(
         spark,
         lambda: write_feed(good_cards(cards), output.folder / "feed"),
         lambda: quarantine_bad_cards(output, cards),
-        lambda: report.append(report.absent(_page_yield(pages, cards))),
+        lambda: report.append_absent(_page_yield(pages, cards)),
     )
     return good_cards(cards).select("page_id", "card_no", *FEED_COLUMNS)
 

@@ -69,7 +69,10 @@ def predict_trip_demand(
         destination="size_of_destination_id",
     )
     examples = with_ticket_count(trips, source).select(
-        "trip_id", F.col("n_tickets").alias("amount"), traits.alias("traits"), is_past.alias("is_known")
+        "trip_id",
+        F.col("n_tickets").alias("amount"),
+        traits.alias("traits"),
+        is_past.alias("is_known"),
     )
     return _predict_amounts(examples).selectExpr(
         "trip_id", "amount AS actual_tickets", "estimate AS predicted_tickets"

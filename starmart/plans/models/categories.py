@@ -36,12 +36,14 @@ def classify_event_category(
 
     by_frequency = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
     names = [row.category for row in by_frequency.take(MAX_CATEGORIES)]
-    if not names:
-        return others.select("line_no", actual, F.lit(None).cast("string").alias("predicted_category"))
-
-    categories = F.lit(names)
-    labelled = examples.withColumn("label", F.array_position(categories, F.col("category")) - 1)
-    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS)
-    model = Pipeline(stages=[encoder, NaiveBayes(smoothing=0.3)]).fit(labelled.where("label >= 0"))
+    categories = F.lit(names).cast("array<string>")
+    if names:
+        label = F.array_position(categories, F.col("category")) - 1
+        encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS)
+        pipeline = Pipeline(stages=[encoder, NaiveBayes(smoothing=0.3)])
+        model = pipeline.fit(examples.withColumn("label", label).where("label >= 0"))
+        scored = model.transform(others)
+    else:
+        scored = others.withColumn("prediction", F.lit(None))
     predicted = F.get(categories, F.col("prediction").cast("int")).alias("predicted_category")
-    return model.transform(others).select("line_no", actual, predicted)
+    return scored.select("line_no", actual, predicted)

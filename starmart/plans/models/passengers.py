@@ -17,6 +17,7 @@ from starmart.operators.ordering import earlier_sum, look_back, number_rows
 from starmart.plans.models import DEFAULT_CUTOFF
 from starmart.plans.tickets import purchases, rides
 from starmart.runtime.scratch import materialize
+from starmart.runtime.session import spread
 from starmart.sources.raw import Source
 
 _HABITS = ("frequency", "recent_frequency", "absence", "tenure")
@@ -29,13 +30,12 @@ def _habits_until(active_days: DataFrame, day: Column, horizon_months: int) -> D
     """Describes each passenger as seen on `day`, and tells whether they bought again in time."""
     days_ago = F.datediff(day, "day")
     is_past = days_ago > 0
+    is_soon = ~is_past & (F.col("day") < F.add_months(day, horizon_months))
     return (
         active_days.groupBy("passenger_id")
         .agg(
             F.sum(F.when(is_past, F.col("count"))).alias("past_tickets"),
-            F.bool_or(~is_past & (F.col("day") < F.add_months(day, horizon_months))).alias(
-                "bought_again"
-            ),
+            F.bool_or(is_soon).alias("bought_again"),
             F.log1p(F.count_if(is_past)).alias("frequency"),
             F.log1p(F.count_if(is_past & (days_ago <= _RECENT_DAYS))).alias("recent_frequency"),
             F.sqrt(F.min(F.when(is_past, days_ago))).alias("absence"),
@@ -53,9 +53,10 @@ def predict_passenger_return(
     The model learns from the same question asked one horizon earlier, so it sees nothing that was
     paid from `cutoff` on.
     """
-    tickets = purchases(Source(spark, source_dir))
-    active_days = materialize(tickets.groupBy("passenger_id", date_of("paid_at").alias("day")).count())
-    earlier = _habits_until(active_days, F.add_months(F.lit(cutoff), -horizon_months), horizon_months)
+    tickets = purchases(Source(spark, source_dir)).withColumn("day", date_of("paid_at"))
+    active_days = materialize(tickets.groupBy("passenger_id", "day").count())
+    earlier_cutoff = F.add_months(F.lit(cutoff), -horizon_months)
+    earlier = _habits_until(active_days, earlier_cutoff, horizon_months)
     training = materialize(earlier.withColumn("label", F.col("bought_again").cast("double")))
     current = _habits_until(active_days, F.lit(cutoff), horizon_months)
 
@@ -117,13 +118,14 @@ def recommend_destinations(
         .agg(F.min("among_peers").alias("among_peers"), F.min("overall").alias("overall"))
         .join(visits, ["passenger_id", "destination_id"], "left_anti")
     )
-    best = top_per_key(new_offers, ["passenger_id"], [F.asc_nulls_last("among_peers"), "overall"], k)
+    peers_first = [F.asc_nulls_last("among_peers"), "overall"]
+    best = top_per_key(new_offers, ["passenger_id"], peers_first, k)
     return best.select("passenger_id", "position", "destination_id")
 
 
 def _count_up_to(rows: DataFrame, limit: Column, name: str) -> DataFrame:
-    """Repeats each row with `name` from 1 to `limit`, in chunks so that no array grows large."""
-    chunk = F.col("chunk")
-    chunks = rows.withColumn("chunk", F.explode(F.sequence(F.lit(1), limit, F.lit(_PLACES_PER_CHUNK))))
-    numbers = F.sequence(chunk, F.least(chunk + _PLACES_PER_CHUNK - 1, limit))
-    return chunks.withColumn(name, F.explode(numbers)).drop("chunk")
+    """Repeats each row with `name` from 1 to `limit`, in chunks that many tasks can share."""
+    firsts = F.sequence(F.lit(1), limit, F.lit(_PLACES_PER_CHUNK))
+    chunks = spread(rows.withColumn("first", F.explode(firsts)))
+    numbers = F.sequence("first", F.least(F.col("first") + _PLACES_PER_CHUNK - 1, limit))
+    return chunks.withColumn(name, F.explode(numbers)).drop("first")

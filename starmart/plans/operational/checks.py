@@ -16,7 +16,7 @@ from starmart.schema.raw import (
     TICKET,
 )
 from starmart.schema.table import TableSpec
-from starmart.sources.raw import STAFF_FLAGS, Source
+from starmart.sources.raw import Source
 
 NORMALIZERS = {"plate": normalize_plate, "tax_id": normalize_tax_id}
 
@@ -25,9 +25,7 @@ INTAKE_COLUMNS = ("signup_id", "batch_id", "line_no", "recorded_on")
 
 
 def _delivered(source: Source, *others: TableSpec) -> list[TableSpec]:
-    """Those of the operational tables and of `others` that the source holds."""
-    candidates = (*OPERATIONAL_TABLES, *others)
-    return [spec for spec in candidates if spec not in STAFF_FLAGS and spec in source]
+    return source.present((*OPERATIONAL_TABLES, *others))
 
 
 def _about(findings: DataFrame, **labels: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Fills the operational store, and a relational database, from the raw tables."""
+"""Fills the operational store from the raw tables, enforcing every rule of the schema."""
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.constraints import any_null, any_of, any_too_long, fail_on, key_violations
 from starmart.operators.keys import flag_known, summarize, union_all
-from starmart.plans.warehouse.catch_up import DEFAULT_CUTOFF
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialized
 from starmart.runtime.session import run_together
-from starmart.schema.raw import EMPLOYEE, OPERATIONAL_TABLES, OPERATIONAL_TIERS, TRIP
+from starmart.schema.raw import EMPLOYEE, OPERATIONAL_TABLES, OPERATIONAL_TIERS
 from starmart.schema.table import REASON, Field, TableSpec
-from starmart.sources.database import Database
 from starmart.sources.raw import STAFF_FLAGS, Source
 from starmart.sources.store import Store
 
@@ -43,32 +40,35 @@ def _judge(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
     )
 
     for column in spec.unique:
-        keyed = rows.withColumn("value", F.rtrim(column))
-        sound = keyed.where(F.col("reason").isNull())
-        owners = summarize(sound, ["value"], F.min(spec.id_column).alias("owner"))
-        repeat = F.when(F.col(spec.id_column) != F.col("owner"), "duplicate_key")
-        rows = keyed.join(owners, "value", "left").withColumn("reason", F.coalesce("reason", repeat))
-        rows = rows.drop("owner")
+        rows = _reject_repeats(rows, column, spec.id_column)
     return rows.select(*spec.columns, "reason", "n_rows")
 
 
+def _reject_repeats(rows: DataFrame, column: str, id_column: str) -> DataFrame:
+    """Of the sound rows that agree in `column` up to trailing spaces, keeps the lowest id."""
+    keyed = rows.withColumn("value", F.rtrim(column))
+    sound = keyed.where(F.col("reason").isNull())
+    owners = summarize(sound, ["value"], F.min(id_column).alias("owner"))
+    reason = F.coalesce("reason", F.when(F.col(id_column) != F.col("owner"), "duplicate_key"))
+    return keyed.join(owners, "value", "left").withColumn("reason", reason).select(rows.columns)
+
+
 def _load_table(store: Store, source: Source, spec: TableSpec) -> None:
     if spec in STAFF_FLAGS:
         store.table(spec).append(store[EMPLOYEE].where(STAFF_FLAGS[spec]))
         return
-    judged = materialize(_judge(store, spec, source[spec]))
     is_loaded = F.col("reason").isNull()
-    rejected = judged.withColumns(
-        {
-            "n_rows": F.col("n_rows") - is_loaded.cast("int"),
-            "reason": F.coalesce("reason", F.lit("duplicate_key")),
-        }
-    )
-    run_together(
-        store.spark,
-        lambda: store.table(spec).append(judged.where(is_loaded)),
-        lambda: store.quarantine.table(rejects_of(spec)).append(rejected.where("n_rows > 0")),
-    )
+    surplus = {
+        "n_rows": F.col("n_rows") - is_loaded.cast("int"),
+        "reason": F.coalesce("reason", F.lit("duplicate_key")),
+    }
+    with materialized(_judge(store, spec, source[spec])) as judged:
+        rejected = judged.withColumns(surplus).where("n_rows > 0")
+        run_together(
+            store.spark,
+            lambda: store.table(spec).append(judged.where(is_loaded)),
+            lambda: store.quarantine.table(rejects_of(spec)).append(rejected),
+        )
 
 
 def load_operational_store(
@@ -77,10 +77,11 @@ def load_operational_store(
     """Recreates the operational tables and fills them with the raw rows that obey every rule.
 
     Parents load first, so a rejected row takes its descendants into quarantine with it. Of rows
-    that share a plate or tax id, the lowest id stays. No value is cleaned.
+    that share a plate or tax id, the lowest id stays. No value is cleaned. A table that the source
+    lacks stays empty and is not reported.
     """
     source, store = Source(spark, source_dir), Store.at(spark, store_dir, "operational")
-    delivered = [s for s in OPERATIONAL_TABLES if s not in STAFF_FLAGS and s in source]
+    delivered = source.present(OPERATIONAL_TABLES)
     store.recreate(OPERATIONAL_TABLES)
     for tier in OPERATIONAL_TIERS:
         due = [spec for spec in tier if spec in delivered or spec in STAFF_FLAGS]
@@ -90,24 +91,7 @@ def load_operational_store(
 
     def outcome(spec: TableSpec) -> DataFrame:
         rejected = store.quarantine[rejects_of(spec)].select(F.coalesce(F.sum("n_rows"), F.lit(0)))
-        loaded = store[spec].agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("n_loaded"))
-        return loaded.withColumn("n_rejected", rejected.scalar())
+        size = F.lit(spec.name).alias("table_name"), F.count("*").alias("n_loaded")
+        return store[spec].agg(*size).withColumn("n_rejected", rejected.scalar())
 
     return union_all(map(outcome, delivered))
-
-
-def database_round_trip(
-    spark: SparkSession, source_dir: str, url: str | None = None, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Appends the trips to a database table, those before `cutoff` first, and reads it back.
-
-    Without a JDBC `url` an embedded database stands in, which only works in local mode.
-    """
-    database = Database(spark, url) if url else Database.embedded(spark)
-    if not database.has_table(TRIP):
-        database.create_table(TRIP)
-    trips = Source(spark, source_dir)[TRIP]
-    is_early = F.col("starts_at") < cutoff
-    database.append(TRIP, trips.where(is_early))
-    database.append(TRIP, trips.where(~is_early))
-    return database.read(TRIP)

@@ -27,10 +27,12 @@ from starmart.sources.store import Store, Table
 NAME_LENGTH = PASSENGER.max_lengths["name"]
 TAX_ID_LENGTH = PASSENGER.max_lengths["tax_id"]
 
+_SIGNUP_ID = Field("signup_id", ID)
 _OUTCOME = Field("outcome", TEXT)
+
 REJECTED_SIGNUP = PASSENGER_SIGNUP.side_table(REASON)
-TYPED_SIGNUP = TableSpec("typed_signup", ("signup_id",), (Field("signup_id", ID), *PASSENGER.fields))
-SIGNUP_JOURNAL = TableSpec("signup_outcome", ("signup_id",), (Field("signup_id", ID), _OUTCOME))
+TYPED_SIGNUP = TableSpec("typed_signup", ("signup_id",), (_SIGNUP_ID, *PASSENGER.fields))
+SIGNUP_JOURNAL = TableSpec("signup_outcome", ("signup_id",), (_SIGNUP_ID, _OUTCOME))
 BATCH_JOURNAL = TableSpec(
     "batch_outcome", ("batch_id",), (Field("batch_id", ID), Field("n_rows", "bigint"), _OUTCOME)
 )
@@ -68,24 +70,27 @@ def _store_signups(store: Store, table: Table, signups: DataFrame) -> None:
     is_accepted = F.col("reason").isNull()
     run_together(
         store.spark,
-        lambda: table.append(table.absent(_typed(signups.where(is_accepted)))),
-        lambda: quarantine.append(quarantine.absent(signups.where(~is_accepted))),
+        lambda: table.append_absent(_typed(signups.where(is_accepted))),
+        lambda: quarantine.append_absent(signups.where(~is_accepted)),
     )
 
 
 def _passenger_copy(store: Store, source: Source) -> Table:
     passengers = store.table(PASSENGER)
-    passengers.append(passengers.absent(source[PASSENGER]))
+    passengers.append_absent(source[PASSENGER])
     return passengers
 
 
 def _refused(signups: DataFrame, passengers: Table, claimant: str) -> DataFrame:
     """The signups or batches that find their id or tax id taken when their turn comes."""
-    offers, stored = (rows.withColumn("tax_id", bare_tax_id()) for rows in (signups, passengers.read()))
+    offers = signups.withColumn("tax_id", bare_tax_id())
+    stored = passengers.read().withColumn("tax_id", bare_tax_id())
     return refused_claimants(offers, stored, claimant, ["passenger_id", "tax_id"])
 
 
-def conform_signups(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+def conform_signups(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Converts signups to the passenger table's types, and names the `problem` of the others."""
     store = Store.at(spark, store_dir, "signups")
     signups = Source(spark, source_dir)[PASSENGER_SIGNUP]
@@ -148,13 +153,15 @@ def merge_signups_into_dim_passenger(
 
     offered, incomplete = journal.absent(source[PASSENGER_SIGNUP]), any_null(DIM_PASSENGER.columns)
     earliest = first_per_key(offered.where(~incomplete), ["passenger_id"], ["signup_id"])
-    judged = flag_known(offered, "signup_id", dimension.absent(earliest).select("signup_id"), "wins")
+    winners = dimension.absent(earliest).select("signup_id")
+    judged = flag_known(offered, "signup_id", winners, "wins")
     outcome = F.when(incomplete, "set_aside").when(F.col("wins"), "inserted").otherwise("skipped")
     journal.append(judged.withColumn("outcome", outcome))
 
     inserted = journal.read().where(F.col("outcome") == "inserted")
-    dimension.append(dimension.absent(inserted))
-    return dimension.read().join(inserted.select("passenger_id", "signup_id"), "passenger_id", "left")
+    dimension.append_absent(inserted)
+    origins = inserted.select("passenger_id", "signup_id")
+    return dimension.read().join(origins, "passenger_id", "left")
 
 
 def signup_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

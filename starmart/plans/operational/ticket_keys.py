@@ -28,7 +28,10 @@ def add_keyed_tickets(store: Store, source: Source) -> Table:
 
 
 def assign_surrogate_keys(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Numbers the tickets without gaps: first those recorded before `cutoff`, then the rest."""
     source, store = Source(spark, source_dir), Store.at(spark, store_dir, "tickets")

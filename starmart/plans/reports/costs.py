@@ -35,7 +35,7 @@ def monthly_profit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def expense_cube(spark: SparkSession, location: str) -> DataFrame:
-    """Totals the expenses by every combination of type, year and quarter; `ALL` marks a subtotal."""
+    """Totals expenses by every combination of type, year and quarter; `ALL` marks a subtotal."""
     axes = ["expense_type", "year", "quarter"]
     # The cube copies each input row eight times, so it is given the finest totals, not the facts.
     cells = (

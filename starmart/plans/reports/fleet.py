@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_of
-from starmart.functions.money import as_total, to_money, total
+from starmart.functions.money import as_total, to_money
 from starmart.operators.intervals import overlapping_pairs
 from starmart.operators.keys import first_per_key, union_all
 from starmart.plans.tickets import with_ticket_count
@@ -101,7 +101,7 @@ def vehicle_schedule_conflicts(
 def driver_schedule_conflicts(
     spark: SparkSession, source_dir: str, rest_minutes: int = 30
 ) -> DataFrame:
-    """Pairs trips that need the same person at the wheel at once, counting a rest after each trip."""
+    """Pairs trips that need the same bus driver at once, counting a rest after each trip."""
     return _double_bookings(Source(spark, source_dir)[TRIP], "driver_id", rest_minutes)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between
@@ -24,27 +24,29 @@ def _stops(source: Source) -> DataFrame:
     return source[ADDRESS].select(F.col("address_id").alias("node"))
 
 
-def _legs(source: Source) -> DataFrame:
-    """The trips between two known stops, from `src` to `dst`."""
-    trips = source[TRIP].withColumnsRenamed({"origin_id": "src", "destination_id": "dst"})
+def _routes(source: Source, trips: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregates the trips between two known stops into edges from `src` to `dst`."""
+    ends = F.col("origin_id").alias("src"), F.col("destination_id").alias("dst")
+    routes = trips.groupBy(*ends).agg(F.count("*").alias("n_trips"), *measures)
     stops = _stops(source)
-    return trips.join(stops.toDF("src"), "src", "semi").join(stops.toDF("dst"), "dst", "semi")
+    return routes.join(stops.toDF("src"), "src", "semi").join(stops.toDF("dst"), "dst", "semi")
 
 
 def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finds the separate networks among the stops, each named after its lowest address."""
     source = Source(spark, source_dir)
-    networks = connected_components(_stops(source), _legs(source))
+    networks = connected_components(_stops(source), _routes(source, source[TRIP]))
     return networks.toDF("address_id", "network_id", "network_size")
 
 
 def cheapest_fares_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finds the cheapest journey from the stop with most departures to every stop it can reach."""
-    legs = _legs(Source(spark, source_dir)).where("fare >= 0")
-    hub = legs.groupBy("src").count().orderBy(F.desc("count"), "src").limit(1)
-    priced = legs.withColumn("cost", F.col("fare").cast(MONEY_TOTAL))
-    journeys = cheapest_paths(hub.select(F.col("src").alias("node")), priced)
-    return journeys.toDF("address_id", "total_fare", "n_legs")
+    source = Source(spark, source_dir)
+    lowest_fare = F.min("fare").cast(MONEY_TOTAL).alias("cost")
+    routes = _routes(source, source[TRIP].where("fare >= 0"), lowest_fare)
+    departures = routes.groupBy(F.col("src").alias("node")).agg(F.sum("n_trips").alias("n"))
+    hub = departures.orderBy(F.desc("n"), "node").limit(1).select("node")
+    return cheapest_paths(hub, routes).toDF("address_id", "total_fare", "n_legs")
 
 
 def stop_importance(
@@ -52,9 +54,9 @@ def stop_importance(
 ) -> DataFrame:
     """Scores the stops by PageRank, with routes weighted by the tickets sold on them."""
     source = Source(spark, source_dir)
-    flows = with_ticket_count(_legs(source), source).withColumnRenamed("n_tickets", "weight")
-    scores = page_rank(_stops(source), flows.where("weight > 0"), damping, n_steps)
-    return scores.toDF("address_id", "score")
+    used_trips = with_ticket_count(source[TRIP], source).where("n_tickets > 0")
+    flows = _routes(source, used_trips, F.sum("n_tickets").alias("weight"))
+    return page_rank(_stops(source), flows, damping, n_steps).toDF("address_id", "score")
 
 
 def passenger_connections(

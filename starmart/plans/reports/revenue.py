@@ -21,7 +21,8 @@ def sales() -> tuple[Column, Column]:
 
 def combined_sales() -> tuple[Column, Column]:
     """Adds up rows that already hold `sales`."""
-    return F.coalesce(F.sum("n_tickets"), F.lit(0)).alias("n_tickets"), total("revenue").alias("revenue")
+    n_tickets = F.coalesce(F.sum("n_tickets"), F.lit(0))
+    return n_tickets.alias("n_tickets"), total("revenue").alias("revenue")
 
 
 def zero_filled(rows: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def zero_filled(rows: DataFrame) -> DataFrame:
 
 
 def revenue_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Reports tickets, exact distinct passengers and revenue by month, quarter, year and in total."""
+    """Reports tickets, distinct passengers and revenue by month, quarter, year and in total."""
     facts = open_star(spark, location).revenue()
     monthly = facts.groupBy(month_of("full_date").alias("month"), "passenger_id").agg(*sales())
 

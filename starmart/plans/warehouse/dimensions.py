@@ -60,7 +60,7 @@ def members(source: Source, dimension: TableSpec) -> DataFrame:
 
 def add_members(warehouse: Store, source: Source, dimension: TableSpec) -> Table:
     table = warehouse.table(dimension)
-    table.append(table.absent(members(source, dimension)))
+    table.append_absent(members(source, dimension))
     return table
 
 

@@ -13,6 +13,7 @@ from starmart.functions.text import default_if_blank, is_filled
 from starmart.operators.constraints import any_of
 from starmart.operators.keys import next_id
 from starmart.operators.ordering import number_rows
+from starmart.runtime.session import run_together
 from starmart.schema.raw import EVENT_FEED
 from starmart.schema.star import DIM_EVENT
 from starmart.schema.table import REASON
@@ -62,8 +63,12 @@ def add_events(warehouse: Store, source: Source) -> Table:
     feed = source[EVENT_FEED]
     rejected = feed.withColumn("reason", _feed_fault()).where(F.col("reason").isNotNull())
     quarantine = warehouse.quarantine.table(REJECTED_FEED_ROW)
-    quarantine.append(quarantine.absent(rejected))
-    return append_events(warehouse, accepted_events(feed), ["line_no"], ["line_no"])
+    table, _ = run_together(
+        warehouse.spark,
+        lambda: append_events(warehouse, accepted_events(feed), ["line_no"], ["line_no"]),
+        lambda: quarantine.append_absent(rejected),
+    )
+    return table
 
 
 def load_dim_event(

@@ -1,8 +1,8 @@
 """The expense fact: repairs and payroll payments in one table.
 
 Every fact needs both an employee and a vehicle, so repairs are booked to a placeholder employee and
-payments to a placeholder vehicle. Only one expense per date, employee and vehicle is booked, repairs
-before payments and then the lowest id; `audit` lists the others.
+payments to a placeholder vehicle. Only one expense per date, employee and vehicle is booked,
+repairs before payments and then the lowest id; `audit` lists the others.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from starmart.functions.dates import NOON, month_of
 from starmart.functions.money import to_money
 from starmart.operators.keys import first_per_key, flag_known, union_all
 from starmart.plans.warehouse.dimensions import add_dates, add_members, calendar_keys
+from starmart.runtime.scratch import materialized
 from starmart.runtime.session import run_together
 from starmart.schema.raw import EMPLOYEE, MAINTENANCE, PAYROLL, VEHICLE
 from starmart.schema.star import DIM_EMPLOYEE, DIM_VEHICLE, FACT_EXPENSE
@@ -115,18 +116,16 @@ def add_expenses(warehouse: Store, expenses: DataFrame, order: Sequence[str] = P
     """
     facts = warehouse.table(FACT_EXPENSE)
     quarantine = warehouse.quarantine.table(REJECTED_EXPENSE)
-    candidates = (
-        expenses.where("has_parent")
-        .withColumn("month", month_of("full_date"))
-        .withColumn("time_of_day", F.lit(NOON))
-        .join(calendar_keys(warehouse), "full_date")
-    )
-    orphans = expenses.where("NOT has_parent").withColumn("reason", F.lit("unknown_parent"))
-    run_together(
-        warehouse.spark,
-        lambda: facts.insert_ignore(candidates, order, within=expenses.select("full_date")),
-        lambda: quarantine.append(quarantine.absent(orphans)),
-    )
+    keys = {"month": month_of("full_date"), "time_of_day": F.lit(NOON)}
+    with materialized(expenses) as offered:
+        sound = offered.where("has_parent")
+        candidates = sound.withColumns(keys).join(calendar_keys(warehouse), "full_date")
+        orphans = offered.where("NOT has_parent").withColumn("reason", F.lit("unknown_parent"))
+        run_together(
+            warehouse.spark,
+            lambda: facts.insert_ignore(candidates, order, within=offered.select("full_date")),
+            lambda: quarantine.append_absent(orphans),
+        )
     return facts
 
 

@@ -22,7 +22,7 @@ from starmart.plans.warehouse.dimensions import (
     members,
 )
 from starmart.plans.warehouse.events import add_events
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialized
 from starmart.runtime.session import run_together
 from starmart.schema.raw import TICKET, TRIP
 from starmart.schema.star import DIM_EVENT, DIM_LOCATION, DIM_PASSENGER, FACT_REVENUE
@@ -107,19 +107,19 @@ def add_revenue(warehouse: Store, source: Source, order: Sequence[str] = ("trip_
     facts = warehouse.table(FACT_REVENUE)
     quarantine = warehouse.quarantine.table(REJECTED_TICKET)
     dimensions = warehouse[DIM_LOCATION], warehouse[DIM_PASSENGER], warehouse[DIM_EVENT]
-    judged = materialize(judge_tickets(source, *dimensions))
-    candidates = (
-        judged.where(F.col("reason").isNull())
-        .withColumn("full_date", date_of("paid_at"))
-        .withColumn("month", month_of("paid_at"))
-        .withColumn("time_of_day", time_of_day("paid_at"))
-        .join(calendar_keys(warehouse), "full_date")
-    )
-    run_together(
-        warehouse.spark,
-        lambda: facts.insert_ignore(candidates, order, within=judged.select("paid_at")),
-        lambda: quarantine.insert_ignore(judged.where(F.col("reason").isNotNull())),
-    )
+    keys = {
+        "full_date": date_of("paid_at"),
+        "month": month_of("paid_at"),
+        "time_of_day": time_of_day("paid_at"),
+    }
+    with materialized(judge_tickets(source, *dimensions)) as judged:
+        sound = judged.where(F.col("reason").isNull())
+        candidates = sound.withColumns(keys).join(calendar_keys(warehouse), "full_date")
+        run_together(
+            warehouse.spark,
+            lambda: facts.insert_ignore(candidates, order, within=judged.select("paid_at")),
+            lambda: quarantine.insert_ignore(judged.where(F.col("reason").isNotNull())),
+        )
     return facts
 
 

@@ -16,7 +16,7 @@ from starmart.plans.warehouse.dimensions import add_payment_methods, calendar_ke
 from starmart.plans.warehouse.events import accepted_events
 from starmart.plans.warehouse.expenses import expense_facts
 from starmart.plans.warehouse.revenue import revenue_facts, with_paid_at
-from starmart.runtime.scratch import temporary_folder
+from starmart.runtime.scratch import TemporaryFolder
 from starmart.schema.raw import EVENT_FEED
 from starmart.schema.star import (
     DIM_CALENDAR,
@@ -70,7 +70,7 @@ class DerivedStar:
             # Line numbers are in the same order as event ids, and need no numbering.
             return accepted_events(self.source[EVENT_FEED]).withColumn("event_id", F.col("line_no"))
         if spec is DIM_PAYMENT_METHOD:
-            return add_payment_methods(Store(temporary_folder(self.source.spark))).read()
+            return add_payment_methods(Store(TemporaryFolder(self.source.spark))).read()
         return members(self.source, spec)
 
     def revenue(self) -> DataFrame:

@@ -90,10 +90,3 @@ class SharedPath:
         finally:
             stream.close()
         draft.move_to(self)
-
-    def temporary_child(self) -> SharedPath:
-        """Makes a new subfolder that is removed when the application ends."""
-        child = self / f"temporary-{unique_name()}"
-        child.make_folder()
-        self._file_system.deleteOnExit(child._path)
-        return child

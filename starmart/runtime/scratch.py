@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,9 +39,16 @@ def output_folder(spark: SparkSession, location: str | None, purpose: str) -> Sh
     return folder
 
 
-def temporary_folder(spark: SparkSession) -> SharedPath:
-    """A new folder in the working space that lasts as long as the application."""
-    return _shared_root(spark).temporary_child()
+class TemporaryFolder(SharedPath):
+    """A new folder in the working space. It is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, (_shared_root(spark) / f"temporary-{unique_name()}").uri)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,7 +57,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors. Unlike `checkpoint()`, it gives the
     planner its true size, and later scans can skip columns.
     """
-    spark = rows.sparkSession
-    table = temporary_folder(spark) / "rows"
-    rows.write.parquet(table.uri)
-    return spark.read.schema(rows.schema).parquet(table.uri)
+    return _write_and_read(rows, TemporaryFolder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but gives the space back at the end of the block."""
+    folder = TemporaryFolder(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    table = (folder / "rows").uri
+    rows.write.parquet(table)
+    return folder.spark.read.schema(rows.schema).parquet(table)

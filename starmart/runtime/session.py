@@ -1,4 +1,4 @@
-"""Creates Spark sessions and runs independent steps side by side in one."""
+"""Creates Spark sessions and keeps all of their cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -35,3 +35,13 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deals rows out evenly ahead of a step that costs far more per row than a shuffle does.
+
+    Spark sizes tasks by their bytes, which would leave such a step to a few of them.
+    """
+    spark = rows.sparkSession
+    n_shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_shuffle_tasks, spark.sparkContext.defaultParallelism))

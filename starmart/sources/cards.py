@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_portuguese_date
 from starmart.functions.text import split_place
 from starmart.operators.constraints import any_null
+from starmart.runtime.session import spread
 from starmart.schema.table import ID, REASON, TEXT, Field, TableSpec
 from starmart.sources import card_parser
 from starmart.sources.card_parser import FIELDS, parse_cards
@@ -35,14 +36,14 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     """Every card of every page, with its raw texts, the five feed columns and a `reason`.
 
     `card_no` counts a page's cards from 1. `reason` is null for a good card, or else the first of
-    `missing_element`, `bad_date` and `bad_place` that applies. Only the HTML parsing runs in Python.
+    `missing_element`, `bad_date` and `bad_place` that applies. Only the parsing runs in Python.
     """
 
     @F.pandas_udf(f"array<struct<{', '.join(f'{field}: string' for field in FIELDS)}>>")
     def cards_of(html: pd.Series) -> pd.Series:
         return pd.Series([parse_cards(page) for page in html], dtype=object)
 
-    fetched = _use_all_cores(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
+    fetched = spread(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
     cards = fetched.select("page_id", F.posexplode(cards_of("html")).alias("index", "card")).select(
         "page_id",
         (F.col("index") + 1).alias("card_no"),
@@ -66,9 +67,3 @@ def extract_cards(pages: DataFrame) -> DataFrame:
         F.col("raw_category").alias("category"),
         reason.alias("reason"),
     )
-
-
-def _use_all_cores(pages: DataFrame) -> DataFrame:
-    """HTML compresses so well that a few input splits can hold enough parsing for every core."""
-    n_cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(n_cores, "page_id") if pages.rdd.getNumPartitions() < n_cores else pages

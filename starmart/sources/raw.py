@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -23,6 +23,7 @@ class Source:
 
     spark: SparkSession
     location: str
+    recorded_since: date | None = None
     recorded_before: date | None = None
     substitutes: Mapping[TableSpec, DataFrame] = field(default_factory=dict)
 
@@ -32,13 +33,22 @@ class Source:
         rows = self.substitutes.get(spec)
         if rows is None:
             rows = self.spark.read.schema(spec.ddl).parquet(self._path(spec).uri)
-        if self.recorded_before is not None and "recorded_on" in spec.columns:
+        if self.recorded_since and "recorded_on" in spec.columns:
+            rows = rows.where(F.col("recorded_on") >= self.recorded_since)
+        if self.recorded_before and "recorded_on" in spec.columns:
             rows = rows.where(F.col("recorded_on") < self.recorded_before)
-        return rows.select(spec.columns)
+        return rows.selectExpr(spec.columns)
 
     def __contains__(self, spec: TableSpec) -> bool:
         return spec in self.substitutes or self._path(spec).exists()
 
+    def present(self, specs: Iterable[TableSpec]) -> list[TableSpec]:
+        """Those of `specs` that were delivered as tables of their own; there must be some."""
+        found = [spec for spec in specs if spec not in STAFF_FLAGS and spec in self]
+        if not found:
+            raise FileNotFoundError(f"no input tables in {self.location}")
+        return found
+
     def _path(self, spec: TableSpec) -> SharedPath:
         folder = SharedPath(self.spark, str(self.location))
         plain = folder / spec.name

@@ -5,7 +5,8 @@
     <store>/<table>/load=3/month=2025-01-01/    large tables are also split by month
 
 These are ordinary partitioned Parquet tables that any engine can read. Spark writes to a hidden
-folder, and a rename publishes it. A table has one writer at a time.
+folder and a rename publishes it, so the file system must rename folders atomically. A table has
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -59,9 +60,9 @@ def _last_load(folder: SharedPath) -> int:
 
 def _scan(folder: SharedPath, ddl: str, months: Sequence[str] | None = None) -> DataFrame:
     rows = folder.spark.read.schema(ddl).parquet(folder.uri)
-    if last_load := _last_load(folder):
+    if "load" in rows.columns:
         # Spark takes any two scans of one folder for the same, even if it has grown in between.
-        rows = rows.where(f"load <= {last_load}")
+        rows = rows.where(f"load <= {_last_load(folder)}")
     return rows if months is None else rows.where(F.col("month").isin(months))
 
 
@@ -94,13 +95,18 @@ class Table(_ParquetTable):
         """The number of the latest append; 0 before the first."""
         return _last_load(self.folder)
 
+    def months_added_after(self, load: int) -> list[str]:
+        later = (self.folder / f"load={n}" for n in range(load + 1, self.last_load + 1))
+        names = {name for folder in later for name in folder.child_names("month=")}
+        return sorted(name.removeprefix("month=") for name in names)
+
     def scan(self, months: Sequence[str] | None = None) -> DataFrame:
         """The rows stored by now, with the `load` that added each. Later appends do not show."""
         partitions = "load int, month date" if self.spec.by_month else "load int"
         return _scan(self.folder, f"{self.spec.ddl}, {partitions}", months)
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        return self.scan(months).select(self.spec.columns)
+        return self.scan(months).selectExpr(self.spec.columns)
 
     @contextmanager
     def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -127,11 +133,15 @@ class Table(_ParquetTable):
         stored = self.scan(None if within is None else months_in(within))
         return rows.join(stored, list(key or self.spec.primary_key), "left_anti")
 
+    def append_absent(self, rows: DataFrame, within: DataFrame | None = None) -> None:
+        """Adds the rows whose primary key is new. `rows` must not repeat a key."""
+        self.append(self.absent(rows, within=within))
+
     def insert_ignore(
         self, rows: DataFrame, order: Sequence[str] = (), within: DataFrame | None = None
     ) -> None:
         """Adds one row per new primary key. Stored rows win, then the lowest in `order`."""
-        self.append(self.absent(first_per_key(rows, self.spec.primary_key, order), within=within))
+        self.append_absent(first_per_key(rows, self.spec.primary_key, order), within)
 
 
 class MonthlyTable(_ParquetTable):
@@ -235,9 +245,10 @@ class Store:
         with table.appending(rows) as new:
             fail_on([*self._violations(spec, new), *insert_violations(spec, new, table.read())])
 
-    def validate(self, *specs: TableSpec) -> None:
+    def validate(self, *specs: TableSpec, months: Sequence[str] | None = None) -> None:
         """Raises `ConstraintViolation` on a broken key, required column or foreign key."""
-        fail_on(fault for spec in specs for fault in self._violations(spec, self[spec]))
+        stored = {spec: Table(self.folder, spec).read(months) for spec in specs}
+        fail_on(fault for spec in specs for fault in self._violations(spec, stored[spec]))
 
     def _violations(self, spec: TableSpec, rows: DataFrame) -> Faults:
         return violations(spec, rows, {name: self.ids(name) for name in set(spec.parents.values())})

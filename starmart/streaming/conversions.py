@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_of
 from starmart.operators.keys import union_all
 from starmart.plans.tickets import requested_stops, served_stops
-from starmart.runtime.session import run_together
 from starmart.schema.raw import TICKET, TRIP, TRIP_SUGGESTION
 from starmart.schema.table import ID, TIMESTAMP, Field, TableSpec
 from starmart.sources.raw import Source
@@ -67,21 +66,20 @@ def stream_suggestion_conversions(
     conversions, trips = store.table(CONVERSION), source[TRIP]
 
     def match(batch: Batch) -> None:
-        suggestions, tickets = batch[TRIP_SUGGESTION], batch[TICKET]
-        run_together(
-            spark,
-            lambda: all_suggestions.append(unseen(all_suggestions, suggestions, "suggested_at")),
-            lambda: all_tickets.append(unseen(all_tickets, tickets, "paid_at")),
-        )
-        after_suggestions = _window_ends(suggestions, "suggested_at", CONVERSION_WINDOW)
-        before_tickets = _window_ends(tickets, "paid_at", -CONVERSION_WINDOW)
-        found = [
-            _matches(suggestions, all_tickets.read(months_in(after_suggestions)), trips),
-            _matches(all_suggestions.read(months_in(before_tickets)), tickets, trips),
-        ]
-        conversions.insert_ignore(
-            union_all(found), within=union_all([after_suggestions, before_tickets])
-        )
+        new_suggestions = unseen(all_suggestions, batch[TRIP_SUGGESTION], "suggested_at")
+        with (
+            all_suggestions.appending(new_suggestions) as suggestions,
+            all_tickets.appending(unseen(all_tickets, batch[TICKET], "paid_at")) as tickets,
+        ):
+            after_suggestions = _window_ends(suggestions, "suggested_at", CONVERSION_WINDOW)
+            before_tickets = _window_ends(tickets, "paid_at", -CONVERSION_WINDOW)
+            nearby = union_all([after_suggestions, before_tickets])
+            months = months_in(nearby)
+            found = [
+                _matches(suggestions, all_tickets.read(months), trips),
+                _matches(union_all([suggestions, all_suggestions.read(months)]), tickets, trips),
+            ]
+            conversions.append_absent(union_all(found), within=nearby)
 
     stream.run(match, source, inbox_dir)
     return conversions.read()

@@ -36,7 +36,7 @@ def stream_fact_revenue(
     warehouse_dir: str | None = None,
     inbox_dir: str | None = None,
 ) -> DataFrame:
-    """Books arriving tickets as revenue. Trips, passengers, stops and events come from the source."""
+    """Books arriving tickets as revenue. All other tables come from the source."""
     source, warehouse = Source(spark, source_dir), Store.at(spark, warehouse_dir)
     facts = warehouse.table(FACT_REVENUE)
     add_dates(warehouse, source, [TRIP])
@@ -65,7 +65,8 @@ def stream_fact_expense(
     add_expense_dimensions(warehouse, source)
 
     def book(batch: Batch) -> None:
-        arrived = source.replacing(MAINTENANCE, batch[MAINTENANCE]).replacing(PAYROLL, batch[PAYROLL])
+        arrived = source.replacing(MAINTENANCE, batch[MAINTENANCE])
+        arrived = arrived.replacing(PAYROLL, batch[PAYROLL])
         add_dates(warehouse, arrived, [MAINTENANCE, PAYROLL])
         add_expenses(warehouse, all_expenses(arrived), order=("recorded_on", *PRECEDENCE))
 

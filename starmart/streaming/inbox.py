@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import union_all
 from starmart.runtime.paths import SharedPath
-from starmart.runtime.scratch import temporary_folder
+from starmart.runtime.scratch import TemporaryFolder
 from starmart.schema.raw import EVENT_PAGE, MAINTENANCE, PAYROLL, TICKET, TRIP_SUGGESTION
 from starmart.schema.table import TableSpec
 from starmart.sources.raw import Source
@@ -98,8 +98,8 @@ class Stream:
 
 
 def _redeliver(source: Source, tables: Sequence[TableSpec]) -> Iterator[SharedPath]:
-    """Fills a new inbox with the stored history in order of arrival, pausing after each delivery."""
-    work = temporary_folder(source.spark)
+    """Fills a new inbox with the history in order of arrival, pausing after each delivery."""
+    work = TemporaryFolder(source.spark)
     arrivals = union_all(source[spec].selectExpr(f"{ARRIVAL_ORDER[spec]} AS n") for spec in tables)
     shares = [n / BACKFILL_DELIVERIES for n in range(1, BACKFILL_DELIVERIES)]
     cuts = arrivals.approxQuantile("n", shares, 0.01)

@@ -47,7 +47,9 @@ def stream_event_pages(
         pages = ledger.absent(batch[EVENT_PAGE])
         cards = materialize(extract_cards(pages).distinct())
         quarantine_bad_cards(store, cards)
-        found = good_cards(cards).selectExpr(*FEED_COLUMNS, "1 AS n_cards", "page_id AS first_page_id")
+        found = good_cards(cards).selectExpr(
+            *FEED_COLUMNS, "1 AS n_cards", "page_id AS first_page_id"
+        )
         updated = (
             union_all([events.read(months_in(found.select("event_date"))), found])
             .groupBy(*FEED_COLUMNS)

@@ -1,4 +1,4 @@
-"""Tables that follow the stream of tickets: each purchase once, hourly sales and buying sessions."""
+"""Tables that follow the stream of tickets: purchases, hourly sales and buying sessions."""
 
 from __future__ import annotations
 
@@ -105,17 +105,18 @@ def _session_changes(stored: DataFrame, tickets: DataFrame, gap: timedelta) -> D
     """The sessions that new tickets create, with `change` 1, and supersede, with `change` -1."""
     earliest = summarize(tickets, ["passenger_id"], (F.min("paid_at") - gap).alias("reach"))
     first_month = tickets.select(month_of(F.min("paid_at") - gap)).scalar()
-    within_reach = (
+    old = (
         stored.where(F.col("month") >= first_month)
         .join(earliest, "passenger_id")
         .where("last_paid_at >= reach")
-        .selectExpr("passenger_id", "first_paid_at AS first", "last_paid_at AS last", "n_tickets AS n")
+        .select(PURCHASE_SESSION.columns)
+        .toDF("passenger_id", "first", "last", "n")
     )
     singles = tickets.selectExpr("passenger_id", "paid_at AS first", "paid_at AS last", "1 AS n")
-    merged = merge_sessions(union_all([within_reach, singles]), ["passenger_id"], gap)
+    new = merge_sessions(union_all([old, singles]), ["passenger_id"], gap)
     return (
-        union_all([merged.withColumn("change", F.lit(1)), within_reach.withColumn("change", F.lit(-1))])
-        .groupBy(*merged.columns)
+        union_all([new.withColumn("change", F.lit(1)), old.withColumn("change", F.lit(-1))])
+        .groupBy(*new.columns)
         .agg(F.sum("change"))
         .toDF(*PURCHASE_SESSION.columns, "change")
         .where("change != 0")

@@ -23,7 +23,7 @@ TEXTS = [
     "#hash",
     'nul\x00"byte',
     "Forró 🎉",
-    "￿",
+    "\uffff",
     "é" * 100,
     "n" * 100 + "   ",
     "🎉" * 101,
@@ -92,8 +92,9 @@ def tables(seed=7):
         }
 
     def random_card():
+        listed = f"{pick([1, 15])} {pick(['fev', 'DEZ'])} {pick([25, 69])}"
         return card(
-            sometimes(f"{pick([1, 15])} {pick(['fev', 'DEZ'])} {pick([25, 69])}", [None, "31 fev 25"]),
+            sometimes(listed, [None, "31 fev 25"]),
             sometimes(pick(["Feira", "Sol &amp; Mar", "A, <b>B</b>"]), [None, "", "w" * 201]),
             sometimes(f"{pick(CITIES)} / TO", [None, "Palmas", "A/B/C"]),
             sometimes("Cultura", [None, "", "Zumba", "Não informado"]),
@@ -194,7 +195,7 @@ def tables(seed=7):
                 "line_no": n,
                 "event_date": sometimes(day().isoformat(), [None, "9999-12-31", *BAD_DATES]),
                 "event_name": sometimes(pick(["Feira", "FEIRA", "Feiras", "Fera"]), [None, *TEXTS]),
-                "city": sometimes(pick(CITIES), [None, "são luís", " palmas", *TEXTS]),
+                "city": sometimes(pick(CITIES), [None, "sa\u0303o lui\u0301s", " palmas", *TEXTS]),
                 "state": sometimes("TO", [None, "", "to", "NA", "TO "]),
                 "category": sometimes(pick(["Cultura", "Sabores", None]), TEXTS),
                 "recorded_on": day(),

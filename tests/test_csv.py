@@ -22,13 +22,15 @@ def test_fields_are_quoted_only_where_they_must_be(spark, folder):
     values = [None, "", "NULL", " a\\ ", 'x"y,z', "a\r\nb", "Ônibus"]
     write_csv(spark.createDataFrame(list(enumerate(values)), SCHEMA).coalesce(1), folder)
     (content,) = visible_files(folder.uri).values()
-    assert content.decode() == 'id,text\n0,\n1,""\n2,NULL\n3, a\\ \n4,"x""y,z"\n5,"a\r\nb"\n6,Ônibus\n'
+    expected = 'id,text\n0,\n1,""\n2,NULL\n3, a\\ \n4,"x""y,z"\n5,"a\r\nb"\n6,Ônibus\n'
+    assert content.decode() == expected
 
 
 def test_any_text_comes_back_unchanged(spark, folder):
     rng = random.Random(3)
+    alphabet = 'a,"\\\r\n \t#\x00🎉\ufeff'
     values = [
-        (n, *("".join(rng.choices('a,"\\\r\n \t#\x00🎉﻿', k=rng.randrange(6))) for _ in "ab"))
+        (n, *("".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in "ab"))
         for n in range(5000)
     ]
     write_csv(spark.createDataFrame(values, f"{SCHEMA}, more string"), folder)
@@ -37,8 +39,9 @@ def test_any_text_comes_back_unchanged(spark, folder):
 
 def test_an_old_export_stays_until_the_new_one_is_complete(spark, folder):
     write_csv(spark.range(2), folder)
+    failing_late = spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id")
     with pytest.raises(Exception, match="disk full"):
-        write_csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"), folder)
+        write_csv(failing_late, folder)
     assert rows(read_csv(folder, "id long")) == [(0,), (1,)]
     write_csv(spark.range(5, 6), folder)
     assert rows(read_csv(folder, "id long")) == [(5,)]
@@ -56,11 +59,12 @@ def feed_file(spark, tmp_path, content):
 
 
 def test_a_feed_from_another_tool_is_read(spark, tmp_path):
-    feed = feed_file(
-        spark,
-        tmp_path,
-        'date,event,city,state,category\r\n2025-02-05,"A, b",Palmas,NA,\r\n2024-01-01,C,Olinda,PE,x\r\n',
-    )
+    lines = [
+        "date,event,city,state,category",
+        '2025-02-05,"A, b",Palmas,NA,',
+        "2024-01-01,C,Olinda,PE,x",
+    ]
+    feed = feed_file(spark, tmp_path, "".join(f"{line}\r\n" for line in lines))
     assert rows(read_feed(feed))[1] == (date(2025, 2, 5), "A, b", "Palmas", "NA", None)
     assert rows(read_feed_lines(feed), "line_no", "event_name") == [(1, "A, b"), (2, "C")]
 

@@ -87,7 +87,9 @@ def judge(found):
     except (AttributeError, ValueError):
         return "bad_date"
     place = [part.strip() for part in found["place"].split("/")]
-    return (event_date, found["name"], *place, found["category"]) if len(place) == 2 else "bad_place"
+    if len(place) != 2:
+        return "bad_place"
+    return event_date, found["name"], *place, found["category"]
 
 
 def expected_cards(folder):
@@ -161,7 +163,8 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, awkward_dir):
     listings = query_rows(
         awkward_dir,
         """SELECT event_date, city, state, event_name, min(line_no) FROM event_feed
-           WHERE event_date <> '' AND city <> '' AND state <> '' AND event_name <> '' GROUP BY ALL""",
+           WHERE event_date <> '' AND city <> '' AND state <> '' AND event_name <> ''
+           GROUP BY ALL""",
     )
     expected = brute_force.close_pairs((row[:3], row[4], row[3].lower()) for row in listings)
     assert {distance for *_, distance in expected} == {0, 1, 2}

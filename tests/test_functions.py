@@ -30,7 +30,7 @@ TEXT_CASES = {
         "05 fev 25": date(2025, 2, 5),
         "1 DEZ 68": date(2068, 12, 1),
         "01 jan 69": date(1969, 1, 1),
-        "9  Set\t00": date(2000, 9, 9),
+        "9 \u00a0Set\t00": date(2000, 9, 9),
         "31 fev 25": None,
         "0 fev 25": None,
         "05 feb 25": None,
@@ -45,15 +45,15 @@ TEXT_CASES = {
     },
     text.split_place: {
         "Palmas / TO": ("Palmas", "TO"),
-        "São Luís /\n": ("São Luís", ""),
+        "São Luís\u00a0/\n": ("São Luís", ""),
         "Palmas": None,
         "A/B/C": None,
     },
-    text.strip_text: {" \t a  b \n": "a  b", " ": ""},
+    text.strip_text: {"\u00a0\t a  b \n": "a  b", " ": ""},
     text.normalize_plate: {"QWE-1R23": "QWE1R23", "qwe1r23/sp": "qwe1r23"},
     text.normalize_tax_id: {"000.111.222-33": "00011122233", "1 2 ": "1 2 "},
     text.stored_length: {"🎉é  ": 2, " a\t": 3},
-    text.fold: {" SÃO Luís ": "sao luis", "são": "sao", "Ørsta\t": "ørsta\t"},
+    text.fold: {" SÃO Luís ": "sao luis", "sa\u0303o": "sao", "Ørsta\t": "ørsta\t"},
     text.words: {"21ª Festa da FESTA, né?": ["ª", "festa", "da", "né"]},
 }
 

@@ -9,7 +9,10 @@ from starmart.operators.constraints import ConstraintViolation
 from starmart.plans.operational.bulk import GROWN_TABLES, bulk_test_tables
 from starmart.plans.operational.checks import check_foreign_keys, check_primary_keys
 from starmart.plans.operational.load import load_operational_store, rejects_of
+from starmart.plans.operational.transfer import database_round_trip, extract_database
 from starmart.schema import raw
+from starmart.sources.database import Database
+from starmart.sources.raw import Source
 from starmart.sources.store import Store
 from tests.support import assert_matches_sql, ids, records, rows, write_table, write_tables
 
@@ -49,6 +52,16 @@ def test_different_rows_under_one_primary_key_fail_the_load(spark, make_source):
         load_operational_store(spark, source)
 
 
+def test_tables_extracted_from_a_database_serve_as_a_source(spark, small_dir, tmp_path):
+    database, original = Database.embedded(spark), Source(spark, small_dir)
+    original[raw.VEHICLE].write.jdbc(database.url, raw.VEHICLE.name)
+    for _ in range(2):
+        database_round_trip(spark, small_dir, database.url)
+    assert extract_database(spark, database.url, tmp_path).count() == 2
+    for spec in (raw.VEHICLE, raw.TRIP):
+        assert rows(Source(spark, tmp_path)[spec]) == rows(original[spec])
+
+
 def test_a_clean_store_grown_in_place_stays_clean(spark, small_dir, tmp_path):
     loaded = load_operational_store(spark, small_dir, tmp_path)
     assert_matches_sql(loaded, load_operational_store, small_dir)
@@ -74,7 +87,9 @@ def test_a_clean_store_grown_in_place_stays_clean(spark, small_dir, tmp_path):
         assert rows(new_rows.groupBy(F.expr(in_range)).count()) == [(True, added[spec.name])]
 
 
-def test_random_rows_add_no_fault_and_depend_on_the_seed_alone(spark, small_dir, tmp_path, configure):
+def test_random_rows_add_no_fault_and_depend_on_the_seed_alone(
+    spark, small_dir, tmp_path, configure
+):
     bulk_test_tables(spark, small_dir, tmp_path / "one")
     for check in (check_foreign_keys, check_primary_keys):
         is_grown = F.col("table_name").isin([spec.name for spec in GROWN_TABLES])

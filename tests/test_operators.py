@@ -56,7 +56,8 @@ def skewed(frame, rng):
 
 
 def test_first_per_key_keeps_the_winning_row_whole(frame):
-    table = frame("k long, a long, b long, v string", [(1, 2, 1, "x"), (1, 1, 2, None), (2, 3, 3, "")])
+    values = [(1, 2, 1, "x"), (1, 1, 2, None), (2, 3, 3, "")]
+    table = frame("k long, a long, b long, v string", values)
     for order in (["a"], ["a", "b"]):
         assert rows(first_per_key(table, ["k"], order)) == [(1, 1, 2, None), (2, 3, 3, "")]
 
@@ -93,9 +94,8 @@ def test_ties_share_a_rank(skewed):
 def test_join_next_finds_the_first_row_strictly_after(frame, rng):
     left = [(rng.choice([1, 1, 2, 3]), rng.randrange(100), n) for n in range(300)]
     right = sorted({(rng.choice([1, 2]), rng.randrange(90)) for _ in range(12)})
-    joined = join_next(
-        frame("k long, at long, n long", left), frame("k long, at long", right), ["k"], ["at"], "next"
-    )
+    sides = frame("k long, at long, n long", left), frame("k long, at long", right)
+    joined = join_next(*sides, ["k"], ["at"], "next")
     assert rows(joined, "n", "next.at") == [
         (n, min((t for key, t in right if key == k and t > at), default=None)) for k, at, n in left
     ]
@@ -112,7 +112,7 @@ def test_overlapping_pairs_of_very_different_lengths(frame, rng):
         if a[0] == b[0]
     )
     table = frame("k long, id long, start timestamp_ntz, end timestamp_ntz", periods)
-    pairs = overlapping_pairs(table, ["k"]).withColumn("shared_seconds", F.expr("double(shared_seconds)"))
+    pairs = overlapping_pairs(table, ["k"]).selectExpr("k", "id_a", "id_b", "1d * shared_seconds")
     assert rows(pairs) == sorted(pair for pair in shared if pair[3] > 0)
 
 
@@ -128,7 +128,8 @@ def test_flag_followed_includes_both_ends(frame):
 
 def test_merge_sessions_bridges_spans_and_absorbs_those_inside(frame):
     def spans(*minutes):
-        return [(1, MIDNIGHT + timedelta(minutes=a), MIDNIGHT + timedelta(minutes=b), n) for a, b, n in minutes]
+        minute = timedelta(minutes=1)
+        return [(1, MIDNIGHT + a * minute, MIDNIGHT + b * minute, n) for a, b, n in minutes]
 
     table = frame(
         "k long, first timestamp_ntz, last timestamp_ntz, n long",
@@ -183,7 +184,8 @@ def test_components_of_a_long_chain_a_star_and_loners(frame, rng):
 
 def test_cheapest_paths_prefer_fewer_hops_and_survive_free_loops(frame, rng):
     edges = [(rng.randrange(40), rng.randrange(45), rng.choice([0, 1, 2, 5])) for _ in range(160)]
-    found = cheapest_paths(frame("node long", [(0,)]), frame("src long, dst long, cost long", edges))
+    start = frame("node long", [(0,)])
+    found = cheapest_paths(start, frame("src long, dst long, cost long", edges))
     assert rows(found) == brute_force.cheapest_paths(0, edges)
 
 

@@ -97,10 +97,12 @@ def test_arrival_order_repeats_and_crashes_change_nothing(site, awkward_dir, job
     ids=["revenue", "expense"],
 )
 def test_facts_survive_a_crash_and_never_change(site, awkward_dir, job, specs, fact):
+    tables = {spec: read_table(awkward_dir, spec.name) for spec in specs}
+
     def recorded_in(year):
         return {
-            spec: [row for row in read_table(awkward_dir, spec.name) if row["recorded_on"].year == year]
-            for spec in specs
+            spec: [row for row in table if row["recorded_on"].year == year]
+            for spec, table in tables.items()
         }
 
     site.deliver(recorded_in(2024))
@@ -117,7 +119,8 @@ def test_facts_survive_a_crash_and_never_change(site, awkward_dir, job, specs, f
 
 def test_a_late_ticket_joins_two_sessions_across_a_month_end(spark, site):
     assert rows(site.run(stream_purchase_sessions)) == []
-    site.deliver({TICKET: records("trip_id paid_at", (1, "2024-01-31 23:20"), (2, "2024-02-01 00:20"))})
+    an_hour_apart = records("trip_id paid_at", (1, "2024-01-31 23:20"), (2, "2024-02-01 00:20"))
+    site.deliver({TICKET: an_hour_apart})
     assert len(rows(site.run(stream_purchase_sessions))) == 2
     site.deliver({TICKET: records("trip_id paid_at", (3, "2024-01-31 23:50"))})
     site.run(stream_purchase_sessions)
@@ -132,7 +135,7 @@ def test_pages_are_counted_once_despite_repeats_and_a_crash(spark, site):
     site.run(stream_event_pages)
     site.deliver({EVENT_PAGE: records("page_id html", page, (3, card() + card(name="Auto")))})
     site.crash(stream_event_pages, after_publishing="listed_event/month=")
-    events = site.run(stream_event_pages)
-    assert rows(events, "event_name", "n_cards", "first_page_id") == [("Auto", 1, 3), ("Feira", 3, 3)]
+    events = rows(site.run(stream_event_pages), "event_name", "n_cards", "first_page_id")
+    assert events == [("Auto", 1, 3), ("Feira", 3, 3)]
     quarantine = Store.at(spark, site.store).quarantine
     assert rows(quarantine[REJECTED_CARD], "page_id", "card_no") == [(8, 3)]

@@ -1,6 +1,6 @@
 """The warehouse loads on a case worked out by hand, and their behaviour over repeated runs."""
 
-from pathlib import Path
+from datetime import date
 
 import pytest
 
@@ -143,8 +143,9 @@ def test_rejected_rows_and_long_texts_are_reported(by_hand):
 
 
 def test_a_warehouse_can_be_listed_and_queried(spark, by_hand):
-    assert rows(list_tables(spark, by_hand.folder.uri))[-2:] == [("fact_expense", 4), ("fact_revenue", 3)]
-    statement = "SELECT name, sum(amount) FROM fact_revenue JOIN dim_event USING (event_id) GROUP BY 1"
+    listed = rows(list_tables(spark, by_hand.folder.uri))
+    assert listed[-2:] == [("fact_expense", 4), ("fact_revenue", 3)]
+    statement = "SELECT name, amount FROM fact_revenue JOIN dim_event USING (event_id)"
     assert texts(run_sql(spark, by_hand.folder.uri, statement)) == ["Feira | 10.00"]
 
 
@@ -166,6 +167,11 @@ def test_an_export_that_differs_from_its_table_is_noticed(spark, by_hand, monkey
         exports.export_tables(spark, by_hand.folder.uri)
 
 
+def test_empty_sources_give_empty_tables(spark, make_source):
+    source, job = make_source(), exports.export_warehouse_csv
+    assert_matches_sql(job(spark, source), job, source)
+
+
 def test_a_warehouse_without_tables_exports_nothing(spark, tmp_path):
     assert rows(exports.export_tables(spark, tmp_path, tmp_path / "out")) == []
     assert not list(tmp_path.iterdir())
@@ -175,7 +181,8 @@ def test_a_third_run_adds_nothing_and_changes_no_file(spark, awkward_dir, tmp_pa
     warehouse = Store.at(spark, tmp_path)
 
     def sizes():
-        return [rows(store.row_counts()) for store in (warehouse, warehouse.quarantine, warehouse.audit)]
+        stores = warehouse, warehouse.quarantine, warehouse.audit
+        return [rows(store.row_counts()) for store in stores]
 
     refresh_warehouse(spark, awkward_dir, tmp_path)
     sizes_before, files_before = sizes(), visible_files(tmp_path)
@@ -184,7 +191,20 @@ def test_a_third_run_adds_nothing_and_changes_no_file(spark, awkward_dir, tmp_pa
     assert files_before.items() <= visible_files(tmp_path).items()
 
 
-def test_a_damaged_warehouse_fails_an_update_and_is_cured_by_a_rebuild(spark, make_source, tmp_path):
+def test_an_update_since_a_day_takes_only_rows_recorded_from_then(spark, make_source, tmp_path):
+    tickets = records(
+        "passenger_id trip_id paid_at recorded_on",
+        (100, 1, "2024-01-05 10:00", "2024-12-31"),
+        (200, 2, "2024-02-05 10:00", "2025-01-01"),
+    )
+    source = make_source(**{**TABLES, "ticket": tickets})
+    sizes = texts(update_warehouse(spark, source, tmp_path, since=date(2025, 1, 1)))
+    assert sizes[-2:] == ["fact_expense | 0 | 0.00", "fact_revenue | 1 | 20.00"]
+
+
+def test_a_damaged_warehouse_fails_an_update_and_is_cured_by_a_rebuild(
+    spark, make_source, tmp_path
+):
     source, warehouse = make_source(**TABLES), Store.at(spark, tmp_path / "warehouse")
     twins = [(1, "2024-01-01", "A", "B", "CC", "D", line_no) for line_no in (50, 51)]
     warehouse.table(DIM_EVENT).append(literal_rows(spark, DIM_EVENT, twins))
@@ -223,11 +243,12 @@ def test_publishing_again_rewrites_only_months_with_late_tickets(spark, make_sou
         (200, 2, "2024-02-05 10:00", "2024-02-05"),
         (200, 1, "2024-02-05 10:00", "2025-01-01"),
     )
-    january = Path(tmp_path, "flat_revenue", "month=2024-01-01")
-    exports.publish_revenue_by_month(spark, make_source(**{**TABLES, "ticket": tickets[:2]}), tmp_path)
+    early, whole = (make_source(**{**TABLES, "ticket": tickets[:n]}) for n in (2, 3))
+    january = tmp_path / "flat_revenue" / "month=2024-01-01"
+    exports.publish_revenue_by_month(spark, early, tmp_path)
     files_before = visible_files(january)
 
-    result = exports.publish_revenue_by_month(spark, make_source(**{**TABLES, "ticket": tickets}), tmp_path)
+    result = exports.publish_revenue_by_month(spark, whole, tmp_path)
     assert texts(result, "month", "amount") == ["2024-01-01 | 10.00", "2024-02-01 | 10.00"]
     assert files_before and visible_files(january) == files_before
 
@@ -236,7 +257,9 @@ STAR_REPORTS = {name: job for name, job in all_jobs().items() if "location" in j
 
 
 @pytest.mark.parametrize("name", STAR_REPORTS)
-def test_reports_on_a_stored_warehouse_equal_those_on_raw_tables(spark, built_dir, medium_dir, name):
+def test_reports_on_a_stored_warehouse_equal_those_on_raw_tables(
+    spark, built_dir, medium_dir, name
+):
     assert_matches_sql(STAR_REPORTS[name](spark, built_dir), STAR_REPORTS[name], medium_dir)
 
 
