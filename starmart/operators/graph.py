@@ -115,7 +115,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, n_steps: int)
     from_common = links.groupBy("dst").agg((F.sum("share") / n_nodes).alias("share"))
     links = materialize(union_all([links, from_common]))
 
-    held = nodes.sparkSession.sql("SELECT bigint(NULL) AS node, 1d AS part")
+    held = nodes.withColumn("part", F.lit(1 / n_nodes))
     for step in range(1, n_steps + 1):
         flows = links.join(held, F.col("src").eqNullSafe(F.col("node"))).groupBy("dst")
         held = flows.agg(F.sum(F.col("part") * F.col("share"))).toDF("node", "part")
@@ -123,5 +123,5 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, n_steps: int)
             held = materialize(held)
 
     common = held.where(F.col("node").isNull()).select("part").scalar()
-    score = F.coalesce("part", F.lit(0.0)) + common / n_nodes
+    score = F.coalesce("part", F.lit(0.0)) + F.coalesce(common, F.lit(0.0)) / n_nodes
     return nodes.join(held, "node", "left").select("node", score.alias("score"))

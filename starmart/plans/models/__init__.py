@@ -2,4 +2,4 @@
 
 from datetime import date
 
-DEFAULT_CUTOFF = date(2025, 7, 1)
+TRAINING_CUTOFF = date(2025, 7, 1)

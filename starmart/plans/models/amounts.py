@@ -19,7 +19,7 @@ from starmart.functions.dates import day_of_week
 from starmart.functions.text import words
 from starmart.operators.keys import summarize
 from starmart.plans.events.matching import trips_with_event_flag
-from starmart.plans.models import DEFAULT_CUTOFF
+from starmart.plans.models import TRAINING_CUTOFF
 from starmart.plans.tickets import with_ticket_count
 from starmart.runtime.scratch import materialize
 from starmart.schema.raw import MAINTENANCE, TRIP, VEHICLE
@@ -49,7 +49,7 @@ def _predict_amounts(rows: DataFrame) -> DataFrame:
 
 
 def predict_trip_demand(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Predicts the tickets of trips from `cutoff` on, from schedule, vehicle, fare and events."""
     source = Source(spark, source_dir)
@@ -80,7 +80,7 @@ def predict_trip_demand(
 
 
 def predict_repair_cost(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Predicts the usual cost of repairs from `cutoff` on, so that odd bills stand out."""
     source = Source(spark, source_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import default_if_blank, is_filled, words
-from starmart.plans.models import DEFAULT_CUTOFF
+from starmart.plans.models import TRAINING_CUTOFF
 from starmart.schema.raw import EVENT_FEED
 from starmart.sources.raw import Source
 
@@ -21,7 +21,7 @@ MAX_WORDS = 50_000
 
 
 def classify_event_category(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Predicts the category of named feed rows that lack one or were recorded from `cutoff` on.
 

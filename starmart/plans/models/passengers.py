@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_of
 from starmart.operators.keys import summarize, top_per_key, union_all
 from starmart.operators.ordering import earlier_sum, look_back, number_rows
-from starmart.plans.models import DEFAULT_CUTOFF
+from starmart.plans.models import TRAINING_CUTOFF
 from starmart.plans.tickets import purchases, rides
 from starmart.runtime.scratch import materialize
 from starmart.runtime.session import spread
@@ -46,7 +46,7 @@ def _habits_until(active_days: DataFrame, day: Column, horizon_months: int) -> D
 
 
 def predict_passenger_return(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF, horizon_months: int = 6
+    spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF, horizon_months: int = 6
 ) -> DataFrame:
     """Estimates each passenger's chance of buying again within the horizon after `cutoff`.
 
@@ -74,7 +74,7 @@ def predict_passenger_return(
 
 
 def recommend_destinations(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF, k: int = 5
+    spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF, k: int = 5
 ) -> DataFrame:
     """Offers each passenger `k` destinations that they have not been to, best first.
 

@@ -9,9 +9,10 @@ from starmart.functions.dates import day_of_week, month_of
 from starmart.functions.money import as_total, total
 from starmart.operators.keys import union_all
 from starmart.operators.ordering import rank_descending
+from starmart.plans.warehouse.dimensions import add_payment_methods
 from starmart.plans.warehouse.star import open_star, with_place
 from starmart.runtime.scratch import materialize
-from starmart.schema.star import DIM_PAYMENT_METHOD
+from starmart.sources.store import Store
 
 
 def sales() -> tuple[Column, Column]:
@@ -64,11 +65,12 @@ def revenue_by_route(spark: SparkSession, location: str) -> DataFrame:
     return rank_descending(by_cities, ["origin_state"], "revenue", "revenue_rank")
 
 
-def revenue_by_payment_method(spark: SparkSession, location: str) -> DataFrame:
-    """Reports revenue for every payment method, also those that are never used."""
-    star = open_star(spark, location)
-    by_method = star.revenue().groupBy("payment_method_id").agg(*sales())
-    methods = star.dimension(DIM_PAYMENT_METHOD)
+def revenue_by_payment_method(
+    spark: SparkSession, location: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Loads the payment-method dimension and reports revenue for each method, used or not."""
+    methods = add_payment_methods(Store.at(spark, warehouse_dir)).read()
+    by_method = open_star(spark, location).revenue().groupBy("payment_method_id").agg(*sales())
     return zero_filled(methods.join(by_method, "payment_method_id", "left"))
 
 

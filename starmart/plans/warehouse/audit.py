@@ -1,4 +1,4 @@
-"""Accounts for the rows and the money that the fact loads leave out."""
+"""Accounts for what the fact loads leave out, or would only learn of too late."""
 
 from __future__ import annotations
 
@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName, as_column
-from starmart.functions.dates import month_of
+from starmart.functions.dates import date_of, month_of
 from starmart.functions.money import as_total, to_money, total
-from starmart.operators.keys import summarize, union_all
+from starmart.operators.keys import first_per_key, summarize, union_all
 from starmart.plans.tickets import purchases
+from starmart.plans.warehouse.dimensions import CALENDAR_COLUMNS
+from starmart.plans.warehouse.events import OCCASION, accepted_events
 from starmart.plans.warehouse.expenses import BOOKING, PRECEDENCE, REPAIR, all_expenses
-from starmart.plans.warehouse.revenue import PURCHASE, judge_raw_tickets
+from starmart.plans.warehouse.revenue import PURCHASE, judge_raw_tickets, revenue_facts
 from starmart.plans.warehouse.star import open_star
 from starmart.runtime.scratch import materialize
-from starmart.schema.raw import MAINTENANCE, PAYROLL, TICKET, TRIP
+from starmart.schema.raw import EVENT_FEED, MAINTENANCE, PAYROLL, TICKET, TRIP
 from starmart.sources.raw import Source
 
 
@@ -61,6 +63,48 @@ def skipped_expenses(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all([orphans, displaced])
 
 
+def recording_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shows how late rows reach the central store, to tell when a month can safely be closed.
+
+    For each table and month of occurrence, counts the rows recorded only in a later month.
+    """
+    source = Source(spark, source_dir)
+    rows = union_all(
+        source[spec].select(
+            F.lit(spec.name).alias("source_table"),
+            date_of(CALENDAR_COLUMNS[spec]).alias("day"),
+            "recorded_on",
+        )
+        for spec in (TICKET, MAINTENANCE, PAYROLL)
+    )
+    return rows.groupBy("source_table", month_of("day").alias("month")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("recorded_on") > F.last_day("day")).alias("n_after_month_end"),
+        F.max(F.datediff("recorded_on", "day")).alias("max_days_late"),
+        F.max("recorded_on").alias("last_recorded_on"),
+    )
+
+
+def events_listed_too_late(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finds the revenue that daily loads book without its event, because the listing came later.
+
+    A stored fact is never updated, so only a rebuild links this revenue to its event.
+    """
+    source = Source(spark, source_dir)
+    listings = accepted_events(source[EVENT_FEED]).withColumnRenamed("recorded_on", "listed_on")
+    events = first_per_key(listings, OCCASION, ["listed_on", "line_no"])
+    events = materialize(events.withColumn("event_id", F.col("line_no")))
+    return (
+        revenue_facts(source, events)
+        .groupBy("event_id", "recorded_on")
+        .agg(F.count("*").alias("n_tickets"), F.sum("amount").alias("amount"))
+        .join(events.withColumnRenamed("name", "event_name"), "event_id")
+        .where("recorded_on < listed_on")
+        .groupBy("line_no", "event_name", "listed_on")
+        .agg(F.sum("n_tickets").alias("n_tickets"), total("amount").alias("revenue"))
+    )
+
+
 def reconcile_source_to_facts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -67,7 +67,7 @@ def add_members(warehouse: Store, source: Source, dimension: TableSpec) -> Table
 def add_payment_methods(warehouse: Store) -> Table:
     table = warehouse.table(DIM_PAYMENT_METHOD)
     labels = literal_rows(warehouse.spark, table.spec, list(enumerate(PAYMENT_METHODS, start=1)))
-    table.append(table.absent(labels, ["payment_method"]).coalesce(1))
+    table.append(table.absent(labels, ["payment_method"]).hint("rebalance"))
     return table
 
 

@@ -22,6 +22,9 @@ from starmart.sources.store import Store, Table
 
 DEFAULT_CATEGORY = "Não informado"
 
+# What ties a trip to an event: its destination and its day of departure.
+OCCASION = ["city", "state", "event_date"]
+
 REJECTED_FEED_ROW = EVENT_FEED.side_table(REASON)
 
 
@@ -45,6 +48,7 @@ def accepted_events(feed: DataFrame) -> DataFrame:
         "city",
         "state",
         default_if_blank("category", DEFAULT_CATEGORY).alias("category"),
+        "recorded_on",
     )
 
 

@@ -21,7 +21,7 @@ from starmart.plans.warehouse.dimensions import (
     calendar_keys,
     members,
 )
-from starmart.plans.warehouse.events import add_events
+from starmart.plans.warehouse.events import OCCASION, add_events
 from starmart.runtime.scratch import materialized
 from starmart.runtime.session import run_together
 from starmart.schema.raw import TICKET, TRIP
@@ -55,10 +55,9 @@ def judge_tickets(
     )
     from_trip = ["origin_id", "destination_id", "vehicle_id", "amount"]
     if events is not None:
-        occasion = ["city", "state", "event_date"]
-        first_events = summarize(events, occasion, F.min("event_id").alias("event_id"))
+        first_events = summarize(events, OCCASION, F.min("event_id").alias("event_id"))
         trips = trips.withColumn("event_date", date_of("starts_at"))
-        trips = trips.join(first_events, occasion, "left")
+        trips = trips.join(first_events, OCCASION, "left")
         from_trip.append("event_id")
 
     reason = (

@@ -12,20 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_of
-from starmart.plans.warehouse.dimensions import add_payment_methods, calendar_keys, members
+from starmart.plans.warehouse.dimensions import calendar_keys, members
 from starmart.plans.warehouse.events import accepted_events
 from starmart.plans.warehouse.expenses import expense_facts
 from starmart.plans.warehouse.revenue import revenue_facts, with_paid_at
-from starmart.runtime.scratch import TemporaryFolder
 from starmart.schema.raw import EVENT_FEED
-from starmart.schema.star import (
-    DIM_CALENDAR,
-    DIM_EVENT,
-    DIM_LOCATION,
-    DIM_PAYMENT_METHOD,
-    FACT_EXPENSE,
-    FACT_REVENUE,
-)
+from starmart.schema.star import DIM_CALENDAR, DIM_EVENT, DIM_LOCATION, FACT_EXPENSE, FACT_REVENUE
 from starmart.schema.table import TableSpec
 from starmart.sources.raw import Source
 from starmart.sources.store import Store
@@ -44,6 +36,8 @@ EXPENSE_COLUMNS = ("full_date", "employee_id", "vehicle_id", "expense_type", "am
 
 @dataclass(frozen=True)
 class StoredStar:
+    """Reads a built warehouse, with dates and moments in place of calendar keys."""
+
     warehouse: Store
 
     def dimension(self, spec: TableSpec) -> DataFrame:
@@ -63,14 +57,14 @@ class StoredStar:
 
 @dataclass(frozen=True)
 class DerivedStar:
+    """Computes from the raw tables what `StoredStar` would read after a build."""
+
     source: Source
 
     def dimension(self, spec: TableSpec) -> DataFrame:
         if spec is DIM_EVENT:
             # Line numbers are in the same order as event ids, and need no numbering.
             return accepted_events(self.source[EVENT_FEED]).withColumn("event_id", F.col("line_no"))
-        if spec is DIM_PAYMENT_METHOD:
-            return add_payment_methods(Store(TemporaryFolder(self.source.spark))).read()
         return members(self.source, spec)
 
     def revenue(self) -> DataFrame:

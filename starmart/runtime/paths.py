@@ -61,17 +61,18 @@ class SharedPath:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def set_aside(self) -> None:
+    def set_aside(self, label: str | None = None) -> None:
         """Moves this path, if it exists, into `_superseded` beside it, where scans do not look.
 
-        Output of an earlier run is never deleted; how long it is kept is up to the operator.
+        Output of an earlier run is never deleted; how long it is kept is up to the operator. Paths
+        that are set aside under the same `label` stay together.
         """
         if self.exists():
-            self.move_to(self.parent / "_superseded" / unique_name() / self.name)
+            self.move_to(self.parent / "_superseded" / (label or unique_name()) / self.name)
 
-    def supersede(self, target: SharedPath) -> None:
+    def supersede(self, target: SharedPath, label: str | None = None) -> None:
         """Takes the place of `target`, which is set aside."""
-        target.set_aside()
+        target.set_aside(label)
         self.move_to(target)
 
     def read_text(self) -> str:

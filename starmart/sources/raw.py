@@ -49,6 +49,11 @@ class Source:
             raise FileNotFoundError(f"no input tables in {self.location}")
         return found
 
+    def require(self, specs: Iterable[TableSpec]) -> None:
+        """Fails early if a table is missing, before a job has replaced anything."""
+        if missing := [spec.name for spec in specs if spec not in self]:
+            raise FileNotFoundError(f"{self.location} lacks {', '.join(missing)}")
+
     def _path(self, spec: TableSpec) -> SharedPath:
         folder = SharedPath(self.spark, str(self.location))
         plain = folder / spec.name

@@ -158,14 +158,15 @@ class MonthlyTable(_ParquetTable):
         A change is written in full before any month is touched. Repeating a `change_id` only
         finishes what was written the first time, so a retried change takes effect exactly once.
         """
-        change = self.folder / "_changes" / (change_id or unique_name())
+        change_id = change_id or unique_name()
+        change = self.folder / "_changes" / change_id
         if not change.exists():
             draft = self._stage(rows)
             for month in months:
                 (draft / f"month={month}").make_folder()
             draft.move_to(change)
         for name in change.child_names("month="):
-            (change / name).supersede(self.folder / name)
+            (change / name).supersede(self.folder / name, change_id)
 
 
 class Store:
@@ -234,8 +235,9 @@ class Store:
     def recreate(self, specs: Iterable[TableSpec]) -> None:
         """Starts over with typed, empty tables. The old ones are set aside, not deleted."""
         tables = [self.folder / name for name in self.table_names()]
+        label = unique_name()
         for path in (*tables, self.quarantine.folder, self.audit.folder, self.stream_progress):
-            path.set_aside()
+            path.set_aside(label)
         for spec in specs:
             self.table(spec)
 

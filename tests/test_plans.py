@@ -44,7 +44,7 @@ def test_pages_are_parsed_once(spark, small_dir, plan_of):
 def test_sampling_and_deduplication_reduce_before_the_shuffle(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(sample_passengers(spark, small_dir))
     table = spark.range(100).selectExpr("id % 2 AS k", "id AS a", "-id AS b")
-    assert re.search(r"row_number\(\), 1, Partial", plan_of(first_per_key(table, ["k"], ["a", "b"])))
+    assert "row_number(), 1, Partial" in plan_of(first_per_key(table, ["k"], ["a", "b"]))
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, configure, plan_of):

@@ -142,6 +142,12 @@ def test_rejected_rows_and_long_texts_are_reported(by_hand):
     assert rows(by_hand.audit[OVERLONG_TEXT]) == [("dim_vehicle", "plate", 5, 7, 8)]
 
 
+def test_a_rebuild_from_a_wrong_folder_leaves_the_warehouse_alone(spark, by_hand, tmp_path):
+    with pytest.raises(FileNotFoundError, match="lacks employee"):
+        build_warehouse(spark, tmp_path, by_hand.folder.uri)
+    assert by_hand[FACT_REVENUE].count() == 3
+
+
 def test_a_warehouse_can_be_listed_and_queried(spark, by_hand):
     listed = rows(list_tables(spark, by_hand.folder.uri))
     assert listed[-2:] == [("fact_expense", 4), ("fact_revenue", 3)]
