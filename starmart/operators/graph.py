@@ -15,6 +15,9 @@ from starmart.runtime.scratch import materialize
 # Hops that share a plan also share one shuffle of the edges.
 _HOPS_PER_PLAN = 4
 
+# A well-connected network is done within this many plans, and has no use for shortcuts.
+_PLANS_BEFORE_SHORTCUTS = 4
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, `component` (its lowest node) and `size`, ignoring the direction of edges.
@@ -53,6 +56,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between different leaders."""
     return (
         edges.join(leaders.toDF("src", "src_leader"), "src")
         .join(leaders.toDF("dst", "dst_leader"), "dst")
@@ -66,34 +70,49 @@ def cheapest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """`node`, `cost`, `hops` for every node that can be reached from `starts`.
 
     Edges carry a `cost` of at least 0, in a type wide enough for the totals. `hops` is the fewest
-    edges among the cheapest paths. Only nodes that have just improved are expanded again.
+    edges among the cheapest paths. Only nodes that have just improved are expanded again. If the
+    search drags on, chains get shortcuts that double in length with every plan.
     """
-    cost_type = edges.schema["cost"].dataType
-    edges = materialize(edges.select("src", "dst", F.col("cost").alias("step_cost")))
-    best = materialize(
-        starts.withColumns(
-            {"cost": F.lit(0).cast(cost_type), "hops": F.lit(0), "improved": F.lit(True)}
-        )
-    )
+    edges = shortcuts = materialize(edges.select("src", "dst", "cost", F.lit(1).alias("hops")))
+    free = F.lit(0).cast(edges.schema["cost"].dataType)
+    best = starts.withColumns({"cost": free, "hops": F.lit(0), "improved": F.lit(True)})
+    best, n_plans = materialize(best), 0
     while not (frontier := best.where("improved")).isEmpty():
+        if n_plans >= _PLANS_BEFORE_SHORTCUTS and not shortcuts.isEmpty():
+            shortcuts = materialize(_shortcuts(shortcuts))
+            edges = materialize(_cheapest(union_all([edges, shortcuts]), "src", "dst"))
         paths = [best.withColumn("improved", F.lit(False))]
         for _ in range(_HOPS_PER_PLAN):
-            frontier = _cheapest(
-                frontier.join(edges, F.col("node") == F.col("src")).select(
-                    F.col("dst").alias("node"),
-                    (F.col("cost") + F.col("step_cost")).cast(cost_type).alias("cost"),
-                    (F.col("hops") + 1).alias("hops"),
-                    "improved",
-                )
-            )
+            frontier = _cheapest(_extend(frontier, "node", edges), "node")
             paths.append(frontier)
-        best = materialize(_cheapest(union_all(paths)))
+        best, n_plans = materialize(_cheapest(union_all(paths), "node")), n_plans + 1
     return best.drop("improved")
 
 
-def _cheapest(paths: DataFrame) -> DataFrame:
-    cheapest = F.min(F.struct("cost", "hops", "improved")).alias("path")
-    return summarize(paths, ["node"], cheapest).select("node", "path.*")
+def _extend(paths: DataFrame, end: str, edges: DataFrame) -> DataFrame:
+    """Lengthens each path by every edge that leaves the node in its column `end`."""
+    steps = edges.select("src", "dst", "cost", "hops").toDF(end, "next", "more_cost", "more_hops")
+    longer = {
+        end: F.col("next"),
+        "cost": (F.col("cost") + F.col("more_cost")).cast(paths.schema["cost"].dataType),
+        "hops": F.col("hops") + F.col("more_hops"),
+    }
+    return paths.join(steps, end).withColumns(longer).select(paths.columns)
+
+
+def _cheapest(paths: DataFrame, *key: str) -> DataFrame:
+    """The lowest row of each key, by its other columns from left to right."""
+    lowest = F.min(F.struct(*paths.drop(*key).columns)).alias("path")
+    return summarize(paths, key, lowest).select(*key, "path.*")
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Bypasses the nodes with at most four edges, like the stops along a two-way line."""
+    ends = edges.withColumn("via", F.explode(F.array("src", "dst")))
+    quiet = summarize(ends, ["via"], F.count("*").alias("degree")).where("degree <= 4")
+    ends = materialize(ends.join(quiet, "via", "semi"))
+    entering, leaving = ends.where("via = dst").drop("via"), ends.where("via = src")
+    return _extend(entering, "dst", leaving).where("src != dst")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, n_steps: int) -> DataFrame:

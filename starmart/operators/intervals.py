@@ -62,6 +62,8 @@ def flag_followed(
     Both sides hold their time in `at`. With slots as wide as the horizon, only the last event of a
     row's own slot and the first of the next can matter, so each row meets a single summary.
     """
+    if horizon <= timedelta(0):
+        raise ValueError(f"the horizon must be positive: {horizon}")
     slot = time_slot("at", horizon)
     filed = events.select(*key, "at", F.posexplode(F.array(slot, slot - 1)).alias("ahead", "slot"))
     summaries = summarize(

@@ -79,7 +79,7 @@ def look_back(
 
     The group columns must hold no nulls. With no group columns the whole table is one group.
     """
-    piece = Window.partitionBy("_slice", *group).orderBy(*order)
+    piece = Window.partitionBy(*group, "_slice").orderBy(*order)
     earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
     local = materialize(
         _sliced(rows, [*group, *order]).select(

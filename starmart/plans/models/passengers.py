@@ -85,42 +85,48 @@ def recommend_destinations(
     history = rides(Source(spark, source_dir)).where(F.col("paid_at") < cutoff)
     visits = materialize(history.groupBy("passenger_id", "destination_id").count())
     popularity = visits.groupBy("destination_id").agg(F.count("*").alias("visitors"))
-    most_visited_first = [F.desc("visitors"), "destination_id"]
-    overall = number_rows(popularity, most_visited_first, "place")
+    overall = number_rows(popularity, [F.desc("visitors"), "destination_id"], "place")
+    passengers = materialize(_haunts(visits, overall))
+    by_haunt = _favourites_by_haunt(visits, passengers, overall)
+
+    # A list's best k unvisited destinations are always among its first n_visited + k, and the
+    # overall list is needed only where the haunt's list is shorter than that.
+    depth = F.col("n_visited") + k
+    underserved = passengers.withColumn("place", depth).join(by_haunt, ["haunt", "place"], "anti")
+    from_peers = _count_up_to(passengers, depth, "place").join(by_haunt, ["haunt", "place"])
+    from_all = _count_up_to(underserved, depth, "place").join(overall, "place")
+    offers = (
+        union_all([from_peers.withColumnRenamed("place", "among_peers"), from_all])
+        .groupBy("passenger_id", "destination_id")
+        .agg(F.min("among_peers").alias("among_peers"), F.min("place").alias("overall"))
+        .join(visits, ["passenger_id", "destination_id"], "left_anti")
+    )
+    best = top_per_key(offers, ["passenger_id"], [F.asc_nulls_last("among_peers"), "overall"], k)
+    return best.select("passenger_id", "position", "destination_id")
 
+
+def _haunts(visits: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each passenger's `haunt`, their destination with the highest tf-idf, and `n_visited`."""
     n_passengers = visits.select(F.count_distinct("passenger_id")).scalar()
-    telling = F.col("count") * F.log(n_passengers / F.col("visitors"))
-    passengers = materialize(
-        visits.join(overall, "destination_id")
-        .withColumn("standing", F.struct(-telling, -F.col("visitors"), "destination_id"))
+    tf_idf = F.col("count") * F.log(n_passengers / F.col("visitors"))
+    haunt = F.min_by("destination_id", F.struct(-tf_idf, -F.col("visitors"), "destination_id"))
+    return (
+        visits.join(popularity, "destination_id")
         .groupBy("passenger_id")
-        .agg(F.min_by("destination_id", "standing").alias("haunt"), F.count("*").alias("n_visited"))
+        .agg(haunt.alias("haunt"), F.count("*").alias("n_visited"))
     )
-    peer_visits = visits.join(passengers, "passenger_id")
+
+
+def _favourites_by_haunt(visits: DataFrame, haunts: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Gives each destination a `place` from 1 among the passengers who share a haunt."""
+    peer_visits = visits.join(haunts, "passenger_id")
     peers = summarize(peer_visits, ["haunt", "destination_id"], F.count("*").alias("peers"))
-    by_haunt = look_back(
-        peers.join(overall.drop("place"), "destination_id"),
+    return look_back(
+        peers.join(popularity.select("destination_id", "visitors"), "destination_id"),
         group=["haunt"],
-        order=[F.desc("peers"), *most_visited_first],
+        order=[F.desc("peers"), F.desc("visitors"), "destination_id"],
         n_better=earlier_sum(F.lit(1)),
-    ).withColumn("place", F.col("n_better") + 1)
-
-    # A list's best k unvisited destinations are always among its first n_visited + k.
-    slots = _count_up_to(passengers, F.col("n_visited") + k, "place")
-    offers = union_all(
-        [
-            slots.join(by_haunt, ["haunt", "place"]).withColumnRenamed("place", "among_peers"),
-            slots.join(overall, "place").withColumnRenamed("place", "overall"),
-        ]
-    )
-    new_offers = (
-        offers.groupBy("passenger_id", "destination_id")
-        .agg(F.min("among_peers").alias("among_peers"), F.min("overall").alias("overall"))
-        .join(visits, ["passenger_id", "destination_id"], "left_anti")
-    )
-    peers_first = [F.asc_nulls_last("among_peers"), "overall"]
-    best = top_per_key(new_offers, ["passenger_id"], peers_first, k)
-    return best.select("passenger_id", "position", "destination_id")
+    ).select("haunt", "destination_id", (F.col("n_better") + 1).alias("place"))
 
 
 def _count_up_to(rows: DataFrame, limit: Column, name: str) -> DataFrame:

@@ -13,8 +13,7 @@ from starmart.operators.graph import cheapest_paths, connected_components, page_
 from starmart.operators.intervals import flag_followed
 from starmart.operators.keys import first_per_key
 from starmart.operators.ordering import join_next
-from starmart.plans.tickets import requested_stops, rides, served_stops, with_ticket_count
-from starmart.runtime.scratch import materialize
+from starmart.plans.tickets import requested_stops, served_stops, ticket_keys, with_ticket_count
 from starmart.schema.raw import ADDRESS, TRIP, TRIP_SUGGESTION
 from starmart.schema.table import ID
 from starmart.sources.raw import Source
@@ -59,38 +58,46 @@ def stop_importance(
     return page_rank(_stops(source), flows, damping, n_steps).toDF("address_id", "score")
 
 
+def _possible_changes(trips: DataFrame, wait: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The arrivals and the departures at a stop `via_id` that the timetable lets anyone link."""
+    arrivals = trips.withColumns({"via_id": F.col("destination_id"), "at": F.col("ends_at")})
+    departures = trips.withColumns({"via_id": F.col("origin_id"), "at": F.col("starts_at")})
+    waiting_since = departures.withColumn("at", F.col("at") - wait)
+    return (
+        flag_followed(arrivals, departures, ["via_id"], wait, "is_linked").where("is_linked"),
+        flag_followed(waiting_since, arrivals, ["via_id"], wait, "is_linked").where("is_linked"),
+    )
+
+
 def passenger_connections(
     spark: SparkSession, source_dir: str, max_wait_minutes: int = 120
 ) -> DataFrame:
     """Counts where passengers change to their next trip, as candidates for direct routes.
 
     A ticket connects to the passenger's earliest other trip that leaves the stop of arrival within
-    the waiting time.
+    the waiting time. Trips that allow no change at all are ruled out before tickets are joined.
     """
-    columns = "passenger_id", "trip_id", "origin_id", "destination_id", "starts_at", "ends_at"
-    tickets = materialize(rides(Source(spark, source_dir)).select(*columns))
+    source, wait = Source(spark, source_dir), timedelta(minutes=max_wait_minutes)
+    arriving, departing = _possible_changes(source[TRIP], wait)
     at_departure = F.struct(F.col("starts_at").alias("at"), F.col("trip_id").alias("turn"))
     at_arrival = F.struct(F.col("ends_at").alias("at"), F.lit(None).cast(ID).alias("turn"))
-    departures = tickets.withColumn("when", at_departure).select(
-        "passenger_id", F.col("origin_id").alias("via_id"), "when.*", "destination_id"
-    )
-
     # A circular trip that ends before it starts can find itself, so it also looks past itself.
     can_find_itself = F.expr("origin_id = destination_id AND ends_at <= starts_at")
-    lookouts = F.when(can_find_itself, F.array(at_arrival, at_departure))
-    arrivals = tickets.select(
-        "passenger_id",
-        "trip_id",
-        "origin_id",
-        F.col("destination_id").alias("via_id"),
-        "ends_at",
-        F.inline(lookouts.otherwise(F.array(at_arrival))),
-    )
-    connections = (
-        join_next(arrivals, departures, ["passenger_id", "via_id"], ["at", "turn"], "onward")
-        .where(F.col("onward.turn") != F.col("trip_id"))
-        .where(F.col("onward.at") <= F.col("ends_at") + timedelta(minutes=max_wait_minutes))
+    lookouts = F.array_compact(F.array(at_arrival, F.when(can_find_itself, at_departure)))
+
+    arrivals = arriving.select("trip_id", "origin_id", "via_id", "ends_at", F.inline(lookouts))
+    departures = departing.select(
+        "trip_id", "via_id", "destination_id", F.inline(F.array(at_departure))
     )
+    tickets = ticket_keys(source)
+    connections = join_next(
+        tickets.join(arrivals, "trip_id"),
+        tickets.join(departures, "trip_id").drop("trip_id"),
+        key=["passenger_id", "via_id"],
+        order=["at", "turn"],
+        name="onward",
+    ).where(F.expr("onward.turn != trip_id") & (F.col("onward.at") <= F.col("ends_at") + wait))
+
     minutes_waited = F.sum(seconds_between("ends_at", "onward.at")).cast("double") / 60
     return (
         first_per_key(connections, ["passenger_id", "trip_id"], ["onward.at", "onward.turn"])

@@ -15,6 +15,11 @@ from starmart.sources.raw import Source
 ENDPOINTS = {"origem": "origin_id", "destino": "destination_id"}
 
 
+def ticket_keys(source: Source) -> DataFrame:
+    """`passenger_id` and `trip_id` of each ticket, once."""
+    return source[TICKET].select(*TICKET.primary_key).distinct()
+
+
 def purchases(source: Source) -> DataFrame:
     """`passenger_id`, `trip_id` and `paid_at` of each ticket, once."""
     return source[TICKET].select("passenger_id", "trip_id", "paid_at").distinct()
@@ -27,8 +32,7 @@ def rides(source: Source) -> DataFrame:
 
 def with_ticket_count(trips: DataFrame, source: Source) -> DataFrame:
     """Adds `n_tickets` to each trip; 0 if it sold none."""
-    tickets = source[TICKET].select(*TICKET.primary_key).distinct()
-    sales = tickets.groupBy("trip_id").agg(F.count("*").alias("n_tickets"))
+    sales = ticket_keys(source).groupBy("trip_id").agg(F.count("*").alias("n_tickets"))
     return trips.join(sales, "trip_id", "left").fillna({"n_tickets": 0})
 
 

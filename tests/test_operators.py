@@ -189,6 +189,14 @@ def test_cheapest_paths_prefer_fewer_hops_and_survive_free_loops(frame, rng):
     assert rows(found) == brute_force.cheapest_paths(0, edges)
 
 
+def test_cheapest_paths_along_a_very_long_line(frame, rng):
+    line = [*pairwise(range(700)), *pairwise(range(400, -1, -1))]
+    edges = [(a, b, rng.randrange(4)) for a, b in line] + [(3, 300, 420), (650, 100, 0)]
+    start = frame("node long", [(0,)])
+    found = cheapest_paths(start, frame("src long, dst long, cost long", edges))
+    assert rows(found) == brute_force.cheapest_paths(0, edges)
+
+
 def test_page_rank_spreads_the_score_of_dead_ends(frame):
     weights = {(1, 2): 3, (1, 1): 1, (2, 3): 5, (4, 1): 2}
     nodes = [1, 2, 3, 4, 5]

@@ -129,6 +129,16 @@ def test_a_late_ticket_joins_two_sessions_across_a_month_end(spark, site):
     ]
 
 
+def test_a_lost_checkpoint_neither_doubles_nor_skips_sales(site, awkward_dir):
+    tickets = read_table(awkward_dir, "ticket")
+    site.deliver({TICKET: tickets[:400]})
+    site.run(stream_hourly_sales)
+    checkpoint = site.store / "_streams" / "hourly_sales" / "checkpoint"
+    checkpoint.rename(checkpoint.with_name("mislaid"))
+    site.deliver({TICKET: tickets[400:]})
+    assert_matches_sql(site.run(stream_hourly_sales), stream_hourly_sales, awkward_dir)
+
+
 def test_pages_are_counted_once_despite_repeats_and_a_crash(spark, site):
     page = (8, card() + card() + card(place="Palmas"))
     site.deliver({EVENT_PAGE: records("page_id html", page, page)})
