@@ -14,6 +14,8 @@ T = TypeVar("T")
 SETTINGS = {
     # A hot join key is split across tasks even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads, batches and iterations repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

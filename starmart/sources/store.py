@@ -28,11 +28,19 @@ from starmart.schema.table import TableSpec
 
 COLUMNS_FILE = "_columns"
 
+# An anti join shuffles its stored side, however few the new rows. Up to this many, their keys are
+# broadcast first to pick out the stored rows that matter.
+SMALL_BATCH_ROWS = 100_000
+
+
+def _rows_per_month(moments: DataFrame) -> dict[str, int]:
+    counts = moments.groupBy(month_of(moments.columns[0]).alias("month")).count()
+    return dict(counts.selectExpr("string(month)", "count").collect())
+
 
 def months_in(moments: DataFrame) -> list[str]:
     """The months that a single column of dates or timestamps touches: twelve a year at most."""
-    months = moments.select(month_of(moments.columns[0]).alias("month")).distinct()
-    return sorted(row.month for row in months.selectExpr("string(month) AS month").collect())
+    return sorted(_rows_per_month(moments))
 
 
 def literal_rows(
@@ -126,12 +134,18 @@ class Table(_ParquetTable):
     ) -> DataFrame:
         """Those of `rows` whose `key`, by default the primary key, is not stored.
 
-        `within` holds the rows' dates, so that only the folders of those months are read.
+        `within` holds the date of each row, so that only the folders of those months are read.
         """
         if not self.last_load:
             return rows
-        stored = self.scan(None if within is None else months_in(within))
-        return rows.join(stored, list(key or self.spec.primary_key), "left_anti")
+        key = list(key or self.spec.primary_key)
+        if within is None:
+            return rows.join(self.scan(), key, "left_anti")
+        sizes = _rows_per_month(within)
+        stored = self.scan(list(sizes))
+        if sum(sizes.values()) <= SMALL_BATCH_ROWS:
+            stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
+        return rows.join(stored, key, "left_anti")
 
     def append_absent(self, rows: DataFrame, within: DataFrame | None = None) -> None:
         """Adds the rows whose primary key is new. `rows` must not repeat a key."""

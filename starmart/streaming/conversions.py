@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_of
 from starmart.operators.keys import union_all
 from starmart.plans.tickets import requested_stops, served_stops
+from starmart.runtime.scratch import materialized
 from starmart.schema.raw import TICKET, TRIP, TRIP_SUGGESTION
 from starmart.schema.table import ID, TIMESTAMP, Field, TableSpec
 from starmart.sources.raw import Source
@@ -73,13 +74,13 @@ def stream_suggestion_conversions(
         ):
             after_suggestions = _window_ends(suggestions, "suggested_at", CONVERSION_WINDOW)
             before_tickets = _window_ends(tickets, "paid_at", -CONVERSION_WINDOW)
-            nearby = union_all([after_suggestions, before_tickets])
-            months = months_in(nearby)
-            found = [
+            months = months_in(union_all([after_suggestions, before_tickets]))
+            sides = [
                 _matches(suggestions, all_tickets.read(months), trips),
                 _matches(union_all([suggestions, all_suggestions.read(months)]), tickets, trips),
             ]
-            conversions.append_absent(union_all(found), within=nearby)
+            with materialized(union_all(sides)) as found:
+                conversions.append_absent(found, within=found.select("paid_at"))
 
     stream.run(match, source, inbox_dir)
     return conversions.read()

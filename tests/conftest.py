@@ -14,9 +14,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with daylight saving exposes any code that shifts wall-clock times.
             "spark.sql.session.timeZone": "America/New_York",
         }
