@@ -24,6 +24,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job of the library, by name."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, streaming)

@@ -28,4 +28,5 @@ def as_total(amount: ColumnOrName) -> Column:
 
 
 def total(amount: ColumnOrName) -> Column:
+    """Sums an amount of money over a group."""
     return as_total(F.sum(amount))

@@ -19,6 +19,7 @@ def is_filled(*texts: ColumnOrName) -> Column:
 
 
 def default_if_blank(text: ColumnOrName, default: str | None) -> Column:
+    """Replaces null and empty text. Text of only spaces stays."""
     return F.when(is_filled(text), as_column(text)).otherwise(default)
 
 
@@ -40,10 +41,12 @@ def split_place(place: ColumnOrName) -> Column:
 
 
 def normalize_plate(plate: ColumnOrName) -> Column:
+    """Removes hyphens, and cuts off any suffix beyond the length of a plate."""
     return F.substring(F.translate(plate, "-", ""), 1, VEHICLE.max_lengths["plate"])
 
 
 def normalize_tax_id(tax_id: ColumnOrName) -> Column:
+    """Removes dots and hyphens. Leading zeros stay."""
     return F.translate(tax_id, ".-", "")
 
 

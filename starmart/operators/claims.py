@@ -82,6 +82,7 @@ def _judge_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
     """One verdict per claimant. A claimant with very many keys is spread over several slices."""
 
     def judge_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Walks the claimants in order. A key first wanted in an earlier slice starts in doubt."""
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         state: dict[str, int] = {}
         verdicts = []

@@ -115,6 +115,7 @@ def violations(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame
 
 
 def key_violations(spec: TableSpec, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One fault for each value of `key` that several rows have."""
     repeats = rows.groupBy(*key).count().where("count > 1")
     return _labelled(repeats, spec, f"repeated {', '.join(key)}", "count")
 

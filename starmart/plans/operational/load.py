@@ -80,6 +80,8 @@ def load_operational_store(
     that share a plate or tax id, the lowest id stays. No value is cleaned. A table that the source
     lacks stays empty and is not reported.
     """
+    if store_dir == source_dir:
+        raise ValueError("the store is recreated first, so it cannot be its own source")
     source, store = Source(spark, source_dir), Store.at(spark, store_dir, "operational")
     delivered = source.present(OPERATIONAL_TABLES)
     store.recreate(OPERATIONAL_TABLES)

@@ -59,12 +59,14 @@ def members(source: Source, dimension: TableSpec) -> DataFrame:
 
 
 def add_members(warehouse: Store, source: Source, dimension: TableSpec) -> Table:
+    """Adds the members with a new id. Changes to stored members are ignored."""
     table = warehouse.table(dimension)
     table.append_absent(members(source, dimension))
     return table
 
 
 def add_payment_methods(warehouse: Store) -> Table:
+    """Adds those of the fixed payment methods that are not stored yet."""
     table = warehouse.table(DIM_PAYMENT_METHOD)
     labels = literal_rows(warehouse.spark, table.spec, list(enumerate(PAYMENT_METHODS, start=1)))
     table.append(table.absent(labels, ["payment_method"]).hint("rebalance"))

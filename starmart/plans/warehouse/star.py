@@ -44,13 +44,16 @@ class StoredStar:
         return self.warehouse[spec]
 
     def revenue(self) -> DataFrame:
+        """One row per revenue fact, in `REVENUE_COLUMNS`."""
         return self.revenue_with_events().drop("event_id")
 
     def revenue_with_events(self) -> DataFrame:
+        """Like `revenue`, with an `event_id` that points into `dimension(DIM_EVENT)`."""
         facts = with_paid_at(self.warehouse[FACT_REVENUE], self.warehouse)
         return facts.select(*REVENUE_COLUMNS, "event_id")
 
     def expenses(self) -> DataFrame:
+        """One row per expense fact, in `EXPENSE_COLUMNS`."""
         facts = self.warehouse[FACT_EXPENSE].join(calendar_keys(self.warehouse), "calendar_id")
         return facts.select(*EXPENSE_COLUMNS)
 

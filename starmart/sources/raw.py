@@ -64,4 +64,5 @@ class Source:
         return replace(self, recorded_before=day)
 
     def replacing(self, spec: TableSpec, rows: DataFrame) -> Source:
+        """The same source, with `rows` standing in for one of its tables."""
         return replace(self, substitutes={**self.substitutes, spec: rows})

@@ -104,6 +104,7 @@ class Table(_ParquetTable):
         return _last_load(self.folder)
 
     def months_added_after(self, load: int) -> list[str]:
+        """The months that later appends wrote to, from their folder names alone."""
         later = (self.folder / f"load={n}" for n in range(load + 1, self.last_load + 1))
         names = {name for folder in later for name in folder.child_names("month=")}
         return sorted(name.removeprefix("month=") for name in names)
@@ -197,10 +198,12 @@ class Store:
 
     @property
     def quarantine(self) -> Store:
+        """Rows that a load turned away, each with its reason."""
         return Store(self.folder / "quarantine")
 
     @property
     def audit(self) -> Store:
+        """Journals and findings about rows that were loaded or judged."""
         return Store(self.folder / "audit")
 
     @property

@@ -9,7 +9,12 @@ from starmart.operators.constraints import ConstraintViolation
 from starmart.plans.warehouse import exports
 from starmart.plans.warehouse.audit import reconcile_source_to_facts
 from starmart.plans.warehouse.browse import list_tables, run_sql
-from starmart.plans.warehouse.build import OVERLONG_TEXT, build_warehouse, update_warehouse
+from starmart.plans.warehouse.build import (
+    OVERLONG_TEXT,
+    build_warehouse,
+    retry_quarantine,
+    update_warehouse,
+)
 from starmart.plans.warehouse.catch_up import refresh_warehouse
 from starmart.plans.warehouse.events import REJECTED_FEED_ROW
 from starmart.plans.warehouse.expenses import REJECTED_EXPENSE, load_fact_expense
@@ -208,6 +213,12 @@ def test_an_update_since_a_day_takes_only_rows_recorded_from_then(spark, make_so
     assert sizes[-2:] == ["fact_expense | 0 | 0.00", "fact_revenue | 1 | 20.00"]
 
 
+def test_a_quarantined_ticket_is_booked_once_its_parent_arrives(spark, make_source, tmp_path):
+    build_warehouse(spark, make_source(**TABLES), tmp_path)
+    later = make_source(**{**TABLES, "ticket": [], "passenger": ids("passenger_id", 300)})
+    assert texts(retry_quarantine(spark, later, tmp_path))[-1] == "fact_revenue | 4 | 70.00"
+
+
 def test_a_damaged_warehouse_fails_an_update_and_is_cured_by_a_rebuild(
     spark, make_source, tmp_path
 ):
@@ -272,3 +283,12 @@ def test_reports_on_a_stored_warehouse_equal_those_on_raw_tables(
 def test_stored_facts_reconcile_with_their_sources(spark, built_dir, medium_dir):
     result = reconcile_source_to_facts(spark, medium_dir, built_dir)
     assert_matches_sql(result, reconcile_source_to_facts, medium_dir)
+
+
+@pytest.mark.parametrize("name", [n for n in all_jobs() if n.startswith(("load_dim", "load_fact"))])
+def test_a_second_load_of_one_table_changes_nothing(spark, small_dir, tmp_path, name):
+    load = all_jobs()[name]
+    load(spark, small_dir, tmp_path)
+    files_before = visible_files(tmp_path)
+    assert_matches_sql(load(spark, small_dir, tmp_path), load, small_dir)
+    assert files_before.items() <= visible_files(tmp_path).items()
