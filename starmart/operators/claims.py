@@ -25,7 +25,7 @@ from starmart.runtime.scratch import materialize
 
 CLAIMS_PER_TASK = 50_000
 
-# What a key holds for a claimant. A claimant's verdict is the worst among its keys.
+# What a key holds for a claimant. A claimant's outcome is the worst among its keys.
 _FREE, _IN_DOUBT, _TAKEN = range(3)
 
 
@@ -49,13 +49,13 @@ def refused_claimants(
 
     pending = _contested(claims.join(refused[0], "claimant", "left_anti"))
     while n_claims := pending.count():
-        verdicts = _judge_in_slices(pending, math.ceil(n_claims / claims_per_task))
-        refused.append(verdicts.where(F.col("verdict") == _TAKEN).select("claimant"))
-        if verdicts.where(F.col("verdict") == _IN_DOUBT).isEmpty():
+        outcomes = _decide_in_slices(pending, math.ceil(n_claims / claims_per_task))
+        refused.append(outcomes.where(F.col("outcome") == _TAKEN).select("claimant"))
+        if outcomes.where(F.col("outcome") == _IN_DOUBT).isEmpty():
             break
-        judged = materialize(pending.join(verdicts, "claimant"))
-        undecided = judged.where(F.col("verdict") == _IN_DOUBT)
-        beaten = undecided.join(judged.where(F.col("verdict") == _FREE), "key", "left_semi")
+        screened = materialize(pending.join(outcomes, "claimant"))
+        undecided = screened.where(F.col("outcome") == _IN_DOUBT)
+        beaten = undecided.join(screened.where(F.col("outcome") == _FREE), "key", "left_semi")
         refused.append(materialize(beaten.select("claimant").distinct()))
         pending = _contested(undecided.join(refused[-1], "claimant", "left_anti"))
     return union_all(refused).toDF(claimant)
@@ -78,29 +78,29 @@ def _contested(claims: DataFrame) -> DataFrame:
     )
 
 
-def _judge_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
-    """One verdict per claimant. A claimant with very many keys is spread over several slices."""
+def _decide_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
+    """One outcome per claimant. A claimant with very many keys is spread over several slices."""
 
-    def judge_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decide_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Walks the claimants in order. A key first wanted in an earlier slice starts in doubt."""
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         state: dict[str, int] = {}
-        verdicts = []
+        outcomes = []
         for claimant, own in groupby(rows, itemgetter(0)):
             own = list(own)
-            verdict = max(state.setdefault(c.key, _FREE if c.is_first else _IN_DOUBT) for c in own)
-            if verdict != _TAKEN:
-                may_have_more_keys = not verdicts and own[0].slice > 0
-                wins = verdict == _FREE and not may_have_more_keys
+            outcome = max(state.setdefault(c.key, _FREE if c.is_first else _IN_DOUBT) for c in own)
+            if outcome != _TAKEN:
+                may_have_more_keys = not outcomes and own[0].slice > 0
+                wins = outcome == _FREE and not may_have_more_keys
                 state.update((c.key, _TAKEN if wins else _IN_DOUBT) for c in own)
-            verdicts.append((claimant, verdict))
-        yield pd.DataFrame(verdicts, columns=["claimant", "verdict"])
+            outcomes.append((claimant, outcome))
+        yield pd.DataFrame(outcomes, columns=["claimant", "outcome"])
 
     return materialize(
         claims.repartitionByRange(n_slices, "claimant", "key")
         .sortWithinPartitions("claimant")
         .select("claimant", "key", "is_first", F.spark_partition_id().alias("slice"))
-        .mapInPandas(judge_slice, "claimant bigint, verdict int")
+        .mapInPandas(decide_slice, "claimant bigint, outcome int")
         .groupBy("claimant")
-        .agg(F.max("verdict").alias("verdict"))
+        .agg(F.max("outcome").alias("outcome"))
     )

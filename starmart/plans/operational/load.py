@@ -22,7 +22,7 @@ def rejects_of(spec: TableSpec) -> TableSpec:
     return spec.side_table(REASON, Field("n_rows", "bigint"))
 
 
-def _judge(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _screen(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Adds `reason`, the first rule that a row breaks, and `n_rows`, its number of copies."""
     has_own_id = len(spec.primary_key) == 1
     if has_own_id:
@@ -62,11 +62,11 @@ def _load_table(store: Store, source: Source, spec: TableSpec) -> None:
         "n_rows": F.col("n_rows") - is_loaded.cast("int"),
         "reason": F.coalesce("reason", F.lit("duplicate_key")),
     }
-    with materialized(_judge(store, spec, source[spec])) as judged:
-        rejected = judged.withColumns(surplus).where("n_rows > 0")
+    with materialized(_screen(store, spec, source[spec])) as screened:
+        rejected = screened.withColumns(surplus).where("n_rows > 0")
         run_together(
             store.spark,
-            lambda: store.table(spec).append(judged.where(is_loaded)),
+            lambda: store.table(spec).append(screened.where(is_loaded)),
             lambda: store.quarantine.table(rejects_of(spec)).append(rejected),
         )
 

@@ -1,7 +1,8 @@
 """Admits signups as passengers.
 
 Each job notes its decisions in a journal before it acts on them. A signup that is in the journal
-is never judged again, so a job can be repeated, or restarted after a failure, to the same effect.
+is not looked at again, so a job can be repeated, or restarted after a failure, to the same effect.
+The jobs are alternatives: each needs a store of its own, and a batch must arrive whole.
 """
 
 from __future__ import annotations
@@ -110,8 +111,8 @@ def register_passengers(
     offered, is_valid = journal.absent(signups), F.col("reason").isNull()
     refused = _refused(offered.where(is_valid), passengers, "signup_id")
     outcome = F.when(~is_valid, "invalid").when(F.col("refused"), "skipped").otherwise("inserted")
-    judged = flag_known(offered, "signup_id", refused, "refused")
-    journal.append(judged.withColumn("outcome", outcome))
+    screened = flag_known(offered, "signup_id", refused, "refused")
+    journal.append(screened.withColumn("outcome", outcome))
 
     decided = signups.join(journal.read(), "signup_id")
     _store_signups(store, passengers, decided.where(F.col("outcome") != "skipped"))
@@ -129,9 +130,9 @@ def append_signup_batches(
     totals = F.count("*").alias("n_rows"), F.bool_and(_problem().isNull()).alias("is_valid")
     batches = materialize(journal.absent(signups.groupBy("batch_id").agg(*totals)))
     offers = signups.join(batches.where("is_valid"), "batch_id", "left_semi")
-    judged = flag_known(batches, "batch_id", _refused(offers, passengers, "batch_id"), "refused")
+    screened = flag_known(batches, "batch_id", _refused(offers, passengers, "batch_id"), "refused")
     outcome = F.when(~F.col("is_valid"), "invalid").when(F.col("refused"), "conflict")
-    journal.append(judged.withColumn("outcome", outcome.otherwise("appended")))
+    journal.append(screened.withColumn("outcome", outcome.otherwise("appended")))
 
     decided = signups.join(journal.read(), "batch_id")
     reason = F.nullif(F.col("outcome"), F.lit("appended"))
@@ -154,9 +155,9 @@ def merge_signups_into_dim_passenger(
     offered, incomplete = journal.absent(source[PASSENGER_SIGNUP]), any_null(DIM_PASSENGER.columns)
     earliest = first_per_key(offered.where(~incomplete), ["passenger_id"], ["signup_id"])
     winners = dimension.absent(earliest).select("signup_id")
-    judged = flag_known(offered, "signup_id", winners, "wins")
+    screened = flag_known(offered, "signup_id", winners, "wins")
     outcome = F.when(incomplete, "set_aside").when(F.col("wins"), "inserted").otherwise("skipped")
-    journal.append(judged.withColumn("outcome", outcome))
+    journal.append(screened.withColumn("outcome", outcome))
 
     inserted = journal.read().where(F.col("outcome") == "inserted")
     dimension.append_absent(inserted)

@@ -13,7 +13,7 @@ from starmart.plans.tickets import purchases
 from starmart.plans.warehouse.dimensions import CALENDAR_COLUMNS
 from starmart.plans.warehouse.events import OCCASION, accepted_events
 from starmart.plans.warehouse.expenses import BOOKING, PRECEDENCE, REPAIR, all_expenses
-from starmart.plans.warehouse.revenue import PURCHASE, judge_raw_tickets, revenue_facts
+from starmart.plans.warehouse.revenue import PURCHASE, revenue_facts, screen_raw_tickets
 from starmart.plans.warehouse.star import open_star
 from starmart.runtime.scratch import materialize
 from starmart.schema.raw import EVENT_FEED, MAINTENANCE, PAYROLL, TICKET, TRIP
@@ -25,10 +25,8 @@ def skipped_revenue_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
     For `same_instant`, `kept_trip_id` names the ticket that was booked in its place.
     """
-    judged = judge_raw_tickets(Source(spark, source_dir))
-    tickets = materialize(
-        judged.select("passenger_id", "trip_id", "paid_at", F.col("amount").alias("fare"), "reason")
-    )
+    screened = screen_raw_tickets(Source(spark, source_dir)).withColumnRenamed("amount", "fare")
+    tickets = materialize(screened.select("passenger_id", "trip_id", "paid_at", "fare", "reason"))
     sound = tickets.where(F.col("reason").isNull())
     clashes = summarize(
         sound, PURCHASE, F.min("trip_id").alias("kept_trip_id"), F.max("trip_id").alias("highest")

@@ -20,6 +20,7 @@ from starmart.schema.table import REASON
 from starmart.sources.raw import Source
 from starmart.sources.store import Store, Table
 
+# The category of an event that lists none: "not stated".
 DEFAULT_CATEGORY = "Não informado"
 
 # What ties a trip to an event: its destination and its day of departure.

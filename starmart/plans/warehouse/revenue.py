@@ -35,7 +35,7 @@ PURCHASE = ("passenger_id", "paid_at")
 REJECTED_TICKET = TICKET.side_table(REASON)
 
 
-def judge_tickets(
+def screen_tickets(
     source: Source, locations: DataFrame, passengers: DataFrame, events: DataFrame | None = None
 ) -> DataFrame:
     """Every ticket row with its trip's route and `amount`, and the `reason` why it cannot earn.
@@ -75,15 +75,15 @@ def judge_tickets(
     )
 
 
-def judge_raw_tickets(source: Source, events: DataFrame | None = None) -> DataFrame:
-    """`judge_tickets` against the source's own addresses and passengers."""
+def screen_raw_tickets(source: Source, events: DataFrame | None = None) -> DataFrame:
+    """`screen_tickets` against the source's own addresses and passengers."""
     locations, passengers = members(source, DIM_LOCATION), members(source, DIM_PASSENGER)
-    return judge_tickets(source, locations, passengers, events)
+    return screen_tickets(source, locations, passengers, events)
 
 
 def revenue_facts(source: Source, events: DataFrame | None = None) -> DataFrame:
     """The facts that a load of `source` into an empty warehouse would store."""
-    sound = judge_raw_tickets(source, events).where(F.col("reason").isNull()).drop("reason")
+    sound = screen_raw_tickets(source, events).where(F.col("reason").isNull()).drop("reason")
     return first_per_key(sound, PURCHASE, ["trip_id"])
 
 
@@ -111,13 +111,13 @@ def add_revenue(warehouse: Store, source: Source, order: Sequence[str] = ("trip_
         "month": month_of("paid_at"),
         "time_of_day": time_of_day("paid_at"),
     }
-    with materialized(judge_tickets(source, *dimensions)) as judged:
-        sound = judged.where(F.col("reason").isNull())
+    with materialized(screen_tickets(source, *dimensions)) as screened:
+        sound = screened.where(F.col("reason").isNull())
         candidates = sound.withColumns(keys).join(calendar_keys(warehouse), "full_date")
         run_together(
             warehouse.spark,
-            lambda: facts.insert_ignore(candidates, order, within=judged.select("paid_at")),
-            lambda: quarantine.insert_ignore(judged.where(F.col("reason").isNotNull())),
+            lambda: facts.insert_ignore(candidates, order, within=screened.select("paid_at")),
+            lambda: quarantine.insert_ignore(screened.where(F.col("reason").isNotNull())),
         )
     return facts
 

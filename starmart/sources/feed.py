@@ -11,6 +11,7 @@ from starmart.runtime.paths import SharedPath
 from starmart.schema.table import DATE, TEXT
 from starmart.sources.csv import read_csv, write_csv
 
+# The five fields, as the library names them and as the header line does.
 FEED_COLUMNS = ("event_date", "event_name", "city", "state", "category")
 FEED_HEADER = ("date", "event", "city", "state", "category")
 

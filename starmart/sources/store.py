@@ -203,7 +203,7 @@ class Store:
 
     @property
     def audit(self) -> Store:
-        """Journals and findings about rows that were loaded or judged."""
+        """Journals and findings about rows that were offered."""
         return Store(self.folder / "audit")
 
     @property

@@ -6,20 +6,20 @@ all that has arrived since its last checkpoint and stops, so jobs are meant to b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import union_all
-from starmart.runtime.paths import SharedPath
-from starmart.runtime.scratch import TemporaryFolder
+from starmart.runtime.paths import SharedPath, unique_name
 from starmart.schema.raw import EVENT_PAGE, MAINTENANCE, PAYROLL, TICKET, TRIP_SUGGESTION
 from starmart.schema.table import TableSpec
 from starmart.sources.raw import Source
 from starmart.sources.store import Store
 
+# A backfill cuts the history into this many deliveries of about equal size.
 BACKFILL_DELIVERIES = 3
 
 # A number that puts a table's rows in their order of arrival.
@@ -61,10 +61,19 @@ class Stream:
 
         After a failure the last batch comes again, so `handle` must be safe to repeat.
         """
-        if inbox_dir is not None:
+        if inbox_dir is None:
+            self._backfill(source, handle)
+        else:
             self._drain(SharedPath(source.spark, str(inbox_dir)), handle)
-            return
-        for inbox in _redeliver(source, self.tables):
+
+    def _backfill(self, source: Source, handle: Callable[[Batch], None]) -> None:
+        """Sends the history through an inbox of the stream's own. It resumes where it stopped."""
+        outbox, inbox = self.memory.folder / "outbox", self.memory.folder / "inbox"
+        if not outbox.child_names():
+            workbench = self.memory.folder / "_staging" / unique_name()
+            _pack_history(source, self.tables, workbench).supersede(outbox)
+        for delivery in outbox.child_names():
+            (outbox / delivery).move_to(inbox / delivery)
             self._drain(inbox, handle)
 
     def _drain(self, inbox: SharedPath, handle: Callable[[Batch], None]) -> None:
@@ -97,22 +106,19 @@ class Stream:
         )
 
 
-def _redeliver(source: Source, tables: Sequence[TableSpec]) -> Iterator[SharedPath]:
-    """Fills a new inbox with the history in order of arrival, pausing after each delivery."""
-    work = TemporaryFolder(source.spark)
+def _pack_history(source: Source, tables: Sequence[TableSpec], work: SharedPath) -> SharedPath:
+    """Returns a folder of deliveries that hold all rows of `tables`, named in order of arrival."""
     arrivals = union_all(source[spec].selectExpr(f"{ARRIVAL_ORDER[spec]} AS n") for spec in tables)
     shares = [n / BACKFILL_DELIVERIES for n in range(1, BACKFILL_DELIVERIES)]
     cuts = arrivals.approxQuantile("n", shares, 0.01)
+
+    packed = work / "packed"
+    packed.make_folder()
     for spec in tables:
         number = sum(((F.expr(ARRIVAL_ORDER[spec]) > cut).cast("int") for cut in cuts), F.lit(0))
-        history = source[spec].withColumn("delivery", number)
-        history.write.partitionBy("delivery").parquet((work / spec.name).uri)
-
-    for number in range(BACKFILL_DELIVERIES):
-        delivery = work / "packing"
-        delivery.make_folder()
-        for spec in tables:
-            if (part := work / spec.name / f"delivery={number}").exists():
-                part.move_to(delivery / spec.name)
-        delivery.move_to(work / "inbox" / str(number))
-        yield work / "inbox"
+        parts = work / spec.name
+        source[spec].withColumn("part", number).write.partitionBy("part").parquet(parts.uri)
+        for name in parts.child_names("part="):
+            delivery = f"{work.name}-{int(name.removeprefix('part=')):04d}"
+            (parts / name).move_to(packed / delivery / spec.name)
+    return packed

@@ -76,7 +76,7 @@ def test_each_field_is_the_first_match_inside_its_own_card():
     assert names(card(name=None, category=card(name="Inner"))) == ["Inner", "Inner"]
 
 
-def judge(found):
+def screen(found):
     """A card's feed values, or the reason why it has none."""
     if None in found.values():
         return "missing_element"
@@ -96,10 +96,10 @@ def expected_cards(folder):
     good, bad = [], []
     for page in read_table(folder, "event_page"):
         for number, found in enumerate(parse_cards(page["html"]), start=1):
-            if isinstance(verdict := judge(found), str):
-                bad.append((page["page_id"], number, verdict))
+            if isinstance(outcome := screen(found), str):
+                bad.append((page["page_id"], number, outcome))
             else:
-                good.append((page["page_id"], number, *verdict))
+                good.append((page["page_id"], number, *outcome))
     return sorted(good), sorted(bad)
 
 

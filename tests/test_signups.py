@@ -42,7 +42,7 @@ def is_valid(signup):
     return is_dated and len(bare(signup["tax_id"])) <= 11 and len(signup["name"].rstrip(" ")) <= 100
 
 
-def offer_one_by_one(folder, unit):
+def offer_one_by_one(folder, unit, refusal, success):
     """Each signup or batch, with its signups and whether it is invalid, refused or accepted."""
     units = defaultdict(list)
     for signup in read_table(folder, "passenger_signup"):
@@ -55,10 +55,8 @@ def offer_one_by_one(folder, unit):
     taken = [key for passenger in read_table(folder, "passenger") for key in keys_of(passenger)]
     refused = set(brute_force.refused_claimants(claims, taken))
     assert refused and len(refused) < len(claims) < len(units)
-    return [
-        (unit_id, signups, 0 if unit_id not in claims else 1 if unit_id in refused else 2)
-        for unit_id, signups in sorted(units.items())
-    ]
+    outcomes = {unit_id: refusal if unit_id in refused else success for unit_id in claims}
+    return [(n, signups, outcomes.get(n, "invalid")) for n, signups in sorted(units.items())]
 
 
 def assert_stored(store, folder, accepted, quarantined):
@@ -70,23 +68,22 @@ def assert_stored(store, folder, accepted, quarantined):
 
 
 def test_registration_equals_offering_signups_one_by_one(spark, folder, tmp_path):
-    judged = offer_one_by_one(folder, "signup_id")
-    expected = [(n, ["invalid", "skipped", "inserted"][verdict]) for n, _, verdict in judged]
+    screened = offer_one_by_one(folder, "signup_id", "skipped", "inserted")
+    expected = [(n, outcome) for n, _, outcome in screened]
     for _ in range(2):
         assert rows(register_passengers(spark, folder, tmp_path)) == expected
-    accepted = [signup for _, (signup,), verdict in judged if verdict == 2]
-    invalid = [signup for _, (signup,), verdict in judged if verdict == 0]
+    accepted = [signup for _, (signup,), outcome in screened if outcome == "inserted"]
+    invalid = [signup for _, (signup,), outcome in screened if outcome == "invalid"]
     assert_stored(Store.at(spark, tmp_path), folder, accepted, invalid)
 
 
 def test_appending_equals_offering_batches_one_by_one(spark, folder, tmp_path):
-    judged = offer_one_by_one(folder, "batch_id")
-    outcomes = ["invalid", "conflict", "appended"]
-    expected = [(n, len(batch), outcomes[verdict]) for n, batch, verdict in judged]
+    screened = offer_one_by_one(folder, "batch_id", "conflict", "appended")
+    expected = [(n, len(batch), outcome) for n, batch, outcome in screened]
     for _ in range(2):
         assert rows(append_signup_batches(spark, folder, tmp_path)) == expected
-    accepted = [signup for _, batch, verdict in judged if verdict == 2 for signup in batch]
-    refused = [signup for _, batch, verdict in judged if verdict < 2 for signup in batch]
+    accepted = [row for _, batch, outcome in screened if outcome == "appended" for row in batch]
+    refused = [row for _, batch, outcome in screened if outcome != "appended" for row in batch]
     assert_stored(Store.at(spark, tmp_path), folder, accepted, refused)
 
 

@@ -13,6 +13,7 @@ from starmart.sources.cards import REJECTED_CARD
 from starmart.sources.store import Store
 from starmart.streaming.conversions import stream_suggestion_conversions
 from starmart.streaming.facts import stream_fact_expense, stream_fact_revenue
+from starmart.streaming.inbox import BACKFILL_DELIVERIES
 from starmart.streaming.pages import stream_event_pages
 from starmart.streaming.tickets import (
     stream_hourly_sales,
@@ -45,7 +46,7 @@ class Site:
             write_table(self.inbox / str(self.n_deliveries) / spec.name / "0.parquet", spec, table)
 
     def run(self, job):
-        return job(self.spark, self.source_dir, str(self.store), str(self.inbox))
+        return job(self.spark, self.source_dir, self.store, self.inbox)
 
     def crash(self, job, after_publishing):
         """Runs the job, and cuts it off as soon as it has published a folder of that name."""
@@ -129,6 +130,13 @@ def test_a_late_ticket_joins_two_sessions_across_a_month_end(spark, site):
     ]
 
 
+def test_a_backfill_resumes_where_it_stopped(site, awkward_dir):
+    site.inbox = None
+    site.crash(stream_hourly_sales, after_publishing="_superseded")
+    assert_matches_sql(site.run(stream_hourly_sales), stream_hourly_sales, awkward_dir)
+    assert len(list(site.store.glob("_streams/*/inbox/*"))) == BACKFILL_DELIVERIES
+
+
 def test_a_lost_checkpoint_neither_doubles_nor_skips_sales(site, awkward_dir):
     tickets = read_table(awkward_dir, "ticket")
     site.deliver({TICKET: tickets[:400]})
