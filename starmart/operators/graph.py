@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import summarize, union_all
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import advance, materialize, release
 
 # Hops that share a plan also share one shuffle of the edges.
 _HOPS_PER_PLAN = 4
@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, step=len(merges)))
         merges.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        edges = advance(edges, _contract(edges, leaders))
 
     # The latest merges are the smallest, so they are composed first.
     labels, *earlier = [*reversed(merges), nodes.select("node", F.col("node").alias("leader"))]
@@ -41,6 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.coalesce("last", "leader").alias("leader")
         )
     labels = materialize(labels)
+    release(edges, *merges)
     components = summarize(
         labels, ["leader"], F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -79,13 +80,16 @@ def cheapest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     best, n_plans = materialize(best), 0
     while not (frontier := best.where("improved")).isEmpty():
         if n_plans >= _PLANS_BEFORE_SHORTCUTS and not shortcuts.isEmpty():
-            shortcuts = materialize(_shortcuts(shortcuts))
+            outgrown = (shortcuts, edges)
+            shortcuts = _shortcuts(shortcuts)
             edges = materialize(_cheapest(union_all([edges, shortcuts]), "src", "dst"))
+            release(*outgrown)
         paths = [best.withColumn("improved", F.lit(False))]
         for _ in range(_HOPS_PER_PLAN):
             frontier = _cheapest(_extend(frontier, "node", edges), "node")
             paths.append(frontier)
-        best, n_plans = materialize(_cheapest(union_all(paths), "node")), n_plans + 1
+        best, n_plans = advance(best, _cheapest(union_all(paths), "node")), n_plans + 1
+    release(edges, shortcuts)
     return best.drop("improved")
 
 
@@ -112,7 +116,7 @@ def _shortcuts(edges: DataFrame) -> DataFrame:
     quiet = summarize(ends, ["via"], F.count("*").alias("degree")).where("degree <= 4")
     ends = materialize(ends.join(quiet, "via", "semi"))
     entering, leaving = ends.where("via = dst").drop("via"), ends.where("via = src")
-    return _extend(entering, "dst", leaving).where("src != dst")
+    return advance(ends, _extend(entering, "dst", leaving).where("src != dst"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, n_steps: int) -> DataFrame:

@@ -6,10 +6,13 @@ import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.runtime.paths import SharedPath, unique_name
+from starmart.runtime.session import write_settings
 
 log = logging.getLogger(__name__)
 
@@ -19,15 +22,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@cache
+def _single_process_space() -> tempfile.TemporaryDirectory:
+    """Stands in where a `local` master names no shared folder, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> SharedPath:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-        root = context.getCheckpointDir()
-    return SharedPath(spark, root) / "starmart"
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not runs_in_one_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return SharedPath(spark, root or _single_process_space().name) / "starmart"
 
 
 def output_folder(spark: SparkSession, location: str | None, purpose: str) -> SharedPath:
@@ -49,28 +54,52 @@ class TemporaryFolder(SharedPath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Computes `rows` once and returns them as a table in the working space.
 
     Unlike a cache, the table survives the loss of executors. Unlike `checkpoint()`, it gives the
-    planner its true size, and later scans can skip columns.
+    planner its true size, and later scans can skip columns. It lasts until it is released or the
+    application ends. `options` go to the Parquet writer.
     """
-    return _write_and_read(rows, TemporaryFolder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark)
+    location = (folder / "rows").uri
+    try:
+        with write_settings(spark):
+            rows.write.options(**options).parquet(location)
+    except BaseException:
+        folder.remove()
+        raise
+    table = spark.read.schema(rows.schema).parquet(location)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Frees tables that `materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def advance(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """One step of a loop: materialises `successor`, then frees the `table` that it replaces."""
+    successor = materialize(successor)
+    release(table)
+    return successor
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but gives the space back at the end of the block."""
-    folder = TemporaryFolder(rows.sparkSession)
+    table = materialize(rows)
     try:
-        yield _write_and_read(rows, folder)
+        yield table
     finally:
-        folder.remove()
-
-
-def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    table = (folder / "rows").uri
-    rows.write.parquet(table)
-    return folder.spark.read.schema(rows.schema).parquet(table)
+        release(table)

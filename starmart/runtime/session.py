@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# A hot join key is split across tasks even where that costs the next step another shuffle.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Once a table is written, nothing reads the shuffle files that led to it.
+_WRITE_SETTINGS = {
+    **_SPLIT_HOT_KEYS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 SETTINGS = {
-    # A hot join key is split across tasks even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **_SPLIT_HOT_KEYS,
     # Loads, batches and iterations repeat more plans than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +40,34 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+_settings_lock = threading.Lock()
+_open_writes: Counter[SparkSession] = Counter()
+_callers_settings: dict[SparkSession, dict[str, str]] = {}
+
+
+@contextmanager
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Splits hot join keys and frees shuffle files for the writes in this block, on any session.
+
+    The session gets its own settings back when the last of any concurrent blocks ends.
+    """
+    with _settings_lock:
+        if not _open_writes[spark]:
+            _callers_settings[spark] = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+            for name, value in _WRITE_SETTINGS.items():
+                spark.conf.set(name, value)
+        _open_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _open_writes[spark] -= 1
+            if not _open_writes[spark]:
+                del _open_writes[spark]
+                for name, value in _callers_settings.pop(spark).items():
+                    spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submits independent steps at once, so that small ones do not leave the cluster idle.
 
