@@ -78,11 +78,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def n_parallel_tasks(spark: SparkSession) -> int:
+    """Enough tasks for every core, and for the data that the session is sized for."""
+    n_shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deals rows out evenly ahead of a step that costs far more per row than a shuffle does.
 
     Spark sizes tasks by their bytes, which would leave such a step to a few of them.
     """
-    spark = rows.sparkSession
-    n_shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(n_shuffle_tasks, spark.sparkContext.defaultParallelism))
+    return rows.repartition(n_parallel_tasks(rows.sparkSession))
