@@ -60,6 +60,10 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
+def is_among(words: pa.Array, others: Iterable[str]) -> np.ndarray:
+    return pc.is_in(words, pa.array(others, words.type)).to_numpy(zero_copy_only=False)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in one row, as positions in their `vocabulary`."""

@@ -2,8 +2,8 @@
 
 Every document of a source is expected in the mix equally often. Those expectations are laid end to
 end, the line is shifted by one random offset per source, and a document is taken once for each
-whole number that falls on its stretch. The line is ordered by size, so the words taken from a source
-miss its target by less than its longest document. Only Spark SQL functions are used.
+whole number that falls on its stretch. The line is ordered by size, so the words taken from a
+source miss its target by less than its longest document. Only Spark SQL functions are used.
 """
 
 from __future__ import annotations

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import settings
+from starmart.llm.exact_search import exact_top_k
+from starmart.llm.extraction import extract_main_text
 from starmart.llm.licenses import scan_licenses
 from starmart.llm.mixing import plan_mix
+from starmart.llm.packing import pack_pieces
+from starmart.llm.permutation_index import PermutationIndex
+from starmart.llm.quality import fit_quality, score_quality
 from starmart.llm.rows import words_of
 from starmart.llm.simhash import group_near_duplicates
 from starmart.llm.substrings import remove_repeats
+from starmart.llm.tokens import cut_into_pieces
+from starmart.llm.toxicity import fit_toxicity, score_toxicity
+from starmart.llm.training import is_held_out
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -46,6 +54,61 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, by a model that never saw the held-out labels."""
+    docs = read_table(spark, source_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, source_dir, "labels"))
+    return _predictions(score_toxicity(docs, model), settings.TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how likely it is good, by a model that never saw the held-out labels."""
+    docs = read_table(spark, source_dir, "documents")
+    model = fit_quality(docs, read_table(spark, source_dir, "labels"))
+    return _predictions(score_quality(docs, model), settings.QUALITY_THRESHOLD)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of `token_ids`, each with a checksum of them in `ids_crc32`."""
+    pieces = cut_into_pieces(
+        docs,
+        settings.tokenizer_path(),
+        settings.SEQUENCE_TOKENS,
+        settings.END_OF_DOCUMENT,
+        word_by_word=True,
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per piece of a document: a checksum of its tokens, and its place in a training sequence."""
+    pieces = training_pieces(read_table(spark, source_dir, "documents"))
+    return pack_pieces(pieces.drop("token_ids"), settings.SEQUENCE_TOKENS)
+
+
+def approximate_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors that the index finds, for each id that is divisible by 20."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def exact_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 highest integer inner products, for each id that is divisible by 100."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return exact_top_k(embeddings, embeddings.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page: its main text, and the number of code points in it."""
+    extracted = extract_main_text(read_table(spark, source_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: all its licences, and where the one with the best coverage stands."""
     found = scan_licenses(read_table(spark, source_dir, "documents"))

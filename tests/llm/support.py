@@ -5,7 +5,7 @@ import random
 import duckdb
 
 from starmart.llm.queries import sql_for
-from tests.support import rows
+from tests.support import read_table, rows
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -30,6 +30,15 @@ def with_extras(frame, *names):
     return frame.selectExpr("*", *extras, "map('k', 1) AS attributes")
 
 
+def held_out_accuracy(predictions, folder, label):
+    labels = {row["doc_id"]: row[label] for row in read_table(folder, "labels")}
+    found = predictions.collect()
+    assert len(found) == len(read_table(folder, "documents"))
+    assert all(0 <= row.score <= 1 for row in found)
+    judged = [row for row in found if row.held_out and row.doc_id in labels]
+    return sum(row.predicted == labels[row.doc_id] for row in judged) / len(judged)
+
+
 def assert_matches_sql(spark, query, folder):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):

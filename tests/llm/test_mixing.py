@@ -57,7 +57,8 @@ def test_a_hot_source_and_odd_rows_meet_their_targets_under_any_partitioning(
 
 def test_the_mix_repeats_whole_rows_by_named_weights(spark):
     given = [(n, "three small words", "web") for n in range(100)]
-    given += [(None, "three small words", None)] * 10 + [(7, "not wanted", "spam"), (8, None, "web")]
+    given += [(None, "three small words", None)] * 10
+    given += [(7, "not wanted", "spam"), (8, None, "web")]
     docs = with_extras(spark.createDataFrame(given, SOURCED), "size", "copies", "row_key", "name")
     mixed = mix_sources(docs, {"web": 1, None: 1}, volume=210 / 332)
     assert mixed.dtypes == docs.dtypes
