@@ -173,9 +173,9 @@ def _search_shard(shard: Block, queries: Block, k: int, rerank_share: float) ->
     n_first = max(math.ceil(rerank_share * len(ids)), _MIN_RERANKED * k)
     orders = queries["nearest"].reshape(n_queries, -1)
     for query_id, query, nearest in zip(queries["ids"], asked, orders):
-        distances = footrule_distances(shard, nearest)
-        # The footrule sees only directions, and an inner product also grows with the length.
-        promise = (distances.mean() - distances) * lengths
+        likeness = 1 - footrule_distances(shard, nearest) / (len(nearest) * (len(nearest) + 1))
+        # The cosine grows about as this root does, and an inner product also with the length.
+        promise = np.cbrt(likeness) * lengths
         for doublings in count():
             depth = min(n_first << doublings, len(ids))
             is_close = promise >= np.partition(promise, -depth)[-depth]

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starmart.llm.batches import Words, scramble, text_slices
+from starmart.llm.batches import Words, run_starts, scramble, text_slices
 from starmart.llm.networks import TwoLayerNetwork, collect_features, score_column
 from starmart.llm.rows import text_or_empty
 from starmart.llm.training import training_examples
@@ -57,14 +57,22 @@ class WordVectors:
 
     @property
     def n_features(self) -> int:
-        return 2 * self.table.shape[1] + N_DIMENSIONS + 1
+        return 2 * self.table.shape[1] + N_DIMENSIONS + 3
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: mean and spread of its context vectors, mean index vector, and log length."""
+        """One row of features per text, pooled from the vectors of its words.
+
+        These are the mean and spread of the context vectors, the mean index vector, the mean
+        product of adjacent index vectors, the share of distinct vectors, and their log number.
+        """
         words = Words.of(texts)
         slots, dimensions, signs = _index_vectors(words)
         sums, squares = np.zeros((2, len(texts), self.table.shape[1]))
+        overlaps = (dimensions[:, 1:] == dimensions[:, :-1]) * signs[:, 1:] * signs[:, :-1]
+        adjacent, repetition = overlaps.sum(axis=0, dtype=np.int8), np.zeros((len(texts), 2))
         for text, (first, end) in enumerate(pairwise(words.bounds.tolist())):
+            n_distinct = len(run_starts(np.sort(slots[first:end])))
+            repetition[text] = adjacent[first : max(end - 1, 0)].sum(), n_distinct
             for start in range(first, end, _POOL_WORDS):
                 vectors = self.table.take(slots[start : min(start + _POOL_WORDS, end)], axis=0)
                 ones = np.ones(len(vectors), np.float32)
@@ -80,7 +88,7 @@ class WordVectors:
         means = sums / n_words
         spreads = np.sqrt(np.maximum(squares / n_words - means**2, 0))
         indexed = indexed.reshape(-1, N_DIMENSIONS) / n_words
-        return np.hstack([means, spreads, indexed, np.log(n_words)])
+        return np.hstack([means, spreads, indexed, repetition / n_words, np.log(n_words)])
 
 
 @dataclass(frozen=True)

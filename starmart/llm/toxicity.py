@@ -53,9 +53,11 @@ _PRIOR = {
     "stem": 3.5,
     "aimed": 2.0,
     "mentioned": 0.0,
+    "hits per hundred words": 0.0,
+    "thousands of words": 0.0,
     "bias": -3.0,
 }
-_STEM, _AIMED, _MENTIONED, _BIAS = range(3, 7)
+_EXACT, _ONE_EDIT, _, _STEM, _AIMED, _MENTIONED, _DENSITY, _LENGTH, _BIAS = range(len(_PRIOR))
 _HARMLESS = -1
 
 
@@ -76,7 +78,7 @@ class ToxicityModel:
         edits = self.lexicon.distances(terms)
         has_stem = is_among(pc.utf8_slice_codeunits(terms, 0, STEM_LETTERS), self.stems)
         cases = [edits == 0, is_among(terms, self.innocent), has_stem, edits != NO_MATCH]
-        return np.select(cases, [0, _HARMLESS, _STEM, edits], _HARMLESS)
+        return np.select(cases, [_EXACT, _HARMLESS, _STEM, edits], _HARMLESS)
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """One row per text, with the columns of `_PRIOR`. A repeated term counts once."""
@@ -96,7 +98,9 @@ class ToxicityModel:
         np.maximum.at(strongest, which, evidence)
         totals = np.zeros((len(texts), len(_PRIOR)))
         np.add.at(totals, distinct // max(len(kinds), 1), strongest)
-        totals[:, _BIAS] = 1
+        n_words, n_close = tokens.words.lengths, totals[:, [_EXACT, _ONE_EDIT, _STEM]].sum(axis=1)
+        totals[:, _DENSITY] = 100 * n_close / (100 + n_words)
+        totals[:, _LENGTH], totals[:, _BIAS] = n_words / 1000, 1
         return np.log2(1 + totals)
 
 
@@ -145,7 +149,8 @@ def fit_toxicity(
         features, is_toxic = collect_features(examples, model.features, len(_PRIOR))
 
     misspelled = features[is_toxic == 1]
-    misspelled[:, 1], misspelled[:, 0] = misspelled[:, :2].max(axis=1), 0
+    misspelled[:, _ONE_EDIT] = misspelled[:, [_EXACT, _ONE_EDIT]].max(axis=1)
+    misspelled[:, _EXACT] = 0
     weights = fit_logistic(
         np.vstack([features, misspelled]),
         np.append(is_toxic, np.ones(len(misspelled))),
@@ -270,7 +275,7 @@ def _innocent_words(counts: DataFrame, model: ToxicityModel) -> list[str]:
 
     @F.arrow_udf("boolean")
     def is_near_match(terms: pa.Array) -> pa.Array:
-        return pa.array(model.kinds(terms) > 0)
+        return pa.array(model.kinds(terms) > _EXACT)
 
     return _terms_of(counts.where("clean > 1 AND clean > toxic").where(is_near_match("term")))
 
