@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,6 +14,12 @@ from starmart.llm.batches import text_slices
 
 PerText = Callable[[pa.Array], np.ndarray]
 
+_BATCH_ROWS = 128
+_LEARNING_RATE = 0.005
+
+# A penalty on absolute weights makes the network ignore the many features that are only noise.
+_WEIGHT_PENALTY = 0.001
+
 
 def _in_slices(function: PerText, texts: pa.Array) -> np.ndarray:
     return np.concatenate([function(texts[part]) for part in text_slices(texts)], dtype=np.float64)
@@ -127,19 +133,14 @@ class TwoLayerNetwork:
         return replace(network, temperature=fit_temperature(logits, labels[calibrating]))
 
 
-_BATCH_ROWS = 128
-_LEARNING_RATE = 0.005
-_WEIGHT_PENALTY = 0.003
-
-
-def _descend(parameters: list[np.ndarray], gradients, n_steps: int) -> None:
-    """Adam (Kingma and Ba, 2015) with an L2 penalty and a rate that falls to 0, in place."""
+def _descend(parameters: list[np.ndarray], gradients: Iterable[list], n_steps: int) -> None:
+    """Adam (Kingma and Ba, 2015) with an L1 penalty and a rate that falls to 0, in place."""
     means = [np.zeros_like(values) for values in parameters]
     squares = [np.zeros_like(values) for values in parameters]
     for step, slopes in enumerate(gradients, start=1):
         rate = _LEARNING_RATE * (1 - step / n_steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, slope, mean, square in zip(parameters, slopes, means, squares):
-            slope = slope + _WEIGHT_PENALTY * values
+            slope = slope + _WEIGHT_PENALTY * np.sign(values)
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
