@@ -2,16 +2,19 @@
 
 Both behave like a base amount times a factor for each circumstance, so both are linear regressions
 of the logarithm on a bag of `traits`. That also keeps the odd tenfold bill from dragging the fit.
+
+The regression runs on a hashed summary of the traits, which has a fixed size and untangles the
+traits that go together. What it gets wrong is then put down to single traits, in a table that has
+a row for every trait, however many there are.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
@@ -21,31 +24,51 @@ from starmart.operators.keys import summarize
 from starmart.plans.events.matching import trips_with_event_flag
 from starmart.plans.models import TRAINING_CUTOFF
 from starmart.plans.tickets import with_ticket_count
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import advance, materialize
 from starmart.schema.raw import MAINTENANCE, TRIP, VEHICLE
 from starmart.sources.raw import Source
 
-# The model weighs this many of the commonest traits, few enough to be solved in a single pass.
-MAX_TRAITS = 1024
+# Few enough to be solved in a single pass. Each trait has two, so hardly any two traits look alike.
+_HASHED_FEATURES = 1024
+
+# A trait's own effect is learned as if this many further examples had shown none.
+_SHRINKAGE = 0.25
 
 
 def _traits(**values: ColumnOrName) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def _predict_amounts(rows: DataFrame) -> DataFrame:
+def _predict_amounts(rows: DataFrame, key: str) -> DataFrame:
     """Learns `amount` from `traits` where `is_known`, and adds `estimate` to the other rows."""
     rows = materialize(rows.withColumn("label", F.log1p("amount")))
-    training, unknown = rows.where("is_known"), rows.where("NOT is_known")
-    highest = training.agg(F.max("label")).first()[0]
+    highest = rows.where("is_known").agg(F.max("label")).first()[0]
     if not highest:
-        return unknown.withColumn("estimate", F.lit(0.0))
+        return rows.where("NOT is_known").withColumn("estimate", F.lit(0.0))
+
+    twice = F.concat("traits", F.transform("traits", lambda trait: F.concat(trait, F.lit("'"))))
+    encoder = HashingTF(inputCol="twice", outputCol="features", numFeatures=_HASHED_FEATURES)
+    encoded = encoder.transform(rows.withColumn("twice", twice))
+    regression = LinearRegression(solver="normal", regParam=0.001).fit(encoded.where("is_known"))
+    rows = advance(rows, regression.transform(encoded).drop("twice", "features"))
+
+    uses = rows.withColumn("trait", F.explode("traits"))
+    effects = uses.where("NOT is_known").join(_own_effects(uses.where("is_known"), key), "trait")
+    corrections = effects.groupBy(key).agg(F.sum("effect").alias("correction"))
+    corrected = F.col("prediction") + F.coalesce("correction", F.lit(0.0))
+    plausible = F.greatest(F.least(corrected, F.lit(highest)), F.lit(0.0))
+    unknown = rows.where("NOT is_known").join(corrections, key, "left")
+    return unknown.withColumn("estimate", F.expm1(plausible))
+
 
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
-    regression = LinearRegression(solver="normal", regParam=0.001)
-    model = Pipeline(stages=[encoder, regression]).fit(training)
-    plausible = F.greatest(F.least("prediction", F.lit(highest)), F.lit(0.0))
-    return model.transform(unknown).withColumn("estimate", F.expm1(plausible))
+def _own_effects(uses: DataFrame, key: str) -> DataFrame:
+    """Each `trait` with its `effect` beyond the regression. Rare traits take most of an error."""
+    counted = uses.join(summarize(uses, ["trait"], F.count("*").alias("n")), "trait")
+    rarity = 1 / F.col("n")
+    blame = rarity / F.sum(rarity).over(Window.partitionBy(key))
+    error = F.col("label") - F.col("prediction")
+    parts = counted.select("trait", (blame * error / (F.col("n") + _SHRINKAGE)).alias("part"))
+    return summarize(parts, ["trait"], F.sum("part").alias("effect"))
 
 
 def predict_trip_demand(
@@ -74,7 +97,7 @@ def predict_trip_demand(
         traits.alias("traits"),
         is_past.alias("is_known"),
     )
-    return _predict_amounts(examples).selectExpr(
+    return _predict_amounts(examples, "trip_id").selectExpr(
         "trip_id", "amount AS actual_tickets", "estimate AS predicted_tickets"
     )
 
@@ -93,6 +116,6 @@ def predict_repair_cost(
         F.concat(words("description"), _traits(vehicle="vehicle_type")).alias("traits"),
         (F.col("service_date") < cutoff).alias("is_known"),
     )
-    return _predict_amounts(examples).selectExpr(
+    return _predict_amounts(examples, "maintenance_id").selectExpr(
         "maintenance_id", "amount AS actual_cost", "estimate AS predicted_cost"
     )

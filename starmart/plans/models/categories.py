@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import default_if_blank, is_filled, words
+from starmart.operators.keys import summarize
 from starmart.plans.models import TRAINING_CUTOFF
+from starmart.runtime.scratch import materialize
 from starmart.schema.raw import EVENT_FEED
 from starmart.sources.raw import Source
 
-# The model's size: it chooses among the commonest categories and knows the commonest words.
-MAX_CATEGORIES = 100
-MAX_WORDS = 50_000
+# Every word counts as seen this often in every category.
+_SMOOTHING = 0.3
 
 
 def classify_event_category(
@@ -25,25 +23,40 @@ def classify_event_category(
 ) -> DataFrame:
     """Predicts the category of named feed rows that lack one or were recorded from `cutoff` on.
 
-    The model is naive Bayes over the words of the name.
+    The model is naive Bayes over the words of the name, kept as a table of counts, so it knows
+    every word and every category. A name without a known word gets the commonest category.
     """
     feed = Source(spark, source_dir)[EVENT_FEED].where(is_filled("event_name"))
-    # Every name also gets an empty word, so that the vocabulary is never void.
-    events = feed.withColumn("words", F.array_append(words("event_name"), ""))
+    events = feed.withColumn("words", F.array_sort(words("event_name")))
     is_example = (F.col("recorded_on") < cutoff) & is_filled("category")
     examples, others = events.where(is_example), events.where(~is_example)
-    actual = default_if_blank("category", None).alias("actual_category")
-
-    by_frequency = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
-    names = [row.category for row in by_frequency.take(MAX_CATEGORIES)]
-    categories = F.lit(names).cast("array<string>")
-    if names:
-        label = F.array_position(categories, F.col("category")) - 1
-        encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS)
-        pipeline = Pipeline(stages=[encoder, NaiveBayes(smoothing=0.3)])
-        model = pipeline.fit(examples.withColumn("label", label).where("label >= 0"))
-        scored = model.transform(others)
-    else:
-        scored = others.withColumn("prediction", F.lit(None))
-    predicted = F.get(categories, F.col("prediction").cast("int")).alias("predicted_category")
-    return scored.select("line_no", actual, predicted)
+
+    sizes = F.count("*").alias("n_examples"), F.sum(F.size("words")).alias("n_words")
+    categories = materialize(examples.groupBy("category").agg(*sizes))
+    uses = examples.select("category", F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("word", "category").count())
+
+    guesses = _likeliest(others.select("words").distinct(), counts, categories)
+    commonest = categories.select(F.min_by("category", F.struct(-F.col("n_examples"), "category")))
+    return others.join(guesses, "words", "left").select(
+        "line_no",
+        default_if_blank("category", None).alias("actual_category"),
+        F.coalesce("guess", commonest.scalar()).alias("predicted_category"),
+    )
+
+
+def _likeliest(names: DataFrame, counts: DataFrame, categories: DataFrame) -> DataFrame:
+    """The `guess` for each set of `words`, among the categories that have seen one of them."""
+    vocabulary = counts.select("word").distinct()
+    known = names.select("words", F.explode("words").alias("word")).join(vocabulary, "word", "semi")
+    known = known.withColumn("n_known", F.count("*").over(Window.partitionBy("words")))
+    evidence = (
+        known.join(counts, "word")
+        .groupBy("words", "n_known", "category")
+        .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
+    )
+    dilution = F.col("n_known") * F.log(F.col("n_words") + _SMOOTHING * vocabulary.count())
+    # Rounding keeps the order in which the evidence was added up from deciding a tie.
+    score = F.round(F.log("n_examples") + F.col("evidence") - dilution, 9)
+    guess = F.min_by("category", F.struct(-score, "category")).alias("guess")
+    return summarize(evidence.join(categories, "category"), ["words"], guess)

@@ -16,13 +16,21 @@ from starmart.operators.keys import summarize, top_per_key, union_all
 from starmart.operators.ordering import earlier_sum, look_back, number_rows
 from starmart.plans.models import TRAINING_CUTOFF
 from starmart.plans.tickets import purchases, rides
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialize, materialized
 from starmart.runtime.session import spread
 from starmart.sources.raw import Source
 
 _HABITS = ("frequency", "recent_frequency", "absence", "tenure")
 _RECENT_DAYS = 90
 
+# Two in three regular buyers come back, and one in three of those who bought once, long ago.
+_REGULAR, _LAPSED = (2.5, 1.5, 3.0, 5.5), (0.7, 0.0, 14.0, 5.3)
+_PRIOR = [
+    {**dict(zip(_HABITS, habits)), "bought_again": n < n_returning}
+    for habits, n_returning in ((_REGULAR, 2), (_LAPSED, 1))
+    for n in range(3)
+]
+
 _PLACES_PER_CHUNK = 1024
 
 
@@ -51,23 +59,22 @@ def predict_passenger_return(
     """Estimates each passenger's chance of buying again within the horizon after `cutoff`.
 
     The model learns from the same question asked one horizon earlier, so it sees nothing that was
-    paid from `cutoff` on.
+    paid from `cutoff` on. A prior of six imagined passengers keeps it defined for any history, even
+    none, and is soon outweighed by real ones.
     """
     tickets = purchases(Source(spark, source_dir)).withColumn("day", date_of("paid_at"))
     active_days = materialize(tickets.groupBy("passenger_id", "day").count())
     earlier_cutoff = F.add_months(F.lit(cutoff), -horizon_months)
     earlier = _habits_until(active_days, earlier_cutoff, horizon_months)
-    training = materialize(earlier.withColumn("label", F.col("bought_again").cast("double")))
-    current = _habits_until(active_days, F.lit(cutoff), horizon_months)
-
-    if training.select("label").distinct().count() == 2:
-        assembler = VectorAssembler(inputCols=list(_HABITS), outputCol="features")
-        regression = LogisticRegression(regParam=0.001, tol=1e-4)
-        current = Pipeline(stages=[assembler, regression]).fit(training).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        # With too little history to learn from, frequent buyers are the better bet.
-        probability = F.col("past_tickets") / (F.col("past_tickets") + 1)
+    imagined = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in one.items())) for one in _PRIOR))
+    examples = union_all([earlier, spark.range(1).select(F.inline(imagined))])
+    assembler = VectorAssembler(inputCols=list(_HABITS), outputCol="features")
+    regression = LogisticRegression(regParam=0.001, tol=1e-4)
+    with materialized(examples.withColumn("label", F.expr("double(bought_again)"))) as training:
+        model = Pipeline(stages=[assembler, regression]).fit(training)
+
+    current = model.transform(_habits_until(active_days, F.lit(cutoff), horizon_months))
+    probability = vector_to_array(F.col("probability"))[1]
     return current.select(
         "passenger_id", "past_tickets", "bought_again", probability.alias("probability")
     )
