@@ -5,8 +5,9 @@ A claimant gets all of its keys or none, and a refused claimant blocks nobody. O
 each decision can hang on the one before, along a chain of any length.
 
 Joins settle everything but the contested keys. Those are cut into bounded slices in order of
-arrival, and each task decides whatever does not hang on an earlier slice. The first slice always
-settles, so the number of passes follows the number of slices and not the length of the chains.
+arrival, and each task decides whatever does not hang on an earlier slice. That is repeated while it
+halves the claims. What then remains are long chains. These are swept from their earliest claim on,
+one bounded front at a time and all independent chains at once, so the work stays linear.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.graph import connected_components
 from starmart.operators.keys import summarize, union_all
-from starmart.runtime.scratch import materialize
+from starmart.operators.ordering import earlier_sum, look_back
+from starmart.runtime.scratch import TemporaryFolder, advance, materialize, release
 
 CLAIMS_PER_TASK = 50_000
 
@@ -48,7 +51,11 @@ def refused_claimants(
     refused = [materialize(hopeless.select("claimant").distinct())]
 
     pending = _contested(claims.join(refused[0], "claimant", "left_anti"))
+    n_before = math.inf
     while n_claims := pending.count():
+        if n_claims > max(n_before / 2, claims_per_task):
+            refused += _sweep(pending, claims_per_task)
+            break
         outcomes = _decide_in_slices(pending, math.ceil(n_claims / claims_per_task))
         refused.append(outcomes.where(F.col("outcome") == _TAKEN).select("claimant"))
         if outcomes.where(F.col("outcome") == _IN_DOUBT).isEmpty():
@@ -57,10 +64,59 @@ def refused_claimants(
         undecided = screened.where(F.col("outcome") == _IN_DOUBT)
         beaten = undecided.join(screened.where(F.col("outcome") == _FREE), "key", "left_semi")
         refused.append(materialize(beaten.select("claimant").distinct()))
-        pending = _contested(undecided.join(refused[-1], "claimant", "left_anti"))
+        remaining = _contested(undecided.join(refused[-1], "claimant", "left_anti"))
+        release(pending, screened)
+        pending, n_before = remaining, n_claims
+    release(claims, pending)
     return union_all(refused).toDF(claimant)
 
 
+def _sweep(claims: DataFrame, claims_per_task: int) -> Iterator[DataFrame]:
+    """The refused claimants, front by front. A claim is not read before the turn of its front.
+
+    News that a key is taken is passed on to the next front that wants the key, and to no other.
+    """
+    spark = claims.sparkSession
+    work = TemporaryFolder(spark)
+    fronts, news = work / "claims", work / "taken"
+    _in_fronts(claims, claims_per_task).write.partitionBy("front").parquet(fronts.uri)
+    for name in sorted(fronts.child_names("front="), key=lambda name: (len(name), name)):
+        (news / name).make_folder()
+        front = spark.read.parquet((fronts / name).uri)
+        taken = spark.read.schema("key string").parquet((news / name).uri)
+        beaten = front.join(taken, "key", "semi").select("claimant").distinct()
+        rivals = _contested(front.join(beaten, "claimant", "anti"), "chain")
+        outcomes = _decide(rivals.repartition("chain"), is_cut=F.lit(False))
+        lost = outcomes.where(F.col("outcome") == _TAKEN).select("claimant")
+        refused = advance(rivals, beaten.union(lost))
+        yield refused
+
+        won = front.join(refused, "claimant", "anti")
+        gone = union_all([won, front.join(taken, "key", "semi")])
+        onward = gone.selectExpr("key", "next_front AS front").dropna().distinct()
+        onward.write.partitionBy("front").mode("append").parquet(news.uri)
+    work.remove()
+
+
+def _in_fronts(claims: DataFrame, claims_per_task: int) -> DataFrame:
+    """Adds each claim's `chain`, its `front`, and the `next_front` in which its key is wanted.
+
+    A claimant is never split. One with very many keys ends its front, and only those of its keys
+    that the others in the front want reach a task.
+    """
+    firsts = claims.where("is_first").selectExpr("key", "claimant AS dst")
+    edges = claims.join(firsts, "key").selectExpr("claimant AS src", "dst")
+    sizes = claims.groupBy(F.col("claimant").alias("node")).count()
+    members = sizes.join(connected_components(sizes, edges), "node")
+    placed = look_back(members, ["component"], ["node"], before=earlier_sum("count")).selectExpr(
+        "node AS claimant", "component AS chain", f"before DIV {claims_per_task} AS front"
+    )
+    claims = claims.drop("is_first").join(placed, "claimant")
+    next_front = F.lead("front").over(Window.partitionBy("key").orderBy("front"))
+    stops = claims.select("key", "front").distinct().withColumn("next_front", next_front)
+    return claims.join(stops, ["key", "front"]).hint("rebalance", F.col("front"))
+
+
 def _claims(rows: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
     """One row per value in `keys`, tagged with its column so that the columns never collide."""
     tagged = [F.concat(F.lit(f"{n}:"), F.col(key).cast("string")) for n, key in enumerate(keys)]
@@ -68,18 +124,25 @@ def _claims(rows: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
     return claims.where(F.col("key").isNotNull())
 
 
-def _contested(claims: DataFrame) -> DataFrame:
+def _contested(claims: DataFrame, *kept: str) -> DataFrame:
     """The claims on keys that several claimants want, with `is_first` on the earliest of each."""
     wanted = summarize(claims, ["key"], F.min("claimant").alias("first"), F.count("*").alias("n"))
     return materialize(
         claims.join(wanted.where("n > 1"), "key").select(
-            "claimant", "key", (F.col("claimant") == F.col("first")).alias("is_first")
+            "claimant", "key", (F.col("claimant") == F.col("first")).alias("is_first"), *kept
         )
     )
 
 
 def _decide_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
     """One outcome per claimant. A claimant with very many keys is spread over several slices."""
+    sliced = claims.repartitionByRange(n_slices, "claimant", "key")
+    outcomes = _decide(sliced, is_cut=F.spark_partition_id() > 0)
+    return materialize(outcomes.groupBy("claimant").agg(F.max("outcome").alias("outcome")))
+
+
+def _decide(claims: DataFrame, is_cut: Column) -> DataFrame:
+    """Outcomes within each partition. `is_cut` says that its first claimant may be incomplete."""
 
     def decide_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Walks the claimants in order. A key first wanted in an earlier slice starts in doubt."""
@@ -90,17 +153,14 @@ def _decide_in_slices(claims: DataFrame, n_slices: int) -> DataFrame:
             own = list(own)
             outcome = max(state.setdefault(c.key, _FREE if c.is_first else _IN_DOUBT) for c in own)
             if outcome != _TAKEN:
-                may_have_more_keys = not outcomes and own[0].slice > 0
+                may_have_more_keys = not outcomes and own[0].is_cut
                 wins = outcome == _FREE and not may_have_more_keys
                 state.update((c.key, _TAKEN if wins else _IN_DOUBT) for c in own)
             outcomes.append((claimant, outcome))
         yield pd.DataFrame(outcomes, columns=["claimant", "outcome"])
 
-    return materialize(
-        claims.repartitionByRange(n_slices, "claimant", "key")
-        .sortWithinPartitions("claimant")
-        .select("claimant", "key", "is_first", F.spark_partition_id().alias("slice"))
+    return (
+        claims.sortWithinPartitions("claimant")
+        .select("claimant", "key", "is_first", is_cut.alias("is_cut"))
         .mapInPandas(decide_slice, "claimant bigint, outcome int")
-        .groupBy("claimant")
-        .agg(F.max("outcome").alias("outcome"))
     )

@@ -123,28 +123,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, n_steps: int)
     """`node`, `score` after `n_steps` of PageRank. The scores sum to 1.
 
     Edges carry a positive `weight` and join known nodes. Whatever does not travel along an edge,
-    including the whole score of a dead end, is shared evenly by all nodes. That common part is kept
-    in one extra node, null, which makes each step a single join and sum.
+    including the whole score of a dead end, is shared evenly by all nodes. So the result is a sum
+    of even shares that have travelled for 0, 1, 2, ... steps. One such share is followed along the
+    edges, and how much was shared out in each step follows from its totals.
     """
-    n_nodes = max(nodes.count(), 1)
-    edges = materialize(edges.select("src", "dst", "weight"))
-    outgoing = summarize(edges, ["src"], F.sum("weight").alias("outgoing"))
-    along_edges = edges.join(outgoing, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    held_back = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping).alias("share")
-    to_common = nodes.toDF("src").join(outgoing, "src", "left").select("src", held_back)
-    links = materialize(union_all([along_edges, to_common]))
-    from_common = links.groupBy("dst").agg((F.sum("share") / n_nodes).alias("share"))
-    links = materialize(union_all([links, from_common]))
-
-    held = nodes.withColumn("part", F.lit(1 / n_nodes))
-    for step in range(1, n_steps + 1):
-        flows = links.join(held, F.col("src").eqNullSafe(F.col("node"))).groupBy("dst")
-        held = flows.agg(F.sum(F.col("part") * F.col("share"))).toDF("node", "part")
-        if step % _HOPS_PER_PLAN == 0 or step == n_steps:
-            held = materialize(held)
-
-    common = held.where(F.col("node").isNull()).select("part").scalar()
-    score = F.coalesce("part", F.lit(0.0)) + F.coalesce(common, F.lit(0.0)) / n_nodes
-    return nodes.join(held, "node", "left").select("node", score.alias("score"))
+    edges = materialize(edges.select(F.col("src").alias("node"), "dst", "weight"))
+    outgoing = summarize(edges, ["node"], F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    links = advance(edges, edges.join(outgoing, "node").select("node", "dst", share))
+
+    held = nodes.select("node", F.lit(1 / max(nodes.count(), 1)).alias("part"))
+    stretches = [held.withColumn("step", F.lit(0))]
+    for first in range(1, n_steps + 1, _HOPS_PER_PLAN):
+        steps, states = range(first, min(first + _HOPS_PER_PLAN, n_steps + 1)), []
+        for step in steps:
+            flows = links.join(held, "node").groupBy("dst")
+            held = flows.agg(F.sum(F.col("part") * F.col("share"))).toDF("node", "part")
+            states.append(held.withColumn("step", F.lit(step)))
+        stretches.append(materialize(union_all(states)))
+        held = stretches[-1].where(F.col("step") == steps[-1]).drop("step")
+
+    travelled = union_all(stretches)
+    left_after = dict(travelled.groupBy("step").sum("part").collect())
+    shared = [1.0]
+    for _ in range(n_steps):
+        on_edges = sum(amount * left_after.get(age, 0) for age, amount in enumerate(shared, 1))
+        shared.insert(0, 1 - on_edges)
+    score = F.sum(F.col("part") * F.get(F.lit(shared), F.col("step"))).alias("score")
+    scores = materialize(travelled.groupBy("node").agg(score))
+    release(links, *stretches)
+    return scores

@@ -6,6 +6,9 @@ segments left out. Each text files its own signatures, and looks up those that a
 or shorter length would have filed. Only texts that share a signature are compared. This extends the
 partition filter of Pass-Join (Li, Deng, Wang and Feng, VLDB 2011): crowded groups get more
 segments, so that their signatures leave out less and stay selective.
+
+Texts that differ only inside two segments all share a signature. Such a crowd is not compared
+either: what the signature left out of its texts becomes a new group, which is searched in turn.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import summarize
-from starmart.runtime.scratch import materialize
+from starmart.operators.keys import summarize, union_all
+from starmart.runtime.scratch import advance, materialize
 from starmart.runtime.session import spread
 
 MAX_EDITS = 2
@@ -27,40 +30,85 @@ _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
 # A group gets one more segment each time its size is multiplied by this.
 _CROWDING = 4.0
 
+# The most texts that one lookup is compared with.
+CROWD = 8
+
+_BUCKET = ["group_id", "signature"]
+
 
-def close_pairs(texts: DataFrame, group: Sequence[str]) -> DataFrame:
+def close_pairs(texts: DataFrame, group: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """`id_a` < `id_b` and `distance` for the texts of one group that are at most two edits apart.
 
     `texts` has a unique `id` and a `text`. An edit inserts, deletes or replaces one code point.
     """
     sizes = summarize(texts, group, F.min("id").alias("group_id"), F.count("*").alias("n"))
-    crowding = F.ceil(F.log(_CROWDING, "n")).cast("int")
-    n_segments = F.greatest(crowding, F.lit(MAX_EDITS + 1)).alias("n_segments")
     grouped = texts.join(sizes.where("n > 1"), list(group))
-    members = spread(materialize(grouped.select("group_id", "id", "text", n_segments)))
-    shorter = _signatures(members, _GROWTHS[:1]).toDF("group_id", "signature", "id_x", "text_x")
-    longer = _signatures(members, _GROWTHS).toDF("group_id", "signature", "id_y", "text_y")
-    return (
-        shorter.join(longer, ["group_id", "signature"])
-        .where((F.col("id_x") < F.col("id_y")) | (F.length("text_x") < F.length("text_y")))
-        .select(
-            F.least("id_x", "id_y").alias("id_a"),
-            F.greatest("id_x", "id_y").alias("id_b"),
-            F.levenshtein("text_x", "text_y", MAX_EDITS).alias("distance"),
+    members = materialize(grouped.select("group_id", "id", "text"))
+    pairs = candidate_pairs(members, crowd).distinct()
+    for side in "ab":
+        renamed = members.toDF(f"group_{side}", f"id_{side}", f"text_{side}")
+        pairs = pairs.join(renamed, f"id_{side}")
+    distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
+    return pairs.where("group_a = group_b").select("id_a", "id_b", distance).where("distance >= 0")
+
+
+def candidate_pairs(members: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """`id_a` < `id_b` for each meeting of two `members` under a signature, repeats included."""
+    members = members.withColumns({"files": F.lit(True), "seeks": F.lit(True)})
+    meetings = []
+    while True:
+        members = spread(advance(members, _without_common_ends(members)))
+        filed = _signatures(members.where("files"), _GROWTHS[:1])
+        sought = _signatures(members.where("seeks"), _GROWTHS)
+        # Where two letters at most are left out, all the texts are close to each other.
+        sizes = filed.where(F.length("text") > MAX_EDITS).groupBy(*_BUCKET).count()
+        crowded = materialize(sizes.where(F.col("count") > crowd))
+        quiet = filed.join(crowded, _BUCKET, "anti").withColumnRenamed("id", "other_id")
+        meetings.append(quiet.join(sought, _BUCKET).select("id", "other_id"))
+        if crowded.isEmpty():
+            break
+        roles = [filed.withColumn("files", F.lit(True)), sought.withColumn("files", F.lit(False))]
+        members = materialize(
+            union_all(roles)
+            .join(crowded, _BUCKET, "semi")
+            .groupBy(F.xxhash64(*_BUCKET).alias("group_id"), "id", "text")
+            .agg(F.bool_or("files").alias("files"), (~F.bool_and("files")).alias("seeks"))
         )
-        .where("distance >= 0")
-        .distinct()
+    pairs = union_all(meetings).where("id != other_id")
+    return pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF("id_a", "id_b")
+
+
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Adds `n_segments`, and cuts off the ends that a whole group shares. No distance changes."""
+
+    def common_start(text: Column) -> Column:
+        lowest, highest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        agrees = F.zip_with(lowest, highest, lambda a, b: a.eqNullSafe(b))
+        return F.array_position(F.array_append(agrees, False), False).cast("int") - 1
+
+    crowding = F.ceil(F.log(_CROWDING, F.count("*"))).cast("int")
+    groups = summarize(
+        members,
+        ["group_id"],
+        F.greatest(crowding, F.lit(MAX_EDITS + 1)).alias("n_segments"),
+        common_start(F.col("text")).alias("head"),
+        common_start(F.reverse("text")).alias("tail"),
     )
+    core = F.col("text").substr(F.col("head") + 1, F.length("text") - F.col("head") - F.col("tail"))
+    return members.join(groups, "group_id").withColumn("text", core).drop("head", "tail")
 
 
 def _signatures(members: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """Hashes each text without its segments `i` < `j`, taken to have grown by `di` and `dj`."""
+    """Hashes each text without its segments `i` < `j`, taken to have grown by `di` and `dj`.
+
+    `text` becomes what was left out.
+    """
     i, j, di, dj, length = map(F.col, ("i", "j", "di", "dj", "length"))
 
     def border(segment: Column) -> Column:
         return F.floor(segment * length / F.col("n_segments")).cast("int")
 
-    def intact(start: Column, end: Column, shift: Column | int) -> Column:
+    def part(start: Column, end: Column, shift: Column | int) -> Column:
         return F.col("text").substr(start + shift + 1, end - start)
 
     options = (F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in growths)
@@ -68,14 +116,17 @@ def _signatures(members: DataFrame, growths: Sequence[tuple[int, int]]) -> DataF
         length,
         i,
         j,
-        intact(F.lit(0), border(i), 0),
-        intact(border(i + 1), border(j), di),
-        intact(border(j + 1), length, di + dj),
+        part(F.lit(0), border(i), 0),
+        part(border(i + 1), border(j), di),
+        part(border(j + 1), length, di + dj),
+    )
+    left_out = F.concat(
+        part(border(i), border(i + 1) + di, 0), part(border(j), border(j + 1) + dj, di)
     )
     return (
         members.withColumn("j", F.explode(F.sequence(F.lit(1), F.col("n_segments") - 1)))
         .withColumn("i", F.explode(F.sequence(F.lit(0), j - 1)))
         .select("*", F.inline(F.array(*options)))
         .withColumn("length", F.length("text") - di - dj)
-        .select("group_id", signature, "id", "text")
+        .select("group_id", signature.alias("signature"), "id", left_out.alias("text"))
     )

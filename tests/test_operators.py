@@ -1,6 +1,7 @@
 """The building blocks against brute force, on rows that span many partitions."""
 
 import random
+import string
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators.claims import refused_claimants
+from starmart.operators.claims import _decide, refused_claimants
 from starmart.operators.graph import cheapest_paths, connected_components, page_rank
 from starmart.operators.intervals import flag_followed, merge_sessions, overlapping_pairs
 from starmart.operators.keys import first_per_key, next_id
@@ -21,7 +22,7 @@ from starmart.operators.ordering import (
     number_rows,
     rank_descending,
 )
-from starmart.operators.similarity import close_pairs
+from starmart.operators.similarity import candidate_pairs, close_pairs
 from tests import brute_force
 from tests.support import rows
 
@@ -165,6 +166,25 @@ def test_a_chain_of_claims_longer_than_a_slice(frame):
     assert_refusals(frame, chain, claims_per_task=2000)
 
 
+def test_long_chains_cost_linear_work_and_are_swept_side_by_side(frame, monkeypatch):
+    decided, decide = [], _decide
+
+    def count_and_decide(pending, is_cut):
+        decided.append(pending.count())
+        return decide(pending, is_cut)
+
+    def work_for(length, n_chains):
+        decided.clear()
+        links = ((n, chain) for n in range(length) for chain in range(n_chains))
+        chains = [(10 * n + c, 10 * ((n + 1) // 2) + c, f"{n // 2} {c}") for n, c in links]
+        assert_refusals(frame, chains, claims_per_task=102)
+        return sum(decided), len(decided)
+
+    monkeypatch.setattr("starmart.operators.claims._decide", count_and_decide)
+    (n_rows, n_passes), (more_rows, more_passes) = work_for(150, 1), work_for(300, 2)
+    assert more_rows < 5 * n_rows and more_passes <= 2 * n_passes + 1
+
+
 def test_claimants_and_keys_larger_than_a_slice(frame, rng):
     offers = [(rng.randrange(150), rng.randrange(400), str(rng.randrange(900))) for _ in range(250)]
     offers += [(claimant, n, None) for claimant in (200, 201) for n in range(1000, 1150)]
@@ -205,7 +225,8 @@ def test_page_rank_spreads_the_score_of_dead_ends(frame):
     assert dict(rows(scores)) == pytest.approx(brute_force.page_rank(nodes, weights, n_steps=3))
 
 
-def test_close_pairs_in_small_and_crowded_groups(frame, rng):
+@pytest.mark.parametrize("crowd", [3, 32])
+def test_close_pairs_in_small_and_crowded_groups(frame, rng, crowd):
     def mutate(text):
         for _ in range(rng.randrange(4)):
             at = rng.randrange(len(text) + 1)
@@ -217,5 +238,15 @@ def test_close_pairs_in_small_and_crowded_groups(frame, rng):
         (rng.choice([0, 0, 0, 1, rng.randrange(25)]), n, mutate(rng.choice(stems)))
         for n in range(400)
     ]
-    found = close_pairs(frame("g long, id long, text string", texts), ["g"])
+    found = close_pairs(frame("g long, id long, text string", texts), ["g"], crowd)
     assert rows(found) == brute_force.close_pairs(texts)
+
+
+def test_names_with_a_common_prefix_are_not_all_compared(frame, rng):
+    def n_meetings(n_names):
+        tails = ("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(n_names))
+        names = ["another name", *(f"festival de inverno da serra {tail}" for tail in tails)]
+        members = [(0, n, name) for n, name in enumerate(names)]
+        return candidate_pairs(frame("group_id long, id long, text string", members)).count()
+
+    assert n_meetings(4000) < 10 * 4000 and n_meetings(16_000) < 10 * 16_000
