@@ -6,6 +6,9 @@ session's zone, which shifts times that fall into a daylight-saving gap, so none
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -44,6 +47,17 @@ def month_of(moment: ColumnOrName) -> Column:
     return F.trunc(date_of(moment), "month")
 
 
+def in_months(moment: str, months: Iterable[str]) -> Column:
+    """Whether a timestamp lies in one of `months`, as plain ranges that a Parquet scan can use."""
+    starts = {date.fromisoformat(month) for month in months}
+    ends = {(start + timedelta(days=31)).replace(day=1) for start in starts}
+    inside = F.lit(False)
+    for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
+        low, high = (F.lit(day).cast(TIMESTAMP) for day in (start, end))
+        inside |= (F.col(moment) >= low) & (F.col(moment) < high)
+    return inside
+
+
 def hour_of(moment: ColumnOrName) -> Column:
     """The start of the clock hour."""
     return date_of(moment).cast(TIMESTAMP) + F.make_dt_interval(hours=F.hour(moment))
@@ -69,6 +83,12 @@ def short_time_of_day(time: ColumnOrName) -> Column:
     return F.rtrim(F.rtrim(time, F.lit("0")), F.lit("."))
 
 
+def full_time_of_day(time: ColumnOrName) -> Column:
+    """Undoes `short_time_of_day`. Text that is no time of day gives null."""
+    is_time = as_column(time).rlike(r"\A([01][0-9]|2[0-3])(:[0-5][0-9]){2}(\.[0-9]{1,6})?\z")
+    return F.when(is_time, F.overlay(F.lit("00:00:00.000000"), time, 1))
+
+
 def timestamp_at(day: ColumnOrName, time: ColumnOrName) -> Column:
     """Puts a date and a `time_of_day` back together."""
     return F.concat_ws(" ", day, time).cast(TIMESTAMP)

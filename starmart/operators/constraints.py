@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import stored_length
-from starmart.operators.keys import union_all
+from starmart.operators.keys import probably_among, union_all
 from starmart.schema.table import TEXT, TableSpec
 
 # Tables of `rule` and `n_rows` that are empty when all is well.
@@ -109,9 +109,22 @@ def violations(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame
     # Parquet's null counts answer this filter without reading any data.
     incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in spec.required))
     yield _labelled(incomplete, spec, "null in a required column")
-    for column, parent in spec.parents.items():
-        orphans = missing_parents(rows, column, parents[parent])
-        yield _labelled(orphans, spec, f"unknown {column}", "n_rows")
+    if spec.parents:
+        yield _unknown_references(spec, rows, parents)
+
+
+def _unknown_references(
+    spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Checks all foreign keys from one scan, which counts each column's ids before the join."""
+    references = rows.select(F.posexplode(F.array(*spec.parents)).alias("column_no", "id")).dropna()
+    known = union_all(
+        parents[parent].toDF("id").withColumn("column_no", F.lit(number))
+        for number, parent in enumerate(spec.parents.values())
+    )
+    orphans = references.groupBy("column_no", "id").count().join(known, ["column_no", "id"], "anti")
+    rules = F.lit([f"{spec.name}: unknown {column}" for column in spec.parents])
+    return orphans.select(F.get(rules, F.col("column_no")), "count").toDF("rule", "n_rows")
 
 
 def key_violations(spec: TableSpec, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -123,8 +136,15 @@ def key_violations(spec: TableSpec, rows: DataFrame, key: Sequence[str]) -> Data
 def insert_violations(spec: TableSpec, new_rows: DataFrame, stored: DataFrame) -> Faults:
     """What else stops `new_rows` from joining `stored`: over-long texts and keys that are taken."""
     yield _labelled(new_rows.where(any_too_long(spec.max_lengths)), spec, "text too long")
+    yield from taken_keys(spec, new_rows, stored)
+
+
+def taken_keys(spec: TableSpec, new_rows: DataFrame, stored: DataFrame) -> Faults:
+    """The new rows that have a stored key. Only stored rows that may clash are shuffled."""
+    n_new = new_rows.count()
     for key in (list(spec.primary_key), *([column] for column in spec.unique)):
-        clashes = new_rows.join(stored.select(key).distinct(), key, "left_semi")
+        rivals = probably_among(stored.select(key), new_rows.select(key), n_new)
+        clashes = new_rows.join(rivals.distinct(), key, "left_semi")
         yield _labelled(clashes, spec, f"already stored {', '.join(key)}")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
 
+# The most 64-bit words in a Bloom filter, which bounds the size of its broadcast.
+MAX_FILTER_WORDS = 1 << 22
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stacks tables by column name. A column that a part lacks is null in its rows."""
@@ -57,6 +60,24 @@ def flag_known(rows: DataFrame, column: str, parent_ids: DataFrame, flag: str) -
     return rows.join(parents, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that match one of `keys`, and a few others, picked without shuffling `rows`.
+
+    The keys are folded into a Bloom filter of bounded size, with three bits of one word per key.
+    More keys than it was sized for let more of the other rows through, but never lose a match.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(min(n_keys // 4 + 1, MAX_FILTER_WORDS)))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+
+    same_types = keys.withColumns({n: keys[n].cast(rows.schema[n].dataType) for n in keys.columns})
+    bloom = same_types.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def next_id(rows: DataFrame, column: str) -> Column:
     """The greatest value of `column` plus one, or 1 for an empty table, as a scalar subquery."""
     return rows.select(F.coalesce(F.max(column), F.lit(0)) + 1).scalar()

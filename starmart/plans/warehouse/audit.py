@@ -13,7 +13,12 @@ from starmart.plans.tickets import purchases
 from starmart.plans.warehouse.dimensions import CALENDAR_COLUMNS
 from starmart.plans.warehouse.events import OCCASION, accepted_events
 from starmart.plans.warehouse.expenses import BOOKING, PRECEDENCE, REPAIR, all_expenses
-from starmart.plans.warehouse.revenue import PURCHASE, revenue_facts, screen_raw_tickets
+from starmart.plans.warehouse.revenue import (
+    FIRST_RECORDED,
+    PURCHASE,
+    revenue_facts,
+    screen_raw_tickets,
+)
 from starmart.plans.warehouse.star import open_star
 from starmart.runtime.scratch import materialize
 from starmart.schema.raw import EVENT_FEED, MAINTENANCE, PAYROLL, TICKET, TRIP
@@ -64,9 +69,11 @@ def skipped_expenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def recording_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shows how late rows reach the central store, to tell when a month can safely be closed.
 
-    For each table and month of occurrence, counts the rows recorded only in a later month.
+    For each table and month of occurrence, counts the rows recorded only in a later month. A ticket
+    that was delivered several times counts once.
     """
     source = Source(spark, source_dir)
+    source = source.replacing(TICKET, source[TICKET].distinct())
     rows = union_all(
         source[spec].select(
             F.lit(spec.name).alias("source_table"),
@@ -86,14 +93,15 @@ def recording_delays(spark: SparkSession, source_dir: str) -> DataFrame:
 def events_listed_too_late(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finds the revenue that daily loads book without its event, because the listing came later.
 
-    A stored fact is never updated, so only a rebuild links this revenue to its event.
+    Of clashing tickets, those loads book the one recorded first. They never update a stored fact,
+    so only `correct_revenue` or a rebuild links this revenue to its event.
     """
     source = Source(spark, source_dir)
     listings = accepted_events(source[EVENT_FEED]).withColumnRenamed("recorded_on", "listed_on")
     events = first_per_key(listings, OCCASION, ["listed_on", "line_no"])
     events = materialize(events.withColumn("event_id", F.col("line_no")))
     return (
-        revenue_facts(source, events)
+        revenue_facts(source, events, FIRST_RECORDED)
         .groupBy("event_id", "recorded_on")
         .agg(F.count("*").alias("n_tickets"), F.sum("amount").alias("amount"))
         .join(events.withColumnRenamed("name", "event_name"), "event_id")

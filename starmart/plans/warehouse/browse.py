@@ -14,7 +14,7 @@ def list_tables(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, store_dir: str, statement: str) -> DataFrame:
     """Runs a Spark SQL query in which the store's tables go by their own names."""
-    store = Store.at(spark, store_dir)
+    store = Store.at(spark, store_dir).finished()
     for name in store.table_names():
         store.read(name).createOrReplaceTempView(name)
     return spark.sql(statement)

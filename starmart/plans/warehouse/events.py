@@ -11,12 +11,13 @@ from starmart.functions import ColumnOrName
 from starmart.functions.dates import parse_iso_date
 from starmart.functions.text import default_if_blank, is_filled
 from starmart.operators.constraints import any_of
-from starmart.operators.keys import next_id
-from starmart.operators.ordering import number_rows
+from starmart.operators.keys import next_id, summarize
+from starmart.operators.ordering import earlier_sum, look_back, number_rows
 from starmart.runtime.session import run_together
 from starmart.schema.raw import EVENT_FEED
 from starmart.schema.star import DIM_EVENT
 from starmart.schema.table import REASON
+from starmart.sources.feed import FEED_COLUMNS
 from starmart.sources.raw import Source
 from starmart.sources.store import Store, Table
 
@@ -26,6 +27,8 @@ DEFAULT_CATEGORY = "Não informado"
 # What ties a trip to an event: its destination and its day of departure.
 OCCASION = ["city", "state", "event_date"]
 
+_VALUES = [*OCCASION, "name", "category"]
+
 REJECTED_FEED_ROW = EVENT_FEED.side_table(REASON)
 
 
@@ -64,18 +67,46 @@ def append_events(
 
 
 def add_events(warehouse: Store, source: Source) -> Table:
-    """Adds the feed lines that no earlier run stored, and quarantines those that make no event."""
-    feed = source[EVENT_FEED]
-    rejected = feed.withColumn("reason", _feed_fault()).where(F.col("reason").isNotNull())
-    quarantine = warehouse.quarantine.table(REJECTED_FEED_ROW)
-    table, _ = run_together(
+    """Adds the feed rows that no earlier run stored, and quarantines those that make no event.
+
+    A row is known by its line number if the feed keeps these. Otherwise it is known by its five
+    values and by how many equal rows precede it, and is stored without a line number.
+    """
+    table = warehouse.table(DIM_EVENT)
+    run_together(
         warehouse.spark,
-        lambda: append_events(warehouse, accepted_events(feed), ["line_no"], ["line_no"]),
-        lambda: quarantine.append_absent(rejected),
+        lambda: _add_accepted(table, source),
+        lambda: _add_rejected(warehouse.quarantine.table(REJECTED_FEED_ROW), source),
     )
     return table
 
 
+def _add_accepted(table: Table, source: Source) -> None:
+    new, known_by_value = accepted_events(source[EVENT_FEED]), table.read()
+    if source.feed_keeps_its_lines:
+        new, known_by_value = table.absent(new, ["line_no"]), table.read().where("line_no IS NULL")
+    if table.last_load and not known_by_value.isEmpty():
+        stored = summarize(known_by_value, _VALUES, F.count("*").alias("n_stored"))
+        new = (
+            look_back(new, _VALUES, ["line_no"], n_before=earlier_sum(F.lit(1)))
+            .join(stored, _VALUES, "left")
+            .where("n_before >= coalesce(n_stored, 0)")
+        )
+    numbered = number_rows(new, ["line_no"], "event_id", next_id(table.read(), "event_id"))
+    line_no = F.when(F.lit(source.feed_keeps_its_lines), F.col("line_no"))
+    table.append(numbered.withColumn("line_no", line_no))
+
+
+def _add_rejected(quarantine: Table, source: Source) -> None:
+    rejected = source[EVENT_FEED].withColumn("reason", _feed_fault()).where("reason IS NOT NULL")
+    if source.feed_keeps_its_lines:
+        quarantine.append_absent(rejected)
+    else:
+        texts = F.struct(*FEED_COLUMNS).alias("texts")
+        known = quarantine.read().select(texts)
+        quarantine.append(rejected.select("*", texts).join(known, "texts", "anti"))
+
+
 def load_dim_event(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

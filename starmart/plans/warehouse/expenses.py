@@ -109,39 +109,42 @@ def add_expense_dimensions(warehouse: Store, source: Source) -> None:
     )
 
 
+def with_booking_keys(expenses: DataFrame, warehouse: Store) -> DataFrame:
+    """Adds the `calendar_id`, `time_of_day` and `month` under which each expense is stored."""
+    keys = {"month": month_of("full_date"), "time_of_day": F.lit(NOON)}
+    return expenses.withColumns(keys).join(calendar_keys(warehouse), "full_date")
+
+
 def add_expenses(warehouse: Store, expenses: DataFrame, order: Sequence[str] = PRECEDENCE) -> Table:
     """Adds the bookings that are not stored yet; the expense lowest in `order` wins a clash.
 
-    The dimensions must be loaded. Expenses with an unknown parent go to quarantine.
+    The dimensions must be loaded. Expenses with an unknown parent go to quarantine. Both kinds are
+    screened, ranked and written together, and the repairs are published before the payments.
     """
     facts = warehouse.table(FACT_EXPENSE)
     quarantine = warehouse.quarantine.table(REJECTED_EXPENSE)
-    keys = {"month": month_of("full_date"), "time_of_day": F.lit(NOON)}
     with materialized(expenses) as offered:
-        sound = offered.where("has_parent")
-        candidates = sound.withColumns(keys).join(calendar_keys(warehouse), "full_date")
+        winners = first_per_key(offered.where("has_parent"), BOOKING, order)
+        candidates = with_booking_keys(winners, warehouse)
+        new = facts.absent(candidates, within=offered.select("full_date"))
         orphans = offered.where("NOT has_parent").withColumn("reason", F.lit("unknown_parent"))
         run_together(
             warehouse.spark,
-            lambda: facts.insert_ignore(candidates, order, within=offered.select("full_date")),
+            lambda: facts.append_in_turns(new, "priority"),
             lambda: quarantine.append_absent(orphans),
         )
     return facts
 
 
-def add_repairs_then_payments(warehouse: Store, source: Source) -> Table:
-    add_expenses(warehouse, repairs(source))
-    return add_expenses(warehouse, payments(source))
-
-
 def load_expenses(warehouse: Store, source: Source) -> Table:
     """Loads the expense fact together with all of its dimensions."""
-    run_together(
-        warehouse.spark,
-        lambda: add_dates(warehouse, source, (MAINTENANCE, PAYROLL)),
-        lambda: add_expense_dimensions(warehouse, source),
-    )
-    return add_repairs_then_payments(warehouse, source)
+    with warehouse.loading(FACT_EXPENSE.name):
+        run_together(
+            warehouse.spark,
+            lambda: add_dates(warehouse, source, (MAINTENANCE, PAYROLL)),
+            lambda: add_expense_dimensions(warehouse, source),
+        )
+        return add_expenses(warehouse, all_expenses(source))
 
 
 def load_fact_expense(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_of, month_of, time_of_day, timestamp_at
-from starmart.operators.keys import first_per_key, flag_known, summarize
+from starmart.operators.keys import first_per_key, flag_known, probably_among, summarize
 from starmart.plans.warehouse.dimensions import (
     CASH,
     add_dates,
@@ -32,23 +32,23 @@ from starmart.sources.store import Store, Table
 
 PURCHASE = ("passenger_id", "paid_at")
 
+# Which of two clashing tickets is booked when each day's tickets are loaded as they come.
+FIRST_RECORDED = ("recorded_on", "trip_id")
+
 REJECTED_TICKET = TICKET.side_table(REASON)
 
 
-def screen_tickets(
-    source: Source, locations: DataFrame, passengers: DataFrame, events: DataFrame | None = None
-) -> DataFrame:
-    """Every ticket row with its trip's route and `amount`, and the `reason` why it cannot earn.
+def priced_trips(trips: DataFrame, locations: DataFrame, events: DataFrame | None) -> DataFrame:
+    """What a ticket takes from its trip: the route, the `amount` and whether it `is_routed`.
 
-    `reason` is `unknown_trip`, `unknown_address`, `unknown_passenger` or null. With `events`,
-    `event_id` is the lowest one at the destination on the day of departure. Places and events are
-    looked up per trip, so the far larger ticket table is joined only twice.
+    With `events`, `event_id` is the lowest one at the destination on the day of departure. Places
+    and events are looked up per trip, so the far larger ticket table is joined only twice.
     """
     destinations = locations.select(
         F.col("location_id").alias("destination_id"), "city", "state", F.lit(True).alias("arrives")
     )
     trips = (
-        flag_known(source[TRIP], "origin_id", locations.select("location_id"), "departs")
+        flag_known(trips, "origin_id", locations.select("location_id"), "departs")
         .join(destinations, "destination_id", "left")
         .withColumn("is_routed", F.col("departs") & F.col("arrives").isNotNull())
         .withColumnRenamed("fare", "amount")
@@ -59,7 +59,20 @@ def screen_tickets(
         trips = trips.withColumn("event_date", date_of("starts_at"))
         trips = trips.join(first_events, OCCASION, "left")
         from_trip.append("event_id")
+    return trips.select("trip_id", "is_routed", *from_trip)
+
+
+def trips_to_book(warehouse: Store, trips: DataFrame) -> DataFrame:
+    """`priced_trips` against the stored dimensions."""
+    return priced_trips(trips, warehouse[DIM_LOCATION], warehouse[DIM_EVENT])
 
+
+def screen_tickets(tickets: DataFrame, trips: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Every ticket row with the columns of its priced trip, and the `reason` why it cannot earn.
+
+    `reason` is `unknown_trip`, `unknown_address`, `unknown_passenger` or null.
+    """
+    from_trip = trips.drop("trip_id", "is_routed").columns
     reason = (
         F.when(F.col("is_routed").isNull(), "unknown_trip")
         .when(~F.col("is_routed"), "unknown_address")
@@ -69,22 +82,24 @@ def screen_tickets(
     method = F.lit(CASH).cast(ID).alias("payment_method_id")
     known_passengers = passengers.select("passenger_id")
     return (
-        flag_known(source[TICKET], "passenger_id", known_passengers, "has_passenger")
-        .join(trips.select("trip_id", "is_routed", *from_trip), "trip_id", "left")
+        flag_known(tickets, "passenger_id", known_passengers, "has_passenger")
+        .join(trips, "trip_id", "left")
         .select(*TICKET.columns, *from_trip, method, reason.alias("reason"))
     )
 
 
 def screen_raw_tickets(source: Source, events: DataFrame | None = None) -> DataFrame:
     """`screen_tickets` against the source's own addresses and passengers."""
-    locations, passengers = members(source, DIM_LOCATION), members(source, DIM_PASSENGER)
-    return screen_tickets(source, locations, passengers, events)
+    trips = priced_trips(source[TRIP], members(source, DIM_LOCATION), events)
+    return screen_tickets(source[TICKET], trips, members(source, DIM_PASSENGER))
 
 
-def revenue_facts(source: Source, events: DataFrame | None = None) -> DataFrame:
+def revenue_facts(
+    source: Source, events: DataFrame | None = None, order: Sequence[str] = ("trip_id",)
+) -> DataFrame:
     """The facts that a load of `source` into an empty warehouse would store."""
     sound = screen_raw_tickets(source, events).where(F.col("reason").isNull()).drop("reason")
-    return first_per_key(sound, PURCHASE, ["trip_id"])
+    return first_per_key(sound, PURCHASE, order)
 
 
 def add_revenue_dimensions(warehouse: Store, source: Source) -> None:
@@ -98,22 +113,37 @@ def add_revenue_dimensions(warehouse: Store, source: Source) -> None:
     )
 
 
-def add_revenue(warehouse: Store, source: Source, order: Sequence[str] = ("trip_id",)) -> Table:
-    """Adds the purchases that are not stored yet; the ticket lowest in `order` wins a clash.
-
-    The dimensions must be loaded. Tickets with an unknown parent go to quarantine.
-    """
-    facts = warehouse.table(FACT_REVENUE)
-    quarantine = warehouse.quarantine.table(REJECTED_TICKET)
-    dimensions = warehouse[DIM_LOCATION], warehouse[DIM_PASSENGER], warehouse[DIM_EVENT]
+def with_fact_keys(purchases: DataFrame, warehouse: Store) -> DataFrame:
+    """Adds the `calendar_id`, `time_of_day` and `month` under which each `paid_at` is stored."""
     keys = {
         "full_date": date_of("paid_at"),
         "month": month_of("paid_at"),
         "time_of_day": time_of_day("paid_at"),
     }
-    with materialized(screen_tickets(source, *dimensions)) as screened:
-        sound = screened.where(F.col("reason").isNull())
-        candidates = sound.withColumns(keys).join(calendar_keys(warehouse), "full_date")
+    return purchases.withColumns(keys).join(calendar_keys(warehouse), "full_date")
+
+
+def add_revenue(
+    warehouse: Store,
+    source: Source,
+    order: Sequence[str] = ("trip_id",),
+    trips: DataFrame | None = None,
+) -> Table:
+    """Adds the purchases that are not stored yet; the ticket lowest in `order` wins a clash.
+
+    The dimensions must be loaded. Tickets with an unknown parent go to quarantine. A caller with
+    many batches can prepare `trips` once, with `trips_to_book`.
+    """
+    facts = warehouse.table(FACT_REVENUE)
+    quarantine = warehouse.quarantine.table(REJECTED_TICKET)
+    tickets = source[TICKET]
+    if trips is None:
+        trips = source[TRIP]
+        if source.recorded_since:
+            trips = probably_among(trips, tickets.select("trip_id"), tickets.count())
+        trips = trips_to_book(warehouse, trips)
+    with materialized(screen_tickets(tickets, trips, warehouse[DIM_PASSENGER])) as screened:
+        candidates = with_fact_keys(screened.where(F.col("reason").isNull()), warehouse)
         run_together(
             warehouse.spark,
             lambda: facts.insert_ignore(candidates, order, within=screened.select("paid_at")),
@@ -124,12 +154,13 @@ def add_revenue(warehouse: Store, source: Source, order: Sequence[str] = ("trip_
 
 def load_revenue(warehouse: Store, source: Source) -> Table:
     """Loads the revenue fact together with all of its dimensions."""
-    run_together(
-        warehouse.spark,
-        lambda: add_dates(warehouse, source, (TICKET, TRIP)),
-        lambda: add_revenue_dimensions(warehouse, source),
-    )
-    return add_revenue(warehouse, source)
+    with warehouse.loading(FACT_REVENUE.name):
+        run_together(
+            warehouse.spark,
+            lambda: add_dates(warehouse, source, (TICKET, TRIP)),
+            lambda: add_revenue_dimensions(warehouse, source),
+        )
+        return add_revenue(warehouse, source)
 
 
 def with_paid_at(facts: DataFrame, warehouse: Store) -> DataFrame:

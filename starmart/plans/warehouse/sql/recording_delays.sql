@@ -1,5 +1,5 @@
 WITH entry(source_table, day, recorded_on) AS (
-    SELECT 'ticket', paid_at::DATE, recorded_on FROM ticket
+    SELECT 'ticket', paid_at::DATE, recorded_on FROM purchase
     UNION ALL SELECT 'maintenance', service_date, recorded_on FROM maintenance
     UNION ALL SELECT 'payroll', pay_date, recorded_on FROM payroll
 )

@@ -87,8 +87,8 @@ Star = StoredStar | DerivedStar
 
 
 def open_star(spark: SparkSession, location: str) -> Star:
-    """The star of a built warehouse or of a folder of raw tables."""
-    store = Store.at(spark, location)
+    """The star of a built warehouse or of a folder of raw tables. A half-built one is refused."""
+    store = Store.at(spark, location).finished()
     return StoredStar(store) if DIM_CALENDAR in store else DerivedStar(Source(spark, location))
 
 

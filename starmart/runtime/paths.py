@@ -52,6 +52,10 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
@@ -91,3 +95,14 @@ class SharedPath:
         finally:
             stream.close()
         draft.move_to(self)
+
+
+class OwnFolder(SharedPath):
+    """A folder that this run makes under a new name. No other kind of path is ever removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str = ""):
+        super().__init__(parent.spark, (parent / f"{prefix}{unique_name()}").uri)
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)

@@ -11,7 +11,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.runtime.paths import SharedPath, unique_name
+from starmart.runtime.paths import OwnFolder, SharedPath, unique_name
 from starmart.runtime.session import write_settings
 
 log = logging.getLogger(__name__)
@@ -44,16 +44,15 @@ def output_folder(spark: SparkSession, location: str | None, purpose: str) -> Sh
     return folder
 
 
-class TemporaryFolder(SharedPath):
+class TemporaryFolder(OwnFolder):
     """A new folder in the working space. It is removed on request or when the application ends."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, (_shared_root(spark) / f"temporary-{unique_name()}").uri)
-        self.make_folder()
+        super().__init__(_shared_root(spark), "temporary-")
         self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._file_system.delete(self._path, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._path)
 
 

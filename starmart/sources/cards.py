@@ -43,7 +43,10 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     def cards_of(html: pd.Series) -> pd.Series:
         return pd.Series([parse_cards(page) for page in html], dtype=object)
 
-    fetched = spread(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
+    fetched = pages.where(F.col("html").isNotNull()).select("page_id", "html")
+    # Parsing needs no shuffle. One is worth its cost only if too few files would leave cores idle.
+    if len(pages.inputFiles()) < pages.sparkSession.sparkContext.defaultParallelism:
+        fetched = spread(fetched)
     cards = fetched.select("page_id", F.posexplode(cards_of("html")).alias("index", "card")).select(
         "page_id",
         (F.col("index") + 1).alias("card_no"),

@@ -26,6 +26,8 @@ class Source:
     recorded_since: date | None = None
     recorded_before: date | None = None
     substitutes: Mapping[TableSpec, DataFrame] = field(default_factory=dict)
+    # A feed that comes as a file may have been sorted anew, so its line numbers identify nothing.
+    feed_keeps_its_lines: bool = True
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         if spec in STAFF_FLAGS:
@@ -54,6 +56,10 @@ class Source:
         if missing := [spec.name for spec in specs if spec not in self]:
             raise FileNotFoundError(f"{self.location} lacks {', '.join(missing)}")
 
+    def size(self, spec: TableSpec) -> int:
+        """The bytes that a table takes up."""
+        return self._path(spec).size()
+
     def _path(self, spec: TableSpec) -> SharedPath:
         folder = SharedPath(self.spark, str(self.location))
         plain = folder / spec.name

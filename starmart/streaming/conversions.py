@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
-from starmart.operators.keys import union_all
+from starmart.operators.keys import probably_among, union_all
 from starmart.plans.tickets import requested_stops, served_stops
 from starmart.runtime.scratch import materialized
 from starmart.schema.raw import TICKET, TRIP, TRIP_SUGGESTION
 from starmart.schema.table import ID, TIMESTAMP, Field, TableSpec
 from starmart.sources.raw import Source
 from starmart.sources.store import Store, months_in
-from starmart.streaming.inbox import Batch, Stream
+from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
 from starmart.streaming.tickets import TICKET_LEDGER, unseen
 
 CONVERSION_WINDOW = timedelta(days=7)
@@ -39,7 +39,8 @@ CONVERSION = TableSpec(
 
 def _matches(suggestions: DataFrame, tickets: DataFrame, trips: DataFrame) -> DataFrame:
     """A passenger suggests a stop only once, so a ticket meets at most two suggestions."""
-    stops_used = served_stops(tickets.join(trips, "trip_id"))
+    of_suggesters = probably_among(tickets, suggestions.select("passenger_id"), suggestions.count())
+    stops_used = served_stops(of_suggesters.join(trips, "trip_id"))
     suggested_at = F.col("suggested_at")
     return (
         stops_used.join(requested_stops(suggestions), ["passenger_id", "address_id", "endpoint"])
@@ -54,14 +55,18 @@ def _window_ends(rows: DataFrame, moment: str, window: timedelta) -> DataFrame:
 
 
 def stream_suggestion_conversions(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Matches each suggested stop with the tickets that its passenger buys for it within a week.
 
     Either side may come first, by any delay: new rows of each are joined with all of the other.
     """
     source, store = Source(spark, source_dir), Store.at(spark, store_dir, "conversions")
-    stream = Stream("conversions", [TRIP_SUGGESTION, TICKET], store)
+    stream = Stream("conversions", [TRIP_SUGGESTION, TICKET], store, batch_bytes)
     all_tickets = stream.memory.table(TICKET_LEDGER)
     all_suggestions = stream.memory.table(SUGGESTION_LEDGER)
     conversions, trips = store.table(CONVERSION), source[TRIP]

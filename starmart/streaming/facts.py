@@ -17,17 +17,20 @@ from starmart.plans.warehouse.expenses import (
     all_expenses,
 )
 from starmart.plans.warehouse.revenue import (
+    FIRST_RECORDED,
     PURCHASE,
     add_revenue,
     add_revenue_dimensions,
+    trips_to_book,
     with_event_name,
     with_paid_at,
 )
+from starmart.runtime.scratch import materialized
 from starmart.schema.raw import MAINTENANCE, PAYROLL, TICKET, TRIP
 from starmart.schema.star import DIM_CALENDAR, FACT_EXPENSE, FACT_REVENUE
 from starmart.sources.raw import Source
 from starmart.sources.store import Store
-from starmart.streaming.inbox import Batch, Stream
+from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
 
 
 def stream_fact_revenue(
@@ -35,6 +38,7 @@ def stream_fact_revenue(
     source_dir: str,
     warehouse_dir: str | None = None,
     inbox_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Books arriving tickets as revenue. All other tables come from the source."""
     source, warehouse = Source(spark, source_dir), Store.at(spark, warehouse_dir)
@@ -45,9 +49,10 @@ def stream_fact_revenue(
     def book(batch: Batch) -> None:
         arrived = source.replacing(TICKET, batch[TICKET])
         add_dates(warehouse, arrived, [TICKET])
-        add_revenue(warehouse, arrived, order=("recorded_on", "trip_id"))
+        add_revenue(warehouse, arrived, FIRST_RECORDED, trips)
 
-    Stream("revenue", [TICKET], warehouse).run(book, source, inbox_dir)
+    with materialized(trips_to_book(warehouse, source[TRIP])) as trips:
+        Stream("revenue", [TICKET], warehouse, batch_bytes).run(book, source, inbox_dir)
     labelled = with_event_name(with_paid_at(facts.read(), warehouse), warehouse)
     return labelled.select(*PURCHASE, "origin_id", "destination_id", "amount", "event_name")
 
@@ -57,6 +62,7 @@ def stream_fact_expense(
     source_dir: str,
     warehouse_dir: str | None = None,
     inbox_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Books arriving repairs and payments as expenses. Vehicles and staff come from the source."""
     source, warehouse = Source(spark, source_dir), Store.at(spark, warehouse_dir)
@@ -70,6 +76,6 @@ def stream_fact_expense(
         add_dates(warehouse, arrived, [MAINTENANCE, PAYROLL])
         add_expenses(warehouse, all_expenses(arrived), order=("recorded_on", *PRECEDENCE))
 
-    Stream("expenses", [MAINTENANCE, PAYROLL], warehouse).run(book, source, inbox_dir)
+    Stream("expenses", [MAINTENANCE, PAYROLL], warehouse, batch_bytes).run(book, source, inbox_dir)
     dated = facts.read().join(calendar_keys(warehouse), "calendar_id")
     return dated.select(*BOOKING, "expense_type", "amount")

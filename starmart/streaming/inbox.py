@@ -2,25 +2,33 @@
 
 A sender writes a delivery elsewhere and moves its folder into the inbox. A run of a job takes in
 all that has arrived since its last checkpoint and stops, so jobs are meant to be scheduled.
+Deliveries are taken in the order of their names, as many per batch as fit a budget of bytes. A
+delivery is never split, because the rows of one day must compete with each other in one batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import union_all
-from starmart.runtime.paths import SharedPath, unique_name
+from starmart.runtime.paths import OwnFolder, SharedPath
 from starmart.schema.raw import EVENT_PAGE, MAINTENANCE, PAYROLL, TICKET, TRIP_SUGGESTION
 from starmart.schema.table import TableSpec
 from starmart.sources.raw import Source
 from starmart.sources.store import Store
 
-# A backfill cuts the history into this many deliveries of about equal size.
-BACKFILL_DELIVERIES = 3
+# The bytes of Parquet in a batch, unless a job is given another budget.
+BATCH_BYTES = 1 << 30
+
+# A backfill cuts the history into deliveries of about the budget, and into this many at least.
+MIN_BACKFILL_DELIVERIES = 3
 
 # A number that puts a table's rows in their order of arrival.
 ARRIVAL_ORDER = {
@@ -50,6 +58,7 @@ class Stream:
     name: str
     tables: Sequence[TableSpec]
     store: Store
+    batch_bytes: int = BATCH_BYTES
 
     @property
     def memory(self) -> Store:
@@ -64,25 +73,37 @@ class Stream:
         if inbox_dir is None:
             self._backfill(source, handle)
         else:
-            self._drain(SharedPath(source.spark, str(inbox_dir)), handle)
+            inbox = SharedPath(source.spark, str(inbox_dir))
+            for deliveries in _within_budget(inbox, self._waiting(inbox), self.batch_bytes):
+                self._take_in(inbox, deliveries, handle)
+
+    def _waiting(self, inbox: SharedPath) -> list[str]:
+        taken = set((self.memory.folder / "taken").child_names())
+        names = (name for name in inbox.child_names() if name not in taken and name[0] not in "._")
+        return sorted(names, key=lambda name: (len(name), name))
 
     def _backfill(self, source: Source, handle: Callable[[Batch], None]) -> None:
-        """Sends the history through an inbox of the stream's own. It resumes where it stopped."""
-        outbox, inbox = self.memory.folder / "outbox", self.memory.folder / "inbox"
-        if not outbox.child_names():
-            workbench = self.memory.folder / "_staging" / unique_name()
-            _pack_history(source, self.tables, workbench).supersede(outbox)
-        for delivery in outbox.child_names():
-            (outbox / delivery).move_to(inbox / delivery)
-            self._drain(inbox, handle)
-
-    def _drain(self, inbox: SharedPath, handle: Callable[[Batch], None]) -> None:
+        """Sends a copy of the history through an inbox of its own. It resumes where it stopped."""
+        copies = self.memory.folder / "history"
+        earlier = (copies / name / "inbox" for name in copies.child_names())
+        inbox, own_copy = next(filter(self._waiting, earlier), None), None
+        if inbox is None:
+            own_copy = OwnFolder(copies)
+            inbox = _pack_history(source, self.tables, self.batch_bytes, own_copy)
+        for delivery in self._waiting(inbox):
+            self._take_in(inbox, [delivery], handle)
+        if own_copy:
+            own_copy.remove()
+
+    def _take_in(
+        self, inbox: SharedPath, deliveries: Sequence[str], handle: Callable[[Batch], None]
+    ) -> None:
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = inbox.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, f"{stream_id}-{number}"))
 
         query = (
-            self._arrivals(inbox)
+            self._arrivals(inbox, deliveries)
             .writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", (self.memory.folder / "checkpoint").uri)
             .trigger(availableNow=True)
@@ -92,33 +113,58 @@ class Stream:
             query.awaitTermination()
         finally:
             query.stop()
+        for name in deliveries:
+            (self.memory.folder / "taken" / name).make_folder()
 
-    def _arrivals(self, inbox: SharedPath) -> DataFrame:
+    def _arrivals(self, inbox: SharedPath, deliveries: Sequence[str]) -> DataFrame:
         """All tables come from one listing, so a delivery is never split between two batches."""
         types = {field.name: field.type for spec in self.tables for field in spec.fields}
-        folders = ",".join(spec.name for spec in self.tables)
         return (
             inbox.spark.readStream.schema(", ".join(map(" ".join, types.items())))
             # By default Spark would skip a file written a week before the newest it has seen.
             .option("maxFileAge", "36500d")
-            .parquet((inbox / "*" / f"{{{folders}}}").uri)
+            .parquet((inbox / _any_of(deliveries) / _any_of([t.name for t in self.tables])).uri)
             .withColumn("table_name", F.element_at(F.split("_metadata.file_path", "/"), -2))
         )
 
 
-def _pack_history(source: Source, tables: Sequence[TableSpec], work: SharedPath) -> SharedPath:
-    """Returns a folder of deliveries that hold all rows of `tables`, named in order of arrival."""
+def _any_of(names: Sequence[str]) -> str:
+    """A glob that matches just these names."""
+    return "{" + ",".join(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) for name in names) + "}"
+
+
+def _within_budget(inbox: SharedPath, names: Sequence[str], budget: int) -> Iterator[list[str]]:
+    """Groups consecutive deliveries. One that exceeds the budget makes a group by itself."""
+    group, n_bytes = [], 0
+    for name in names:
+        size = (inbox / name).size()
+        if group and n_bytes + size > budget:
+            yield group
+            group, n_bytes = [], 0
+        group.append(name)
+        n_bytes += size
+    if group:
+        yield group
+
+
+def _pack_history(
+    source: Source, tables: Sequence[TableSpec], budget: int, work: SharedPath
+) -> SharedPath:
+    """Returns an inbox whose deliveries hold all rows of `tables`, named in order of arrival."""
+    n_parts = max(math.ceil(sum(map(source.size, tables)) / budget), MIN_BACKFILL_DELIVERIES)
     arrivals = union_all(source[spec].selectExpr(f"{ARRIVAL_ORDER[spec]} AS n") for spec in tables)
-    shares = [n / BACKFILL_DELIVERIES for n in range(1, BACKFILL_DELIVERIES)]
-    cuts = arrivals.approxQuantile("n", shares, 0.01)
+    cuts = arrivals.approxQuantile("n", [n / n_parts for n in range(1, n_parts)], 0.03 / n_parts)
+    bounds = [-math.inf, *sorted({cut + 0.5 for cut in cuts or [0]}), math.inf]
+    into_parts = Bucketizer(splits=bounds, inputCol="n", outputCol="part")
 
     packed = work / "packed"
     packed.make_folder()
     for spec in tables:
-        number = sum(((F.expr(ARRIVAL_ORDER[spec]) > cut).cast("int") for cut in cuts), F.lit(0))
         parts = work / spec.name
-        source[spec].withColumn("part", number).write.partitionBy("part").parquet(parts.uri)
+        rows = into_parts.transform(source[spec].withColumn("n", F.expr(ARRIVAL_ORDER[spec])))
+        rows.withColumn("part", F.expr("int(part)")).write.partitionBy("part").parquet(parts.uri)
         for name in parts.child_names("part="):
-            delivery = f"{work.name}-{int(name.removeprefix('part=')):04d}"
+            delivery = f"{work.name}-{name.removeprefix('part=')}"
             (parts / name).move_to(packed / delivery / spec.name)
-    return packed
+    packed.move_to(work / "inbox")
+    return work / "inbox"

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_of
-from starmart.operators.keys import union_all
+from starmart.operators.keys import probably_among, union_all
 from starmart.plans.events.scrape import good_cards, quarantine_bad_cards
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialized
 from starmart.schema.raw import EVENT_PAGE
 from starmart.schema.table import DATE, ID, TEXT, Field, TableSpec
 from starmart.sources.cards import extract_cards
 from starmart.sources.feed import FEED_COLUMNS
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, months_in
-from starmart.streaming.inbox import Batch, Stream
+from starmart.sources.store import RevisedTable, Store, months_in
+from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
 
 PAGE_LEDGER = TableSpec("page", primary_key=("page_id",), fields=(Field("page_id", ID),))
 
@@ -35,29 +34,39 @@ LISTED_EVENT = TableSpec(
 )
 
 
+def _add_sightings(events: RevisedTable, cards: DataFrame, change_id: str) -> None:
+    found = cards.selectExpr(*FEED_COLUMNS, "1 AS n_cards", "page_id AS first_page_id")
+    months, n_found = months_in(found.select("event_date")), found.count()
+
+    def seen_again(stored: DataFrame) -> DataFrame:
+        in_those_months = stored.where(F.col("month").isin(months))
+        return probably_among(in_those_months, found.select(*FEED_COLUMNS), n_found)
+
+    old = events.read(seen_again)
+    totals = F.sum("n_cards").alias("n_cards"), F.min("first_page_id").alias("first_page_id")
+    events.revise(old, union_all([old, found]).groupBy(*FEED_COLUMNS).agg(*totals), change_id)
+
+
 def stream_event_pages(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keeps a table of distinct events, with how often and where each was first seen."""
     store = Store.at(spark, store_dir, "events")
-    stream = Stream("pages", [EVENT_PAGE], store)
-    ledger, events = stream.memory.table(PAGE_LEDGER), store.monthly_table(LISTED_EVENT)
+    stream = Stream("pages", [EVENT_PAGE], store, batch_bytes)
+    ledger = stream.memory.table(PAGE_LEDGER)
+    events = RevisedTable(store.folder, LISTED_EVENT, "event_date")
 
     def add_pages(batch: Batch) -> None:
         pages = ledger.absent(batch[EVENT_PAGE])
-        cards = materialize(extract_cards(pages).distinct())
-        quarantine_bad_cards(store, cards)
-        found = good_cards(cards).selectExpr(
-            *FEED_COLUMNS, "1 AS n_cards", "page_id AS first_page_id"
-        )
-        updated = (
-            union_all([events.read(months_in(found.select("event_date"))), found])
-            .groupBy(*FEED_COLUMNS)
-            .agg(F.sum("n_cards").alias("n_cards"), F.min("first_page_id").alias("first_page_id"))
-            .withColumn("month", month_of("event_date"))
-        )
-        events.replace_months(updated, change_id=batch.id)
+        with materialized(extract_cards(pages).distinct()) as cards:
+            quarantine_bad_cards(store, cards)
+            _add_sightings(events, good_cards(cards), batch.id)
         ledger.append(pages.select("page_id").distinct())
+        events.compact()
 
     stream.run(add_pages, Source(spark, source_dir), inbox_dir)
-    return store[LISTED_EVENT]
+    return events.read()

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import hour_of, month_of
 from starmart.functions.money import MONEY_TOTAL, total
 from starmart.operators.intervals import merge_sessions
-from starmart.operators.keys import first_per_key, summarize, union_all
+from starmart.operators.keys import first_per_key, probably_among, summarize, union_all
 from starmart.plans.tickets import trips_with_destination
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialize, materialized, release
 from starmart.schema.raw import TICKET
 from starmart.schema.table import ID, TEXT, TIMESTAMP, Field, TableSpec
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, Table, months_in
-from starmart.streaming.inbox import Batch, Stream
+from starmart.sources.store import RevisedTable, Store, Table, months_in
+from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
 
 TICKET_LEDGER = replace(TICKET, by_month=True)
 
@@ -58,7 +58,11 @@ def unseen(ledger: Table, rows: DataFrame, moment: str) -> DataFrame:
 
 
 def stream_ticket_ingest(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stores each purchase exactly once, however long after the first copy a repeat arrives."""
     store = Store.at(spark, store_dir, "tickets")
@@ -67,18 +71,25 @@ def stream_ticket_ingest(
     def ingest(batch: Batch) -> None:
         ledger.append(unseen(ledger, batch[TICKET], "paid_at"))
 
-    Stream("ingest", [TICKET], store).run(ingest, Source(spark, source_dir), inbox_dir)
+    Stream("ingest", [TICKET], store, batch_bytes).run(ingest, Source(spark, source_dir), inbox_dir)
     return ledger.read().select("passenger_id", "trip_id", "paid_at", "recorded_on")
 
 
 def stream_hourly_sales(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    inbox_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Keeps tickets and takings per hour and destination state, correcting hours for late rows."""
+    """Keeps tickets and takings per hour and destination state, correcting hours for late rows.
+
+    A month holds one row per hour and state however much is sold, so it is simply rewritten.
+    """
     source, store = Source(spark, source_dir), Store.at(spark, store_dir, "sales")
-    stream = Stream("hourly_sales", [TICKET], store)
+    stream = Stream("hourly_sales", [TICKET], store, batch_bytes)
     ledger, hours = stream.memory.table(TICKET_LEDGER), store.monthly_table(HOURLY_SALES)
-    trips = trips_with_destination(source)
+    trips = materialize(trips_with_destination(source).select("trip_id", "state", "fare"))
 
     def add_sales(batch: Batch) -> None:
         # The tickets count as seen only once their sales are in.
@@ -98,29 +109,23 @@ def stream_hourly_sales(
             hours.replace_months(updated, change_id=batch.id)
 
     stream.run(add_sales, source, inbox_dir)
+    release(trips)
     return store[HOURLY_SALES]
 
 
-def _session_changes(stored: DataFrame, tickets: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that new tickets create, with `change` 1, and supersede, with `change` -1."""
+def _within_reach(sessions: DataFrame, tickets: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that new tickets could extend or join."""
     earliest = summarize(tickets, ["passenger_id"], (F.min("paid_at") - gap).alias("reach"))
     first_month = tickets.select(month_of(F.min("paid_at") - gap)).scalar()
-    old = (
-        stored.where(F.col("month") >= first_month)
-        .join(earliest, "passenger_id")
-        .where("last_paid_at >= reach")
-        .select(PURCHASE_SESSION.columns)
-        .toDF("passenger_id", "first", "last", "n")
-    )
+    recent = sessions.where(F.col("month") >= first_month)
+    of_buyers = probably_among(recent, tickets.select("passenger_id"), tickets.count())
+    return of_buyers.join(earliest, "passenger_id").where("last_paid_at >= reach")
+
+
+def _merged(sessions: DataFrame, tickets: DataFrame, gap: timedelta) -> DataFrame:
     singles = tickets.selectExpr("passenger_id", "paid_at AS first", "paid_at AS last", "1 AS n")
-    new = merge_sessions(union_all([old, singles]), ["passenger_id"], gap)
-    return (
-        union_all([new.withColumn("change", F.lit(1)), old.withColumn("change", F.lit(-1))])
-        .groupBy(*new.columns)
-        .agg(F.sum("change"))
-        .toDF(*PURCHASE_SESSION.columns, "change")
-        .where("change != 0")
-    )
+    spans = union_all([sessions.toDF(*singles.columns), singles])
+    return merge_sessions(spans, ["passenger_id"], gap).toDF(*PURCHASE_SESSION.columns)
 
 
 def stream_purchase_sessions(
@@ -128,6 +133,7 @@ def stream_purchase_sessions(
     source_dir: str,
     store_dir: str | None = None,
     inbox_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     gap_minutes: int = 30,
 ) -> DataFrame:
     """Groups each passenger's purchases into sessions, so that legs bought together are one sale.
@@ -135,18 +141,18 @@ def stream_purchase_sessions(
     A late ticket may extend a stored session or join two into one.
     """
     store = Store.at(spark, store_dir, "sessions")
-    stream = Stream("sessions", [TICKET], store)
-    ledger, sessions = stream.memory.table(TICKET_LEDGER), store.monthly_table(PURCHASE_SESSION)
+    stream = Stream("sessions", [TICKET], store, batch_bytes)
+    ledger = stream.memory.table(TICKET_LEDGER)
+    sessions = RevisedTable(store.folder, PURCHASE_SESSION, "last_paid_at")
     gap = timedelta(minutes=gap_minutes)
 
     def regroup(batch: Batch) -> None:
-        with ledger.appending(unseen(ledger, batch[TICKET], "paid_at")) as tickets:
-            changes = materialize(_session_changes(sessions.read(), tickets, gap))
-            months = months_in(changes.select("last_paid_at"))
-            key = list(PURCHASE_SESSION.primary_key)
-            kept = sessions.read(months).join(changes.where("change < 0"), key, "left_anti")
-            created = changes.where("change > 0").withColumn("month", month_of("last_paid_at"))
-            sessions.replace_months(union_all([kept, created]), months, batch.id)
+        with (
+            ledger.appending(unseen(ledger, batch[TICKET], "paid_at")) as tickets,
+            materialized(sessions.read(lambda rows: _within_reach(rows, tickets, gap))) as old,
+        ):
+            sessions.revise(old, _merged(old, tickets, gap), batch.id)
+        sessions.compact()
 
     stream.run(regroup, Source(spark, source_dir), inbox_dir)
-    return store[PURCHASE_SESSION]
+    return sessions.read()

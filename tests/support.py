@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starmart.crosscheck import sql_for
 from starmart.schema import raw
@@ -105,7 +106,8 @@ def query_rows(folder, sql):
 
 def assert_matches_sql(result, job, folder):
     expected = query(folder, sql_for(job))
-    assert result.columns == expected.column_names
+    fields = expected.schema
+    assert result.dtypes == [(f.name, from_arrow_type(f.type, True).simpleString()) for f in fields]
     assert Counter(_tuples(result.toArrow())) == Counter(_tuples(expected))
 
 

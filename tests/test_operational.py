@@ -1,20 +1,32 @@
 """The operational store, and growing it with random rows."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintViolation
-from starmart.plans.operational.bulk import GROWN_TABLES, bulk_test_tables
+from starmart.plans.operational.bulk import GROWN_TABLES, Generator, bulk_test_tables
 from starmart.plans.operational.checks import check_foreign_keys, check_primary_keys
 from starmart.plans.operational.load import load_operational_store, rejects_of
-from starmart.plans.operational.transfer import database_round_trip, extract_database
+from starmart.plans.operational.transfer import (
+    database_round_trip,
+    extract_database,
+    extract_database_schema,
+)
 from starmart.schema import raw
 from starmart.sources.database import Database
 from starmart.sources.raw import Source
 from starmart.sources.store import Store
-from tests.support import assert_matches_sql, ids, records, rows, write_table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    ids,
+    read_table,
+    records,
+    rows,
+    write_table,
+    write_tables,
+)
 
 
 def test_a_rejected_parent_takes_its_descendants_along(spark, tmp_path):
@@ -62,6 +74,51 @@ def test_tables_extracted_from_a_database_serve_as_a_source(spark, small_dir, tm
         assert rows(Source(spark, tmp_path)[spec]) == rows(original[spec])
 
 
+def test_an_extracted_schema_has_the_figures_of_its_tables(spark, awkward_dir):
+    def as_number(value):
+        if isinstance(value, datetime):
+            return (value - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        if isinstance(value, date):
+            return (value - date(1970, 1, 1)).days
+        return len(value) if isinstance(value, str) else value
+
+    expected = []
+    for spec in Source(spark, awkward_dir).present(raw.OPERATIONAL_TABLES):
+        table = read_table(awkward_dir, spec.name)
+        for field in spec.fields:
+            values = [row[field.name] for row in table if row[field.name] is not None]
+            total = None if field.type == "double" else sum(map(as_number, values))
+            sizes = len(table), len(table) - len(values), len(set(values))
+            expected.append((spec.name, field.name, *sizes, total))
+    assert rows(extract_database_schema(spark, awkward_dir, connections=3)) == sorted(expected)
+
+
+def test_connection_settings_are_passed_on_and_the_password_is_not_shown(spark, tmp_path, capsys):
+    # These credentials are made up for the test.
+    settings = {"user": "clerk", "password": "made-up-secret", "schema": "fleet", "connections": 2}
+    with Database.at(spark, None, **settings) as database:
+        source = write_tables(tmp_path / "source", trip=ids("trip_id", *range(9)))
+        assert database_round_trip(spark, source, database.url, **settings).count() == 9
+        copied = extract_database(spark, database.url, tmp_path / "a", **settings)
+        assert rows(copied) == [("trip", 9)]
+        assert rows(extract_database(spark, database.url, tmp_path / "b", schema="unused")) == []
+        assert database.read(raw.TRIP).rdd.getNumPartitions() == 2
+        database.read(raw.TRIP).explain("extended")
+        assert "made-up-secret" not in repr(database) + capsys.readouterr().out
+    assert database.table_names() == []
+    with pytest.raises(ValueError, match="password separately"):
+        Database(spark, f"{database.url};password=made-up-secret")
+
+
+def test_exactly_the_wanted_vehicles_are_added_although_plates_are_taken(spark, tmp_path):
+    store = Store.at(spark, tmp_path)
+    store.recreate(raw.OPERATIONAL_TABLES)
+    # With these seeds, the second run first draws the very plates of the first.
+    for seed in (100_000, 0):
+        Generator(store, seed, date(2025, 1, 1)).add_vehicles(100_000)
+    assert store[raw.VEHICLE].select("plate").distinct().count() == 200_000
+
+
 def test_a_clean_store_grown_in_place_stays_clean(spark, small_dir, tmp_path):
     loaded = load_operational_store(spark, small_dir, tmp_path)
     assert_matches_sql(loaded, load_operational_store, small_dir)
@@ -92,8 +149,8 @@ def test_random_rows_add_no_fault_and_depend_on_the_seed_alone(
 ):
     bulk_test_tables(spark, small_dir, tmp_path / "one")
     for check in (check_foreign_keys, check_primary_keys):
-        is_grown = F.col("table_name").isin([spec.name for spec in GROWN_TABLES])
-        assert rows(check(spark, tmp_path / "one")) == rows(check(spark, small_dir).where(is_grown))
+        copied = F.col("table_name").isin(Store.at(spark, tmp_path / "one").table_names())
+        assert rows(check(spark, tmp_path / "one")) == rows(check(spark, small_dir).where(copied))
 
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     bulk_test_tables(spark, small_dir, tmp_path / "two")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import in_months
 from starmart.operators.keys import first_per_key, summarize
 from starmart.plans.events.feed import events_at_place
 from starmart.plans.events.scrape import rejected_event_cards
@@ -37,6 +38,12 @@ def test_a_lookup_reaches_the_scan(spark, small_dir, plan_of):
     assert re.search(r"PushedFilters:.*EqualTo\(city,Olinda\)", plan)
 
 
+def test_a_choice_of_months_reaches_the_scan(spark, small_dir, plan_of):
+    tickets = spark.read.parquet(f"{small_dir}/ticket.parquet")
+    plan = plan_of(tickets.where(in_months("paid_at", ["2024-12-01", "2025-01-01"])))
+    assert re.search(r"PushedFilters:.*OrEqual\(paid_at,2024-12-01.*Than\(paid_at,2025-02-01", plan)
+
+
 def test_pages_are_parsed_once(spark, small_dir, plan_of):
     assert plan_of(rejected_event_cards(spark, small_dir)).count("cards_of(") == 1
 

@@ -13,7 +13,7 @@ from starmart.sources.cards import REJECTED_CARD
 from starmart.sources.store import Store
 from starmart.streaming.conversions import stream_suggestion_conversions
 from starmart.streaming.facts import stream_fact_expense, stream_fact_revenue
-from starmart.streaming.inbox import BACKFILL_DELIVERIES
+from starmart.streaming.inbox import MIN_BACKFILL_DELIVERIES
 from starmart.streaming.pages import stream_event_pages
 from starmart.streaming.tickets import (
     stream_hourly_sales,
@@ -45,8 +45,12 @@ class Site:
         for spec, table in tables.items():
             write_table(self.inbox / str(self.n_deliveries) / spec.name / "0.parquet", spec, table)
 
-    def run(self, job):
-        return job(self.spark, self.source_dir, self.store, self.inbox)
+    def run(self, job, **options):
+        return job(self.spark, self.source_dir, self.store, self.inbox, **options)
+
+    @property
+    def n_batches(self):
+        return len(list(self.store.glob("_streams/*/checkpoint/commits/[0-9]*")))
 
     def crash(self, job, after_publishing):
         """Runs the job, and cuts it off as soon as it has published a folder of that name."""
@@ -73,8 +77,8 @@ def site(spark, awkward_dir, tmp_path, monkeypatch):
     [
         (stream_ticket_ingest, ["ticket/load="]),
         (stream_hourly_sales, ["_superseded", "ticket/load="]),
-        (stream_purchase_sessions, ["_changes", "purchase_session/month="]),
-        (stream_suggestion_conversions, ["ticket/load=", "suggestion_conversion/load="]),
+        (stream_purchase_sessions, ["purchase_session/load=", "ticket/load="]),
+        (stream_suggestion_conversions, ["suggestion_conversion/load=", "ticket/load="]),
     ],
     ids=["ingest", "hourly", "sessions", "conversions"],
 )
@@ -125,16 +129,46 @@ def test_a_late_ticket_joins_two_sessions_across_a_month_end(spark, site):
     assert len(rows(site.run(stream_purchase_sessions))) == 2
     site.deliver({TICKET: records("trip_id paid_at", (3, "2024-01-31 23:50"))})
     site.run(stream_purchase_sessions)
-    assert texts(spark.read.parquet(str(site.store / "purchase_session"))) == [
-        "1 | 2024-01-31 23:20:00 | 2024-02-01 00:20:00 | 3 | 2024-02-01"
+    assert texts(Store.at(spark, site.store).read("purchase_session")) == [
+        "1 | 2024-01-31 23:20:00 | 2024-02-01 00:20:00 | 3"
     ]
 
 
+def test_a_late_ticket_writes_two_rows_and_many_cause_a_compaction(spark, site):
+    def buy(trip_id, n_passengers):
+        tickets = [{"passenger_id": n, "trip_id": trip_id} for n in range(n_passengers)]
+        site.deliver({TICKET: tickets})
+        assert site.run(stream_purchase_sessions).count() == 3000
+        return visible_files(folder), spark.read.parquet(str(folder)).count()
+
+    folder = site.store / "purchase_session"
+    files_before, _ = buy(1, 3000)
+    files_after, n_stored = buy(2, 1)
+    assert files_before.items() <= files_after.items() and n_stored == 3002
+    assert buy(3, 3000)[1] == 3000
+
+
+def test_waiting_deliveries_are_taken_whole_within_a_budget(site):
+    for trip_id in range(5):
+        site.deliver({TICKET: [{"trip_id": trip_id}]})
+    (site.inbox / "5").rename(site.inbox / "odd, {name} [5]")
+    size = (site.inbox / "1" / "ticket" / "0.parquet").stat().st_size
+    assert site.run(stream_ticket_ingest, batch_bytes=int(2.5 * size)).count() == 5
+    assert site.n_batches == 3
+
+
+def test_a_backfill_follows_the_size_of_the_history_and_keeps_no_copy(site, awkward_dir):
+    site.inbox, size = None, (Path(awkward_dir) / "ticket.parquet").stat().st_size
+    result = site.run(stream_ticket_ingest, batch_bytes=size // 5 + 1)
+    assert_matches_sql(result, stream_ticket_ingest, awkward_dir)
+    assert site.n_batches == 5 and not list(site.store.glob("_streams/*/history/*"))
+
+
 def test_a_backfill_resumes_where_it_stopped(site, awkward_dir):
     site.inbox = None
     site.crash(stream_hourly_sales, after_publishing="_superseded")
     assert_matches_sql(site.run(stream_hourly_sales), stream_hourly_sales, awkward_dir)
-    assert len(list(site.store.glob("_streams/*/inbox/*"))) == BACKFILL_DELIVERIES
+    assert site.n_batches == MIN_BACKFILL_DELIVERIES
 
 
 def test_a_lost_checkpoint_neither_doubles_nor_skips_sales(site, awkward_dir):
@@ -152,7 +186,7 @@ def test_pages_are_counted_once_despite_repeats_and_a_crash(spark, site):
     site.deliver({EVENT_PAGE: records("page_id html", page, page)})
     site.run(stream_event_pages)
     site.deliver({EVENT_PAGE: records("page_id html", page, (3, card() + card(name="Auto")))})
-    site.crash(stream_event_pages, after_publishing="listed_event/month=")
+    site.crash(stream_event_pages, after_publishing="listed_event/load=")
     events = rows(site.run(stream_event_pages), "event_name", "n_cards", "first_page_id")
     assert events == [("Auto", 1, 3), ("Feira", 3, 3)]
     quarantine = Store.at(spark, site.store).quarantine
