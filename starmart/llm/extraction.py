@@ -6,24 +6,32 @@ these are boilerplate if they fill a slot of the site's template that mostly hol
 if nearly every page has them. So a paragraph that some articles happen to share stays, and so does
 every unique run of blocks.
 
+No task could hold a large host, so it is dealt into parts that each build a suffix array. A part
+only gathers evidence. Blocks, slots and pages are then counted over the whole host, which also
+finds a long block whose copies all fell into different parts.
+
 Repetition cannot reveal reader comments, or anything on a host with one page. There the markup
 helps: what it labels as furniture, or puts outside of a labelled article, goes as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Container, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
-from starmart.llm.batches import Words
+from starmart.llm.batches import Words, ranges
 from starmart.llm.html_blocks import TextBlock, Zone, text_blocks
 from starmart.llm.rows import text_or_empty
 from starmart.llm.suffix_arrays import pages_sharing
-from starmart.runtime.scratch import materialize
+from starmart.operators.keys import summarize
+from starmart.runtime.scratch import advance, materialize, release
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
@@ -34,7 +42,25 @@ _TEMPLATE_SHARE = 2 / 3
 # vouches for text inside an article, so it takes more pages to remove that.
 _SITE_WIDE_SHARE = 0.8
 _SITE_WIDE_PAGES = 3
-_SITE_WIDE_PAGES_IN_ARTICLE = 8
+_SITE_WIDE_ARTICLES = 8
+
+# One row per block. `wording` hashes its slot and text, and `content` the page's main text. Most of
+# the block is shared by `n_sharing` pages, which are the fraction `share` of those in its part.
+_EVIDENCE = pa.schema(
+    {
+        "host": pa.int64(),
+        "page": pa.int64(),
+        "content": pa.int64(),
+        "block_no": pa.int32(),
+        "wording": pa.int64(),
+        "slot": pa.int64(),
+        "is_main": pa.bool_(),
+        "is_vouched_for": pa.bool_(),
+        "n_words": pa.int32(),
+        "n_sharing": pa.int32(),
+        "share": pa.float64(),
+    }
+)
 
 
 def extract_main_text(
@@ -47,9 +73,7 @@ def extract_main_text(
     """Per row of `pages`: `page_id`, `url` and `text`, the main blocks of `html` on a line each.
 
     Substrings count as repeated from `min_tokens` words and block markers on. With `trust_markup`
-    off, repetition alone decides. A host with more than `part_pages` pages or `part_bytes` is dealt
-    at random into parts of about that size, each with its own suffix array. Every page is in one
-    part and is read whole; a template is recognised if it shows on two pages of that part.
+    off, repetition alone decides. A part of a host has about `part_pages` pages or `part_bytes`.
 
     A null or empty page, and one with only boilerplate, gives an empty text. Pages with a null URL
     or no host are compared with each other. Pages with the same text count as one, so repeated rows
@@ -59,69 +83,128 @@ def extract_main_text(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         text_or_empty("html").alias("html"),
-        F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1).alias("host"),
+        F.xxhash64(F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)).alias("host"),
+    ).withColumn("page", F.xxhash64("host", "page_id", "html"))
+
+    evidence = _gather_evidence(hosted, min_tokens, trust_markup, part_pages, part_bytes)
+    boilerplate = _boilerplate(evidence, min_tokens)
+    covered = evidence.where("is_main").join(boilerplate, boilerplate.columns)
+    covered = covered.groupBy("host", "page").agg(F.collect_set("block_no").alias("covered"))
+    covered = advance(evidence, covered)
+    release(boilerplate)
+
+    @F.arrow_udf("string")
+    def main_text(htmls: pa.Array, block_nos: pa.Array) -> pa.Array:
+        removed = (set(numbers or ()) for numbers in block_nos.to_pylist())
+        texts = map(_remaining_text, (_read(html, trust_markup) for html in htmls), removed)
+        return pa.array(texts, pa.string())
+
+    text = main_text("html", "covered").alias("text")
+    return hosted.join(covered, ["host", "page"], "left").select("page_id", "url", text)
+
+
+def _read(html: pa.Scalar, trust_markup: bool) -> list[TextBlock]:
+    blocks = text_blocks(html.as_py())
+    return blocks if trust_markup else [block._replace(zone=Zone.UNMARKED) for block in blocks]
+
+
+def _marked_as_main(page: list[TextBlock]) -> list[bool]:
+    """For each block, whether it is in the page's highest zone, unless that is furniture."""
+    highest = max([Zone.UNMARKED, *(block.zone for block in page)])
+    return [block.zone == highest for block in page]
+
+
+def _remaining_text(page: list[TextBlock], removed: Container[int] = ()) -> str:
+    main = compress(enumerate(page), _marked_as_main(page))
+    return "\n".join(block.text for number, block in main if number not in removed)
+
+
+def _boilerplate(evidence: DataFrame, min_tokens: int) -> DataFrame:
+    """The `host`, `wording` and `is_vouched_for` of the blocks to remove, judged per whole host."""
+    is_covered = (F.max("n_sharing") > 1) | (F.col("n_words") + 1 >= min_tokens)
+    n_identical = F.when(is_covered, F.count_distinct("content"))
+    blocks = materialize(
+        evidence.groupBy("host", "slot", "wording", "is_vouched_for", "n_words").agg(
+            F.sum("n_words").alias("words"),
+            F.greatest(F.max("n_sharing"), n_identical).alias("n_sharing"),
+            F.avg("share").alias("share"),
+        )
     )
+    repeated_words = F.sum(F.when(F.col("n_sharing") > 1, F.col("words"))).alias("repeated_words")
+    slots = summarize(blocks, ["host", "slot"], F.sum("words").alias("slot_words"), repeated_words)
+    fullest = summarize(slots, ["host"], F.max("slot_words").alias("most_words"))
+    contents = evidence.select("host", "content").distinct()
+    hosts = summarize(contents, ["host"], F.count("*").alias("n_pages"))
+
+    # The fullest slot is the body text, even on a site whose few pages are versions of each other.
+    is_template = F.expr("slot_words < most_words") & (
+        F.col("repeated_words") > _TEMPLATE_SHARE * F.col("slot_words")
+    )
+    slots = slots.join(fullest, "host").join(hosts, "host").withColumn("is_template", is_template)
+    fewest = F.when(F.col("is_vouched_for"), _SITE_WIDE_ARTICLES).otherwise(_SITE_WIDE_PAGES)
+    share = F.greatest("share", F.col("n_sharing") / F.col("n_pages"))
+    is_site_wide = (F.col("n_sharing") >= fewest) & (share >= _SITE_WIDE_SHARE)
+    repeated = blocks.where("n_sharing > 1").join(slots, ["host", "slot"])
+    unwanted = repeated.where(F.expr("is_template AND NOT is_vouched_for") | is_site_wide)
+    return advance(blocks, unwanted.select("host", "wording", "is_vouched_for"))
+
+
+def _gather_evidence(
+    hosted: DataFrame, min_tokens: int, trust_markup: bool, part_pages: int, part_bytes: int
+) -> DataFrame:
     load = F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes)
     hosts = hosted.groupBy("host").agg(F.ceil(load).alias("n_parts"))
     large_hosts = materialize(hosts.where("n_parts > 1"))
-
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_parts", F.lit(1)))
-    parts = hosted.join(large_hosts, "host", "left").withColumn("part", part).drop("n_parts")
-    return parts.groupBy("host", "part").applyInArrow(
-        lambda members: _extract(members, min_tokens, trust_markup),
-        "page_id long, url string, text string",
+    part = F.pmod("page", F.coalesce("n_parts", F.lit(1))).alias("part")
+    parts = hosted.join(large_hosts, "host", "left").select("host", part, "page", "html")
+    evidence = parts.groupBy("host", "part").applyInArrow(
+        _part_examiner(min_tokens, trust_markup), from_arrow_schema(_EVIDENCE)
     )
+    return advance(large_hosts, evidence)
 
 
-def _extract(members: pa.Table, min_tokens: int, trust_markup: bool) -> pa.Table:
-    pages = [text_blocks(html.as_py()) for html in members["html"]]
-    if not trust_markup:
-        pages = [[block._replace(zone=Zone.UNMARKED) for block in page] for page in pages]
-    marked = [_marked_as_main(page) for page in pages]
-    repeated = _repeated_boilerplate(pages, marked, min_tokens)
-    texts = [
-        "\n".join(block.text for block in compress(page, is_main & ~is_boilerplate))
-        for page, is_main, is_boilerplate in zip(pages, marked, repeated)
-    ]
-    return members.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _part_examiner(min_tokens: int, trust_markup: bool) -> Callable:
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A repeated row is read once, so a part stays small however often a page comes."""
+        pages = {}
+        for batch in batches:
+            for key, html in zip(batch["page"].to_pylist(), batch["html"]):
+                if key not in pages:
+                    pages[key] = _read(html, trust_markup)
+        if pages := {key: page for key, page in pages.items() if page}:
+            yield _examine(batch["host"][0].as_py(), pages, min_tokens)
 
+    return examine
 
-def _marked_as_main(page: list[TextBlock]) -> np.ndarray:
-    """For each block, whether it is in the page's highest zone, unless that is furniture."""
-    zones = np.array([block.zone for block in page], np.int8)
-    return zones == zones.max(initial=Zone.UNMARKED)
-
-
-def _repeated_boilerplate(
-    pages: list[list[TextBlock]], marked: list[np.ndarray], min_tokens: int
-) -> list[np.ndarray]:
-    """For each block of each page, whether repeats across the pages show it to be boilerplate."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return [np.zeros(0, bool)] * len(pages)
-    n_blocks = np.array([len(page) for page in pages])
-    distinct: dict[tuple[str, ...], int] = {}
-    contents = (tuple(b.text for b in compress(page, own)) for page, own in zip(pages, marked))
-    page_numbers = np.array([distinct.setdefault(content, len(distinct)) for content in contents])
+
+def _examine(host: int, pages: dict[int, list[TextBlock]], min_tokens: int) -> pa.RecordBatch:
+    """The evidence that the suffix array of one part gives about each of its blocks."""
+    blocks = [block for page in pages.values() for block in page]
+    n_blocks = np.array([len(page) for page in pages.values()])
+    contents = [xxh3_64_intdigest(_remaining_text(page).encode()) >> 1 for page in pages.values()]
+    distinct, page_numbers = np.unique(contents, return_inverse=True)
 
     words = Words.of(pa.array([block.text for block in blocks], pa.string()))
     _, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-    n_sharing = _pages_sharing_words(words, slots, n_blocks, page_numbers, min_tokens)
-
-    def mostly_on(n_pages: float | np.ndarray) -> np.ndarray:
-        return 2 * np.add.reduceat(n_sharing >= n_pages, words.starts, dtype=int) > words.lengths
-
-    is_repeated = mostly_on(2)
-    slot_words = np.bincount(slots, words.lengths)
-    is_template = np.bincount(slots, words.lengths * is_repeated) > _TEMPLATE_SHARE * slot_words
-    # The fullest slot is the body text, even on a site whose few pages are versions of each other.
-    is_template[slot_words.argmax()] = False
-
-    is_vouched_for = np.array([block.zone >= Zone.MAIN for block in blocks])
-    fewest = np.where(is_vouched_for, _SITE_WIDE_PAGES_IN_ARTICLE, _SITE_WIDE_PAGES)
-    site_wide = np.repeat(np.maximum(fewest, _SITE_WIDE_SHARE * len(distinct)), words.lengths)
-    is_boilerplate = mostly_on(site_wide) | is_repeated & is_template[slots] & ~is_vouched_for
-    return np.split(is_boilerplate, np.cumsum(n_blocks)[:-1])
+    per_word = _pages_sharing_words(words, slots, n_blocks, page_numbers, min_tokens)
+    # The lower median of a block is the most pages that share more than half of it.
+    by_block = np.sort(np.repeat(np.arange(len(blocks)) << 32, words.lengths) | per_word)
+    n_sharing = by_block[words.starts + (words.lengths - 1) // 2] & 0xFFFFFFFF
+
+    columns = {
+        "host": np.full(len(blocks), host),
+        "page": np.repeat(list(pages), n_blocks),
+        "content": np.repeat(contents, n_blocks),
+        "block_no": ranges(np.zeros_like(n_blocks), n_blocks),
+        "wording": [xxh3_64_intdigest(block.text.encode(), block.slot) >> 1 for block in blocks],
+        "slot": [block.slot for block in blocks],
+        "is_main": [is_main for page in pages.values() for is_main in _marked_as_main(page)],
+        "is_vouched_for": [block.zone >= Zone.MAIN for block in blocks],
+        "n_words": words.lengths,
+        "n_sharing": n_sharing,
+        "share": n_sharing / len(distinct),
+    }
+    return pa.record_batch(columns, _EVIDENCE)
 
 
 def _pages_sharing_words(

@@ -25,6 +25,7 @@ from starmart.llm.training import is_held_out
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One of the input tables, as it is."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

@@ -28,6 +28,9 @@ from starmart.runtime.scratch import materialized
 CONTEXT_WORDS = 12
 CUE_WORDS = 4
 
+# The context windows of a very abusive text are looked at in groups of this many.
+_HITS_AT_ONCE = 50_000
+
 # English cues that a term is being talked about, and that it is addressed to someone.
 REPORTING_CUES = (
     "said says wrote writes called calling shouted yelled replied quoted quote word words term "
@@ -86,7 +89,8 @@ class ToxicityModel:
         kinds = self.kinds(tokens.terms)
         hits = np.flatnonzero((kinds != _HARMLESS)[tokens.term_ids])
         positions = tokens.positions[hits]
-        mentioned, aimed = _context_scores(tokens.words, positions)
+        groups = np.array_split(positions, len(positions) // _HITS_AT_ONCE + 1)
+        mentioned, aimed = np.hstack([_context_scores(tokens.words, group) for group in groups])
 
         evidence = np.zeros((len(hits), len(_PRIOR)))
         evidence[np.arange(len(hits)), kinds[tokens.term_ids[hits]]] = 1 - mentioned

@@ -55,7 +55,8 @@ def test_blocks_of_awkward_markup(page, expected):
     assert [block.text for block in text_blocks(page) if block.zone > Zone.FURNITURE] == expected
 
 
-def test_repeats_reveal_a_template_that_the_markup_does_not_name(spark):
+@pytest.mark.parametrize("part_pages", [15, 400])
+def test_repeats_reveal_a_template_that_the_markup_does_not_name(spark, part_pages):
     def article(number):
         shared = [prose("quote", 30)] if number % 4 == 0 else []
         return [prose(number, 5), prose(number + 0.5, 60), *shared]
@@ -63,16 +64,26 @@ def test_repeats_reveal_a_template_that_the_markup_does_not_name(spark):
     def page(number):
         menu = "".join(f"<li><a href=/>{word}</a>" for word in prose("menu", 6).split())
         body = "".join(f"<p>{text}</p>" for text in article(number % 110))
-        rotating, imprint = prose(f"offer {number % 3}", 12), prose("imprint", 15)
+        rotating, imprint = prose(f"offer {number % 60}", 12), prose("imprint", 15)
         return f"<ul>{menu}</ul><div class=x>{rotating}</div><div class=y>{body}<p>{imprint}</div>"
 
     given = [(n, f"https://{'www.' * (n % 2)}hot.example/{n}", page(n)) for n in range(120)]
     given.append((120, "http://other.example/", f"<p>{prose('imprint', 15)}"))
-    found = extract_main_text(spark.createDataFrame(given, PAGES), part_pages=50)
+    found = extract_main_text(spark.createDataFrame(given, PAGES), part_pages=part_pages)
     expected = ["\n".join(article(n % 110)) for n in range(120)] + [prose("imprint", 15)]
     assert rows(found, "page_id", "text") == list(enumerate(expected))
 
 
+def test_a_footer_that_differs_in_one_word_goes_without_any_markup(spark):
+    def page(n):
+        footer = f"{prose('imprint', 12)} visitor {n} {prose('address', 12)}"
+        return f"<nav>{prose(n, 50)}</nav><div>{footer}</div>"
+
+    pages = spark.createDataFrame([(n, "http://a.example", page(n)) for n in range(2)], PAGES)
+    found = rows(extract_main_text(pages, trust_markup=False), "page_id", "text")
+    assert found == [(n, prose(n, 50)) for n in range(2)]
+
+
 def test_comments_and_a_site_wide_notice_leave_an_article(spark):
     def page(n):
         comments = f"<section class=comments><article>{prose(n + 0.5, 90)}</article></section>"
