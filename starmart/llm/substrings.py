@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import Words, run_starts, scramble, text_slices, whole_groups
 from starmart.llm.rows import SPACE, WORD, box, one_per_key, text_or_empty, unbox, words_of
 from starmart.operators.keys import summarize, union_all
-from starmart.runtime.scratch import materialize, release
+from starmart.runtime.scratch import advance, materialize, release
 
 # `variant` keeps apart different texts that were given the same id.
 _TEXT_KEY = ["doc_id", "variant"]
@@ -70,13 +70,10 @@ def find_repeats(
         raise ValueError("an anchor needs at least one word, and at most min_words")
     texts = docs.select(*_text_key(), text_or_empty().alias("text")).where("doc_id IS NOT NULL")
     seeds = _seeds(texts, min_words, anchor_words, crowd_size)
-    contexts = materialize(
-        seeds.groupBy(*_CONTEXT_KEY, "context", "n_words", "lead", "crowded").agg(
-            F.min("doc_id").alias("doc_id")
-        )
-    )
-    matches = materialize(_matches(contexts, min_words))
-    release(contexts)
+    distinct = seeds.groupBy("anchor", "context", "n_words", "lead", "crowded")
+    contexts = materialize(distinct.agg(F.min("doc_id").alias("doc_id")), compression="zstd")
+    hashed = contexts.withColumn("context_hash", F.xxhash64("context"))
+    matches = advance(contexts, _matches(hashed, min_words))
 
     in_texts = seeds.join(matches, _CONTEXT_KEY).where("source_id < doc_id")
     bounds = {"start": F.expr("start + first"), "end": F.expr("start + last + 1")}
@@ -102,14 +99,18 @@ def _seeds(texts: DataFrame, min_words: int, anchor_words: int, crowd_size: int)
         .where("shared")
         .drop("shared")
     )
+    occurrences = advance(anchors, anchors.join(shared, "anchor").distinct())
+    release(shared)
+
     words = one_per_key(texts, *_TEXT_KEY).select(*_TEXT_KEY, words_of().alias("words"))
     seeds = materialize(
-        words.join(anchors.join(shared, "anchor").distinct(), _TEXT_KEY)
+        words.join(occurrences, _TEXT_KEY)
         .withColumn("context", F.array_join(F.slice("words", F.col("start") + 1, "n_words"), " "))
         .withColumn("context_hash", F.xxhash64("context"))
-        .drop("words")
+        .drop("words"),
+        compression="zstd",
     )
-    release(anchors, shared)
+    release(occurrences)
     return seeds
 
 
