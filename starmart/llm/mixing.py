@@ -92,7 +92,7 @@ def _targets(sizes: DataFrame, weight: Column, volume: float, max_copies: int) -
 
     Sources fill up in the order of ceiling over weight. If those before some source are full, the
     others share the rest at a certain level per unit of weight, and the true level is the highest
-    of these. One running sum thus replaces the rounds of resharing, for any number of sources.
+    of these. One running sum thus replaces repeated resharing, for any number of sources.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = number_rows(totals, [F.asc_nulls_last("source")], "source_no", start=0).withColumns(

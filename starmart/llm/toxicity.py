@@ -48,27 +48,35 @@ STEM_LETTERS = 4
 # The fewest different contexts in toxic documents that a learned term must have.
 _MIN_SUPPORT = 3
 
+# A term is unmistakable if this share of its uses would be toxic even after one more clean use.
+_SURE = 0.95
+
 # What the model believes until labels say otherwise. The first four weigh unquoted hits by kind.
 _PRIOR = {
     "exact": 6.0,
     "one edit": 2.5,
     "two edits": 1.5,
-    "stem": 3.5,
+    "doubtful": 3.5,
     "aimed": 2.0,
     "mentioned": 0.0,
     "hits per hundred words": 0.0,
     "thousands of words": 0.0,
     "bias": -3.0,
 }
-_EXACT, _ONE_EDIT, _, _STEM, _AIMED, _MENTIONED, _DENSITY, _LENGTH, _BIAS = range(len(_PRIOR))
+_EXACT, _ONE_EDIT, _, _DOUBTFUL, _AIMED, _MENTIONED, _DENSITY, _LENGTH, _BIAS = range(len(_PRIOR))
 _HARMLESS = -1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, with `innocent` words that merely resemble its terms, and the weights of hits."""
+    """A lexicon and the weights of hits.
+
+    Its `ambiguous` terms and the words that begin with one of `stems` are doubtful evidence, and
+    `innocent` words, which merely resemble a term, are none.
+    """
 
     lexicon: Lexicon
+    ambiguous: Sequence[str] = ()
     stems: Sequence[str] = ()
     innocent: Sequence[str] = ()
     weights: Sequence[float] = tuple(_PRIOR.values())
@@ -77,11 +85,17 @@ class ToxicityModel:
         return sigmoid((self.features(texts) * self.weights).sum(axis=1))
 
     def kinds(self, terms: pa.Array) -> np.ndarray:
-        """For each term: its edits from the lexicon, `_STEM` or `_HARMLESS`."""
+        """For each term: its edits from the lexicon, `_DOUBTFUL` or `_HARMLESS`."""
         edits = self.lexicon.distances(terms)
         has_stem = is_among(pc.utf8_slice_codeunits(terms, 0, STEM_LETTERS), self.stems)
-        cases = [edits == 0, is_among(terms, self.innocent), has_stem, edits != NO_MATCH]
-        return np.select(cases, [_EXACT, _HARMLESS, _STEM, edits], _HARMLESS)
+        cases = [
+            (is_among(terms, self.ambiguous), _DOUBTFUL),
+            (edits == 0, _EXACT),
+            (is_among(terms, self.innocent), _HARMLESS),
+            (has_stem, _DOUBTFUL),
+            (edits != NO_MATCH, edits),
+        ]
+        return np.select(*zip(*cases), _HARMLESS)
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """One row per text, with the columns of `_PRIOR`. A repeated term counts once."""
@@ -102,9 +116,11 @@ class ToxicityModel:
         np.maximum.at(strongest, which, evidence)
         totals = np.zeros((len(texts), len(_PRIOR)))
         np.add.at(totals, distinct // max(len(kinds), 1), strongest)
-        n_words, n_close = tokens.words.lengths, totals[:, [_EXACT, _ONE_EDIT, _STEM]].sum(axis=1)
-        totals[:, _DENSITY] = 100 * n_close / (100 + n_words)
-        totals[:, _LENGTH], totals[:, _BIAS] = n_words / 1000, 1
+        n_close = totals[:, [_EXACT, _ONE_EDIT, _DOUBTFUL]].sum(axis=1)
+        totals[:, _DENSITY] = 100 * n_close / (100 + tokens.words.lengths)
+        # A long text has more hits by chance, but padding must not excuse an unmistakable one.
+        totals[:, _LENGTH] = tokens.words.lengths / 1000 * (totals[:, _EXACT] < 1)
+        totals[:, _BIAS] = 1
         return np.log2(1 + totals)
 
 
@@ -148,7 +164,9 @@ def fit_toxicity(
         )
         with materialized(counts) as counts:
             terms, stems = _telling_terms(counts)
-            model = ToxicityModel(Lexicon([*terms, *map(str.lower, known_terms)]), stems)
+            known = set(map(str.lower, known_terms))
+            ambiguous = [t for t, share in terms.items() if share < _SURE and t not in known]
+            model = ToxicityModel(Lexicon([*terms, *known]), ambiguous, list(stems))
             model = replace(model, innocent=_innocent_words(counts, model))
         features, is_toxic = collect_features(examples, model.features, len(_PRIOR))
 
@@ -242,7 +260,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_terms(counts: DataFrame) -> tuple[list[str], list[str]]:
+def _telling_terms(counts: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
     """The terms, and the stems of other terms, that occur mostly in toxic documents.
 
     A likelihood-ratio test must show that this is no accident, given how many terms were tried.
@@ -268,7 +286,7 @@ def _telling_terms(counts: DataFrame) -> tuple[list[str], list[str]]:
         .groupBy(F.left("term", F.lit(STEM_LETTERS)).alias("term"))
         .agg(F.sum(n_toxic).alias("toxic"), F.sum(n_clean).alias("clean"))
     )
-    return _terms_of(counts.where(is_telling)), _terms_of(families.where(is_telling))
+    return _toxic_shares(counts.where(is_telling)), _toxic_shares(families.where(is_telling))
 
 
 def _innocent_words(counts: DataFrame, model: ToxicityModel) -> list[str]:
@@ -281,8 +299,9 @@ def _innocent_words(counts: DataFrame, model: ToxicityModel) -> list[str]:
     def is_near_match(terms: pa.Array) -> pa.Array:
         return pa.array(model.kinds(terms) > _EXACT)
 
-    return _terms_of(counts.where("clean > 1 AND clean > toxic").where(is_near_match("term")))
+    attested = counts.where("clean > 1 AND clean > toxic")
+    return list(_toxic_shares(attested.where(is_near_match("term"))))
 
 
-def _terms_of(rows: DataFrame) -> list[str]:
-    return sorted(row.term for row in rows.select("term").collect())
+def _toxic_shares(counts: DataFrame) -> dict[str, float]:
+    return dict(sorted(counts.selectExpr("term", "toxic / (toxic + clean + 1)").collect()))
