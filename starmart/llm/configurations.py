@@ -16,7 +16,6 @@ those left over, and placing the last few by best fit.
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left, insort
 from collections import Counter
 from dataclasses import dataclass
@@ -37,32 +36,30 @@ _MAX_STEPS = 200
 # The share of an update that is carried into the next one.
 _MOMENTUM = 0.9
 
-# A round of rounding draws at most this many configurations, each standing for equally many.
+# A pass of rounding draws at most this many configurations, each standing for equally many.
 _MAX_DRAWS = 8192
-_MAX_ROUNDS = 12
+_MAX_PASSES = 12
 
 
 def plan_sequences(histogram: np.ndarray, seed: int = 0) -> Plan:
     """How many sequences to fill with each configuration, so that every piece is placed once.
 
     `histogram[n]` counts the pieces of `n` tokens, from 0, which is ignored, up to the capacity.
-    Rounding ends after the round from which best fit finishes with the fewest sequences, or as
-    soon as there are no more sequences than the tokens need.
+    Rounding ends after the last pass from which best fit finishes with the fewest sequences.
     """
     random = np.random.default_rng(seed)
     stock = np.array([0, *histogram[1:]], np.int64)
     weights = stock / max(stock.sum(), 1)
-    fewest = math.ceil(stock @ np.arange(len(stock)) / (len(stock) - 1))
     rounded: Plan = Counter()
     finished: list[Plan] = []
-    while stock.any() and len(finished) < _MAX_ROUNDS:
+    while stock.any() and len(finished) < _MAX_PASSES:
         solution = solve_relaxation(stock, weights)
         weights, drawn = solution.weights, _take_from_stock(solution, stock, random)
         rounded += drawn
         finished.append(best_fit(stock, rounded))
-        if not drawn or finished[-1].total() == fewest:
+        if not drawn:
             break
-    return min(finished, key=Counter.total, default=rounded)
+    return min(reversed(finished), key=Counter.total, default=rounded)
 
 
 @dataclass(frozen=True)
