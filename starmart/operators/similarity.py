@@ -79,7 +79,7 @@ def candidate_pairs(members: DataFrame, crowd: int = CROWD) -> DataFrame:
 
 
 def _without_common_ends(members: DataFrame) -> DataFrame:
-    """Adds `n_segments`, and cuts off the ends that a whole group shares. No distance changes."""
+    """Adds `n_segments`, and cuts off the ends that a whole group shares. No distance grows."""
 
     def common_start(text: Column) -> Column:
         lowest, highest = (F.split(extreme(text), "") for extreme in (F.min, F.max))

@@ -23,7 +23,8 @@ from starmart.schema.raw import PASSENGER, PASSENGER_SIGNUP
 from starmart.schema.star import DIM_PASSENGER
 from starmart.schema.table import ID, REASON, TEXT, Field, TableSpec
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, Table
+from starmart.sources.store import Store
+from starmart.sources.tables import Table
 
 NAME_LENGTH = PASSENGER.max_lengths["name"]
 TAX_ID_LENGTH = PASSENGER.max_lengths["tax_id"]

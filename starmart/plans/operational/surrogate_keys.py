@@ -12,7 +12,8 @@ from starmart.plans.warehouse.catch_up import DEFAULT_CUTOFF, load_twice
 from starmart.schema.raw import TICKET
 from starmart.schema.table import ID, Field, TableSpec
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, Table
+from starmart.sources.store import Store
+from starmart.sources.tables import Table
 
 KEYED_TICKET = TableSpec("keyed_ticket", ("ticket_key",), (Field("ticket_key", ID), *TICKET.fields))
 

@@ -29,7 +29,8 @@ from starmart.schema.star import (
 )
 from starmart.schema.table import TableSpec
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, Table, literal_rows
+from starmart.sources.store import Store
+from starmart.sources.tables import Table, literal_rows
 
 MIRRORED_TABLES = {
     DIM_EMPLOYEE: EMPLOYEE,

@@ -19,7 +19,8 @@ from starmart.schema.star import DIM_EVENT
 from starmart.schema.table import REASON
 from starmart.sources.feed import FEED_COLUMNS
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, Table
+from starmart.sources.store import Store
+from starmart.sources.tables import Table
 
 # The category of an event that lists none: "not stated".
 DEFAULT_CATEGORY = "Não informado"

@@ -22,7 +22,8 @@ from starmart.schema.raw import EMPLOYEE, MAINTENANCE, PAYROLL, VEHICLE
 from starmart.schema.star import DIM_EMPLOYEE, DIM_VEHICLE, FACT_EXPENSE
 from starmart.schema.table import DATE, ID, MONEY, REASON, TEXT, Field, TableSpec
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, Table
+from starmart.sources.store import Store
+from starmart.sources.tables import Table
 
 # The two expense types, and the description that every payment gets.
 REPAIR = "MANUTENCAO"

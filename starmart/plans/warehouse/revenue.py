@@ -28,7 +28,8 @@ from starmart.schema.raw import TICKET, TRIP
 from starmart.schema.star import DIM_EVENT, DIM_LOCATION, DIM_PASSENGER, FACT_REVENUE
 from starmart.schema.table import ID, REASON
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, Table
+from starmart.sources.store import Store
+from starmart.sources.tables import Table
 
 PURCHASE = ("passenger_id", "paid_at")
 

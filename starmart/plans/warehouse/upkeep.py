@@ -36,7 +36,8 @@ from starmart.schema.star import (
 from starmart.schema.table import ID, MONEY, TIMESTAMP, Field, TableSpec
 from starmart.sources.csv import read_csv
 from starmart.sources.raw import Source
-from starmart.sources.store import ROWS_PER_FILE, Store, Table, fingerprint, months_in
+from starmart.sources.store import Store
+from starmart.sources.tables import ROWS_PER_FILE, Table, fingerprint, months_in
 
 _CORRECTED = {"origin_id": ID, "destination_id": ID, "amount": MONEY, "line_no": ID}
 

@@ -52,6 +52,11 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The addresses of the paths below this folder that match `pattern`."""
+        found = self._file_system.globStatus((self / pattern)._path) or ()
+        return [entry.getPath().toString() for entry in found]
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()

@@ -1,28 +1,14 @@
-"""Folders of Parquet tables whose readers never see an unfinished write.
-
-    <store>/<table>/_columns                    column names and types, also while it is empty
-    <store>/<table>/load=3/                     one folder per append
-    <store>/<table>/load=3/month=2025-01-01/    large tables are also split by month
-
-These are ordinary partitioned Parquet tables that any engine can read. Spark writes to a hidden
-folder and a rename publishes it, so the file system must rename folders atomically. A table has
-one writer at a time.
-"""
+"""A folder of tables that belong together, such as a warehouse, and the rules between them."""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.dates import month_of
 from starmart.operators.constraints import (
     Faults,
     fail_on,
@@ -30,304 +16,24 @@ from starmart.operators.constraints import (
     taken_keys,
     violations,
 )
-from starmart.operators.keys import first_per_key, probably_among, union_all
-from starmart.runtime.paths import OwnFolder, SharedPath, unique_name
+from starmart.operators.keys import union_all
+from starmart.runtime.paths import SharedPath, unique_name
 from starmart.runtime.scratch import output_folder
-from starmart.runtime.session import write_settings
-from starmart.schema.table import Field, TableSpec
-
-COLUMNS_FILE = "_columns"
-
-ROWS_PER_FILE = 1_000_000
-
-# In a load: the months that it replaces, until their older folders have been set aside.
-_REPLACES_FILE = "_replaces"
-
-# In a revised table: 1 on a row that is added, and -1 on the copy that takes it back.
-SIGN = "_sign"
+from starmart.schema.table import TableSpec
+from starmart.sources.tables import (
+    COLUMNS_FILE,
+    SIGN,
+    MonthlyTable,
+    Table,
+    scan_folder,
+    standing_rows,
+)
 
 
 class UnfinishedLoad(Exception):
     """A store is being loaded, or its last load failed."""
 
 
-def _rows_per_month(moments: DataFrame) -> dict[str, int]:
-    counts = moments.groupBy(month_of(moments.columns[0]).alias("month")).count()
-    return dict(counts.selectExpr("string(month)", "count").collect())
-
-
-def months_in(moments: DataFrame) -> list[str]:
-    """The months that a single column of dates or timestamps touches: twelve a year at most."""
-    return sorted(_rows_per_month(moments))
-
-
-def literal_rows(
-    spark: SparkSession,
-    spec: TableSpec,
-    values: Sequence[Sequence],
-    columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Hand-written rows of `spec`, by position or for the named `columns`; others are null."""
-    given = {name: [row[n] for row in values] for n, name in enumerate(columns or spec.columns)}
-    nulls = pa.nulls(len(values), pa.string())
-    table = pa.table({name: given.get(name, nulls) for name in spec.columns})
-    return conform(spark.createDataFrame(table), spec)
-
-
-def conform(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
-    """Binds columns by name and converts them to the declared types."""
-    casts = (f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in spec.fields)
-    return rows.selectExpr(*casts, *extra)
-
-
-def fingerprint(rows: DataFrame) -> Row:
-    """`n_rows` and a checksum that ignores row order, so comparing tables needs no shuffle."""
-    digest = F.xxhash64(*rows.columns, *(F.col(column).isNull() for column in rows.columns))
-    checksum = F.sum(digest.cast("decimal(28,0)")).alias("checksum")
-    return rows.agg(F.count("*").alias("n_rows"), checksum).first()
-
-
-def _last_load(folder: SharedPath) -> int:
-    return max((int(name.removeprefix("load=")) for name in folder.child_names("load=")), default=0)
-
-
-def _scan(folder: SharedPath, ddl: str, months: Sequence[str] | None = None) -> DataFrame:
-    rows = folder.spark.read.schema(ddl).parquet(folder.uri)
-    if "load" in rows.columns:
-        # Spark takes any two scans of one folder for the same, even if it has grown in between.
-        last = _last_load(folder)
-        rows = rows.where(f"load <= {last}")
-        if replaced := _months_being_replaced(folder / f"load={last}"):
-            rows = rows.where((F.col("load") == last) | ~F.col("month").isin(replaced))
-    return rows if months is None else rows.where(F.col("month").isin(months))
-
-
-def _months_being_replaced(load: SharedPath) -> list[str]:
-    marker = load / _REPLACES_FILE
-    return marker.read_text().split() if marker.exists() else []
-
-
-def _standing(signed: DataFrame) -> DataFrame:
-    """The rows of a revised table that have not been taken back."""
-    balances = signed.groupBy(signed.drop(SIGN).columns).agg(F.sum(SIGN).alias(SIGN))
-    return balances.where(F.col(SIGN) > 0).drop(SIGN)
-
-
-class _ParquetTable:
-    def __init__(self, store_folder: SharedPath, spec: TableSpec):
-        self.spec = spec
-        self.folder = store_folder / spec.name
-
-    def create(self) -> None:
-        """Creates the table, typed and empty, unless it exists."""
-        if not (self.folder / COLUMNS_FILE).exists():
-            (self.folder / COLUMNS_FILE).write_text(self.spec.ddl)
-
-    def _stage(self, rows: DataFrame, *outer_folders: str) -> OwnFolder:
-        folders = [*outer_folders, "month"] if self.spec.by_month else list(outer_folders)
-        rows = conform(rows, self.spec, *folders)
-        # Rebalancing splits a large month across tasks and gives a small one a single file.
-        balanced = rows.hint("rebalance", *map(F.col, folders)) if folders else rows
-        return self._write(balanced, folders)
-
-    def _write(self, rows: DataFrame, folders: Sequence[str], **options: int) -> OwnFolder:
-        draft = OwnFolder(self.folder / "_staging")
-        with write_settings(rows.sparkSession):
-            rows.write.options(**options).partitionBy(folders).mode("append").parquet(draft.uri)
-        return draft
-
-
-class Table(_ParquetTable):
-    """An insert-only table. Rows offered to a `by_month` table also carry their `month`."""
-
-    @property
-    def last_load(self) -> int:
-        """The number of the latest append; 0 before the first."""
-        return _last_load(self.folder)
-
-    def months_added_after(self, load: int) -> list[str]:
-        """The months that later appends wrote to, from their folder names alone."""
-        return sorted(self.loads_per_month(after=load))
-
-    def loads_per_month(self, after: int = 0) -> Counter[str]:
-        later = (self.folder / f"load={n}" for n in range(after + 1, self.last_load + 1))
-        names = (name for folder in later for name in folder.child_names("month="))
-        return Counter(name.removeprefix("month=") for name in names)
-
-    def scan(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored by now, with the `load` that added each. Later appends do not show."""
-        partitions = "load int, month date" if self.spec.by_month else "load int"
-        return _scan(self.folder, f"{self.spec.ddl}, {partitions}", months)
-
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        return self.scan(months).selectExpr(self.spec.columns)
-
-    @contextmanager
-    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Writes `rows`, yields them as written, and publishes them if the block succeeds."""
-        draft = self._stage(rows)
-        yield draft.spark.read.schema(self.spec.ddl).parquet(draft.uri).select(self.spec.columns)
-        self._publish(draft)
-
-    def append(self, rows: DataFrame) -> None:
-        """Adds `rows` as one load. Without rows there is no load."""
-        self._publish(self._stage(rows))
-
-    def append_once(self, rows: DataFrame, change_id: str) -> None:
-        """Like `append`, but does nothing if the latest load has the same `change_id`."""
-        receipt = f"_change-{change_id}"
-        if not (self.folder / f"load={self.last_load}" / receipt).exists():
-            draft = self._stage(rows)
-            (draft / receipt).write_text("")
-            self._publish(draft)
-
-    def append_in_turns(self, rows: DataFrame, turn: str) -> None:
-        """Writes `rows` once, and publishes one load per value of the integer `turn`, in order."""
-        draft = self._stage(rows, turn)
-        names = draft.child_names(f"{turn}=")
-        for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-            self._add_load(draft / name)
-        draft.remove()
-
-    def _publish(self, draft: OwnFolder) -> None:
-        # A write without rows leaves one empty file at most.
-        has_rows = draft.child_names("month=") or len(draft.child_names("part-")) > 1
-        if has_rows or not draft.spark.read.schema(self.spec.ddl).parquet(draft.uri).isEmpty():
-            self._add_load(draft)
-        else:
-            draft.remove()
-
-    def _add_load(self, written: SharedPath) -> None:
-        self.finish_rewrite()
-        written.move_to(self.folder / f"load={self.last_load + 1}")
-
-    def rewrite_months(
-        self,
-        rows: DataFrame,
-        rows_per_file: int = ROWS_PER_FILE,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Replaces the months that `rows` hold, all in one step, unless `check` of them raises.
-
-        No file gets more than `rows_per_file` rows, and a month gets fewer than twice the files
-        that it needs. The replaced files are set aside.
-        """
-        sizes = _rows_per_month(rows.select("month"))
-        rows = conform(rows, self.spec, "month")
-        if not sizes:
-            return
-        # A task writes several files in a row, so that at most one of these is not full.
-        n_tasks = {month: math.ceil(n / (4 * rows_per_file)) for month, n in sizes.items()}
-        lookup = F.create_map(*(F.lit(value) for pair in n_tasks.items() for value in pair))
-        task = F.pmod(F.xxhash64(*self.spec.primary_key), lookup[F.col("month").cast("string")])
-        dealt = rows.repartition(sum(n_tasks.values()), "month", task)
-        draft = self._write(dealt, ["month"], maxRecordsPerFile=rows_per_file)
-        if check:
-            check(draft.spark.read.schema(rows.schema).parquet(draft.uri))
-        (draft / _REPLACES_FILE).write_text(" ".join(sizes))
-        self._add_load(draft)
-        self.finish_rewrite()
-
-    def finish_rewrite(self) -> None:
-        """Sets aside the folders that the last load replaces. Until then, scans skip them."""
-        latest = self.folder / f"load={self.last_load}"
-        if months := _months_being_replaced(latest):
-            for load in (self.folder / f"load={n}" for n in range(1, self.last_load)):
-                for name in load.child_names("month="):
-                    if name.removeprefix("month=") in months:
-                        (load / name).move_to(self.folder / "_superseded" / load.name / name)
-            (latest / _REPLACES_FILE).move_to(latest / "_replaced")
-
-    def absent(
-        self, rows: DataFrame, key: Sequence[str] | None = None, within: DataFrame | None = None
-    ) -> DataFrame:
-        """Those of `rows` whose `key`, by default the primary key, is not stored.
-
-        `within` holds the date of each row, so that only the folders of those months are read.
-        """
-        if not self.last_load:
-            return rows
-        key = list(key or self.spec.primary_key)
-        if within is None:
-            return rows.join(self.scan(), key, "left_anti")
-        sizes = _rows_per_month(within)
-        # An anti join would shuffle all of those months, however few the new rows.
-        stored = probably_among(self.scan(list(sizes)), rows.select(key), sum(sizes.values()))
-        return rows.join(stored, key, "left_anti")
-
-    def append_absent(self, rows: DataFrame, within: DataFrame | None = None) -> None:
-        """Adds the rows whose primary key is new. `rows` must not repeat a key."""
-        self.append(self.absent(rows, within=within))
-
-    def insert_ignore(
-        self, rows: DataFrame, order: Sequence[str] = (), within: DataFrame | None = None
-    ) -> None:
-        """Adds one row per new primary key. Stored rows win, then the lowest in `order`."""
-        self.append_absent(first_per_key(rows, self.spec.primary_key, order), within)
-
-
-class RevisedTable:
-    """A `by_month` table whose rows are replaced one by one, at a cost that follows the changes.
-
-    A revision appends the new rows, and a copy of each old row that takes it back. Reads see only
-    the rows that stand. A month is rewritten without the others once they are a large part of it.
-    """
-
-    # A month is compacted when this share of its stored rows takes others back.
-    MAX_RETRACTED_SHARE = 0.2
-
-    def __init__(self, store_folder: SharedPath, spec: TableSpec, moment: str):
-        """Opens the table, creating it if need be. Rows are filed under the month of `moment`."""
-        self.spec, self.moment = spec, moment
-        self.log = Table(store_folder, replace(spec, fields=(*spec.fields, Field(SIGN, "int"))))
-        self.log.create()
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows that stand. `narrow` may filter them first, by their columns and `month`."""
-        return _standing(narrow(self.log.scan()).select(self.log.spec.columns))
-
-    def revise(self, old: DataFrame, new: DataFrame, change_id: str) -> None:
-        """Replaces the stored rows `old` by `new`. Repeating the last `change_id` does nothing."""
-        signed = union_all([new.withColumn(SIGN, F.lit(1)), old.withColumn(SIGN, F.lit(-1))])
-        balances = signed.groupBy(self.spec.columns).agg(F.sum(SIGN).alias(SIGN))
-        changes = balances.where(F.col(SIGN) != 0).withColumn("month", month_of(self.moment))
-        self.log.append_once(changes, change_id)
-
-    def compact(self) -> None:
-        """Rewrites the wasteful months of the last revision, which must not be repeated after."""
-        revised = self.log.scan(self.log.months_added_after(self.log.last_load - 1))
-        is_wasteful = F.avg((F.col(SIGN) < 0).cast("int")) > self.MAX_RETRACTED_SHARE
-        verdicts = revised.groupBy("month").agg(is_wasteful.alias("is_wasteful"))
-        if wasteful := months_in(verdicts.where("is_wasteful").select("month")):
-            standing = _standing(self.log.scan(wasteful).drop("load"))
-            self.log.rewrite_months(standing.withColumn(SIGN, F.lit(1)))
-
-
-class MonthlyTable(_ParquetTable):
-    """A `by_month` table that changes by having whole months replaced."""
-
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        return _scan(self.folder, f"{self.spec.ddl}, month date", months)
-
-    def replace_months(
-        self, rows: DataFrame, months: Iterable[str] = (), change_id: str | None = None
-    ) -> None:
-        """Replaces each month that `rows` hold, and empties any others among `months`.
-
-        A change is written in full before any month is touched. Repeating a `change_id` only
-        finishes what was written the first time, so a retried change takes effect exactly once.
-        """
-        change_id = change_id or unique_name()
-        change = self.folder / "_changes" / change_id
-        if not change.exists():
-            draft = self._stage(rows)
-            for month in months:
-                (draft / f"month={month}").make_folder()
-            draft.move_to(change)
-        for name in change.child_names("month="):
-            (change / name).supersede(self.folder / name, change_id)
-
-
 class Store:
     """A folder of tables, with side stores for rejected rows and for audit trails."""
 
@@ -395,7 +101,7 @@ class Store:
         return table
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        return _scan(self.folder / spec.name, spec.ddl).selectExpr(spec.columns)
+        return scan_folder(self.folder / spec.name, spec.ddl).selectExpr(spec.columns)
 
     def __contains__(self, spec: TableSpec) -> bool:
         return (self.folder / spec.name / COLUMNS_FILE).exists()
@@ -408,8 +114,8 @@ class Store:
         """Reads a table with the column types that it was created with."""
         folder = self.folder / name
         ddl = (folder / COLUMNS_FILE).read_text()
-        rows = _scan(folder, ddl).select(StructType.fromDDL(ddl).names)
-        return _standing(rows) if SIGN in rows.columns else rows
+        rows = scan_folder(folder, ddl).select(StructType.fromDDL(ddl).names)
+        return standing_rows(rows) if SIGN in rows.columns else rows
 
     def ids(self, name: str) -> DataFrame:
         """The first column of a table: the one that foreign keys point to."""

@@ -15,7 +15,8 @@ from starmart.runtime.scratch import materialized
 from starmart.schema.raw import TICKET, TRIP, TRIP_SUGGESTION
 from starmart.schema.table import ID, TIMESTAMP, Field, TableSpec
 from starmart.sources.raw import Source
-from starmart.sources.store import Store, months_in
+from starmart.sources.store import Store
+from starmart.sources.tables import months_in
 from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
 from starmart.streaming.tickets import TICKET_LEDGER, unseen
 

@@ -13,7 +13,8 @@ from starmart.schema.table import DATE, ID, TEXT, Field, TableSpec
 from starmart.sources.cards import extract_cards
 from starmart.sources.feed import FEED_COLUMNS
 from starmart.sources.raw import Source
-from starmart.sources.store import RevisedTable, Store, months_in
+from starmart.sources.store import Store
+from starmart.sources.tables import RevisedTable, months_in
 from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
 
 PAGE_LEDGER = TableSpec("page", primary_key=("page_id",), fields=(Field("page_id", ID),))

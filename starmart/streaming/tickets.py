@@ -17,7 +17,8 @@ from starmart.runtime.scratch import materialize, materialized, release
 from starmart.schema.raw import TICKET
 from starmart.schema.table import ID, TEXT, TIMESTAMP, Field, TableSpec
 from starmart.sources.raw import Source
-from starmart.sources.store import RevisedTable, Store, Table, months_in
+from starmart.sources.store import Store
+from starmart.sources.tables import RevisedTable, Table, months_in
 from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
 
 TICKET_LEDGER = replace(TICKET, by_month=True)

@@ -20,7 +20,8 @@ from starmart.plans.warehouse.events import REJECTED_FEED_ROW
 from starmart.plans.warehouse.expenses import REJECTED_EXPENSE, load_fact_expense
 from starmart.plans.warehouse.revenue import REJECTED_TICKET
 from starmart.schema.star import DIM_CALENDAR, DIM_EVENT, FACT_EXPENSE, FACT_REVENUE
-from starmart.sources.store import Store, literal_rows
+from starmart.sources.store import Store
+from starmart.sources.tables import literal_rows
 from tests.support import (
     assert_matches_sql,
     ids,
