@@ -4,9 +4,9 @@ They filter, deduplicate, search, mix and pack documents. Nothing else in the li
 this package; `queries` applies each operator to a folder of tables.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The code of a task travels with it, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import starmart
+
+# The code of a task travels with it, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(starmart)

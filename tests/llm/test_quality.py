@@ -1,13 +1,16 @@
 """The spoiled texts are deliberately corrupted for the tests."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from starmart.llm.networks import TwoLayerNetwork, fit_temperature, sigmoid
-from starmart.llm.quality import N_DIMENSIONS, WordVectors, fit_quality, score_quality
+from starmart.llm.quality import N_DIMENSIONS, N_SLOTS, WordVectors, fit_quality, score_quality
 from starmart.llm.queries import quality_scores
 from tests.llm.support import DOCUMENTS, documents, held_out_accuracy, prose, with_extras
 from tests.support import rows
@@ -37,6 +40,15 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert (WordVectors.fit(docs.coalesce(1)).table == vectors.table).all()
 
 
+def test_word_vectors_work_in_a_process_that_lacks_the_library():
+    pool = WordVectors(np.ones((N_SLOTS, N_DIMENSIONS), np.float32)).pool
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['starmart'] = None;"
+        "pickle.load(sys.stdin.buffer)(pyarrow.array(['two words']))"
+    )
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(pool), check=True)
+
+
 def test_spoiled_texts_are_recognised_among_odd_rows(spark):
     def spoiled(seed):
         text = prose(seed, 60, 500)
