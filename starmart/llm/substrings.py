@@ -103,8 +103,9 @@ def _seeds(texts: DataFrame, min_words: int, anchor_words: int, crowd_size: int)
     release(shared)
 
     words = one_per_key(texts, *_TEXT_KEY).select(*_TEXT_KEY, words_of().alias("words"))
+    # Inside a hash join, Spark would split a text anew for each of its anchors.
     seeds = materialize(
-        words.join(occurrences, _TEXT_KEY)
+        words.join(occurrences.hint("merge"), _TEXT_KEY)
         .withColumn("context", F.array_join(F.slice("words", F.col("start") + 1, "n_words"), " "))
         .withColumn("context_hash", F.xxhash64("context"))
         .drop("words"),
