@@ -271,7 +271,7 @@ def _telling_terms(counts: DataFrame) -> tuple[dict[str, float], dict[str, float
         F.try_divide(F.sum(n_toxic), F.sum(total)), F.count_if(total >= _MIN_SUPPORT)
     ).first()
     if not n_tried or base_rate in (0, 1):
-        return [], []
+        return {}, {}
     surprise = sum(
         n * F.log(F.greatest(n, F.lit(1)) / (total * rate))
         for n, rate in ((n_toxic, base_rate), (n_clean, 1 - base_rate))
