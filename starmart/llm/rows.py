@@ -34,7 +34,7 @@ def content_hash(rows: DataFrame) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """Tells rows apart even if `doc_id` is null or repeated. Only identical rows share a key."""
-    return F.struct(F.col("doc_id"), content_hash(docs).alias("content")).alias("row_key")
+    return F.concat_ws(":", "doc_id", content_hash(docs)).alias("row_key")
 
 
 def box(rows: DataFrame, *working: ColumnOrName) -> DataFrame:

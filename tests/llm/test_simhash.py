@@ -6,6 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from starmart.llm.queries import simhash_groups
+from starmart.llm.rows import pick_rows, row_key
 from starmart.llm.simhash import (
     covering_masks,
     drop_near_duplicates,
@@ -13,6 +14,7 @@ from starmart.llm.simhash import (
     link_fingerprints,
     simhash,
 )
+from starmart.runtime.scratch import materialize
 from tests.llm.support import DOCUMENTS, documents, prose, with_extras
 from tests.support import read_table, rows
 
@@ -106,5 +108,12 @@ def test_one_whole_row_of_each_group_stays(odd_docs):
     assert rows(kept, "doc_id", "group") == [(n, "extra") for n in (None, 1, 3, 4)]
 
 
+def test_picking_rows_shuffles_the_texts_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, ["text"])
+    pick_rows(docs, materialize(docs.select(row_key(docs)))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
