@@ -255,7 +255,7 @@ class Table(_ParquetTable):
         self, rows: DataFrame, order: Sequence[str] = (), within: DataFrame | None = None
     ) -> None:
         """Adds one row per new primary key. Stored rows win, then the lowest in `order`."""
-        self.append_absent(first_per_key(rows, self.spec.primary_key, order), within)
+        self.append(first_per_key(self.absent(rows, within=within), self.spec.primary_key, order))
 
 
 class RevisedTable:

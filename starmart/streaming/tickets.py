@@ -54,8 +54,9 @@ def unseen(ledger: Table, rows: DataFrame, moment: str) -> DataFrame:
 
     A copy has the same `moment` as its original, so only the months of `rows` are searched.
     """
-    firsts = first_per_key(rows, ledger.spec.primary_key, [moment])
-    return ledger.absent(firsts, within=rows.select(moment)).withColumn("month", month_of(moment))
+    new = ledger.absent(rows, within=rows.select(moment))
+    firsts = first_per_key(new, ledger.spec.primary_key, [moment])
+    return firsts.withColumn("month", month_of(moment))
 
 
 def stream_ticket_ingest(
