@@ -9,6 +9,9 @@ the hits of a document by how closely they match and by these context scores.
 from __future__ import annotations
 
 import math
+import re
+import string
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -42,6 +45,18 @@ _QUOTES = "\"'“”„‘’«»"
 _OUTER_PUNCTUATION = _QUOTES + "!#$%&()*,-./:;<>?[]_{|}~¡¿…"
 _LOOK_ALIKES = dict(zip("01!34@5$7", "oiieaasst"))
 
+# Disguises that take more edits than the automata allow: invisible characters, full-width or
+# mathematical letters, a sign between all letters, and a letter drawn out.
+_SPELLED_OUT = re.compile(r"(?:\w[._*-]){3,}\w")
+_DRAWN_OUT = re.compile(r"([a-z])\1{2,}")
+_DISGUISED = "|".join(
+    [
+        r"[\p{Cf}\x{FF01}-\x{FF5E}\x{1D400}-\x{1D7FF}]",
+        r"^(?:.[._*-]){3}",
+        *(3 * letter for letter in string.ascii_lowercase),
+    ]
+)
+
 # A stem stands for a family of words that are each too rare to be learned.
 STEM_LETTERS = 4
 
@@ -197,6 +212,10 @@ class _Tokens:
 def _plain(words: pa.Array) -> pa.Array:
     """Each word as the terms in it, separated by spaces."""
     words = pc.utf8_trim(pc.utf8_lower(words), _OUTER_PUNCTUATION)
+    is_disguised = pc.match_substring_regex(words, _DISGUISED)
+    unmasked = pa.array(map(_unmask, words.filter(is_disguised).to_pylist()), words.type)
+    words = pc.replace_with_mask(words, is_disguised, unmasked)
+
     is_mixed = pc.invert(pc.utf8_is_alpha(words))
     mixed = folded = words.filter(is_mixed)
     for sign, letter in _LOOK_ALIKES.items():
@@ -206,6 +225,13 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.replace_with_mask(words, is_mixed, spaced)
 
 
+def _unmask(word: str) -> str:
+    """The word without its disguises. A drawn-out letter stays double, one edit from single."""
+    visible = "".join(sign for sign in word if unicodedata.category(sign) != "Cf")
+    word = unicodedata.normalize("NFKC", visible).lower().strip(_OUTER_PUNCTUATION)
+    return _DRAWN_OUT.sub(r"\1\1", word[::2] if _SPELLED_OUT.fullmatch(word) else word)
+
+
 def _context_scores(words: Words, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the word at each position, from 0 to 1: is it only mentioned? Is it aimed at someone?"""
     window = positions[:, None] + np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)

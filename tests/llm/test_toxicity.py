@@ -76,6 +76,14 @@ def test_the_lexicon_is_learned_and_copies_do_not_taint_it(model):
     [
         ("What a NITWIT!!", True),
         ("n1tw!t", True),
+        ("what a n.i.t.w.i.t.", True),
+        ("what a D-U-N-C-3", True),
+        ("you nitwiiiiiit, you blooooockhead", True),
+        ("what a d\u200bu\u200bn\u00adc\u200be", True),
+        ("what a ＤＵＮＣＥ！", True),
+        ("what a 𝐝𝐮𝐧𝐜𝐞", True),
+        ("Sooooo good, r.s.v.p. a.s.a.p. \u200b", False),
+        ('The note read "what a d.u.n.c.e" in red ink', False),
         ("you blokchead, you nitwitt", True),
         ("such a d*nce,tolpel and blockhed", True),
         ('"Fine" he wrote. You dunce, it was not "fine"', True),
