@@ -57,6 +57,20 @@ _MOZILLA = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
     of the MPL was not distributed with this file, You can obtain one at"""
 
+_ZLIB = """
+    Permission is granted to anyone to use this software for any purpose, including commercial
+    applications, and to alter it and redistribute it freely, subject to the following restrictions:
+    The origin of this software must not be misrepresented; you must not claim that you wrote the
+    original software."""
+
+_BOOST = """
+    Permission is hereby granted, free of charge, to any person or organization obtaining a copy of
+    the software and accompanying documentation covered by this license (the "Software") to use,
+    reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative
+    works of the Software"""
+
+_CC0 = "has waived all copyright and related or neighboring rights to"
+
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 # SPDX identifier without its suffix, the words before "Public License", and the version.
@@ -77,6 +91,7 @@ _COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _GRANTS = (
     Template("MIT", "sublicense", _MIT),
@@ -85,6 +100,9 @@ _GRANTS = (
     Template("BSD-3-Clause", "endorse retain reproduce", _BSD + _BSD_THIRD_CLAUSE),
     Template("Apache-2.0", "Apache 2.0", _APACHE),
     Template("MPL-2.0", "Mozilla 2.0", _MOZILLA),
+    Template("Zlib", "misrepresented", _ZLIB),
+    Template("BSL-1.0", "transmit organization", _BOOST),
+    Template("CC0-1.0", "waived neighboring", _CC0),
     Template("Unlicense", "unencumbered", _UNLICENSE),
     *(
         Template(name, f"GNU {kind} {version}", _GNU.format(kind=kind, version=version))
@@ -100,14 +118,21 @@ _NAMES = (
     Template("BSD-3-Clause", "BSD 3", "the BSD 3-Clause License"),
     Template("Apache-2.0", "Apache 2.0", "the Apache License, Version 2.0"),
     Template("MPL-2.0", "Mozilla 2.0", "the Mozilla Public License, Version 2.0"),
+    Template("EPL-1.0", "Eclipse 1.0", "the Eclipse Public License 1.0"),
+    Template("EPL-2.0", "Eclipse 2.0", "the Eclipse Public License 2.0"),
+    Template("BSL-1.0", "Boost 1.0", "the Boost Software License, Version 1.0"),
+    Template("Zlib", "zlib License", "the zlib License"),
+    Template("GFDL-1.3", "GNU Documentation 1.3", "the GNU Free Documentation License 1.3"),
+    Template("CC0-1.0", "CC0 1.0", "CC0 1.0"),
     *(
         Template(name, f"GNU {kind} {version}", f"the GNU {kind} Public License, version {version}")
         for name, kind, version in _GNU_LICENSES
     ),
     *(
-        Template(f"CC-{short}-4.0", wording, wording)
+        Template(f"CC-{short}-{version}", wording, wording)
         for short, long in _COMMONS.items()
-        for wording in (f"CC {short} 4.0", f"Creative Commons {long} 4.0")
+        for version in _COMMONS_VERSIONS
+        for wording in (f"CC {short} {version}", f"Creative Commons {long} {version}")
     ),
 )
 

@@ -24,7 +24,13 @@ from starmart.llm.rows import text_or_empty
 
 # A run of letters, or a number such as 2.1.
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
+_SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "neighbouring": "neighboring",
+    "noderivs": "noderivatives",
+    "v": "version",
+}
 
 # With names, list numbers and addresses put in, a text may be this much longer than its template.
 _STRETCH = 1.5

@@ -73,6 +73,19 @@ def test_edited_wordings_match_but_scrambled_or_partial_ones_do_not(spark):
     assert 0.95 < found[0][0].coverage < 1
 
 
+def test_notices_of_web_pages_and_manuals_are_named_with_their_version(spark):
+    notices = {
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0": "CC-BY-SA-3.0",
+        "Photo licensed under Creative Commons Attribution-NoDerivs 2.0 Generic": "CC-BY-ND-2.0",
+        "Released under CC BY-NC 2.5.": "CC-BY-NC-2.5",
+        "Kim has waived all copyright and related or neighbouring rights to this": "CC0-1.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+        "under the terms of the GNU Free Documentation License, Version 1.3": "GFDL-1.3",
+    }
+    assert names(scan(spark, notices)) == [[name] for name in notices.values()]
+
+
 def test_every_notice_of_a_long_text_is_found(spark):
     notice = "Released under the MIT License. "
     text = f"All rights reserved. {prose(1, 200_000)} {notice * 3}"
