@@ -4,19 +4,29 @@ As in BOND (de Vries, Mamoulis, Nes and Kersten, SIGMOD 2002), a block of vector
 dimension after the other, and scores are accumulated over a few dimensions at a time. By the
 Cauchy-Schwarz inequality, the rest of a score is at most the product of the mass that the query and
 the candidate have left. Candidates that cannot reach the k-th best any more are dropped, and the
-next dimensions are read for the compacted survivors only.
+next dimensions are read for the compacted survivors only. A task carries each query's k-th best
+score from block to block, so the bound tightens as it goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from starmart.llm.vectors import Block, Blocks, Hits, best_hits, common_dimensions, usable_vectors
-from starmart.runtime.scratch import materialize
+from starmart.llm.vectors import (
+    WAVE_BYTES,
+    Block,
+    Blocks,
+    Hits,
+    Tile,
+    best_hits,
+    common_dimensions,
+    usable_vectors,
+)
+from starmart.runtime.scratch import materialized, release
 
 _LARGEST_COMPONENT = 2.0**62
 _LARGEST_SCORE = 2**63 - 1
@@ -33,6 +43,7 @@ def exact_top_k(
     dimensions_per_step: int = 8,
     block_size: int = 8192,
     query_block_size: int = 1024,
+    wave_bytes: int = WAVE_BYTES,
 ) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id` and `score`, for each query's `k` highest scores.
 
@@ -41,13 +52,19 @@ def exact_top_k(
     `k`. On both sides, `usable_vectors` settles nulls, non-finite components and repeated ids; zero
     vectors take part, a short vector counts as padded with zeros, and other columns are ignored.
     Components and scores too large for a long stop at its limits. An empty side gives no rows.
+    The parameters after `scale` affect only the cost.
     """
-    lay_out = partial(_by_dimension, scale=scale)
-    stored, asked = (
-        Blocks.of(materialize(usable_vectors(rows)), size, lay_out, "columns array<long>")
-        for rows, size in ((embeddings, block_size), (queries, query_block_size))
-    )
-    return stored.search(asked, partial(_search_block, k=k, step=dimensions_per_step), "long", k)
+    stored = _in_columns(embeddings, block_size, scale)
+    asked = _in_columns(queries, query_block_size, scale)
+    search = partial(_search_tiles, k=k, step=dimensions_per_step)
+    found = stored.search(asked, search, "long", k, wave_bytes)
+    release(stored.rows, asked.rows)
+    return found
+
+
+def _in_columns(embeddings: DataFrame, size: int, scale: float) -> Blocks:
+    with materialized(usable_vectors(embeddings)) as vectors:
+        return Blocks.of(vectors, size, partial(_by_dimension, scale=scale), "columns array<long>")
 
 
 def _by_dimension(vectors: np.ndarray, scale: float) -> Block:
@@ -61,7 +78,16 @@ def _remaining_mass(columns: np.ndarray, step: int) -> np.ndarray:
     return np.sqrt(np.vstack([np.cumsum(squares[::-1], axis=0)[::-1], np.zeros(columns.shape[1])]))
 
 
-def _search_block(stored: Block, asked: Block, k: int, step: int) -> Iterator[Hits]:
+def _search_tiles(tiles: Iterable[Tile], k: int, step: int) -> Iterator[list[Hits]]:
+    best_so_far: dict[int, list[int]] = {}
+    for stored, asked in tiles:
+        yield list(_search_block(stored, asked, best_so_far, k, step))
+
+
+def _search_block(
+    stored: Block, asked: Block, best_so_far: dict[int, list[int]], k: int, step: int
+) -> Iterator[Hits]:
+    """The hits that can still matter, given each query's `best_so_far`, which it updates."""
     sides = (side["columns"].reshape(-1, len(side["ids"])).T for side in (stored, asked))
     columns, queries = (vectors.T for vectors in common_dimensions(*sides))
     mass, query_mass = _remaining_mass(columns, step), _remaining_mass(queries, step)
@@ -70,9 +96,13 @@ def _search_block(stored: Block, asked: Block, k: int, step: int) -> Iterator[Hi
 
     for query_id, query, own_mass in zip(asked["ids"], queries.T, query_mass.T):
         others = np.flatnonzero(stored["ids"] != query_id)
-        alive, scores = branch_and_bound(columns, mass, others, query, own_mass, k, step)
+        known = best_so_far.get(query_id, [])
+        floor = known[0] if len(known) == k and known[0] > -_LARGEST_SCORE else -np.inf
+        alive, scores = branch_and_bound(columns, mass, others, query, own_mass, k, step, floor)
         _, ids, scores = best_hits(query_id, stored["ids"][alive], scores, k)
-        yield query_id, ids, np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+        scores = np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+        best_so_far[query_id] = sorted(known + scores.tolist())[-k:]
+        yield query_id, ids, scores
 
 
 def branch_and_bound(
@@ -83,19 +113,20 @@ def branch_and_bound(
     query_mass: np.ndarray,
     k: int,
     step: int,
+    floor: float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The candidates of `alive` that may be among the best `k`, ties included, and their scores."""
+    """Those of `alive` that reach `floor` and may be among the best `k` or tie, and their scores."""
     scores = np.zeros(len(alive), columns.dtype)
-    to_beat, margin = -np.inf, _ROUNDING * mass[0].max() * query_mass[0]
+    margin = _ROUNDING * mass[0].max() * query_mass[0]
+    to_beat = float(floor) - margin
     for n_done, start in enumerate(range(0, len(columns), step), start=1):
         now, later = slice(start, start + step), slice(start + step, None)
         scores += (query[now, None] * columns[now].take(alive, axis=1)).sum(axis=0)
-        if len(alive) <= k:
-            continue
-        # Finishing the k leaders gives k true scores, the lowest of which the others must reach.
-        leaders = np.argpartition(scores, -k)[-k:]
-        finished = scores[leaders] + query[later] @ columns[later].take(alive[leaders], axis=1)
-        to_beat = max(to_beat, float(finished.min()) - margin)
+        if len(alive) > k:
+            # Finishing the k leaders gives k true scores, the lowest of which the rest must reach.
+            leaders = np.argpartition(scores, -k)[-k:]
+            finished = scores[leaders] + query[later] @ columns[later].take(alive[leaders], axis=1)
+            to_beat = max(to_beat, float(finished.min()) - margin)
         survives = scores.astype(float) + mass[n_done][alive] * query_mass[n_done] >= to_beat
         alive, scores = alive[survives], scores[survives]
     return alive, scores

@@ -12,8 +12,8 @@ no shard larger than another.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -24,15 +24,17 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import ranges
 from starmart.llm.training import bounded_sample
 from starmart.llm.vectors import (
+    WAVE_BYTES,
     Block,
     Blocks,
     Hits,
+    Tile,
     as_matrix,
     best_hits,
     common_dimensions,
     usable_vectors,
 )
-from starmart.runtime.scratch import materialize, materialized
+from starmart.runtime.scratch import materialized, release
 
 # A pivot that is this close to an earlier one would tell nothing new.
 _MAX_PIVOT_COSINE = 0.95
@@ -44,6 +46,7 @@ _MIN_RERANKED = 10
 _MAX_LATE_SHARE = 0.15
 
 _SHARD = "vectors array<double>, file_ends array<long>, members array<int>, positions array<short>"
+_QUERIES = "vectors array<double>, nearest array<int>"
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,15 @@ class PermutationIndex:
             sample = bounded_sample(vectors, "vec_id", n_pivots, seed).toArrow()
             pivots = _choose_pivots(as_matrix(sample["vector"]), n_pivots, seed)
             post = partial(_post, pivots=pivots, prefix=prefix)
-            shards = Blocks.of(vectors, shard_size, post, _SHARD)
-            return cls(pivots, prefix, replace(shards, rows=materialize(shards.rows)))
+            return cls(pivots, prefix, Blocks.of(vectors, shard_size, post, _SHARD))
 
     def search(
-        self, queries: DataFrame, k: int, rerank_share: float = 0.06, block_size: int = 1024
+        self,
+        queries: DataFrame,
+        k: int,
+        rerank_share: float = 0.06,
+        block_size: int = 1024,
+        wave_bytes: int = WAVE_BYTES,
     ) -> DataFrame:
         """`query_id`, `rank` (from 1), `vec_id` and `score`, for the `k` nearest vectors found.
 
@@ -89,10 +96,12 @@ class PermutationIndex:
         turning up late, as they do in a crowd. A share of 1 makes the search exhaustive.
         """
         describe = partial(_describe, pivots=self.pivots, prefix=self.prefix)
-        columns = "vectors array<double>, nearest array<int>"
-        blocks = Blocks.of(_non_zero(queries), block_size, describe, columns)
-        search = partial(_search_shard, k=k, rerank_share=rerank_share)
-        return self.shards.search(blocks, search, "double", k)
+        with materialized(_non_zero(queries)) as vectors:
+            blocks = Blocks.of(vectors, block_size, describe, _QUERIES)
+        search = partial(_search_tiles, k=k, rerank_share=rerank_share)
+        found = self.shards.search(blocks, search, "double", k, wave_bytes)
+        release(blocks.rows)
+        return found
 
     def recall(self, queries: DataFrame, k: int, rerank_share: float = 0.06) -> float:
         """The share of the true `k` nearest, by brute force, that `search` finds; 1 if none."""
@@ -164,6 +173,10 @@ def footrule_distances(shard: Block, nearest: np.ndarray) -> np.ndarray:
     return prefix * (prefix + 1) - 2 * closer
 
 
+def _search_tiles(tiles: Iterable[Tile], k: int, rerank_share: float) -> Iterator[list[Hits]]:
+    return (list(_search_shard(shard, queries, k, rerank_share)) for shard, queries in tiles)
+
+
 def _search_shard(shard: Block, queries: Block, k: int, rerank_share: float) -> Iterator[Hits]:
     ids, n_queries = shard["ids"], len(queries["ids"])
     vectors, asked = common_dimensions(

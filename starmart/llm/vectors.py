@@ -12,15 +12,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import top_per_key
+from starmart.operators.keys import top_per_key, union_all
+from starmart.runtime.scratch import materialize
 from starmart.runtime.session import n_parallel_tasks
 
 # The arrays of one block, each flattened, by name.
 Block = dict[str, np.ndarray]
 
+# One unit of work, of bounded size: a block of stored vectors and a block of queries.
+Tile = tuple[Block, Block]
+
 # For one query and one block: the query's id, and the ids and scores of the best vectors.
 Hits = tuple[int, np.ndarray, np.ndarray]
 
+# The most that a search broadcasts at once, unless told otherwise.
+WAVE_BYTES = 32 << 20
+
+# Parquet is written and read a row group at a time, and a row here takes megabytes.
+_ROW_BY_ROW = {"parquet.block.row.count.limit": "1"}
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `vector`, as doubles, once per id.
@@ -62,10 +72,14 @@ def best_hits(query_id: int, ids: np.ndarray, scores: np.ndarray, k: int) -> Hit
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table with one row per block of vectors: its number `block`, `ids` and other arrays."""
+    """A stored table with one row per block of vectors: its number `block`, `ids` and other arrays.
+
+    Blocks are numbered below `count`, and the arrays of none take more than `max_bytes`.
+    """
 
     rows: DataFrame
     count: int
+    max_bytes: int
 
     @classmethod
     def of(
@@ -78,51 +92,74 @@ class Blocks:
             members = members.sort_by("vec_id")
             arrays = {"ids": members["vec_id"].to_numpy(), **lay_out(as_matrix(members["vector"]))}
             cells = {name: pa.array([values.ravel()]) for name, values in arrays.items()}
-            return pa.table({"block": members["block"][:1], **cells})
+            n_bytes = sum(values.nbytes for values in arrays.values())
+            return pa.table({"block": members["block"][:1], "n_bytes": [n_bytes], **cells})
 
         dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
-        schema = f"block int, ids array<long>, {columns}"
-        return cls(dealt.groupBy("block").applyInArrow(gather, schema), count)
+        # A block costs far more than its bytes suggest, so Spark must not merge the tasks.
+        dealt = dealt.repartitionById(min(count, n_parallel_tasks(vectors.sparkSession)), "block")
+        schema = f"block int, n_bytes long, ids array<long>, {columns}"
+        rows = materialize(dealt.groupBy("block").applyInArrow(gather, schema), **_ROW_BY_ROW)
+        return cls(rows, count, rows.agg(F.max("n_bytes")).first()[0] or 1)
 
     def search(
         self,
         queries: Blocks,
-        search_block: Callable[[Block, Block], Iterator[Hits]],
+        search_tiles: Callable[[Iterator[Tile]], Iterator[list[Hits]]],
         score_type: str,
         k: int,
+        wave_bytes: int,
     ) -> DataFrame:
         """`query_id`, `rank`, `vec_id`, `score`: the best `k` that any block yields for a query.
 
-        Each pair of a block and a block of queries is one unit of work, of bounded size.
+        `search_tiles` gets the tiles of one task, and yields the hits of each.
         """
 
-        def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for tile in zip(batch["stored"], batch["asked"]):
-                    query_ids, ids, scores = zip(*search_block(*map(_as_block, tile)))
-                    yield pa.record_batch(
-                        {
-                            "query_id": np.repeat(query_ids, [len(found) for found in ids]),
-                            "vec_id": np.concatenate(ids),
-                            "score": np.concatenate(scores),
-                        }
-                    )
-
-        stored = self._repeated(queries.count).toDF("row", "column", "stored")
-        asked = queries._repeated(self.count).toDF("column", "row", "asked")
-        # A tile costs far more than its bytes suggest, so Spark must not merge the tasks.
-        spark = self.rows.sparkSession
-        n_tasks = min(self.count * queries.count, n_parallel_tasks(spark))
-        stored, asked = (side.repartition(n_tasks, "row", "column") for side in (stored, asked))
-        tiles = stored.join(asked.hint("merge"), ["row", "column"]).select("stored", "asked")
-        hits = tiles.mapInArrow(search_tiles, f"query_id long, vec_id long, score {score_type}")
-        best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
-
-    def _repeated(self, n_copies: int) -> DataFrame:
-        arrays = F.struct(*self.rows.drop("block").columns)
-        copy = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
-        return self.rows.select("block", copy, arrays)
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = (pair for batch in batches for pair in zip(batch["stored"], batch["asked"]))
+            for hits in search_tiles(tuple(map(_as_block, pair)) for pair in pairs):
+                query_ids, ids, scores = zip(*hits)
+                yield pa.record_batch(
+                    {
+                        "query_id": np.repeat(query_ids, [len(found) for found in ids]),
+                        "vec_id": np.concatenate(ids),
+                        "score": np.concatenate(scores),
+                    }
+                )
+
+        def best_of(hits: DataFrame) -> DataFrame:
+            best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+            return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+        schema = f"query_id long, vec_id long, score {score_type}"
+        found = [
+            materialize(best_of(tiles.mapInArrow(search, schema)))
+            for tiles in self.waves(queries, wave_bytes)
+        ]
+        return best_of(union_all(found)) if len(found) > 1 else found[0]
+
+    def waves(self, queries: Blocks, wave_bytes: int) -> Iterator[DataFrame]:
+        """Tables of tiles, `stored` and `asked`, in which each block meets each block of queries.
+
+        The larger side is only scanned, once per wave. The smaller is broadcast to it, at most
+        `wave_bytes` at a time; if a single block exceeds that, its wave is joined by a shuffle.
+        """
+        sides = {"asked": queries, "stored": self}
+        (sent_name, sent), (scanned_name, scanned) = sorted(
+            sides.items(), key=lambda side: side[1].count * side[1].max_bytes
+        )
+        strategy = "broadcast" if sent.max_bytes <= wave_bytes else "merge"
+        per_wave = max(wave_bytes // sent.max_bytes, 1)
+        for first in range(0, sent.count, per_wave):
+            last = min(first + per_wave, sent.count) - 1
+            wave = sent.rows.where(F.col("block").between(first, last))
+            wave = wave.select("block", sent._arrays().alias(sent_name))
+            partner = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("block")
+            waiting = scanned.rows.select(partner, scanned._arrays().alias(scanned_name))
+            yield waiting.join(wave.hint(strategy), "block").select("stored", "asked")
+
+    def _arrays(self) -> Column:
+        return F.struct(*self.rows.drop("block", "n_bytes").columns)
 
 
 def _as_block(row: pa.StructScalar) -> Block:

@@ -2,11 +2,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.llm.exact_search import branch_and_bound, exact_top_k
 from starmart.llm.permutation_index import PermutationIndex, footrule_distances
 from starmart.llm.queries import approximate_neighbours, exact_neighbours
+from starmart.llm.vectors import Blocks, usable_vectors
 from tests.llm.support import assert_matches_sql, with_extras
 from tests.support import read_table, rows
 
@@ -62,6 +64,44 @@ def test_bounds_leave_only_the_best_candidates():
     assert (alive.tolist(), scores.tolist()) == ([1], [11])
 
 
+def test_a_floor_from_other_blocks_drops_what_is_below_it_and_keeps_ties():
+    columns, query = np.array([[5, 4, 3]]), np.array([2])
+    mass, query_mass = np.array([[5, 4, 3], [0, 0, 0]]), np.array([2, 0])
+    alive, _ = branch_and_bound(columns, mass, np.arange(3), query, query_mass, 3, 1, floor=8)
+    assert alive.tolist() == [0, 1]
+
+
+@pytest.mark.parametrize(
+    "n_stored, n_queries, wave_bytes",
+    [(400, 40, 1500), (40, 400, 1500), (400, 40, 1)],
+    ids=["queries sent", "vectors sent", "too large to broadcast"],
+)
+def test_waves_do_not_change_the_result(spark, n_stored, n_queries, wave_bytes):
+    vectors = np.random.default_rng(1).integers(-2, 3, (400, 4))
+    everything = table(spark, vectors.astype(float))
+    stored, queries = (everything.where(f"vec_id < {n}") for n in (n_stored, n_queries))
+    sizes = {"block_size": 20, "query_block_size": 20, "wave_bytes": wave_bytes}
+    expected = []
+    for query, scores in enumerate(vectors[:n_queries] @ vectors[:n_stored].T):
+        best = [row for row in np.argsort(-scores, kind="stable") if row != query][:5]
+        expected += [(query, rank, row, scores[row]) for rank, row in enumerate(best, start=1)]
+    assert rows(exact_top_k(stored, queries, 5, 1, dimensions_per_step=2, **sizes)) == expected
+
+
+def test_blocks_are_read_one_by_one_and_meet_without_a_shuffle(spark, capsys):
+    vectors = usable_vectors(table(spark, np.ones((400, 4))))
+    stored, asked = (
+        Blocks.of(some, 20, lambda matrix: {"values": matrix}, "values array<double>")
+        for some in (vectors, vectors.where("vec_id < 80"))
+    )
+    assert sum(pq.read_metadata(path).num_row_groups for path in stored.rows.inputFiles()) == 20
+    waves = list(stored.waves(asked, wave_bytes=2 * asked.max_bytes))
+    assert [tiles.count() for tiles in waves] == [40, 40]
+    waves[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 def test_exact_search_on_odd_rows(spark):
     given = [(0, [1.0, 1.0]), (1, [0.0, 0.0]), (2, []), (3, [2.0]), (3, [2.0]), (3, [5.0, 5.0])]
     given += [(4, [2.0**40, 1.0, 7.0]), (5, [1e300, 1e300])]
