@@ -115,7 +115,7 @@ def branch_and_bound(
     step: int,
     floor: float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Those of `alive` that reach `floor` and may be among the best `k` or tie, and their scores."""
+    """Those of `alive` that reach `floor` and may tie or beat the k-th best, with their scores."""
     scores = np.zeros(len(alive), columns.dtype)
     margin = _ROUNDING * mass[0].max() * query_mass[0]
     to_beat = float(floor) - margin
