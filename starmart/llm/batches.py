@@ -55,6 +55,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each position, a hash of the `width` words from there on."""
+    combined = np.zeros(len(hashes) - width + 1, np.uint64)
+    for offset in range(width):
+        combined *= np.uint64(0x9E3779B97F4A7C15)
+        combined += hashes[offset : offset + len(combined)]
+    return combined
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """The texts as UTF-8 `bytes`, whose `split` and `lower` know only ASCII."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

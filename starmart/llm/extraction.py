@@ -7,8 +7,9 @@ if nearly every page has them. So a paragraph that some articles happen to share
 every unique run of blocks.
 
 No task could hold a large host, so it is dealt into parts that each build a suffix array. A part
-only gathers evidence. Blocks, slots and pages are then counted over the whole host, which also
-finds a long block whose copies all fell into different parts.
+only gathers evidence. Blocks, slots and pages are then counted over the whole host. For text that
+the markup leaves open, the parts also merge the leading substrings of their suffixes by a shuffle,
+so a repeat is found there even if its copies all fell into different parts.
 
 Repetition cannot reveal reader comments, or anything on a host with one page. There the markup
 helps: what it labels as furniture, or puts outside of a labelled article, goes as well.
@@ -21,12 +22,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from starmart.llm.batches import Words, ranges
+from starmart.llm.batches import Words, ranges, run_hashes, scramble
 from starmart.llm.html_blocks import TextBlock, Zone, text_blocks
 from starmart.llm.rows import text_or_empty
 from starmart.llm.suffix_arrays import pages_sharing
@@ -46,6 +47,7 @@ _SITE_WIDE_ARTICLES = 8
 
 # One row per block. `wording` hashes its slot and text, and `content` the page's main text. Most of
 # the block is shared by `n_sharing` pages, which are the fraction `share` of those in its part.
+# `substrings` are empty unless the block has to be compared with other parts.
 _EVIDENCE = pa.schema(
     {
         "host": pa.int64(),
@@ -59,6 +61,7 @@ _EVIDENCE = pa.schema(
         "n_words": pa.int32(),
         "n_sharing": pa.int32(),
         "share": pa.float64(),
+        "substrings": pa.list_(pa.int64()),
     }
 )
 
@@ -123,13 +126,15 @@ def _boilerplate(evidence: DataFrame, min_tokens: int) -> DataFrame:
     """The `host`, `wording` and `is_vouched_for` of the blocks to remove, judged per whole host."""
     is_covered = (F.max("n_sharing") > 1) | (F.col("n_words") + 1 >= min_tokens)
     n_identical = F.when(is_covered, F.count_distinct("content"))
-    blocks = materialize(
-        evidence.groupBy("host", "slot", "wording", "is_vouched_for", "n_words").agg(
-            F.sum("n_words").alias("words"),
-            F.greatest(F.max("n_sharing"), n_identical).alias("n_sharing"),
-            F.avg("share").alias("share"),
-        )
+    blocks = evidence.groupBy("host", "slot", "wording", "is_vouched_for", "n_words").agg(
+        F.sum("n_words").alias("words"),
+        F.greatest(F.max("n_sharing"), n_identical).alias("n_sharing"),
+        F.avg("share").alias("share"),
     )
+    across = materialize(_repeated_across_parts(evidence, min_tokens))
+    blocks = blocks.join(across.withColumn("at_least", F.lit(2)), ["host", "wording"], "left")
+    blocks = advance(across, blocks.withColumn("n_sharing", F.greatest("n_sharing", "at_least")))
+
     repeated_words = F.sum(F.when(F.col("n_sharing") > 1, F.col("words"))).alias("repeated_words")
     slots = summarize(blocks, ["host", "slot"], F.sum("words").alias("slot_words"), repeated_words)
     fullest = summarize(slots, ["host"], F.max("slot_words").alias("most_words"))
@@ -149,6 +154,24 @@ def _boilerplate(evidence: DataFrame, min_tokens: int) -> DataFrame:
     return advance(blocks, unwanted.select("host", "wording", "is_vouched_for"))
 
 
+def _repeated_across_parts(evidence: DataFrame, min_tokens: int) -> DataFrame:
+    """The `host` and `wording` of the blocks that `substrings` of other pages mostly cover."""
+    seen = evidence.select("*", F.posexplode("substrings").alias("last", "substring"))
+    seen = seen.where("substring IS NOT NULL")
+    is_shared = (F.min("content") < F.max("content")).alias("is_shared")
+    shared = summarize(seen, ["host", "substring"], is_shared).where("is_shared")
+    hits = seen.where("n_sharing = 1").join(shared, ["host", "substring"])
+    blocks = hits.groupBy("host", "page", "block_no", "wording", "n_words")
+
+    def words_up_to(last: Column) -> Column:
+        first = F.greatest(last - min_tokens + 1, F.lit(0))
+        return F.sequence(first, F.least(last, F.col("n_words") - 1))
+
+    covered = F.array_distinct(F.flatten(F.transform(F.collect_list("last"), words_up_to)))
+    counted = blocks.agg(F.size(covered).alias("n_covered"))
+    return counted.where("2 * n_covered > n_words").select("host", "wording").distinct()
+
+
 def _gather_evidence(
     hosted: DataFrame, min_tokens: int, trust_markup: bool, part_pages: int, part_bytes: int
 ) -> DataFrame:
@@ -156,7 +179,8 @@ def _gather_evidence(
     hosts = hosted.groupBy("host").agg(F.ceil(load).alias("n_parts"))
     large_hosts = materialize(hosts.where("n_parts > 1"))
     part = F.pmod("page", F.coalesce("n_parts", F.lit(1))).alias("part")
-    parts = hosted.join(large_hosts, "host", "left").select("host", part, "page", "html")
+    is_split = F.col("n_parts").isNotNull().alias("is_split")
+    parts = hosted.join(large_hosts, "host", "left").select("host", part, is_split, "page", "html")
     evidence = parts.groupBy("host", "part").applyInArrow(
         _part_examiner(min_tokens, trust_markup), from_arrow_schema(_EVIDENCE)
     )
@@ -172,12 +196,15 @@ def _part_examiner(min_tokens: int, trust_markup: bool) -> Callable:
                 if key not in pages:
                     pages[key] = _read(html, trust_markup)
         if pages := {key: page for key, page in pages.items() if page}:
-            yield _examine(batch["host"][0].as_py(), pages, min_tokens)
+            host, is_split = (batch[name][0].as_py() for name in ("host", "is_split"))
+            yield _examine(host, is_split, pages, min_tokens)
 
     return examine
 
 
-def _examine(host: int, pages: dict[int, list[TextBlock]], min_tokens: int) -> pa.RecordBatch:
+def _examine(
+    host: int, is_split: bool, pages: dict[int, list[TextBlock]], min_tokens: int
+) -> pa.RecordBatch:
     """The evidence that the suffix array of one part gives about each of its blocks."""
     blocks = [block for page in pages.values() for block in page]
     n_blocks = np.array([len(page) for page in pages.values()])
@@ -185,24 +212,28 @@ def _examine(host: int, pages: dict[int, list[TextBlock]], min_tokens: int) -> p
     distinct, page_numbers = np.unique(contents, return_inverse=True)
 
     words = Words.of(pa.array([block.text for block in blocks], pa.string()))
-    _, slots = np.unique([block.slot for block in blocks], return_inverse=True)
+    slots = np.array([block.slot for block in blocks])
     per_word = _pages_sharing_words(words, slots, n_blocks, page_numbers, min_tokens)
     # The lower median of a block is the most pages that share more than half of it.
     by_block = np.sort(np.repeat(np.arange(len(blocks)) << 32, words.lengths) | per_word)
     n_sharing = by_block[words.starts + (words.lengths - 1) // 2] & 0xFFFFFFFF
 
+    is_main = np.concatenate([_marked_as_main(page) for page in pages.values()])
+    is_vouched_for = np.array([block.zone >= Zone.MAIN for block in blocks])
+    is_open = is_split & is_main & ~is_vouched_for
     columns = {
         "host": np.full(len(blocks), host),
         "page": np.repeat(list(pages), n_blocks),
         "content": np.repeat(contents, n_blocks),
         "block_no": ranges(np.zeros_like(n_blocks), n_blocks),
         "wording": [xxh3_64_intdigest(block.text.encode(), block.slot) >> 1 for block in blocks],
-        "slot": [block.slot for block in blocks],
-        "is_main": [is_main for page in pages.values() for is_main in _marked_as_main(page)],
-        "is_vouched_for": [block.zone >= Zone.MAIN for block in blocks],
+        "slot": slots,
+        "is_main": is_main,
+        "is_vouched_for": is_vouched_for,
         "n_words": words.lengths,
         "n_sharing": n_sharing,
         "share": n_sharing / len(distinct),
+        "substrings": _substrings(words, slots, n_blocks, is_open, min_tokens),
     }
     return pa.record_batch(columns, _EVIDENCE)
 
@@ -215,9 +246,32 @@ def _pages_sharing_words(
     In the stream a marker of its slot precedes each block, so that the short blocks of a menu add
     up to a long substring. A token of its own ends each page, so that no substring spans two.
     """
+    _, slots = np.unique(slots, return_inverse=True)
     page_ends = words.bounds[np.cumsum(n_blocks)]
     places = np.concatenate([page_ends, words.starts])
     markers = len(words.vocabulary) + np.concatenate([np.arange(len(pages)), len(pages) + slots])
     stream = np.insert(words.ids, places, markers)
     page_of_token = np.repeat(pages, np.diff(page_ends, prepend=0) + n_blocks + 1)
     return pages_sharing(stream, page_of_token, min_tokens)[stream < len(words.vocabulary)]
+
+
+def _substrings(
+    words: Words, slots: np.ndarray, n_blocks: np.ndarray, is_open: np.ndarray, min_tokens: int
+) -> pa.Array:
+    """For each open block, hashes of the substrings of `min_tokens` that touch one of its words.
+
+    The one at position `i` ends `i` tokens after the block's first word. It is null if it reaches
+    beyond the page. Unlike the ranks of a suffix array, the hashes mean the same in every part.
+    """
+    if not is_open.any():
+        return pa.repeat(pa.scalar([], pa.list_(pa.int64())), len(slots))
+    reach = min_tokens - 1
+    stream = np.insert(words.vocabulary_hashes()[words.ids], words.starts, scramble(slots))
+    ending_at = run_hashes(np.pad(stream, reach), min_tokens).view(np.int64)
+    page_of_token = np.arange(len(n_blocks)).repeat(n_blocks).repeat(words.lengths + 1)
+    page_of_token = np.pad(page_of_token, reach, constant_values=(-1, -2))
+
+    counts = (words.lengths + reach) * is_open
+    ends = ranges(words.starts + np.arange(len(slots)) + 1, counts)
+    hashes = pa.array(ending_at[ends], mask=page_of_token[ends] != page_of_token[ends + reach])
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), hashes)

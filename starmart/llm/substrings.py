@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Words, run_starts, scramble, text_slices, whole_groups
+from starmart.llm.batches import Words, run_hashes, run_starts, scramble, text_slices, whole_groups
 from starmart.llm.rows import SPACE, WORD, box, one_per_key, text_or_empty, unbox, words_of
 from starmart.operators.keys import summarize, union_all
 from starmart.runtime.scratch import advance, materialize, release
@@ -115,15 +115,6 @@ def _seeds(texts: DataFrame, min_words: int, anchor_words: int, crowd_size: int)
     return seeds
 
 
-def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each position, a hash of the `width` words from there on."""
-    combined = np.zeros(len(hashes) - width + 1, np.uint64)
-    for offset in range(width):
-        combined *= np.uint64(0x9E3779B97F4A7C15)
-        combined += hashes[offset : offset + len(combined)]
-    return combined
-
-
 def _winnow(
     batches: Iterable[pa.RecordBatch], min_words: int, anchor_words: int
 ) -> Iterator[pa.RecordBatch]:
@@ -133,7 +124,7 @@ def _winnow(
         windows = words.window_starts(min_words)
         if not len(windows):
             continue
-        runs = _run_hashes(words.vocabulary_hashes()[words.ids], anchor_words)
+        runs = run_hashes(words.vocabulary_hashes()[words.ids], anchor_words)
         lowest = sliding_window_view(runs, min_words - anchor_words + 1).argmin(axis=1)
         picks = windows + lowest[windows]
 
@@ -204,7 +195,7 @@ def _partners(words: Words, doc_ids: np.ndarray, min_words: int) -> tuple[np.nda
     occurs. So the pairs grow with the number of contexts, and not with its square.
     """
     windows = words.window_starts(min_words)
-    hashes = _run_hashes(scramble(words.ids), min_words)[windows]
+    hashes = run_hashes(scramble(words.ids), min_words)[windows]
     _, first_seen, kind = np.unique(hashes, return_index=True, return_inverse=True)
     later = words.text_at(windows)
     earlier = later[first_seen[kind]]

@@ -74,6 +74,21 @@ def test_repeats_reveal_a_template_that_the_markup_does_not_name(spark, part_pag
     assert rows(found, "page_id", "text") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("part_pages", [1, 7, 400])
+def test_teasers_of_other_pages_go_however_the_host_is_split(spark, part_pages):
+    def story(n):
+        return prose(n % 40, 80)
+
+    def teaser(n):
+        """Quotes the next story. On the first page the quote is only half of the block."""
+        return " ".join([*story(n + 1).split()[3:15], prose(n + 0.5, 11 if n else 12)])
+
+    given = [(n, "//hot.example", f"<p>{story(n)}<div>{teaser(n)}</div>") for n in range(40)]
+    found = extract_main_text(spark.createDataFrame(given * 2, PAGES), part_pages=part_pages)
+    expected = [(0, f"{story(0)}\n{teaser(0)}"), *((n, story(n)) for n in range(1, 40))]
+    assert rows(found, "page_id", "text") == sorted(expected * 2)
+
+
 def test_a_footer_that_differs_in_one_word_goes_without_any_markup(spark):
     def page(n):
         footer = f"{prose('imprint', 12)} visitor {n} {prose('address', 12)}"
