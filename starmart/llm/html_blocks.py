@@ -57,8 +57,12 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAMING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden)\b", re.IGNORECASE)
-_DESCRIBING_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_NAMING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|none)\b", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
+# Names like "has-sidebar" and "comments-open" describe a page, and do not mark a part of it.
+_DESCRIBING_CLASS = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|\bcomments[-_](?:open|closed|enabled|disabled)\b"
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -69,6 +73,8 @@ class _Element(NamedTuple):
     # The nearest tag, from this one outwards, that starts a block, and how deep it lies.
     block_tag: str
     block_depth: int
+    # Whether only a form makes this furniture. Some sites put each whole page into one.
+    is_in_plain_form: bool = False
 
 
 def text_blocks(html: str) -> list[TextBlock]:
@@ -121,11 +127,17 @@ class _Page:
 
         parent, names = self._open[-1], _names(attributes)
         zone = _zone(tag, names, parent.zone)
+        in_form = parent.is_in_plain_form or tag == "form" and parent.zone == Zone.UNMARKED
+        if in_form:
+            unwrapped = _zone("div" if tag == "form" else tag, names, Zone.UNMARKED)
+            in_form = unwrapped == Zone.UNMARKED
+            zone = zone if in_form else unwrapped
         if is_block:
             slot = crc32(" ".join([tag, *sorted(names)]).encode(), parent.slot)
-            self._open.append(_Element(tag, zone, slot, tag, len(self._open)))
+            self._open.append(_Element(tag, zone, slot, tag, len(self._open), in_form))
         else:
-            self._open.append(_Element(tag, zone, *parent[2:]))
+            holder = parent.slot, parent.block_tag, parent.block_depth
+            self._open.append(_Element(tag, zone, *holder, in_form))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -148,19 +160,24 @@ def _decoded(text: str) -> str:
 
 
 def _names(attributes: str) -> set[str]:
-    """The words in an element's class, id and role, and `hidden` if it has that attribute."""
+    """The words in an element's class, id and role, and `hidden` or `role=main` if that holds."""
     if not attributes or not _NAMING_ATTRIBUTE.search(attributes):
         return set()
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))}
-    return words - {"hidden"} | values.keys() & {"hidden"}
+    words.discard("hidden")
+    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        words.add("hidden")
+    if values.get("role", "").strip("\"'").lower() == "main":
+        words.add("role=main")
+    return words
 
 
 def _zone(tag: str, names: set[str], outer: Zone) -> Zone:
     if tag in ("html", "body"):
         return outer
-    if tag == "main":
+    if (tag == "main" or "role=main" in names) and "hidden" not in names:
         return max(outer, Zone.MAIN)
     cues = names & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     # The header of an article holds its headline.

@@ -55,6 +55,19 @@ def test_blocks_of_awkward_markup(page, expected):
     assert [block.text for block in text_blocks(page) if block.zone > Zone.FURNITURE] == expected
 
 
+def test_the_markup_alone_settles_single_pages(spark):
+    cases = [
+        "<form id=page><div>search<article>story<form>vote</form></article></div></form>",
+        "<form><div class=comments><article>reply</article></div></form><p>story",
+        "<article class='post comments-open'>story<div class=comments>reply</div>",
+        "<div>welcome</div><div ROLE='main'>story</div><main hidden>draft</main>",
+        '<p>sto<b style="color: red; DISPLAY: none">x</b>ry<p style=visibility:hidden>y',
+    ]
+    given = [(n, f"//site{n}.example", page) for n, page in enumerate(cases)]
+    found = rows(extract_main_text(spark.createDataFrame(given, PAGES)), "page_id", "text")
+    assert found == [(n, "story") for n in range(len(cases))]
+
+
 @pytest.mark.parametrize("part_pages", [15, 400])
 def test_repeats_reveal_a_template_that_the_markup_does_not_name(spark, part_pages):
     def article(number):
