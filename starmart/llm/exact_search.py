@@ -6,12 +6,16 @@ Cauchy-Schwarz inequality, the rest of a score is at most the product of the mas
 the candidate have left. Candidates that cannot reach the k-th best any more are dropped, and the
 next dimensions are read for the compacted survivors only. A task carries each query's k-th best
 score from block to block, so the bound tightens as it goes.
+
+Compacting costs more than it saves while most candidates are alive. So a group of queries takes
+those opening steps together, and each query goes on alone with its own survivors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,6 +38,14 @@ _LARGEST_SCORE = 2**63 - 1
 # Bounds are doubles. Widened by this share of the largest possible score, they stay true.
 _ROUNDING = 1e-9
 
+# Doubles multiply faster than integers, and are exact as long as no score can reach this.
+_EXACT_IN_DOUBLES = 2.0**52
+
+# The opening of a group of queries ends when this share of a sample of the candidates is left.
+_QUERIES_AT_ONCE = 16
+_SAMPLE_SIZE = 512
+_COMPACT_AT = 0.15
+
 
 def exact_top_k(
     embeddings: DataFrame,
@@ -91,20 +103,67 @@ def _search_block(
     sides = (side["columns"].reshape(-1, len(side["ids"])).T for side in (stored, asked))
     columns, queries = (vectors.T for vectors in common_dimensions(*sides))
     mass, query_mass = _remaining_mass(columns, step), _remaining_mass(queries, step)
-    if mass.max() * query_mass.max() >= _LARGEST_SCORE / 2:
-        columns, queries = columns.astype(object), queries.astype(object)
-
-    for query_id, query, own_mass in zip(asked["ids"], queries.T, query_mass.T):
-        others = np.flatnonzero(stored["ids"] != query_id)
-        known = best_so_far.get(query_id, [])
-        floor = known[0] if len(known) == k and known[0] > -_LARGEST_SCORE else -np.inf
-        alive, scores = branch_and_bound(columns, mass, others, query, own_mass, k, step, floor)
+    number_type = _exact_type(mass.max() * query_mass.max())
+    columns, queries = columns.astype(number_type), queries.astype(number_type)
+
+    known = [best_so_far.setdefault(query_id, []) for query_id in asked["ids"]]
+    floors = np.array([_floor(best, k) for best in known], float)
+    groups = (slice(n, n + _QUERIES_AT_ONCE) for n in range(0, len(known), _QUERIES_AT_ONCE))
+    openings = chain.from_iterable(
+        open_together(columns, mass, queries[:, group], query_mass[:, group], k, step, floors[group])
+        for group in groups
+    )
+    for n, (n_done, floor, alive, scores) in enumerate(openings):
+        query_id = asked["ids"][n]
+        alive = alive[stored["ids"][alive] != query_id]
+        alive, scores = branch_and_bound(
+            columns, mass, alive, queries[:, n], query_mass[:, n], k, step, floor, n_done, scores
+        )
         _, ids, scores = best_hits(query_id, stored["ids"][alive], scores, k)
         scores = np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
-        best_so_far[query_id] = sorted(known + scores.tolist())[-k:]
+        best_so_far[query_id] = sorted(known[n] + scores.tolist())[-k:]
         yield query_id, ids, scores
 
 
+def _exact_type(largest_score: float) -> type:
+    if largest_score < _EXACT_IN_DOUBLES:
+        return np.float64
+    return np.int64 if largest_score < _LARGEST_SCORE / 2 else object
+
+
+def _floor(best: list[int], k: int) -> float:
+    """The score that a candidate must reach. One that stopped at the lower limit bounds nothing."""
+    return best[0] if len(best) == k and best[0] > -_LARGEST_SCORE else -np.inf
+
+
+def open_together(
+    columns: np.ndarray,
+    mass: np.ndarray,
+    queries: np.ndarray,
+    query_mass: np.ndarray,
+    k: int,
+    step: int,
+    floors: np.ndarray,
+) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
+    """Per query: the steps taken, its floor, the survivors, and every candidate's score so far.
+
+    The sample is scored to the end first, which also raises the floors. One of it may be the query
+    itself, so it is the score after the k-th best that counts.
+    """
+    steps = (slice(start, start + step) for start in range(0, len(columns), step))
+    trial = np.cumsum([queries[now].T @ columns[now, :_SAMPLE_SIZE] for now in steps], axis=0)
+    trial = trial.astype(float, copy=False)
+    if trial.shape[2] > k:
+        floors = np.maximum(floors, np.partition(trial[-1], -k - 1)[:, -k - 1])
+    to_beat = (floors - _ROUNDING * mass[0].max() * query_mass[0])[:, None]
+    trial += query_mass[1:, :, None] * mass[1:, None, :_SAMPLE_SIZE]
+    n_done = 1 + int(((trial[:-1] >= to_beat).mean(axis=(1, 2)) > _COMPACT_AT).sum())
+
+    scores = queries[: n_done * step].T @ columns[: n_done * step]
+    for own, own_mass, floor, least in zip(scores, query_mass[n_done], floors, to_beat):
+        yield n_done, floor, np.flatnonzero(own + own_mass * mass[n_done] >= least), own
+
+
 def branch_and_bound(
     columns: np.ndarray,
     mass: np.ndarray,
@@ -114,12 +173,17 @@ def branch_and_bound(
     k: int,
     step: int,
     floor: float = -np.inf,
+    n_opened: int = 0,
+    opened: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Those of `alive` that reach `floor` and may tie or beat the k-th best, with their scores."""
-    scores = np.zeros(len(alive), columns.dtype)
+    """Those of `alive` that reach `floor` and may tie or beat the k-th best, with their scores.
+
+    `opened` holds every candidate's score after the first `n_opened` steps, if any were taken.
+    """
+    scores = opened[alive] if n_opened else np.zeros(len(alive), columns.dtype)
     margin = _ROUNDING * mass[0].max() * query_mass[0]
     to_beat = float(floor) - margin
-    for n_done, start in enumerate(range(0, len(columns), step), start=1):
+    for n_done, start in enumerate(range(n_opened * step, len(columns), step), start=n_opened + 1):
         now, later = slice(start, start + step), slice(start + step, None)
         scores += (query[now, None] * columns[now].take(alive, axis=1)).sum(axis=0)
         if len(alive) > k:

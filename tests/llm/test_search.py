@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.llm.exact_search import branch_and_bound, exact_top_k
+from starmart.llm.exact_search import branch_and_bound, exact_top_k, open_together
 from starmart.llm.permutation_index import PermutationIndex, footrule_distances
 from starmart.llm.queries import approximate_neighbours, exact_neighbours
 from starmart.llm.vectors import Blocks, usable_vectors
@@ -64,6 +64,26 @@ def test_bounds_leave_only_the_best_candidates():
     assert (alive.tolist(), scores.tolist()) == ([1], [11])
 
 
+def test_the_opening_ends_early_when_the_first_dimensions_hold_the_mass():
+    scales = np.array([[1000], [1000], [3], [3], [2], [2]])
+    columns = np.floor(np.random.default_rng(1).normal(size=(6, 3000)) * scales)
+    mass = np.array([np.linalg.norm(columns[start:], axis=0) for start in (0, 2, 4, 6)])
+    floors = np.full(4, -np.inf)
+    openings = open_together(columns, mass, columns[:, :4], mass[:, :4], 5, 2, floors)
+    for query, (n_done, _, alive, _) in zip(columns.T[:4], openings, strict=True):
+        assert n_done == 1 and len(alive) < 150
+        assert set(np.argsort(query @ columns)[-6:]) <= set(alive)
+
+
+@pytest.mark.parametrize("offset", [2**20, 2**29], ids=["doubles", "integers"])
+def test_large_scores_that_differ_by_one_are_told_apart(spark, offset):
+    vectors = np.random.default_rng(1).integers(-3, 4, (1500, 6))
+    vectors[:, 0] = offset
+    stored = table(spark, vectors.astype(float))
+    found = exact_top_k(stored, stored.where("vec_id % 50 = 0"), 4, 1, dimensions_per_step=2)
+    assert rows(found) == list(brute_force(vectors, range(0, 1500, 50), 4))
+
+
 def test_a_floor_from_other_blocks_drops_what_is_below_it_and_keeps_ties():
     columns, query = np.array([[5, 4, 3]]), np.array([2])
     mass, query_mass = np.array([[5, 4, 3], [0, 0, 0]]), np.array([2, 0])
