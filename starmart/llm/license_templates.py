@@ -124,6 +124,8 @@ _NAMES = (
     Template("Zlib", "zlib License", "the zlib License"),
     Template("GFDL-1.3", "GNU Documentation 1.3", "the GNU Free Documentation License 1.3"),
     Template("CC0-1.0", "CC0 1.0", "CC0 1.0"),
+    *(Template(name, name, name) for name in ("Apache-2.0", "MPL-2.0", "EPL-1.0", "EPL-2.0")),
+    *(Template(name, name, name) for name, _, _ in _GNU_LICENSES),
     *(
         Template(name, f"GNU {kind} {version}", f"the GNU {kind} Public License, version {version}")
         for name, kind, version in _GNU_LICENSES

@@ -25,6 +25,9 @@ from starmart.llm.rows import text_or_empty
 # A run of letters, or a number such as 2.1.
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {
+    "agplv": "agpl",
+    "gplv": "gpl",
+    "lgplv": "lgpl",
     "licence": "license",
     "licenced": "licensed",
     "neighbouring": "neighboring",

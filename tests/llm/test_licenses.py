@@ -86,6 +86,18 @@ def test_notices_of_web_pages_and_manuals_are_named_with_their_version(spark):
     assert names(scan(spark, notices)) == [[name] for name in notices.values()]
 
 
+def test_abbreviated_names_count_only_in_a_grant(spark):
+    notices = {
+        "Licensed under the GPLv3.": ["GPL-3.0"],
+        "Released under the GNU GPL v2": ["GPL-2.0"],
+        "licensed under LGPLv2.1": ["LGPL-2.1"],
+        "Licensed under AGPL-3.0": ["AGPL-3.0"],
+        "Released under Apache 2.0": ["Apache-2.0"],
+        "We compared GPLv3 with MPL 2.0 under a tree": [],
+    }
+    assert names(scan(spark, notices)) == list(notices.values())
+
+
 def test_every_notice_of_a_long_text_is_found(spark):
     notice = "Released under the MIT License. "
     text = f"All rights reserved. {prose(1, 200_000)} {notice * 3}"
