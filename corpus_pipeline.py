@@ -18,7 +18,9 @@ from starmart.llm.rows import box, unbox
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.substrings import remove_repeats
 from starmart.llm.toxicity import drop_toxic, fit_toxicity
+from starmart.runtime.paths import OwnFolder, SharedPath
 from starmart.runtime.scratch import advance
+from starmart.runtime.session import write_settings
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +74,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = advance(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like `run`, but keeps each stage's result in `output_dir`, in a folder of the stage's name.
+
+    A folder appears only once it is whole, and a stage that has one is not run again. So after a
+    failure the same call goes on where it stopped. Other input needs another `output_dir`.
+    """
+    output = SharedPath(spark, output_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not (output / name).exists():
+            kept, draft = stage(spark, docs, sf_dir), OwnFolder(output / "_staging")
+            with write_settings(spark):
+                kept.write.mode("append").parquet(draft.uri)
+            draft.move_to(output / name)
+        docs = spark.read.parquet((output / name).uri)
+    return docs
