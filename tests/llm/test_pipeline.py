@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from starmart.llm.queries import read_table as read_frame
 from starmart.runtime.scratch import materialize
@@ -48,6 +50,21 @@ def test_every_stage_accepts_an_empty_table(spark, small_dir):
     assert all(stage(spark, empty, small_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
 
+def test_a_failed_run_goes_on_after_its_last_whole_stage(spark, small_dir, tmp_path, monkeypatch):
+    def fail(spark, docs, folder):
+        return docs.selectExpr("string(raise_error('stopped on purpose')) AS text")
+
+    def run_with(stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumable(spark, small_dir, str(tmp_path))
+
+    stages, expected = corpus_pipeline.STAGES, rows(corpus_pipeline.run(spark, small_dir))
+    failing = [(name, fail) for name, _ in stages]
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run_with(stages[:2] + failing[2:])
+    assert rows(run_with(failing[:2] + stages[2:])) == expected
+
+
 def test_a_run_ends_in_full_sequences(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     fills = [n_tokens for _, n_tokens in packed.groupBy("sequence_id").sum("length").collect()]
