@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,6 +14,8 @@ from starmart.llm.batches import text_slices
 
 PerText = Callable[[pa.Array], np.ndarray]
 
+_PARAMETERS = ("inner", "inner_bias", "outer", "outer_bias")
+
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.005
 
@@ -88,6 +90,16 @@ class TwoLayerNetwork:
     parameters: list[np.ndarray]
     temperature: float = 1.0
 
+    def parts(self) -> dict[str, np.ndarray | float]:
+        """All numbers of the network by name, from which `of` makes it again."""
+        scaling = {"centre": self.centre, "scale": self.scale, "temperature": self.temperature}
+        return scaling | dict(zip(_PARAMETERS, self.parameters))
+
+    @classmethod
+    def of(cls, parts: Mapping[str, np.ndarray]) -> TwoLayerNetwork:
+        parameters = [parts[name] for name in _PARAMETERS]
+        return cls(parts["centre"], parts["scale"], parameters, float(parts["temperature"]))
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(self._forward(features)[-1] / self.temperature)
 

@@ -18,10 +18,11 @@ from functools import partial
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import ranges
+from starmart.llm.saving import load_parts, save_parts
 from starmart.llm.training import bounded_sample
 from starmart.llm.vectors import (
     WAVE_BYTES,
@@ -79,6 +80,17 @@ class PermutationIndex:
             post = partial(_post, pivots=pivots, prefix=prefix)
             return cls(pivots, prefix, Blocks.of(vectors, shard_size, post, _SHARD))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes the index to a new folder. The pivots come last, so half an index never loads."""
+        self.shards.save(f"{path}/shards")
+        save_parts(spark, f"{path}/pivots", pivots=self.pivots, prefix=self.prefix)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PermutationIndex:
+        """A saved index. Its shards stay where they are, and each search scans them."""
+        parts, shards = load_parts(spark, f"{path}/pivots"), Blocks.load(spark, f"{path}/shards")
+        return cls(parts["pivots"].astype(np.float32), int(parts["prefix"]), shards)
+
     def search(
         self,
         queries: DataFrame,

@@ -17,11 +17,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.batches import Words, run_starts, scramble, text_slices
 from starmart.llm.networks import TwoLayerNetwork, collect_features, score_column
 from starmart.llm.rows import text_or_empty
+from starmart.llm.saving import load_parts, save_parts
 from starmart.llm.training import training_examples
 
 N_SLOTS = 1 << 15
@@ -96,6 +97,15 @@ class QualityModel:
     vectors: WordVectors
     network: TwoLayerNetwork
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes the model to a new folder, so that later crawls are judged by the same one."""
+        save_parts(spark, path, vectors=self.vectors.table, **self.network.parts())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        parts = load_parts(spark, path)
+        return cls(WordVectors(parts["vectors"].astype(np.float32)), TwoLayerNetwork.of(parts))
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         return self.network.probabilities(self.vectors.pool(texts))
 

@@ -18,13 +18,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Words, is_among, ranges, scramble, text_slices
 from starmart.llm.lexicon import NO_MATCH, Lexicon
 from starmart.llm.networks import collect_features, fit_logistic, score_column, sigmoid
 from starmart.llm.rows import text_or_empty
+from starmart.llm.saving import load_parts, save_parts
 from starmart.llm.training import training_examples
 from starmart.runtime.scratch import materialized
 
@@ -96,6 +97,15 @@ class ToxicityModel:
     innocent: Sequence[str] = ()
     weights: Sequence[float] = tuple(_PRIOR.values())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes the model to a new folder, so that later crawls are judged by the same one."""
+        save_parts(spark, path, **{**vars(self), "lexicon": self.lexicon.terms})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        parts = {name: values.tolist() for name, values in load_parts(spark, path).items()}
+        return cls(Lexicon(parts.pop("lexicon")), **parts)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         return sigmoid((self.features(texts) * self.weights).sum(axis=1))
 

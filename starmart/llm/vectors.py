@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import top_per_key, union_all
@@ -102,6 +102,15 @@ class Blocks:
         rows = materialize(dealt.groupBy("block").applyInArrow(gather, schema), **_ROW_BY_ROW)
         return cls(rows, count, rows.agg(F.max("n_bytes")).first()[0] or 1)
 
+    def save(self, path: str) -> None:
+        self.rows.write.options(**_ROW_BY_ROW).parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Blocks:
+        rows = spark.read.parquet(path)
+        count, max_bytes = rows.agg(F.max("block") + 1, F.max("n_bytes")).first()
+        return cls(rows, count or 1, max_bytes or 1)
+
     def search(
         self,
         queries: Blocks,
