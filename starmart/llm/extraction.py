@@ -7,9 +7,8 @@ if nearly every page has them. So a paragraph that some articles happen to share
 every unique run of blocks.
 
 No task could hold a large host, so it is dealt into parts that each build a suffix array. A part
-only gathers evidence. Blocks, slots and pages are then counted over the whole host. For text that
-the markup leaves open, the parts also merge the leading substrings of their suffixes by a shuffle,
-so a repeat is found there even if its copies all fell into different parts.
+only gathers evidence. Its substrings are counted again over the whole host, by their hashes, and so
+are blocks, slots and pages. The text of a page is thus the same however its host is split.
 
 Repetition cannot reveal reader comments, or anything on a host with one page. There the markup
 helps: what it labels as furniture, or puts outside of a labelled article, goes as well.
@@ -22,12 +21,13 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from starmart.llm.batches import Words, ranges, run_hashes, scramble
+from starmart.llm.batches import Words, ranges, run_hashes, scramble, text_slices
 from starmart.llm.html_blocks import TextBlock, Zone, text_blocks
 from starmart.llm.rows import text_or_empty
 from starmart.llm.suffix_arrays import pages_sharing
@@ -45,9 +45,12 @@ _SITE_WIDE_SHARE = 0.8
 _SITE_WIDE_PAGES = 3
 _SITE_WIDE_ARTICLES = 8
 
+# A substring is common in a part if this share of the part's pages has it.
+_COMMON_SHARE = _SITE_WIDE_SHARE / 2
+
 # One row per block. `wording` hashes its slot and text, and `content` the page's main text. Most of
-# the block is shared by `n_sharing` pages, which are the fraction `share` of those in its part.
-# `substrings` are empty unless the block has to be compared with other parts.
+# the block is shared by `n_sharing` pages of its part. If the host is split, the first row of each
+# part lists the hashes of that part's `common` substrings.
 _EVIDENCE = pa.schema(
     {
         "host": pa.int64(),
@@ -60,7 +63,21 @@ _EVIDENCE = pa.schema(
         "is_vouched_for": pa.bool_(),
         "n_words": pa.int32(),
         "n_sharing": pa.int32(),
-        "share": pa.float64(),
+        "is_split": pa.bool_(),
+        "common": pa.list_(pa.int64()),
+    }
+)
+
+# One row per block of a split host, with the hashes of all `substrings` that touch it.
+_HASHED = pa.schema(
+    {
+        "host": pa.int64(),
+        "page": pa.int64(),
+        "content": pa.int64(),
+        "block_no": pa.int32(),
+        "wording": pa.int64(),
+        "is_vouched_for": pa.bool_(),
+        "n_words": pa.int32(),
         "substrings": pa.list_(pa.int64()),
     }
 )
@@ -76,7 +93,8 @@ def extract_main_text(
     """Per row of `pages`: `page_id`, `url` and `text`, the main blocks of `html` on a line each.
 
     Substrings count as repeated from `min_tokens` words and block markers on. With `trust_markup`
-    off, repetition alone decides. A part of a host has about `part_pages` pages or `part_bytes`.
+    off, repetition alone decides. A part of a host has about `part_pages` pages or `part_bytes`,
+    which bounds the memory of a task and does not change the result.
 
     A null or empty page, and one with only boilerplate, gives an empty text. Pages with a null URL
     or no host are compared with each other. Pages with the same text count as one, so repeated rows
@@ -90,7 +108,8 @@ def extract_main_text(
     ).withColumn("page", F.xxhash64("host", "page_id", "html"))
 
     evidence = _gather_evidence(hosted, min_tokens, trust_markup, part_pages, part_bytes)
-    boilerplate = _boilerplate(evidence, min_tokens)
+    across = _sharing_across_parts(hosted, evidence, min_tokens, trust_markup)
+    boilerplate = _boilerplate(evidence, across, min_tokens)
     covered = evidence.where("is_main").join(boilerplate, boilerplate.columns)
     covered = covered.groupBy("host", "page").agg(F.collect_set("block_no").alias("covered"))
     covered = advance(evidence, covered)
@@ -122,18 +141,19 @@ def _remaining_text(page: list[TextBlock], removed: Container[int] = ()) -> str:
     return "\n".join(block.text for number, block in main if number not in removed)
 
 
-def _boilerplate(evidence: DataFrame, min_tokens: int) -> DataFrame:
+def _boilerplate(evidence: DataFrame, across: DataFrame, min_tokens: int) -> DataFrame:
     """The `host`, `wording` and `is_vouched_for` of the blocks to remove, judged per whole host."""
-    is_covered = (F.max("n_sharing") > 1) | (F.col("n_words") + 1 >= min_tokens)
-    n_identical = F.when(is_covered, F.count_distinct("content"))
     blocks = evidence.groupBy("host", "slot", "wording", "is_vouched_for", "n_words").agg(
         F.sum("n_words").alias("words"),
-        F.greatest(F.max("n_sharing"), n_identical).alias("n_sharing"),
-        F.avg("share").alias("share"),
+        F.max("n_sharing").alias("n_in_part"),
+        F.count_distinct("content").alias("n_identical"),
     )
-    across = materialize(_repeated_across_parts(evidence, min_tokens))
-    blocks = blocks.join(across.withColumn("at_least", F.lit(2)), ["host", "wording"], "left")
-    blocks = advance(across, blocks.withColumn("n_sharing", F.greatest("n_sharing", "at_least")))
+    n_sharing = F.greatest("n_in_part", "n_in_host")
+    is_covered = (n_sharing > 1) | (F.col("n_words") + 1 >= min_tokens)
+    n_sharing = F.greatest(n_sharing, F.when(is_covered, F.col("n_identical"))).alias("n_sharing")
+    blocks = blocks.join(across, ["host", "wording", "is_vouched_for"], "left")
+    blocks = blocks.select("host", "slot", "wording", "is_vouched_for", "words", n_sharing)
+    blocks = advance(across, blocks)
 
     repeated_words = F.sum(F.when(F.col("n_sharing") > 1, F.col("words"))).alias("repeated_words")
     slots = summarize(blocks, ["host", "slot"], F.sum("words").alias("slot_words"), repeated_words)
@@ -147,29 +167,94 @@ def _boilerplate(evidence: DataFrame, min_tokens: int) -> DataFrame:
     )
     slots = slots.join(fullest, "host").join(hosts, "host").withColumn("is_template", is_template)
     fewest = F.when(F.col("is_vouched_for"), _SITE_WIDE_ARTICLES).otherwise(_SITE_WIDE_PAGES)
-    share = F.greatest("share", F.col("n_sharing") / F.col("n_pages"))
+    share = F.col("n_sharing") / F.col("n_pages")
     is_site_wide = (F.col("n_sharing") >= fewest) & (share >= _SITE_WIDE_SHARE)
     repeated = blocks.where("n_sharing > 1").join(slots, ["host", "slot"])
     unwanted = repeated.where(F.expr("is_template AND NOT is_vouched_for") | is_site_wide)
     return advance(blocks, unwanted.select("host", "wording", "is_vouched_for"))
 
 
-def _repeated_across_parts(evidence: DataFrame, min_tokens: int) -> DataFrame:
-    """The `host` and `wording` of the blocks that `substrings` of other pages mostly cover."""
-    seen = evidence.select("*", F.posexplode("substrings").alias("last", "substring"))
-    seen = seen.where("substring IS NOT NULL")
-    is_shared = (F.min("content") < F.max("content")).alias("is_shared")
-    shared = summarize(seen, ["host", "substring"], is_shared).where("is_shared")
-    hits = seen.where("n_sharing = 1").join(shared, ["host", "substring"])
-    blocks = hits.groupBy("host", "page", "block_no", "wording", "n_words")
+def _sharing_across_parts(
+    hosted: DataFrame, evidence: DataFrame, min_tokens: int, trust_markup: bool
+) -> DataFrame:
+    """Per `wording` of a split host: `n_in_host`, the pages of all parts that share most of it.
+
+    Every block is evidence, wherever the markup puts it.
+    """
+    hosts = materialize(_split_hosts(evidence, min_tokens))
+    common = materialize(evidence.select("host", F.explode("common").alias("substring")).distinct())
+    pages = hosted.join(hosts, "host", "semi").select("host", "page", "html")
+    hashed = pages.mapInArrow(_block_hasher(min_tokens, trust_markup), from_arrow_schema(_HASHED))
+    substrings = F.posexplode("substrings").alias("last", "substring")
+    seen = hashed.join(hosts, "host").select("*", substrings).where("substring IS NOT NULL")
+    seen = seen.join(common.withColumn("is_common", F.lit(True)), ["host", "substring"], "left")
+    seen = advance(common, seen.where("needs_all OR is_common").drop("substrings", "is_common"))
+    release(hosts)
+
+    sightings = seen.select("host", "substring", "content").distinct()
+    shared = sightings.groupBy("host", "substring").agg(F.count("*").alias("n_pages"))
+    shared = materialize(shared.where("n_pages > 1"))
+    hits = seen.where("needs_all OR is_vouched_for").join(shared, ["host", "substring"])
+    blocks = hits.groupBy("host", "page", "block_no", "wording", "is_vouched_for", "n_words")
+    blocks = blocks.agg(F.collect_set(F.struct("last", "n_pages")).alias("hits"))
+
+    @F.arrow_udf("long")
+    def n_sharing(hits: pa.Array, n_words: pa.Array) -> pa.Array:
+        lengths, flat = n_words.to_numpy(), hits.flatten()
+        bounds = np.append(0, np.cumsum(lengths + min_tokens - 1))
+        ends = bounds[:-1].repeat(hits.value_lengths().to_numpy()) + flat.field("last").to_numpy()
+        ending_at = np.ones(bounds[-1], np.int32)
+        ending_at[ends] = flat.field("n_pages").to_numpy()
+        covering = sliding_window_view(ending_at, min_tokens).max(axis=1)
+        return pa.array(_lower_medians(covering[ranges(bounds[:-1], lengths)], lengths))
+
+    blocks = blocks.withColumn("n_sharing", n_sharing("hits", "n_words"))
+    wordings = blocks.groupBy("host", "wording", "is_vouched_for")
+    across = advance(seen, wordings.agg(F.max("n_sharing").alias("n_in_host")))
+    release(shared)
+    return across
+
+
+def _split_hosts(evidence: DataFrame, min_tokens: int) -> DataFrame:
+    """Each split `host`, and whether it `needs_all` substrings counted, or only the common ones.
+
+    Where the markup vouches for all main text, only site-wide blocks can go, and a site-wide
+    substring is common in at least one part. That may fail if most pages are copies of others. And
+    a short block that nearly every page has goes once any two pages share a substring around it.
+    """
+    split = evidence.where("is_split")
+    contents = split.groupBy("host", "content").agg(
+        F.count_if(F.col("block_no") == 0).alias("n_copies"),
+        F.bool_or(F.expr("is_main AND NOT is_vouched_for")).alias("is_open"),
+    )
+    hosts = contents.groupBy("host").agg(
+        F.count("*").alias("n_pages"),
+        F.sum("n_copies").alias("n_copies"),
+        F.bool_or("is_open").alias("is_open"),
+    )
+    short = split.where(F.col("is_vouched_for") & (F.col("n_words") + 1 < min_tokens))
+    short = short.groupBy("host", "wording").agg(
+        F.count("*").alias("n_blocks"), F.max("n_sharing").alias("n_sharing")
+    )
+    short = short.where("n_sharing = 1").groupBy("host").agg(F.max("n_blocks").alias("n_short"))
+    is_mostly_copies = _COMMON_SHARE * F.col("n_copies") > _SITE_WIDE_SHARE * F.col("n_pages")
+    has_short_repeat = F.zeroifnull("n_short") / F.col("n_pages") >= _SITE_WIDE_SHARE
+    needs_all = F.col("is_open") | is_mostly_copies | has_short_repeat
+    return hosts.join(short, "host", "left").select("host", needs_all.alias("needs_all"))
+
 
-    def words_up_to(last: Column) -> Column:
-        first = F.greatest(last - min_tokens + 1, F.lit(0))
-        return F.sequence(first, F.least(last, F.col("n_words") - 1))
+def _block_hasher(min_tokens: int, trust_markup: bool) -> Callable:
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in text_slices(whole["html"])):
+            pages = [_read(html, trust_markup) for html in batch["html"]]
+            if any(pages):
+                words, n_blocks, columns = _describe(pages)
+                for name in ("host", "page"):
+                    columns[name] = batch[name].to_numpy().repeat(n_blocks)
+                columns["substrings"] = _substrings(words, columns["slot"], n_blocks, min_tokens)
+                yield pa.record_batch({name: columns[name] for name in _HASHED.names}, _HASHED)
 
-    covered = F.array_distinct(F.flatten(F.transform(F.collect_list("last"), words_up_to)))
-    counted = blocks.agg(F.size(covered).alias("n_covered"))
-    return counted.where("2 * n_covered > n_words").select("host", "wording").distinct()
+    return hash_blocks
 
 
 def _gather_evidence(
@@ -202,40 +287,62 @@ def _part_examiner(min_tokens: int, trust_markup: bool) -> Callable:
     return examine
 
 
+def _describe(pages: list[list[TextBlock]]) -> tuple[Words, np.ndarray, dict]:
+    """The words of all blocks, each page's number of blocks, and what its page says of a block."""
+    blocks = [block for page in pages for block in page]
+    n_blocks = np.array([len(page) for page in pages])
+    contents = [xxh3_64_intdigest(_remaining_text(page).encode()) >> 1 for page in pages]
+    words = Words.of(pa.array([block.text for block in blocks], pa.string()))
+    columns = {
+        "content": np.repeat(contents, n_blocks),
+        "block_no": ranges(np.zeros_like(n_blocks), n_blocks),
+        "wording": [xxh3_64_intdigest(block.text.encode(), block.slot) >> 1 for block in blocks],
+        "slot": np.array([block.slot for block in blocks]),
+        "is_main": [is_main for page in pages for is_main in _marked_as_main(page)],
+        "is_vouched_for": [block.zone >= Zone.MAIN for block in blocks],
+        "n_words": words.lengths,
+    }
+    return words, n_blocks, columns
+
+
 def _examine(
     host: int, is_split: bool, pages: dict[int, list[TextBlock]], min_tokens: int
 ) -> pa.RecordBatch:
     """The evidence that the suffix array of one part gives about each of its blocks."""
-    blocks = [block for page in pages.values() for block in page]
-    n_blocks = np.array([len(page) for page in pages.values()])
-    contents = [xxh3_64_intdigest(_remaining_text(page).encode()) >> 1 for page in pages.values()]
-    distinct, page_numbers = np.unique(contents, return_inverse=True)
-
-    words = Words.of(pa.array([block.text for block in blocks], pa.string()))
-    slots = np.array([block.slot for block in blocks])
+    words, n_blocks, columns = _describe(list(pages.values()))
+    slots, contents = columns["slot"], columns["content"]
+    distinct, page_numbers = np.unique(contents[columns["block_no"] == 0], return_inverse=True)
     per_word = _pages_sharing_words(words, slots, n_blocks, page_numbers, min_tokens)
-    # The lower median of a block is the most pages that share more than half of it.
-    by_block = np.sort(np.repeat(np.arange(len(blocks)) << 32, words.lengths) | per_word)
-    n_sharing = by_block[words.starts + (words.lengths - 1) // 2] & 0xFFFFFFFF
 
-    is_main = np.concatenate([_marked_as_main(page) for page in pages.values()])
-    is_vouched_for = np.array([block.zone >= Zone.MAIN for block in blocks])
-    is_open = is_split & is_main & ~is_vouched_for
-    columns = {
-        "host": np.full(len(blocks), host),
+    common = np.empty(0, np.int64)
+    if is_split:
+        fewest = _COMMON_SHARE * len(distinct)
+        has_common = np.maximum.reduceat(per_word, words.starts) >= fewest
+        substrings = _substrings(words, slots, n_blocks, min_tokens).filter(has_common)
+        common = _common_substrings(substrings, contents[has_common], fewest)
+    columns |= {
+        "host": np.full(len(slots), host),
         "page": np.repeat(list(pages), n_blocks),
-        "content": np.repeat(contents, n_blocks),
-        "block_no": ranges(np.zeros_like(n_blocks), n_blocks),
-        "wording": [xxh3_64_intdigest(block.text.encode(), block.slot) >> 1 for block in blocks],
-        "slot": slots,
-        "is_main": is_main,
-        "is_vouched_for": is_vouched_for,
-        "n_words": words.lengths,
-        "n_sharing": n_sharing,
-        "share": n_sharing / len(distinct),
-        "substrings": _substrings(words, slots, n_blocks, is_open, min_tokens),
+        "n_sharing": _lower_medians(per_word, words.lengths),
+        "is_split": np.full(len(slots), is_split),
+        "common": pa.ListArray.from_arrays(np.append(0, np.full(len(slots), len(common))), common),
     }
-    return pa.record_batch(columns, _EVIDENCE)
+    return pa.record_batch({name: columns[name] for name in _EVIDENCE.names}, _EVIDENCE)
+
+
+def _lower_medians(per_word: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each block, the most pages that share more than half of its words."""
+    by_block = np.sort(np.repeat(np.arange(len(lengths)) << 32, lengths) | per_word)
+    return by_block[np.cumsum(lengths) - lengths + (lengths - 1) // 2] & 0xFFFFFFFF
+
+
+def _common_substrings(substrings: pa.Array, contents: np.ndarray, fewest: float) -> np.ndarray:
+    """Those of the blocks' `substrings` that at least `fewest` distinct `contents` have."""
+    contents = contents.repeat(substrings.value_lengths().to_numpy())
+    seen = pa.table({"substring": substrings.flatten(), "content": contents}).drop_null()
+    sightings = seen.group_by(seen.column_names, use_threads=False).aggregate([])
+    hashes, n_pages = np.unique(sightings["substring"].to_numpy(), return_counts=True)
+    return hashes[n_pages >= fewest]
 
 
 def _pages_sharing_words(
@@ -255,23 +362,19 @@ def _pages_sharing_words(
     return pages_sharing(stream, page_of_token, min_tokens)[stream < len(words.vocabulary)]
 
 
-def _substrings(
-    words: Words, slots: np.ndarray, n_blocks: np.ndarray, is_open: np.ndarray, min_tokens: int
-) -> pa.Array:
-    """For each open block, hashes of the substrings of `min_tokens` that touch one of its words.
+def _substrings(words: Words, slots: np.ndarray, n_blocks: np.ndarray, min_tokens: int) -> pa.Array:
+    """For each block, hashes of the substrings of `min_tokens` that touch one of its words.
 
     The one at position `i` ends `i` tokens after the block's first word. It is null if it reaches
     beyond the page. Unlike the ranks of a suffix array, the hashes mean the same in every part.
     """
-    if not is_open.any():
-        return pa.repeat(pa.scalar([], pa.list_(pa.int64())), len(slots))
     reach = min_tokens - 1
     stream = np.insert(words.vocabulary_hashes()[words.ids], words.starts, scramble(slots))
     ending_at = run_hashes(np.pad(stream, reach), min_tokens).view(np.int64)
     page_of_token = np.arange(len(n_blocks)).repeat(n_blocks).repeat(words.lengths + 1)
     page_of_token = np.pad(page_of_token, reach, constant_values=(-1, -2))
 
-    counts = (words.lengths + reach) * is_open
+    counts = words.lengths + reach
     ends = ranges(words.starts + np.arange(len(slots)) + 1, counts)
     hashes = pa.array(ending_at[ends], mask=page_of_token[ends] != page_of_token[ends + reach])
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), hashes)

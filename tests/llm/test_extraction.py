@@ -102,6 +102,44 @@ def test_teasers_of_other_pages_go_however_the_host_is_split(spark, part_pages):
     assert rows(found, "page_id", "text") == sorted(expected * 2)
 
 
+@pytest.mark.parametrize("part_pages", [1, 7, 400])
+def test_labelled_text_is_evidence_however_the_host_is_split(spark, part_pages):
+    def mixed(n):
+        """Unlabelled pages quote the articles, main parts and furniture of the other pages."""
+        story = prose(n, 80)
+        if n >= 21:
+            teaser = " ".join(prose(n - 21, 80).split()[3:20])
+            return f"<p>{story}<div>{teaser}</div>", story
+        tag = ("article", "main", "aside")[n % 3]
+        own = prose(n + 0.5, 40)
+        return f"<{tag}>{story}</{tag}><p>{own}", own if tag == "aside" else story
+
+    def with_notices(n):
+        """Both notices differ from page to page. Only the first is on four pages in five."""
+        gone = [f"{prose('notice', 12)} {n}"] * (n < 32)
+        kept = [prose(n, 40), *[f"{prose('appeal', 12)} {n}"] * (n < 31)]
+        return f"<article><p>{'<p>'.join(gone + kept)}</article>", "\n".join(kept)
+
+    def with_short_block(n):
+        """Only two pages share a long substring around the short block."""
+        story = f"{prose(max(n, 1), 8)} {prose(n + 0.5, 40)}"
+        return f"<article><p>Listen now<p>{story}</article>", story
+
+    hosts = {
+        "mixed": map(mixed, range(42)),
+        "notices": map(with_notices, range(40)),
+        "copies": map(with_notices, [*range(40), *list(range(32, 40)) * 20]),
+        "short": map(with_short_block, range(20)),
+    }
+    given = [
+        (n, f"//{host}.example", page, text)
+        for host, pages in hosts.items()
+        for n, (page, text) in enumerate(pages)
+    ]
+    pages = spark.createDataFrame(given, f"{PAGES}, text string")
+    assert rows(extract_main_text(pages, part_pages=part_pages)) == rows(pages.drop("html"))
+
+
 def test_a_footer_that_differs_in_one_word_goes_without_any_markup(spark):
     def page(n):
         footer = f"{prose('imprint', 12)} visitor {n} {prose('address', 12)}"
