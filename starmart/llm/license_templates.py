@@ -9,8 +9,8 @@ from dataclasses import dataclass
 class Template:
     """One wording of a licence. A match must include every word of `key_words`.
 
-    The key words tell a licence from its relatives, whose wording is often nearly the same. The
-    first of them is what the scan looks for, so it should be a rare word made of letters.
+    Key words are only for what alone tells a wording from a close relative, such as a name or a
+    version. Most longer texts need none, so that no single edit can hide them.
     """
 
     license: str
@@ -50,8 +50,8 @@ _APACHE = """
 
 _GNU = """
     is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
-    Public License as published by the Free Software Foundation, either version {version} of the
-    License"""
+    General Public License as published by the Free Software Foundation, either version {version} of
+    the License"""
 
 _MOZILLA = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
@@ -73,13 +73,13 @@ _CC0 = "has waived all copyright and related or neighboring rights to"
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-# SPDX identifier without its suffix, the words before "Public License", and the version.
+# SPDX identifier without its suffix, the word before "General Public License", and the version.
 _GNU_LICENSES = (
-    ("GPL-2.0", "General", "2"),
-    ("GPL-3.0", "General", "3"),
-    ("LGPL-2.1", "Lesser General", "2.1"),
-    ("LGPL-3.0", "Lesser General", "3"),
-    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL-2.0", "", "2"),
+    ("GPL-3.0", "", "3"),
+    ("LGPL-2.1", "Lesser", "2.1"),
+    ("LGPL-3.0", "Lesser", "3"),
+    ("AGPL-3.0", "Affero", "3"),
 )
 
 # The Creative Commons licences by their short and long names.
@@ -94,18 +94,18 @@ _COMMONS = {
 _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _GRANTS = (
-    Template("MIT", "sublicense", _MIT),
-    Template("ISC", "fee appear", _ISC),
-    Template("BSD-2-Clause", "retain reproduce", _BSD),
-    Template("BSD-3-Clause", "endorse retain reproduce", _BSD + _BSD_THIRD_CLAUSE),
+    Template("MIT", "", _MIT),
+    Template("ISC", "", _ISC),
+    Template("BSD-2-Clause", "", _BSD),
+    Template("BSD-3-Clause", "", _BSD + _BSD_THIRD_CLAUSE),
     Template("Apache-2.0", "Apache 2.0", _APACHE),
-    Template("MPL-2.0", "Mozilla 2.0", _MOZILLA),
-    Template("Zlib", "misrepresented", _ZLIB),
-    Template("BSL-1.0", "transmit organization", _BOOST),
-    Template("CC0-1.0", "waived neighboring", _CC0),
-    Template("Unlicense", "unencumbered", _UNLICENSE),
+    Template("MPL-2.0", "2.0", _MOZILLA),
+    Template("Zlib", "", _ZLIB),
+    Template("BSL-1.0", "", _BOOST),
+    Template("CC0-1.0", "waived", _CC0),
+    Template("Unlicense", "", _UNLICENSE),
     *(
-        Template(name, f"GNU {kind} {version}", _GNU.format(kind=kind, version=version))
+        Template(name, f"{kind} {version}", _GNU.format(kind=kind, version=version))
         for name, kind, version in _GNU_LICENSES
     ),
 )
@@ -127,7 +127,7 @@ _NAMES = (
     *(Template(name, name, name) for name in ("Apache-2.0", "MPL-2.0", "EPL-1.0", "EPL-2.0")),
     *(Template(name, name, name) for name, _, _ in _GNU_LICENSES),
     *(
-        Template(name, f"GNU {kind} {version}", f"the GNU {kind} Public License, version {version}")
+        Template(name, f"{kind} {version}", f"the GNU {kind} General Public License, version {version}")
         for name, kind, version in _GNU_LICENSES
     ),
     *(

@@ -1,8 +1,9 @@
 """Finds licence texts and notices in documents by aligning them with templates.
 
-A match must hold its template's key words, so one vectorised search for those rules out most
-documents without losing any match. Around each key word that is found, the text on both
-sides is aligned with the template by patience alignment. The scan is one pass without a shuffle.
+Each template has seeds: enough of its rare words that every match must hold one. So one vectorised
+search for those rules out documents without losing any match. Around each seed that is found, the
+text on both sides is aligned with the template by patience alignment. The scan is one pass without
+a shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.license_templates import TEMPLATES, Template
-from starmart.llm.patience import align
+from starmart.llm.patience import Pair, align
 from starmart.llm.rows import text_or_empty
 
 # A run of letters, or a number such as 2.1.
@@ -66,7 +67,7 @@ def scan_licenses(
 
     @F.arrow_udf("array<struct<license: string, coverage: double, start: long, end: long>>")
     def licenses(texts: pa.Array) -> pa.Array:
-        likely = pc.match_substring_regex(texts, scanner.any_key_word, ignore_case=True)
+        likely = pc.match_substring_regex(texts, scanner.any_seed, ignore_case=True)
         found = (
             scanner.scan(text.as_py()) if is_likely else []
             for text, is_likely in zip(texts, likely.to_pylist())
@@ -84,51 +85,83 @@ def _normal_words(text: str) -> list[str]:
 class _Wording:
     """A template, prepared for alignment."""
 
-    def __init__(self, template: Template):
-        self.license = template.license
+    def __init__(self, template: Template, min_coverage: float):
+        self.license, self.min_coverage = template.license, min_coverage
         self.words = _normal_words(template.text)
         self.key_words = _normal_words(template.key_words)
-        if not self.key_words or not set(self.key_words) <= set(self.words):
-            raise ValueError(f"a template of {self.license} needs key words that occur in its text")
-
-    def could_cover(self, present: set[str]) -> float:
-        """An upper bound on the coverage of a text that is made of the `present` words."""
-        if not present.issuperset(self.key_words):
-            return 0.0
-        return sum(word in present for word in self.words) / len(self.words)
-
-    def matches(self, words: list[str], seen_at: list[int], least: float) -> Iterator[_Match]:
-        """The matches, in word positions, around the places of the first key word."""
-        lead = self.words.index(self.key_words[0])
-        before, after = (int(_STRETCH * n) + 2 for n in (lead, len(self.words) - lead))
-        for centre in seen_at:
-            leftwards = words[max(centre - before, 0) : centre][::-1]
-            rightwards = words[centre + 1 : centre + after]
-            if self.could_cover({*leftwards, words[centre], *rightwards}) < least:
-                continue
-            aligned = [
-                *(centre - 1 - i for i, _ in reversed(align(leftwards, self.words[:lead][::-1]))),
-                centre,
-                *(centre + 1 + i for i, _ in align(rightwards, self.words[lead + 1 :])),
-            ]
-            coverage = len(aligned) / len(self.words)
-            if coverage >= least and {words[place] for place in aligned} >= set(self.key_words):
-                start, end = aligned[0], aligned[-1] + 1
-                n_missing, n_inserted = len(self.words) - len(aligned), end - start - len(aligned)
-                fit = len(aligned) - n_missing - n_inserted
-                yield _Match(start, end, self.license, coverage, fit)
+        if not self.words or not set(self.key_words) <= set(self.words):
+            raise ValueError(f"a template of {self.license} needs a text that holds its key words")
+        self.seeds = self._seeds(range(len(self.words)))
+
+    def _seeds(self, passage: range) -> list[int]:
+        """Places in `passage` of which every match aligns at least one.
+
+        A key word will do. Otherwise it takes one word more than a match may lack, and long words
+        are chosen because they tend to be rare.
+        """
+        if key_word := next(filter(str.isalpha, self.key_words), None):
+            return [place for place in passage if self.words[place] == key_word]
+        n_words = len(passage)
+        fewest = next(n for n in range(n_words + 1) if n / n_words >= self.min_coverage)
+        return sorted(passage, key=lambda place: -len(self.words[place]))[: n_words - fewest + 1]
+
+    def could_match(self, present: set[str]) -> bool:
+        """Whether a text that is made of the `present` words could reach the coverage."""
+        return present.issuperset(self.key_words) and self._suffices(
+            [word in present for word in self.words]
+        )
+
+    def _suffices(self, is_found: list[bool]) -> bool:
+        return sum(is_found) / len(is_found) >= self.min_coverage
+
+    def matches(self, words: list[str], seen_at: dict[str, list[int]]) -> Iterator[_Match]:
+        """The matches, in word positions, around the places where the seeds were seen."""
+        passage, settled = range(len(self.words)), set()
+        for lead in self.seeds:
+            for centre in seen_at.get(self.words[lead], ()):
+                if (centre, lead) in settled:
+                    continue
+                pairs = self._align(words, centre, lead, passage)
+                if match := self._judge(pairs):
+                    settled.update((i, j) for i, j in pairs if i - j == centre - lead)
+                    yield match
+
+    def _align(self, words: list[str], centre: int, lead: int, passage: range) -> list[Pair]:
+        """Aligns `passage` with the text, outwards from its word `lead` at the text's `centre`."""
+        head, tail = self.words[passage.start : lead][::-1], self.words[lead + 1 : passage.stop]
+        before, after = (int(_STRETCH * n) + 2 for n in (len(head), len(tail) + 1))
+        leftwards = words[max(centre - before, 0) : centre][::-1]
+        rightwards = words[centre + 1 : centre + after]
+        if not self.could_match({*leftwards, words[centre], *rightwards}):
+            return []
+        return [
+            *((centre - 1 - i, lead - 1 - j) for i, j in reversed(align(leftwards, head))),
+            (centre, lead),
+            *((centre + 1 + i, lead + 1 + j) for i, j in align(rightwards, tail)),
+        ]
+
+    def _judge(self, pairs: list[Pair]) -> _Match | None:
+        places = {place for _, place in pairs}
+        has_key_words = {self.words[place] for place in places}.issuperset(self.key_words)
+        if not has_key_words or not self._suffices([n in places for n in range(len(self.words))]):
+            return None
+        start, end = pairs[0][0], pairs[-1][0] + 1
+        n_missing, n_inserted = len(self.words) - len(pairs), end - start - len(pairs)
+        fit = len(pairs) - n_missing - n_inserted
+        return _Match(start, end, self.license, len(pairs) / len(self.words), fit)
 
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         if not 0 < min_coverage <= 1:
             raise ValueError("min_coverage must be above 0 and at most 1")
-        self.min_coverage = min_coverage
-        self.wordings = [_Wording(template) for template in templates]
-        self.sought = {wording.key_words[0] for wording in self.wordings}
+        self.wordings = [_Wording(template, min_coverage) for template in templates]
+        self.sought = {wording.words[seed] for wording in self.wordings for seed in wording.seeds}
         variants = {variant for variant, word in _SPELLINGS.items() if word in self.sought}
         choices = "|".join(map(re.escape, sorted(self.sought | variants)))
-        self.any_key_word = f"(?:^|[^a-z])(?:{choices})(?:$|[^a-z])"
+        # A number is a word of its own even next to a letter.
+        numbers = (re.escape(word) for word in sorted(self.sought) if word[0].isdigit())
+        self.any_seed = "|".join([f"(?:^|[^a-z])(?:{choices})(?:$|[^a-z])", *numbers])
 
     def scan(self, text: str) -> list[_Match]:
         words = _normal_words(text)
@@ -139,8 +172,8 @@ class _Scanner:
         chosen = _without_overlaps(
             match
             for wording in self.wordings
-            if wording.could_cover(present) >= self.min_coverage
-            for match in wording.matches(words, seen_at[wording.key_words[0]], self.min_coverage)
+            if wording.could_match(present)
+            for match in wording.matches(words, seen_at)
         )
         spans = [token.span() for token in _TOKEN.finditer(text)] if chosen else []
         return [m._replace(start=spans[m.start][0], end=spans[m.end - 1][1]) for m in chosen]

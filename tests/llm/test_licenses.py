@@ -1,6 +1,7 @@
 """The notices and copyright holders in these texts are made up for the tests."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -12,6 +13,8 @@ from starmart.llm.queries import license_scan
 from tests.llm.support import DOCUMENTS, documents, prose, with_extras
 from tests.support import read_table, rows
 
+WORD = re.compile("[A-Za-z]+")
+
 
 def scan(spark, texts, **options):
     found = scan_licenses(documents(spark, texts), **options).orderBy("doc_id").collect()
@@ -22,6 +25,10 @@ def names(found):
     return [[match.license for match in matches] for matches in found]
 
 
+def text_of(name):
+    return next(template.text for template in TEMPLATES if template.license == name)
+
+
 def test_the_increasing_subsequence_is_a_longest_one():
     draw = random.Random(1)
     for size in range(9):
@@ -73,6 +80,23 @@ def test_edited_wordings_match_but_scrambled_or_partial_ones_do_not(spark):
     assert 0.95 < found[0][0].coverage < 1
 
 
+def test_no_single_edited_word_hides_a_licence_text(spark):
+    # The misspellings are made up for the test.
+    spellings = ("sub-license", "sub license", "sublicence")
+    cases = [("MIT", text_of("MIT").replace("sublicense", spelling)) for spelling in spellings]
+    for name in "MIT ISC BSD-2-Clause BSD-3-Clause Zlib BSL-1.0 Unlicense MPL-2.0 GPL-3.0".split():
+        text = text_of(name)
+        cases += [(name, f"{text[: w.end()]}x{text[w.end() :]}") for w in WORD.finditer(text)]
+    assert names(scan(spark, [text for _, text in cases])) == [[name] for name, _ in cases]
+
+
+def test_any_words_may_be_missing_down_to_the_least_coverage(spark):
+    words = "staff may read this document only in our canteen downstairs".split()
+    texts = [" ".join(kept) for n in (8, 7) for kept in combinations(words, n)]
+    found = scan(spark, texts, templates=[Template("House", "", " ".join(words))])
+    assert [[match.coverage for match in row] for row in found] == [[0.8]] * 45 + [[]] * 120
+
+
 def test_notices_of_web_pages_and_manuals_are_named_with_their_version(spark):
     notices = {
         "Text is available under the Creative Commons Attribution-ShareAlike 3.0": "CC-BY-SA-3.0",
