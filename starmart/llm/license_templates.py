@@ -11,39 +11,76 @@ class Template:
 
     Key words are only for what alone tells a wording from a close relative, such as a name or a
     version. Most longer texts need none, so that no single edit can hide them.
+
+    `grant` is a passage of `text` that is often quoted alone. It suffices for a match, whose
+    coverage is still a share of the whole text.
     """
 
     license: str
     key_words: str
     text: str
+    grant: str = ""
 
 
-_MIT = """
+_MIT_PERMISSION = """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software
     and associated documentation files (the "Software"), to deal in the Software without
     restriction, including without limitation the rights to use, copy, modify, merge, publish,
     distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-    Software is furnished to do so, subject to the following conditions: The above copyright notice
-    and this permission notice shall be included in all copies or substantial portions of the
-    Software."""
+    Software is furnished to do so,"""
+
+_MIT_CONDITION = """
+    subject to the following conditions: The above copyright notice and this permission notice shall
+    be included in all copies or substantial portions of the Software."""
+
+_MIT_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-_ISC = """
+_ISC_PERMISSION = """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-    fee is hereby granted, provided that the above copyright notice and this permission notice
-    appear in all copies."""
+    fee is hereby granted,"""
 
-_BSD = """
+_ISC_CONDITION = """
+    provided that the above copyright notice and this permission notice appear in all copies."""
+
+_ISC_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+    AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+    WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+    NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
+    OF THIS SOFTWARE."""
+
+_BSD_1 = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: Redistributions of source code must retain the
-    above copyright notice, this list of conditions and the following disclaimer. Redistributions in
-    binary form must reproduce the above copyright notice, this list of conditions and the following
-    disclaimer in the documentation and/or other materials provided with the distribution."""
+    above copyright notice, this list of conditions and the following disclaimer."""
+
+_BSD_SECOND_CLAUSE = """
+    Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
 
 _BSD_THIRD_CLAUSE = """
     Neither the name of the copyright holder nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written
     permission."""
 
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+    FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+    CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
     in compliance with the License. You may obtain a copy of the License at"""
@@ -57,22 +94,64 @@ _MOZILLA = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
     of the MPL was not distributed with this file, You can obtain one at"""
 
+_ZLIB_DISCLAIMER = """
+    This software is provided 'as-is', without any express or implied warranty. In no event will the
+    authors be held liable for any damages arising from the use of this software."""
+
 _ZLIB = """
     Permission is granted to anyone to use this software for any purpose, including commercial
     applications, and to alter it and redistribute it freely, subject to the following restrictions:
     The origin of this software must not be misrepresented; you must not claim that you wrote the
     original software."""
 
+_ZLIB_REST = """
+    If you use this software in a product, an acknowledgment in the product documentation would be
+    appreciated but is not required. Altered source versions must be plainly marked as such, and
+    must not be misrepresented as being the original software. This notice may not be removed or
+    altered from any source distribution."""
+
 _BOOST = """
     Permission is hereby granted, free of charge, to any person or organization obtaining a copy of
     the software and accompanying documentation covered by this license (the "Software") to use,
     reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative
     works of the Software"""
 
+_BOOST_REST = """
+    and to permit third-parties to whom the Software is furnished to do so, all subject to the
+    following: The copyright notices in the Software and this entire statement, including the above
+    license grant, this restriction and the following disclaimer, must be included in all copies of
+    the Software, in whole or in part, and all derivative works of the Software, unless such copies
+    or derivative works are solely in the form of machine-executable object code generated by a
+    source language processor. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+    EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR
+    A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR
+    ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE
+    OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _CC0 = "has waived all copyright and related or neighboring rights to"
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_UNLICENSE_REST = """
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either
+    in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and
+    by any means. In jurisdictions that recognize copyright laws, the author or authors of this
+    software dedicate any and all copyright interest in the software to the public domain. We make
+    this dedication for the benefit of the public at large and to the detriment of our heirs and
+    successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+    present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS
+    IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+    SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE
+    OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to http://unlicense.org"""
+
+_MIT = _MIT_PERMISSION + _MIT_CONDITION
+_ISC = _ISC_PERMISSION + _ISC_CONDITION
+_BSD_2 = _BSD_1 + _BSD_SECOND_CLAUSE
+_BSD_3 = _BSD_2 + _BSD_THIRD_CLAUSE
+
 # SPDX identifier without its suffix, the word before "General Public License", and the version.
 _GNU_LICENSES = (
     ("GPL-2.0", "", "2"),
@@ -94,16 +173,20 @@ _COMMONS = {
 _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _GRANTS = (
-    Template("MIT", "", _MIT),
-    Template("ISC", "", _ISC),
-    Template("BSD-2-Clause", "", _BSD),
-    Template("BSD-3-Clause", "", _BSD + _BSD_THIRD_CLAUSE),
+    Template("MIT", "", _MIT + _MIT_DISCLAIMER, _MIT),
+    Template("ISC", "", _ISC + _ISC_DISCLAIMER, _ISC),
+    Template("BSD-2-Clause", "", _BSD_2 + _BSD_DISCLAIMER, _BSD_2),
+    Template("BSD-3-Clause", "", _BSD_3 + _BSD_DISCLAIMER, _BSD_3),
+    # These three lack only one condition of a text above, and would otherwise be taken for it.
+    Template("MIT-0", "", _MIT_PERMISSION + _MIT_DISCLAIMER),
+    Template("0BSD", "", _ISC_PERMISSION + _ISC_DISCLAIMER),
+    Template("BSD-1-Clause", "", _BSD_1 + _BSD_DISCLAIMER),
     Template("Apache-2.0", "Apache 2.0", _APACHE),
     Template("MPL-2.0", "2.0", _MOZILLA),
-    Template("Zlib", "", _ZLIB),
-    Template("BSL-1.0", "", _BOOST),
+    Template("Zlib", "", _ZLIB_DISCLAIMER + _ZLIB + _ZLIB_REST, _ZLIB),
+    Template("BSL-1.0", "", f"{_BOOST},{_BOOST_REST}", _BOOST),
     Template("CC0-1.0", "waived", _CC0),
-    Template("Unlicense", "", _UNLICENSE),
+    Template("Unlicense", "", _UNLICENSE + _UNLICENSE_REST, _UNLICENSE),
     *(
         Template(name, f"{kind} {version}", _GNU.format(kind=kind, version=version))
         for name, kind, version in _GNU_LICENSES
@@ -127,7 +210,9 @@ _NAMES = (
     *(Template(name, name, name) for name in ("Apache-2.0", "MPL-2.0", "EPL-1.0", "EPL-2.0")),
     *(Template(name, name, name) for name, _, _ in _GNU_LICENSES),
     *(
-        Template(name, f"{kind} {version}", f"the GNU {kind} General Public License, version {version}")
+        Template(
+            name, f"{kind} {version}", f"the GNU {kind} General Public License, version {version}"
+        )
         for name, kind, version in _GNU_LICENSES
     ),
     *(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -62,6 +62,9 @@ def scan_licenses(
     do not matter. Of overlapping matches the best fit stays; a tie goes to the earlier match, then
     to the first name. Null and empty texts have no licences. Each row is judged by its text alone
     and keeps its other columns, but for one that is named `licenses`.
+
+    A match needs `min_coverage` of its template, or of the template's `grant`. So the opening of a
+    licence is found on its own, with the lower coverage that it has of the whole text.
     """
     scanner = _Scanner(templates, min_coverage)
 
@@ -91,19 +94,33 @@ class _Wording:
         self.key_words = _normal_words(template.key_words)
         if not self.words or not set(self.key_words) <= set(self.words):
             raise ValueError(f"a template of {self.license} needs a text that holds its key words")
-        self.seeds = self._seeds(range(len(self.words)))
+        passages = [range(len(self.words))]
+        if grant := _normal_words(template.grant):
+            passages.append(self._place_of(grant))
+        self.has_grant = bool(grant)
+        self.place_bits: Counter[str] = Counter()
+        for place, word in enumerate(self.words):
+            self.place_bits[word] |= 1 << place
+        self.seeds = {passage: self._seeds(passage) for passage in passages}
+
+    def _place_of(self, grant: list[str]) -> range:
+        for start in range(len(self.words)):
+            if self.words[start : start + len(grant)] == grant:
+                return range(start, start + len(grant))
+        raise ValueError(f"a template of {self.license} needs a text that holds its grant")
 
     def _seeds(self, passage: range) -> list[int]:
         """Places in `passage` of which every match aligns at least one.
 
-        A key word will do. Otherwise it takes one word more than a match may lack, and long words
-        are chosen because they tend to be rare.
+        That takes one word more than a match may lack. Long words that the template does not repeat
+        tend to be rare. The first key word is a seed too, as it stands at the heart of a notice.
         """
-        if key_word := next(filter(str.isalpha, self.key_words), None):
-            return [place for place in passage if self.words[place] == key_word]
-        n_words = len(passage)
+        n_words, counts = len(passage), Counter(self.words)
         fewest = next(n for n in range(n_words + 1) if n / n_words >= self.min_coverage)
-        return sorted(passage, key=lambda place: -len(self.words[place]))[: n_words - fewest + 1]
+        by_rarity = sorted(passage, key=lambda n: (counts[self.words[n]], -len(self.words[n])))
+        rare = by_rarity[: n_words - fewest + 1]
+        key_word = next(filter(str.isalpha, self.key_words), None)
+        return [place for place in passage if place in rare or self.words[place] == key_word]
 
     def could_match(self, present: set[str]) -> bool:
         """Whether a text that is made of the `present` words could reach the coverage."""
@@ -112,16 +129,20 @@ class _Wording:
         )
 
     def _suffices(self, is_found: list[bool]) -> bool:
-        return sum(is_found) / len(is_found) >= self.min_coverage
+        return any(
+            sum(is_found[passage.start : passage.stop]) / len(passage) >= self.min_coverage
+            for passage in self.seeds
+        )
 
     def matches(self, words: list[str], seen_at: dict[str, list[int]]) -> Iterator[_Match]:
         """The matches, in word positions, around the places where the seeds were seen."""
-        passage, settled = range(len(self.words)), set()
-        for lead in self.seeds:
-            for centre in seen_at.get(self.words[lead], ()):
+        for passage, leads in self.seeds.items():
+            settled: set[Pair] = set()
+            for centre, lead in ((i, j) for j in leads for i in seen_at.get(self.words[j], ())):
                 if (centre, lead) in settled:
                     continue
                 pairs = self._align(words, centre, lead, passage)
+                pairs = _without_strays(pairs) if self.has_grant else pairs
                 if match := self._judge(pairs):
                     settled.update((i, j) for i, j in pairs if i - j == centre - lead)
                     yield match
@@ -132,7 +153,16 @@ class _Wording:
         before, after = (int(_STRETCH * n) + 2 for n in (len(head), len(tail) + 1))
         leftwards = words[max(centre - before, 0) : centre][::-1]
         rightwards = words[centre + 1 : centre + after]
-        if not self.could_match({*leftwards, words[centre], *rightwards}):
+        nearby = [*leftwards, words[centre], *rightwards]
+        if not all(word in nearby for word in self.key_words):
+            return []
+
+        def could_suffice(part: range) -> bool:
+            n_left = self._most_in_order(leftwards[::-1], range(part.start, lead))
+            n_right = self._most_in_order(rightwards, range(lead + 1, part.stop))
+            return (n_left + 1 + n_right) / len(part) >= self.min_coverage
+
+        if not any(could_suffice(part) for part in self.seeds if lead in part):
             return []
         return [
             *((centre - 1 - i, lead - 1 - j) for i, j in reversed(align(leftwards, head))),
@@ -140,6 +170,14 @@ class _Wording:
             *((centre + 1 + i, lead + 1 + j) for i, j in align(rightwards, tail)),
         ]
 
+    def _most_in_order(self, words: list[str], passage: range) -> int:
+        """The length of the longest common subsequence, bit-parallel. No alignment is longer."""
+        unmatched = bits = ((1 << len(passage)) - 1) << passage.start
+        for places in filter(None, map(self.place_bits.get, words)):
+            if hits := unmatched & places:
+                unmatched = ((unmatched + hits) | (unmatched - hits)) & bits
+        return len(passage) - unmatched.bit_count()
+
     def _judge(self, pairs: list[Pair]) -> _Match | None:
         places = {place for _, place in pairs}
         has_key_words = {self.words[place] for place in places}.issuperset(self.key_words)
@@ -156,7 +194,12 @@ class _Scanner:
         if not 0 < min_coverage <= 1:
             raise ValueError("min_coverage must be above 0 and at most 1")
         self.wordings = [_Wording(template, min_coverage) for template in templates]
-        self.sought = {wording.words[seed] for wording in self.wordings for seed in wording.seeds}
+        self.sought = {
+            wording.words[seed]
+            for wording in self.wordings
+            for seeds in wording.seeds.values()
+            for seed in seeds
+        }
         variants = {variant for variant, word in _SPELLINGS.items() if word in self.sought}
         choices = "|".join(map(re.escape, sorted(self.sought | variants)))
         # A number is a word of its own even next to a letter.
@@ -179,6 +222,20 @@ class _Scanner:
         return [m._replace(start=spans[m.start][0], end=spans[m.end - 1][1]) for m in chosen]
 
 
+def _without_strays(pairs: list[Pair]) -> list[Pair]:
+    """The run of `pairs` with the best fit. Beyond an excerpt, words align only by chance."""
+    best, best_gain, first, gain = slice(0), 0, 0, 0
+    for index, (position, _) in enumerate(pairs):
+        gain -= position - pairs[index - 1][0] - 1 if index else 0
+        if gain <= 0:
+            first, gain = index, 0
+        # A word counts once for being aligned, and once for no longer being missing.
+        gain += 2
+        if gain > best_gain:
+            best, best_gain = slice(first, index + 1), gain
+    return pairs[best]
+
+
 def _without_overlaps(matches: Iterable[_Match]) -> list[_Match]:
     chosen: list[_Match] = []
     for match in sorted(matches, key=lambda match: (-match.fit, match)):

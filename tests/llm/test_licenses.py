@@ -90,6 +90,15 @@ def test_no_single_edited_word_hides_a_licence_text(spark):
     assert names(scan(spark, [text for _, text in cases])) == [[name] for name, _ in cases]
 
 
+def test_a_shortened_header_is_not_taken_for_its_relative(spark):
+    text = """is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; version 3. On
+        most systems, the full text of the GNU Lesser General Public License version 3 is on file"""
+    ((header, mention),) = scan(spark, [text])
+    assert (header.license, mention.license) == ("LGPL-3.0", "LGPL-3.0")
+    assert header.start == 0 and text[mention.start : mention.end].endswith("License version 3")
+
+
 def test_any_words_may_be_missing_down_to_the_least_coverage(spark):
     words = "staff may read this document only in our canteen downstairs".split()
     texts = [" ".join(kept) for n in (8, 7) for kept in combinations(words, n)]
@@ -97,6 +106,33 @@ def test_any_words_may_be_missing_down_to_the_least_coverage(spark):
     assert [[match.coverage for match in row] for row in found] == [[0.8]] * 45 + [[]] * 120
 
 
+@pytest.mark.parametrize(
+    "name, n_words, opening_ends, ending",
+    [
+        ("MIT", 163, "portions of the Software", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", 112, "appear in all copies", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", 184, "with the distribution", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", 214, "written permission", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Zlib", 130, "wrote the original software", "from any source distribution"),
+        ("BSL-1.0", 205, "derivative works of the Software", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("Unlicense", 200, "into the public domain", "unlicense.org"),
+    ],
+)
+def test_coverage_and_span_refer_to_the_whole_licence(spark, name, n_words, opening_ends, ending):
+    whole = " ".join(text_of(name).split())
+    opening = whole[: whole.index(opening_ends)] + opening_ends
+    after = f"{prose(1, 9)} and {prose(2, 9)} any {prose(3, 9)} damages"
+    texts = [f"{whole} {after}", f"{opening} {after}", f"{opening}. {whole} {whole}"]
+    (complete,), (excerpt,), several = scan(spark, texts)
+    assert (complete.license, complete.coverage, complete.start) == (name, 1.0, 0)
+    assert texts[0][: complete.end].endswith(ending)
+    assert (excerpt.license, excerpt.start, excerpt.end) == (name, 0, len(opening))
+    assert excerpt.coverage == len(WORD.findall(opening)) / n_words
+    assert [(match.license, match.coverage) for match in several] == [
+        (name, coverage) for coverage in (excerpt.coverage, 1.0, 1.0)
+    ]
+
+
 def test_notices_of_web_pages_and_manuals_are_named_with_their_version(spark):
     notices = {
         "Text is available under the Creative Commons Attribution-ShareAlike 3.0": "CC-BY-SA-3.0",
