@@ -1,11 +1,14 @@
 import os
 from pathlib import Path
+from threading import Lock
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.runtime.session import create_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import shuffled_columns, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +50,23 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """For each Parquet write of a test: its `columns`, `shuffles` and the `task_bytes` in force."""
+    seen, lock, write = [], Lock(), DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        frame = writer._df
+        size = frame.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        with lock:
+            shuffles = shuffled_columns(frame)
+        seen.append(SimpleNamespace(columns=frame.columns, shuffles=shuffles, task_bytes=size))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
 def sample_set(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
@@ -72,3 +92,19 @@ def awkward_dir(tmp_path_factory):
 def make_source(tmp_path_factory):
     """Writes the given tables, and the others empty, into a new folder."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("source"), **tables)
+
+
+@pytest.fixture
+def sales_dir(make_source):
+    """One passenger on two trips; the second ticket is recorded a year late."""
+    return make_source(
+        vehicle=[{"vehicle_id": 1}],
+        employee=[{"employee_id": 1, "is_driver": True}],
+        passenger=[{"passenger_id": 1}],
+        address=[{"address_id": 1}],
+        trip=[{"trip_id": 1}, {"trip_id": 2}],
+        ticket=[
+            {"trip_id": 1, "paid_at": "2024-03-01 08:00"},
+            {"trip_id": 2, "paid_at": "2024-03-01 08:10", "recorded_on": "2025-12-05"},
+        ],
+    )

@@ -1,6 +1,9 @@
 """Builds small input tables and compares results."""
 
+import io
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -111,6 +114,14 @@ def assert_matches_sql(result, job, folder):
     assert Counter(_tuples(result.toArrow())) == Counter(_tuples(expected))
 
 
+def shuffled_columns(frame):
+    """The names of the columns that each shuffle in the plan of `frame` carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def visible_files(folder):
     """The data files that a reader of `folder` would see, with their contents."""
     return {
