@@ -11,6 +11,8 @@ from starmart.plans.events.feed import events_at_place
 from starmart.plans.events.scrape import rejected_event_cards
 from starmart.plans.operational.samples import sample_passengers
 from starmart.plans.reports.revenue import purchases_by_weekday_hour
+from starmart.plans.warehouse.rehearsals import restore_warehouse_from_csv
+from tests.support import rows, shuffled_columns
 
 
 @pytest.fixture
@@ -66,3 +68,10 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, configure, plan_of
     joined = table.join(summarize(table, ["k"], F.count("*")), "k")
     joined.toArrow()
     assert "skew=true" in plan_of(joined)
+
+
+def test_restored_facts_are_not_shuffled_with_their_passengers_labels(spark, sales_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    restored = restore_warehouse_from_csv(spark, sales_dir)
+    assert not any({"amount", "tax_id"} <= columns for columns in shuffled_columns(restored))
+    assert rows(restored, "passenger_id", "event_name") == [(1, None), (1, None)]
