@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import full_time_of_day, month_of
 from starmart.functions.money import total
-from starmart.operators.keys import first_per_key, top_per_key, union_all
+from starmart.operators.keys import top_per_key, union_all, without_keys
 from starmart.plans.warehouse.build import FULL_LOAD, summary
 from starmart.plans.warehouse.dimensions import add_dates, calendar_keys
 from starmart.plans.warehouse.events import OCCASION
 from starmart.plans.warehouse.revenue import (
     PURCHASE,
     add_revenue_dimensions,
-    priced_trips,
-    screen_tickets,
+    bookable_trips,
     with_fact_keys,
+    with_paid_at,
+    with_reason,
+    with_trip,
 )
 from starmart.runtime.paths import SharedPath
-from starmart.runtime.scratch import materialize, materialized
+from starmart.runtime.scratch import COMPRESSION, materialize, release, staged
 from starmart.runtime.session import run_together
 from starmart.schema.raw import TICKET, TRIP
 from starmart.schema.star import (
@@ -112,33 +114,45 @@ def correct_revenue(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
         lambda: add_dates(warehouse, source, (TICKET, TRIP)),
         lambda: add_revenue_dimensions(warehouse, source),
     )
-    facts, key = warehouse.table(FACT_REVENUE), list(FACT_REVENUE.primary_key)
-    values = F.struct("origin_id", "destination_id", "amount", "event_id")
-    old = facts.read().select(*key, values.alias("old"))
-    due = _due_revenue(warehouse, source).withColumn("new", values).join(old, key, "left")
-
-    with materialized(due.where("NOT new <=> old")) as changes:
-        corrections = materialize(_corrections(changes.where("old IS NOT NULL"), warehouse))
+    facts, changes = warehouse.table(FACT_REVENUE), _changed_revenue(warehouse, source)
+    try:
+        stale = changes.where("old IS NOT NULL")
+        corrections = materialize(_corrections(stale, warehouse))
         journal = warehouse.audit.table(REVENUE_CORRECTION)
         journal.append(corrections.subtract(journal.read()))
-        unchanged = facts.scan(months_in(changes.select("month"))).join(changes, key, "anti")
-        facts.rewrite_months(union_all([unchanged, changes]))
+        stored = with_paid_at(facts.scan(months_in(changes.select("month"))), warehouse)
+        rows = union_all([without_keys(stored, stale.select(*PURCHASE), stale.count()), changes])
+        add_keys = partial(with_fact_keys, warehouse=warehouse)
+        facts.rewrite_months(rows.drop("calendar_id"), widen=add_keys, key=PURCHASE)
+    finally:
+        release(changes)
     return corrections
 
 
-def _due_revenue(warehouse: Store, source: Source) -> DataFrame:
+def _changed_revenue(warehouse: Store, source: Source) -> DataFrame:
+    """The facts of a rebuild that are not stored as they are, with the `old` values, if any."""
     # A rebuild numbers the events by line, whereas a late event got a late id.
     by_line = [F.asc_nulls_last("line_no"), "event_id"]
     events = top_per_key(warehouse[DIM_EVENT], OCCASION, by_line, 1)
-    trips = priced_trips(source[TRIP], warehouse[DIM_LOCATION], events)
-    sound = screen_tickets(source[TICKET], trips, warehouse[DIM_PASSENGER]).where("reason IS NULL")
-    return with_fact_keys(first_per_key(sound.drop("reason"), PURCHASE, ["trip_id"]), warehouse)
+    priced = bookable_trips(source[TRIP], warehouse[DIM_LOCATION], events)
+    values = F.struct("origin_id", "destination_id", "amount", "event_id")
+    old = with_paid_at(warehouse[FACT_REVENUE], warehouse).select(*PURCHASE, values.alias("old"))
+    with staged(priced) as trips:
+        screened = with_reason(source[TICKET], trips, warehouse[DIM_PASSENGER])
+        sound = screened.where("reason IS NULL AND paid_at IS NOT NULL")
+        # One shuffle by purchase both settles the clashes and finds the stored fact.
+        winners = sound.groupBy(*PURCHASE).agg(F.min("trip_id").alias("trip_id"))
+        due = with_trip(winners.join(old, list(PURCHASE), "left"), trips)
+        changes = due.where(~values.eqNullSafe(F.col("old"))).drop("trip_id", "is_routed")
+        filed = changes.withColumn("month", month_of("paid_at"))
+        return materialize(filed, compression=COMPRESSION)
 
 
 def _corrections(changes: DataFrame, warehouse: Store) -> DataFrame:
     lines = warehouse[DIM_EVENT].select("event_id", "line_no")
+    names = changes.schema["old"].dataType.names
+    changes = changes.withColumn("new", F.struct(*names))
     for age in ("old", "new"):
-        names = changes.schema[age].dataType.names
         changes = changes.withColumns({f"{age}_{name}": F.col(age)[name] for name in names})
         event = f"{age}_event_id"
         changes = changes.join(lines.toDF(event, f"{age}_line_no"), event, "left")

@@ -8,6 +8,7 @@ from starmart.plans.warehouse import rehearsals
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
+    "restatement": rehearsals.restate_revenue,
 }
 
 
