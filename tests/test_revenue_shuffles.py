@@ -4,11 +4,12 @@ from functools import partial
 
 import pytest
 
-from starmart.plans.warehouse import rehearsals
+from starmart.plans.warehouse import exports, rehearsals
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
     "restatement": rehearsals.restate_revenue,
+    "full export": exports.export_warehouse_csv,
 }
 
 
