@@ -10,6 +10,7 @@ JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
     "restatement": rehearsals.restate_revenue,
     "full export": exports.export_warehouse_csv,
+    "revenue export": exports.export_revenue_csv,
 }
 
 
