@@ -4,13 +4,14 @@ from functools import partial
 
 import pytest
 
-from starmart.plans.warehouse import exports, rehearsals
+from starmart.plans.warehouse import build, exports, rehearsals
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
     "restatement": rehearsals.restate_revenue,
     "full export": exports.export_warehouse_csv,
     "revenue export": exports.export_revenue_csv,
+    "resumed build": build.resume_warehouse_build,
 }
 
 
