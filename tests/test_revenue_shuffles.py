@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from starmart.plans.warehouse import build, exports, rehearsals
+from starmart.plans.warehouse import build, catch_up, exports, rehearsals
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
@@ -12,6 +12,7 @@ JOBS = {
     "full export": exports.export_warehouse_csv,
     "revenue export": exports.export_revenue_csv,
     "resumed build": build.resume_warehouse_build,
+    "late tickets": catch_up.merge_late_revenue,
 }
 
 
