@@ -13,6 +13,7 @@ JOBS = {
     "revenue export": exports.export_revenue_csv,
     "resumed build": build.resume_warehouse_build,
     "late tickets": catch_up.merge_late_revenue,
+    "build": build.build_warehouse,
 }
 
 
