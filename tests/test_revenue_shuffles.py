@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from starmart.plans.warehouse import build, catch_up, exports, rehearsals
+from starmart.plans.warehouse import build, catch_up, exports, rehearsals, revenue
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
@@ -14,6 +14,7 @@ JOBS = {
     "resumed build": build.resume_warehouse_build,
     "late tickets": catch_up.merge_late_revenue,
     "build": build.build_warehouse,
+    "first load": revenue.load_fact_revenue,
 }
 
 
