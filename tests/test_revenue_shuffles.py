@@ -15,6 +15,7 @@ JOBS = {
     "late tickets": catch_up.merge_late_revenue,
     "build": build.build_warehouse,
     "first load": revenue.load_fact_revenue,
+    "refresh": catch_up.refresh_warehouse,
 }
 
 
