@@ -11,6 +11,7 @@ from starmart.plans.events.feed import events_at_place
 from starmart.plans.events.scrape import rejected_event_cards
 from starmart.plans.operational.samples import sample_passengers
 from starmart.plans.reports.revenue import purchases_by_weekday_hour
+from starmart.plans.warehouse.exports import publish_revenue_by_month
 from starmart.plans.warehouse.rehearsals import restore_warehouse_from_csv
 from tests.support import rows, shuffled_columns
 
@@ -75,3 +76,10 @@ def test_restored_facts_are_not_shuffled_with_their_passengers_labels(spark, sal
     restored = restore_warehouse_from_csv(spark, sales_dir)
     assert not any({"amount", "tax_id"} <= columns for columns in shuffled_columns(restored))
     assert rows(restored, "passenger_id", "event_name") == [(1, None), (1, None)]
+
+
+def test_published_revenue_is_shuffled_once_with_its_places(spark, sales_dir, configure, writes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert publish_revenue_by_month(spark, sales_dir).count() == 2
+    wide = {"paid_at", "origin_city"}
+    assert max(sum(wide <= columns for columns in write.shuffles) for write in writes) == 1
