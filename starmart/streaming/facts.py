@@ -25,7 +25,7 @@ from starmart.plans.warehouse.revenue import (
     with_event_name,
     with_paid_at,
 )
-from starmart.runtime.scratch import materialized
+from starmart.runtime.scratch import staged
 from starmart.schema.raw import MAINTENANCE, PAYROLL, TICKET, TRIP
 from starmart.schema.star import DIM_CALENDAR, FACT_EXPENSE, FACT_REVENUE
 from starmart.sources.raw import Source
@@ -51,7 +51,7 @@ def stream_fact_revenue(
         add_dates(warehouse, arrived, [TICKET])
         add_revenue(warehouse, arrived, FIRST_RECORDED, trips)
 
-    with materialized(trips_to_book(warehouse, source[TRIP])) as trips:
+    with staged(trips_to_book(warehouse, source[TRIP])) as trips:
         Stream("revenue", [TICKET], warehouse, batch_bytes).run(book, source, inbox_dir)
     labelled = with_event_name(with_paid_at(facts.read(), warehouse), warehouse)
     return labelled.select(*PURCHASE, "origin_id", "destination_id", "amount", "event_name")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import union_all
 from starmart.runtime.paths import OwnFolder, SharedPath
+from starmart.runtime.scratch import COMPRESSION
 from starmart.schema.raw import EVENT_PAGE, MAINTENANCE, PAYROLL, TICKET, TRIP_SUGGESTION
 from starmart.schema.table import TableSpec
 from starmart.sources.raw import Source
@@ -162,7 +163,8 @@ def _pack_history(
     for spec in tables:
         parts = work / spec.name
         rows = into_parts.transform(source[spec].withColumn("n", F.expr(ARRIVAL_ORDER[spec])))
-        rows.withColumn("part", F.expr("int(part)")).write.partitionBy("part").parquet(parts.uri)
+        writer = rows.selectExpr(*spec.columns, "int(part) AS part").write.partitionBy("part")
+        writer.parquet(parts.uri, compression=COMPRESSION)
         for name in parts.child_names("part="):
             delivery = f"{work.name}-{name.removeprefix('part=')}"
             (parts / name).move_to(packed / delivery / spec.name)

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from starmart.plans.warehouse import build, catch_up, exports, rehearsals, revenue
+from starmart.streaming import facts
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
@@ -16,6 +17,7 @@ JOBS = {
     "build": build.build_warehouse,
     "first load": revenue.load_fact_revenue,
     "refresh": catch_up.refresh_warehouse,
+    "stream": facts.stream_fact_revenue,
 }
 
 
