@@ -18,6 +18,7 @@ JOBS = {
     "first load": revenue.load_fact_revenue,
     "refresh": catch_up.refresh_warehouse,
     "stream": facts.stream_fact_revenue,
+    "updates": rehearsals.rehearse_updates,
 }
 
 
