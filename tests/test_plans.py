@@ -12,7 +12,7 @@ from starmart.plans.events.scrape import rejected_event_cards
 from starmart.plans.operational.samples import sample_passengers
 from starmart.plans.reports.revenue import purchases_by_weekday_hour
 from starmart.plans.warehouse.exports import publish_revenue_by_month
-from starmart.plans.warehouse.rehearsals import restore_warehouse_from_csv
+from starmart.plans.warehouse.rehearsals import compact_warehouse, restore_warehouse_from_csv
 from tests.support import rows, shuffled_columns
 
 
@@ -83,3 +83,11 @@ def test_published_revenue_is_shuffled_once_with_its_places(spark, sales_dir, co
     assert publish_revenue_by_month(spark, sales_dir).count() == 2
     wide = {"paid_at", "origin_city"}
     assert max(sum(wide <= columns for columns in write.shuffles) for write in writes) == 1
+
+
+def test_monthly_loads_settle_clashes_on_the_bare_tickets(spark, sales_dir, writes):
+    assert rows(compact_warehouse(spark, sales_dir), "n_loads", "n_rows", "n_files") == [(2, 2, 1)]
+    shuffles = [columns for write in writes for columns in write.shuffles]
+    of_tickets = [columns for columns in shuffles if {"turn", "passenger_id"} <= columns]
+    assert sum("amount" in columns for columns in of_tickets) == 1
+    assert not any("time_of_day" in columns for columns in of_tickets)
