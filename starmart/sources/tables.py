@@ -23,7 +23,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
-from starmart.operators.keys import first_per_key, probably_among, union_all
+from starmart.operators.keys import (
+    first_per_key,
+    probably_among,
+    split_matches,
+    split_repeats,
+    union_all,
+)
 from starmart.runtime.paths import OwnFolder, SharedPath, unique_name
 from starmart.runtime.scratch import COMPRESSION
 from starmart.runtime.session import small_tasks, write_settings
@@ -303,16 +309,22 @@ class RevisedTable:
         self.log = Table(store_folder, replace(spec, fields=(*spec.fields, Field(SIGN, "int"))))
         self.log.create()
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Step | None = None) -> DataFrame:
         """The rows that stand. `narrow` may filter them first, by their columns and `month`."""
-        return standing_rows(narrow(self.log.scan()).select(self.log.spec.columns))
+        if narrow:
+            return standing_rows(narrow(self.log.scan()).select(self.log.spec.columns))
+        # Most rows were never revised, and stand without being shuffled.
+        single, revised = split_repeats(self.log.read(), self.spec.columns)
+        return single.where(F.col(SIGN) > 0).drop(SIGN).unionByName(standing_rows(revised))
 
     def revise(self, old: DataFrame, new: DataFrame, change_id: str) -> None:
         """Replaces the stored rows `old` by `new`. Repeating the last `change_id` does nothing."""
-        signed = union_all([new.withColumn(SIGN, F.lit(1)), old.withColumn(SIGN, F.lit(-1))])
+        old, new = conform(old, self.spec), conform(new, self.spec)
+        added, maybe_kept = split_matches(new.withColumn(SIGN, F.lit(1)), old, old.count())
+        signed = union_all([maybe_kept, old.withColumn(SIGN, F.lit(-1))])
         balances = signed.groupBy(self.spec.columns).agg(F.sum(SIGN).alias(SIGN))
-        changes = balances.where(F.col(SIGN) != 0).withColumn("month", month_of(self.moment))
-        self.log.append_once(changes, change_id)
+        changes = added.unionByName(balances.where(F.col(SIGN) != 0))
+        self.log.append_once(changes.withColumn("month", month_of(self.moment)), change_id)
 
     def compact(self) -> None:
         """Rewrites the wasteful months of the last revision, which must not be repeated after."""

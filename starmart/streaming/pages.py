@@ -43,9 +43,9 @@ def _add_sightings(events: RevisedTable, cards: DataFrame, change_id: str) -> No
         in_those_months = stored.where(F.col("month").isin(months))
         return probably_among(in_those_months, found.select(*FEED_COLUMNS), n_found)
 
-    old = events.read(seen_again)
     totals = F.sum("n_cards").alias("n_cards"), F.min("first_page_id").alias("first_page_id")
-    events.revise(old, union_all([old, found]).groupBy(*FEED_COLUMNS).agg(*totals), change_id)
+    with materialized(events.read(seen_again)) as old:
+        events.revise(old, union_all([old, found]).groupBy(*FEED_COLUMNS).agg(*totals), change_id)
 
 
 def stream_event_pages(

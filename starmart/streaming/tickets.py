@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import hour_of, month_of
 from starmart.functions.money import MONEY_TOTAL, total
 from starmart.operators.intervals import merge_sessions
-from starmart.operators.keys import first_per_key, probably_among, summarize, union_all
+from starmart.operators.keys import IdSet, drop_rare_repeats, summarize, union_all
 from starmart.plans.tickets import trips_with_destination
-from starmart.runtime.scratch import materialize, materialized, release
+from starmart.runtime.scratch import materialize, release, staged
 from starmart.schema.raw import TICKET
 from starmart.schema.table import ID, TEXT, TIMESTAMP, Field, TableSpec
 from starmart.sources.raw import Source
@@ -54,8 +54,9 @@ def unseen(ledger: Table, rows: DataFrame, moment: str) -> DataFrame:
 
     A copy has the same `moment` as its original, so only the months of `rows` are searched.
     """
-    new = ledger.absent(rows, within=rows.select(moment))
-    firsts = first_per_key(new, ledger.spec.primary_key, [moment])
+    key = ledger.spec.primary_key
+    stored = ledger.rivals_of(rows.select(*key), rows.select(moment)) if ledger.last_load else None
+    firsts = drop_rare_repeats(rows, key, [moment], stored)
     return firsts.withColumn("month", month_of(moment))
 
 
@@ -120,7 +121,8 @@ def _within_reach(sessions: DataFrame, tickets: DataFrame, gap: timedelta) -> Da
     earliest = summarize(tickets, ["passenger_id"], (F.min("paid_at") - gap).alias("reach"))
     first_month = tickets.select(month_of(F.min("paid_at") - gap)).scalar()
     recent = sessions.where(F.col("month") >= first_month)
-    of_buyers = probably_among(recent, tickets.select("passenger_id"), tickets.count())
+    buyers = IdSet(tickets.select("passenger_id"))
+    of_buyers = buyers.flag(recent, "passenger_id", "has_bought").where("has_bought")
     return of_buyers.join(earliest, "passenger_id").where("last_paid_at >= reach")
 
 
@@ -151,7 +153,7 @@ def stream_purchase_sessions(
     def regroup(batch: Batch) -> None:
         with (
             ledger.appending(unseen(ledger, batch[TICKET], "paid_at")) as tickets,
-            materialized(sessions.read(lambda rows: _within_reach(rows, tickets, gap))) as old,
+            staged(sessions.read(lambda rows: _within_reach(rows, tickets, gap))) as old,
         ):
             sessions.revise(old, _merged(old, tickets, gap), batch.id)
         sessions.compact()

@@ -13,6 +13,9 @@ from starmart.plans.operational.samples import sample_passengers
 from starmart.plans.reports.revenue import purchases_by_weekday_hour
 from starmart.plans.warehouse.exports import publish_revenue_by_month
 from starmart.plans.warehouse.rehearsals import compact_warehouse, restore_warehouse_from_csv
+from starmart.runtime.paths import SharedPath
+from starmart.sources import tables
+from starmart.streaming.tickets import PURCHASE_SESSION
 from tests.support import rows, shuffled_columns
 
 
@@ -91,3 +94,24 @@ def test_monthly_loads_settle_clashes_on_the_bare_tickets(spark, sales_dir, writ
     of_tickets = [columns for columns in shuffles if {"turn", "passenger_id"} <= columns]
     assert sum("amount" in columns for columns in of_tickets) == 1
     assert not any("time_of_day" in columns for columns in of_tickets)
+
+
+def test_only_revised_rows_are_balanced_on_reading(spark, tmp_path, monkeypatch):
+    table = tables.RevisedTable(SharedPath(spark, str(tmp_path)), PURCHASE_SESSION, "last_paid_at")
+    moment = "TIMESTAMP_NTZ '2024-03-02 08:00'"
+    sessions = spark.range(500).selectExpr("id", moment, moment, "1L")
+    sessions = sessions.toDF(*PURCHASE_SESSION.columns)
+    table.revise(sessions.limit(0), sessions, "first")
+    old = sessions.where("passenger_id < 2")
+    table.revise(old, old.withColumn("n_tickets", F.col("passenger_id") + 1), "second")
+
+    balanced, balance = [], tables.standing_rows
+
+    def count_and_balance(signed):
+        balanced.append(signed.count())
+        return balance(signed)
+
+    monkeypatch.setattr(tables, "standing_rows", count_and_balance)
+    expected = [(n, 2 if n == 1 else 1) for n in range(500)]
+    assert rows(table.read(), "passenger_id", "n_tickets") == expected
+    assert balanced == [2]
