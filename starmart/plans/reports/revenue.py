@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of_week, month_of
 from starmart.functions.money import as_total, total
-from starmart.operators.keys import union_all
+from starmart.operators.keys import id_place, union_all
 from starmart.operators.ordering import rank_descending
 from starmart.plans.warehouse.dimensions import add_payment_methods
 from starmart.plans.warehouse.star import open_star, with_place
 from starmart.runtime.scratch import materialize
+from starmart.runtime.session import small_tasks
 from starmart.sources.store import Store
 
 
@@ -32,23 +33,31 @@ def zero_filled(rows: DataFrame) -> DataFrame:
 
 
 def revenue_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Reports tickets, distinct passengers and revenue by month, quarter, year and in total."""
-    facts = open_star(spark, location).revenue()
-    monthly = facts.groupBy(month_of("full_date").alias("month"), "passenger_id").agg(*sales())
+    """Reports tickets, distinct passengers and revenue by month, quarter, year and in total.
 
+    Passengers are counted exactly, as the bits of a bitmap, so that up to 64 of them share a row.
+    """
+    word, bit = id_place("passenger_id")
+    with small_tasks(spark):
+        facts = open_star(spark, location).revenue()
+        by_month = facts.groupBy(month_of("full_date").alias("month"), word.alias("word"))
+        return materialize(_rolled_up(by_month.agg(*sales(), F.bit_or(bit).alias("buyers"))))
+
+
+def _rolled_up(monthly: DataFrame) -> DataFrame:
     month = F.substring_index(F.col("month").cast("string"), "-", 2)
     year = F.substring_index(month, "-", 1)
     periods = F.array(month, F.concat_ws("-Q", year, F.quarter("month")), year, F.lit("total"))
-    per_passenger = (
+    per_word = (
         monthly.withColumn("period", F.explode(periods))
-        .groupBy("period", "passenger_id")
-        .agg(*combined_sales())
+        .groupBy("period", "word")
+        .agg(*combined_sales(), F.bit_or("buyers").alias("buyers"))
     )
-    total_even_if_empty = spark.sql("SELECT 'total' AS period")
+    total_even_if_empty = monthly.sparkSession.sql("SELECT 'total' AS period, 0L AS buyers")
     return (
-        union_all([per_passenger, total_even_if_empty])
+        union_all([per_word, total_even_if_empty])
         .groupBy("period")
-        .agg(*combined_sales(), F.count("passenger_id").alias("n_passengers"))
+        .agg(*combined_sales(), F.sum(F.bit_count("buyers")).alias("n_passengers"))
         .select("period", "n_tickets", "n_passengers", "revenue")
     )
 

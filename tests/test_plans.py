@@ -10,10 +10,11 @@ from starmart.operators.keys import first_per_key, summarize
 from starmart.plans.events.feed import events_at_place
 from starmart.plans.events.scrape import rejected_event_cards
 from starmart.plans.operational.samples import sample_passengers
-from starmart.plans.reports.revenue import purchases_by_weekday_hour
+from starmart.plans.reports.revenue import purchases_by_weekday_hour, revenue_calendar_rollup
 from starmart.plans.warehouse.exports import publish_revenue_by_month
 from starmart.plans.warehouse.rehearsals import compact_warehouse, restore_warehouse_from_csv
 from starmart.runtime.paths import SharedPath
+from starmart.runtime.session import TASK_BYTES
 from starmart.sources import tables
 from starmart.streaming.tickets import PURCHASE_SESSION
 from tests.support import rows, shuffled_columns
@@ -88,6 +89,32 @@ def test_published_revenue_is_shuffled_once_with_its_places(spark, sales_dir, co
     assert max(sum(wide <= columns for columns in write.shuffles) for write in writes) == 1
 
 
+def test_the_rollup_counts_passengers_exactly_in_small_tasks(spark, make_source, writes):
+    buyers = [-(2**63), -1, *range(130), 2**63 - 1]
+    days = ("2024-01-05", "2024-01-06", "2024-04-05")
+    source = make_source(
+        passenger=[{"passenger_id": n} for n in buyers],
+        address=[{"address_id": 1}],
+        trip=[{"trip_id": n} for n in range(len(days))],
+        ticket=[
+            {"passenger_id": n, "trip_id": trip, "paid_at": day}
+            for trip, day in enumerate(days)
+            for n in buyers[trip:]
+        ],
+    )
+    assert rows(revenue_calendar_rollup(spark, source), "period", "n_tickets", "n_passengers") == [
+        ("2024", 396, 133),
+        ("2024-01", 265, 133),
+        ("2024-04", 131, 131),
+        ("2024-Q1", 265, 133),
+        ("2024-Q2", 131, 131),
+        ("total", 396, 133),
+    ]
+    (write,) = writes
+    assert write.task_bytes == str(TASK_BYTES)
+    assert not any({"period", "passenger_id"} <= columns for columns in write.shuffles)
+
+
 def test_monthly_loads_settle_clashes_on_the_bare_tickets(spark, sales_dir, writes):
     assert rows(compact_warehouse(spark, sales_dir), "n_loads", "n_rows", "n_files") == [(2, 2, 1)]
     shuffles = [columns for write in writes for columns in write.shuffles]
