@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.functions.dates import parse_portuguese_date
 from starmart.functions.text import split_place
@@ -20,6 +24,9 @@ cloudpickle.register_pickle_by_value(card_parser)
 
 _RAW_COLUMNS = [f"raw_{field}" for field in FIELDS]
 
+# The most cards that a Python worker gathers before it hands them over.
+CARDS_PER_BATCH = 2_000
+
 REJECTED_CARD = TableSpec(
     "event_card",
     primary_key=("page_id", "card_no"),
@@ -38,18 +45,27 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     `card_no` counts a page's cards from 1. `reason` is null for a good card, or else the first of
     `missing_element`, `bad_date` and `bad_place` that applies. Only the parsing runs in Python.
     """
+    card = pa.struct([(field, pa.string()) for field in FIELDS])
+    schema = pa.schema([("page_id", pa.int64()), ("card_no", pa.int32()), ("card", card)])
 
-    @F.pandas_udf(f"array<struct<{', '.join(f'{field}: string' for field in FIELDS)}>>")
-    def cards_of(html: pd.Series) -> pd.Series:
-        return pd.Series([parse_cards(page) for page in html], dtype=object)
+    def cards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Decodes one page at a time, however many a batch holds."""
+        found = (
+            {"page_id": page_id.as_py(), "card_no": card_no, "card": texts}
+            for batch in batches
+            for page_id, html in zip(*batch.columns)
+            for card_no, texts in enumerate(parse_cards(html.as_py()), start=1)
+        )
+        while some := list(islice(found, CARDS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
-    fetched = pages.where(F.col("html").isNotNull()).select("page_id", "html")
+    fetched = pages.where(F.col("html").isNotNull()).select(F.col("page_id").cast(ID), "html")
     # Parsing needs no shuffle. One is worth its cost only if too few files would leave cores idle.
     if len(pages.inputFiles()) < pages.sparkSession.sparkContext.defaultParallelism:
         fetched = spread(fetched)
-    cards = fetched.select("page_id", F.posexplode(cards_of("html")).alias("index", "card")).select(
+    cards = fetched.mapInArrow(cards_of, from_arrow_schema(schema)).select(
         "page_id",
-        (F.col("index") + 1).alias("card_no"),
+        "card_no",
         *(F.col("card")[field].alias(column) for field, column in zip(FIELDS, _RAW_COLUMNS)),
         parse_portuguese_date("card.date").alias("event_date"),
         split_place("card.place").alias("place"),

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from starmart.plans.warehouse.rehearsals import compact_warehouse, restore_wareh
 from starmart.runtime.paths import SharedPath
 from starmart.runtime.session import TASK_BYTES
 from starmart.sources import tables
+from starmart.sources.cards import extract_cards
 from starmart.streaming.tickets import PURCHASE_SESSION
-from tests.support import rows, shuffled_columns
+from tests.support import card, rows, shuffled_columns
 
 
 @pytest.fixture
@@ -142,3 +144,19 @@ def test_only_revised_rows_are_balanced_on_reading(spark, tmp_path, monkeypatch)
     expected = [(n, 2 if n == 1 else 1) for n in range(500)]
     assert rows(table.read(), "passenger_id", "n_tickets") == expected
     assert balanced == [2]
+
+
+def test_cards_leave_the_parser_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr("starmart.sources.cards.CARDS_PER_BATCH", 4)
+    pages = pa.table({"page_id": [1, 2, 3, 4], "html": [card() * 3, "", card() * 3, card() * 3]})
+    frame, parsers = spark.createDataFrame(pages), []
+    apply = type(frame).mapInArrow
+
+    def note_and_apply(fetched, parser, schema):
+        parsers.append(parser)
+        return apply(fetched, parser, schema)
+
+    monkeypatch.setattr(type(frame), "mapInArrow", note_and_apply)
+    found = rows(extract_cards(frame), "page_id", "card_no", "reason")
+    assert found == [(page, number, None) for page in (1, 3, 4) for number in (1, 2, 3)]
+    assert [batch.num_rows for batch in parsers[0](pages.to_batches())] == [4, 4, 1]
