@@ -64,7 +64,8 @@ def candidate_pairs(members: DataFrame, crowd: int = CROWD) -> DataFrame:
         sizes = filed.where(F.length("text") > MAX_EDITS).groupBy(*_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > crowd))
         quiet = filed.join(crowded, _BUCKET, "anti").withColumnRenamed("id", "other_id")
-        meetings.append(quiet.join(sought, _BUCKET).select("id", "other_id"))
+        # Spark sizes the signatures by their far fewer texts, and would broadcast them all.
+        meetings.append(quiet.join(sought.hint("merge"), _BUCKET).select("id", "other_id"))
         if crowded.isEmpty():
             break
         roles = [filed.withColumn("files", F.lit(True)), sought.withColumn("files", F.lit(False))]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.text import fold, is_filled
 from starmart.operators.keys import summarize
 from starmart.operators.similarity import close_pairs
+from starmart.runtime.scratch import materialize
+from starmart.runtime.session import small_tasks
 from starmart.schema.raw import ADDRESS, EVENT_FEED
 from starmart.sources.raw import Source
 
@@ -53,4 +55,5 @@ def near_duplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.min("line_no").alias("id"))
         .withColumn("text", F.lower("event_name"))
     )
-    return close_pairs(listings, occasion).toDF("line_a", "line_b", "distance")
+    with small_tasks(spark):
+        return materialize(close_pairs(listings, occasion).toDF("line_a", "line_b", "distance"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import in_months
 from starmart.operators.keys import first_per_key, summarize
 from starmart.plans.events.feed import events_at_place
+from starmart.plans.events.review import near_duplicate_events
 from starmart.plans.events.scrape import rejected_event_cards
 from starmart.plans.operational.samples import sample_passengers
 from starmart.plans.reports.revenue import purchases_by_weekday_hour, revenue_calendar_rollup
@@ -117,6 +118,15 @@ def test_the_rollup_counts_passengers_exactly_in_small_tasks(spark, make_source,
     assert not any({"period", "passenger_id"} <= columns for columns in write.shuffles)
 
 
+def test_near_duplicates_are_searched_in_small_tasks(spark, make_source, writes):
+    feed = [{"line_no": n, "event_name": name} for n, name in enumerate(["Feira", "Fera", "Baile"])]
+    pairs = near_duplicate_events(spark, make_source(event_feed=feed))
+    assert rows(pairs) == [(0, 1, 1)]
+    assert writes[-1].columns == pairs.columns
+    assert {write.task_bytes for write in writes} == {str(TASK_BYTES)}
+    assert any({"signature", "other_id"} <= columns for columns in writes[-1].shuffles)
+
+
 def test_monthly_loads_settle_clashes_on_the_bare_tickets(spark, sales_dir, writes):
     assert rows(compact_warehouse(spark, sales_dir), "n_loads", "n_rows", "n_files") == [(2, 2, 1)]
     shuffles = [columns for write in writes for columns in write.shuffles]
