@@ -6,6 +6,7 @@ import pytest
 
 from starmart.plans.warehouse import build, catch_up, exports, rehearsals, revenue
 from starmart.streaming import facts
+from tests.support import assert_matches_sql
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
@@ -28,3 +29,19 @@ def test_facts_are_not_shuffled_with_their_time_as_text(spark, sales_dir, writes
     shuffles = [columns for write in writes for columns in write.shuffles]
     assert any({"passenger_id", "paid_at"} <= columns for columns in shuffles)
     assert not any({"passenger_id", "time_of_day"} <= columns for columns in shuffles)
+
+
+@pytest.fixture
+def large_joins(configure):
+    """Plans the joins of small tables as those of large ones would be."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def n_shuffles(writes, *columns):
+    return sum(set(columns) <= shuffled for write in writes for shuffled in write.shuffles)
+
+
+def test_tickets_are_not_shuffled_again_once_priced(spark, sales_dir, large_joins, writes):
+    job = exports.export_warehouse_csv
+    assert_matches_sql(job(spark, sales_dir), job, sales_dir)
+    assert n_shuffles(writes, "passenger_id", "amount") == 0
