@@ -6,7 +6,7 @@ import pytest
 
 from starmart.plans.warehouse import build, catch_up, exports, rehearsals, revenue
 from starmart.streaming import facts
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, shuffled_columns
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
@@ -45,3 +45,9 @@ def test_tickets_are_not_shuffled_again_once_priced(spark, sales_dir, large_join
     job = exports.export_warehouse_csv
     assert_matches_sql(job(spark, sales_dir), job, sales_dir)
     assert n_shuffles(writes, "passenger_id", "amount") == 0
+
+
+def test_exported_revenue_is_read_back_without_a_shuffle(spark, sales_dir, large_joins):
+    exported = exports.export_revenue_csv(spark, sales_dir)
+    assert shuffled_columns(exported) == []
+    assert_matches_sql(exported, exports.export_revenue_csv, sales_dir)
