@@ -62,7 +62,7 @@ def members(source: Source, dimension: TableSpec) -> DataFrame:
 def add_members(warehouse: Store, source: Source, dimension: TableSpec) -> Table:
     """Adds the members with a new id. Changes to stored members are ignored."""
     table = warehouse.table(dimension)
-    table.append_absent(members(source, dimension))
+    table.append(table.absent_by_id(members(source, dimension), dimension.id_column))
     return table
 
 

@@ -85,7 +85,8 @@ def add_events(warehouse: Store, source: Source) -> Table:
 def _add_accepted(table: Table, source: Source) -> None:
     new, known_by_value = accepted_events(source[EVENT_FEED]), table.read()
     if source.feed_keeps_its_lines:
-        new, known_by_value = table.absent(new, ["line_no"]), table.read().where("line_no IS NULL")
+        new = table.absent_by_id(new, "line_no")
+        known_by_value = known_by_value.where("line_no IS NULL")
     if table.last_load and not known_by_value.isEmpty():
         stored = summarize(known_by_value, _VALUES, F.count("*").alias("n_stored"))
         new = (

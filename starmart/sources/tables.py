@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_of
 from starmart.operators.keys import (
+    IdSet,
     first_per_key,
     probably_among,
     split_matches,
@@ -281,6 +282,13 @@ class Table(_ParquetTable):
             return rows.join(self.scan(), key, "left_anti")
         return rows.join(self.rivals_of(rows.select(key), within), key, "left_anti")
 
+    def absent_by_id(self, rows: DataFrame, column: str) -> DataFrame:
+        """`absent` for a key of one integer `column`, which is looked up in an `IdSet`."""
+        if not self.last_load:
+            return rows
+        flagged = IdSet(self.scan().select(column)).flag(rows, column, "_is_stored")
+        return flagged.where("NOT _is_stored").drop("_is_stored")
+
     def rivals_of(self, keys: DataFrame, within: DataFrame) -> DataFrame:
         """The stored rows that may have one of `keys`, from the months of the dates `within`."""
         sizes = rows_per_month(within)

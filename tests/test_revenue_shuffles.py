@@ -51,3 +51,9 @@ def test_exported_revenue_is_read_back_without_a_shuffle(spark, sales_dir, large
     exported = exports.export_revenue_csv(spark, sales_dir)
     assert shuffled_columns(exported) == []
     assert_matches_sql(exported, exports.export_revenue_csv, sales_dir)
+
+
+def test_a_restart_does_not_shuffle_the_stored_members(spark, sales_dir, large_joins, writes):
+    job = build.resume_warehouse_build
+    assert_matches_sql(job(spark, sales_dir), job, sales_dir)
+    assert [n_shuffles(writes, text) for text in ("tax_id", "plate", "street")] == [0, 0, 0]
