@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_of, month_of, time_of_day, timestamp_at
+from starmart.functions.dates import date_of, in_months, month_of, time_of_day, timestamp_at
 from starmart.operators.keys import IdSet, drop_rare_repeats, first_per_key, summarize, union_all
 from starmart.operators.monthly import joined_by_month
 from starmart.plans.warehouse.dimensions import (
@@ -199,13 +199,17 @@ def add_revenue(
     def book() -> None:
         # Clashes are settled on the bare tickets, so only new facts take on their trip's columns.
         sound = screened.where("reason IS NULL").drop("reason")
-        if facts.last_load:
-            winners = first_per_key(_not_booked(sound, tickets, warehouse), PURCHASE, order)
-            with staged(_bare(winners)) as new:
-                _store_facts(warehouse, new, trips, new)
+        # Only a ticket of a month that has facts can be stored already.
+        stored_months = facts.months_added_after(0)
+        is_late = in_months("paid_at", stored_months)
+        new = _bare(drop_rare_repeats(sound.where(~is_late), PURCHASE, order))
+        outline = _bare(tickets.where(~is_late))
+        if stored_months:
+            unbooked = _not_booked(sound.where(is_late), tickets.where(is_late), warehouse)
+            with staged(_bare(first_per_key(unbooked, PURCHASE, order))) as late:
+                _store_facts(warehouse, union_all([new, late]), trips, union_all([outline, late]))
         else:
-            new = _bare(drop_rare_repeats(sound, PURCHASE, order))
-            _store_facts(warehouse, new, trips, _bare(tickets))
+            _store_facts(warehouse, new, trips, outline)
 
     rejected = screened.where("reason IS NOT NULL")
     run_together(warehouse.spark, book, lambda: quarantine.insert_ignore(rejected))

@@ -6,7 +6,7 @@ import pytest
 
 from starmart.plans.warehouse import build, catch_up, exports, rehearsals, revenue
 from starmart.streaming import facts
-from tests.support import assert_matches_sql, shuffled_columns
+from tests.support import assert_matches_sql, ids, records, rows, shuffled_columns
 
 JOBS = {
     "load test": partial(rehearsals.grow_build_export, growth=110),
@@ -57,3 +57,29 @@ def test_a_restart_does_not_shuffle_the_stored_members(spark, sales_dir, large_j
     job = build.resume_warehouse_build
     assert_matches_sql(job(spark, sales_dir), job, sales_dir)
     assert [n_shuffles(writes, text) for text in ("tax_id", "plate", "street")] == [0, 0, 0]
+
+
+def test_only_tickets_of_stored_months_are_compared_with_the_facts(spark, make_source, monkeypatch):
+    source = make_source(
+        passenger=ids("passenger_id", 1),
+        address=ids("address_id", 1),
+        trip=[{"trip_id": n, "fare": f"{n}.00"} for n in range(1, 6)],
+        ticket=records(
+            "trip_id paid_at recorded_on",
+            (1, "2024-12-01 00:00", "2025-01-02"),
+            (2, "2024-12-01 00:00", "2024-12-01"),
+            (3, "2024-12-31 23:59:59.999999", "2025-01-02"),
+            (4, "2025-01-01 00:00", "2025-01-02"),
+            (5, "2025-01-01 00:00", "2025-01-01"),
+        ),
+    )
+    compared, compare = [], revenue._not_booked
+
+    def note_and_compare(sound, *others):
+        compared.extend(rows(sound, "trip_id"))
+        return compare(sound, *others)
+
+    monkeypatch.setattr(revenue, "_not_booked", note_and_compare)
+    job = catch_up.merge_late_revenue
+    assert_matches_sql(job(spark, source), job, source)
+    assert compared == [(1,), (2,), (3,)]
