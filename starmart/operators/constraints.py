@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import stored_length
-from starmart.operators.keys import id_place, probably_among, split_repeats, union_all
+from starmart.operators.keys import (
+    MAX_SET_WORDS,
+    id_place,
+    probably_among,
+    split_repeated_ids,
+    split_repeats,
+    union_all,
+)
 from starmart.runtime.session import small_tasks
-from starmart.schema.table import TEXT, TableSpec
+from starmart.schema.table import ID, TEXT, TableSpec
 
 # Tables of `rule` and `n_rows` that are empty when all is well.
 Faults = Iterable[DataFrame]
@@ -127,12 +134,15 @@ def _unknown_references(
         for number, parent in enumerate(spec.parents.values())
     )
     word, bit = id_place("id")
-    words = (
-        union_all([references.withColumn("used", bit), known.withColumn("known", bit)])
-        .groupBy("column_no", word)
-        .agg(F.bit_or("used").alias("used"), F.bit_or("known").alias("known"))
-    )
+    used = references.select("column_no", word.alias("word"), bit.alias("used"))
+    known_words = known.groupBy("column_no", word.alias("word")).agg(F.bit_or(bit).alias("known"))
     with small_tasks(rows.sparkSession):
+        # Every task may touch every word, so shuffling the used ones grows faster than the rows.
+        if known_words.count() <= MAX_SET_WORDS:
+            known_words = F.broadcast(known_words)
+        else:
+            used = used.groupBy("column_no", "word").agg(F.bit_or("used").alias("used"))
+        words = used.join(known_words, ["column_no", "word"], "left")
         if not words.where("used & ~coalesce(known, 0) != 0").count():
             return
     orphans = references.groupBy("column_no", "id").count().join(known, ["column_no", "id"], "anti")
@@ -142,7 +152,9 @@ def _unknown_references(
 
 def key_violations(spec: TableSpec, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One fault for each value of `key` that several rows have."""
-    _, suspects = split_repeats(rows.select(*key), key)
+    keys = rows.select(*key)
+    is_id = keys.dtypes == [(key[0], ID)]
+    _, suspects = split_repeated_ids(keys, key[0]) if is_id else split_repeats(keys, key)
     repeats = suspects.groupBy(*key).count().where("count > 1")
     return _labelled(repeats, spec, f"repeated {', '.join(key)}", "count")
 

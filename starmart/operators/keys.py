@@ -63,6 +63,18 @@ def split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     return _split(rows, bloom, *_bloom_place(F.xxhash64(digest), MAX_SET_WORDS))
 
 
+def split_repeated_ids(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """`split_repeats` for an integer that should never repeat. Only bitmaps of it are shuffled.
+
+    A word that has more rows than bits holds a repeat, and all of its rows go to the rest.
+    """
+    word, bit = id_place(column)
+    surplus = F.count("*") - F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+    crowded = rows.groupBy(word.alias("word")).agg(surplus.alias("surplus")).where("surplus > 0")
+    bloom = _fold(crowded, *_bloom_place(F.xxhash64("word"), MAX_SET_WORDS))
+    return _split(rows, bloom, *_bloom_place(F.xxhash64(word), MAX_SET_WORDS))
+
+
 def drop_rare_repeats(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:

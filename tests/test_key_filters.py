@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.operators.constraints import ConstraintViolation, fail_on, violations
+from starmart.operators.constraints import ConstraintViolation, fail_on, key_violations, violations
 from starmart.operators.keys import IdSet, drop_rare_repeats, split_repeats, without_keys
 from starmart.runtime.session import TASK_BYTES, small_tasks
 from starmart.schema.table import ID, Field, TableSpec
@@ -57,3 +57,29 @@ def test_small_tasks_never_enlarge_and_restore_the_setting(spark, configure, ask
             assert spark.conf.get(name) == str(used)
         assert spark.conf.get(name) == str(used)
     assert spark.conf.get(name) == asked
+
+
+def test_repeated_ids_are_found_exactly_from_bitmaps(spark):
+    repeated = [None, -(2**63), -1, 63, 2**63 - 1, 2**63 - 1]
+    table = spark.createDataFrame([(n,) for n in (*repeated * 2, *range(64, 500), 62)], "id long")
+    faults = key_violations(TableSpec("stop", ("id",), (Field("id", ID),)), table, ["id"])
+    assert any({"count", "bit_or"} <= columns for columns in shuffled_columns(faults))
+    assert rows(faults, "n_rows") == [(2,), (2,), (2,), (2,), (4,)]
+
+
+@pytest.mark.parametrize("max_words", [1, 100])
+def test_references_are_shuffled_only_if_their_parents_do_not_fit(spark, monkeypatch, max_words):
+    monkeypatch.setattr("starmart.operators.constraints.MAX_SET_WORDS", max_words)
+    spec = TableSpec("visit", ("stop_id",), (Field("stop_id", ID, parent="stop"),))
+    visits = spark.range(200).toDF("stop_id")
+    n_shuffles, count = [], type(visits).count
+
+    def note_and_count(frame):
+        n_shuffles.append(len(shuffled_columns(frame)))
+        return count(frame)
+
+    monkeypatch.setattr(type(visits), "count", note_and_count)
+    fail_on(violations(spec, visits, {"stop": spark.range(200)}))
+    assert n_shuffles[-1] == (2 if max_words == 1 else 1)
+    with pytest.raises(ConstraintViolation, match=r"unknown stop_id \(71 rows\)"):
+        fail_on(violations(spec, visits, {"stop": spark.range(1, 130)}))
