@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_of, in_months, month_of, time_of_day, timestamp_at
-from starmart.operators.keys import IdSet, drop_rare_repeats, first_per_key, summarize, union_all
+from starmart.operators.keys import (
+    IdSet,
+    drop_rare_repeats,
+    first_per_key,
+    split_repeated_ids,
+    summarize,
+    union_all,
+)
 from starmart.operators.monthly import joined_by_month
 from starmart.plans.warehouse.dimensions import (
     CASH,
@@ -68,7 +75,8 @@ def priced_trips(trips: DataFrame, locations: DataFrame, events: DataFrame | Non
 
 def bookable_trips(trips: DataFrame, locations: DataFrame, events: DataFrame | None) -> DataFrame:
     """What a fact keeps of `priced_trips`, once per trip, so that no ticket is booked twice."""
-    once = drop_rare_repeats(trips, ["trip_id"], ["trip_id"])
+    single, rest = split_repeated_ids(trips, "trip_id")
+    once = single.unionByName(first_per_key(rest, ["trip_id"], ["trip_id"]))
     return priced_trips(once, locations, events).drop("vehicle_id")
 
 
@@ -265,7 +273,7 @@ def load_fact_revenue(
     """Loads the revenue fact and returns it with dates in place of calendar keys."""
     warehouse = Store.at(spark, warehouse_dir)
     facts = load_revenue(warehouse, Source(spark, source_dir)).read()
-    return facts.join(calendar_keys(warehouse), "calendar_id").select(
+    return facts.join(F.broadcast(calendar_keys(warehouse)), "calendar_id").select(
         "full_date",
         "passenger_id",
         "time_of_day",

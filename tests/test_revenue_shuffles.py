@@ -83,3 +83,9 @@ def test_only_tickets_of_stored_months_are_compared_with_the_facts(spark, make_s
     job = catch_up.merge_late_revenue
     assert_matches_sql(job(spark, source), job, source)
     assert compared == [(1,), (2,), (3,)]
+
+
+def test_loaded_revenue_gets_its_dates_without_a_shuffle(spark, sales_dir, large_joins):
+    loaded = revenue.load_fact_revenue(spark, sales_dir)
+    assert shuffled_columns(loaded) == []
+    assert_matches_sql(loaded, revenue.load_fact_revenue, sales_dir)
