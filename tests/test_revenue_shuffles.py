@@ -89,3 +89,9 @@ def test_loaded_revenue_gets_its_dates_without_a_shuffle(spark, sales_dir, large
     loaded = revenue.load_fact_revenue(spark, sales_dir)
     assert shuffled_columns(loaded) == []
     assert_matches_sql(loaded, revenue.load_fact_revenue, sales_dir)
+
+
+def test_a_refresh_shuffles_no_members_or_priced_tickets(spark, sales_dir, large_joins, writes):
+    job = catch_up.refresh_warehouse
+    assert_matches_sql(job(spark, sales_dir), job, sales_dir)
+    assert n_shuffles(writes, "tax_id") == n_shuffles(writes, "passenger_id", "amount") == 0
