@@ -95,3 +95,9 @@ def test_a_refresh_shuffles_no_members_or_priced_tickets(spark, sales_dir, large
     job = catch_up.refresh_warehouse
     assert_matches_sql(job(spark, sales_dir), job, sales_dir)
     assert n_shuffles(writes, "tax_id") == n_shuffles(writes, "passenger_id", "amount") == 0
+
+
+def test_updates_shuffle_no_members_or_priced_tickets(spark, sales_dir, large_joins, writes):
+    job = rehearsals.rehearse_updates
+    assert_matches_sql(job(spark, sales_dir), job, sales_dir)
+    assert n_shuffles(writes, "tax_id") == n_shuffles(writes, "passenger_id", "amount") == 0
