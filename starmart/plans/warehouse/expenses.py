@@ -113,7 +113,7 @@ def add_expense_dimensions(warehouse: Store, source: Source) -> None:
 def with_booking_keys(expenses: DataFrame, warehouse: Store) -> DataFrame:
     """Adds the `calendar_id`, `time_of_day` and `month` under which each expense is stored."""
     keys = {"month": month_of("full_date"), "time_of_day": F.lit(NOON)}
-    return expenses.withColumns(keys).join(calendar_keys(warehouse), "full_date")
+    return expenses.withColumns(keys).join(F.broadcast(calendar_keys(warehouse)), "full_date")
 
 
 def add_expenses(warehouse: Store, expenses: DataFrame, order: Sequence[str] = PRECEDENCE) -> Table:
@@ -125,9 +125,10 @@ def add_expenses(warehouse: Store, expenses: DataFrame, order: Sequence[str] = P
     facts = warehouse.table(FACT_EXPENSE)
     quarantine = warehouse.quarantine.table(REJECTED_EXPENSE)
     with staged(expenses) as offered:
-        winners = first_per_key(offered.where("has_parent"), BOOKING, order)
-        candidates = with_booking_keys(winners, warehouse)
-        new = facts.absent(candidates, within=offered.select("full_date"))
+        candidates = with_booking_keys(offered.where("has_parent"), warehouse)
+        # Ranked by the stored form of their key, the winners meet the facts in the same shuffle.
+        winners = first_per_key(candidates, ["calendar_id", "employee_id", "vehicle_id"], order)
+        new = facts.absent(winners, within=offered.select("full_date"))
         orphans = offered.where("NOT has_parent").withColumn("reason", F.lit("unknown_parent"))
         run_together(
             warehouse.spark,

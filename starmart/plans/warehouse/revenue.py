@@ -16,6 +16,7 @@ from starmart.operators.keys import (
     IdSet,
     drop_rare_repeats,
     first_per_key,
+    split_matches,
     split_repeated_ids,
     summarize,
     union_all,
@@ -53,31 +54,56 @@ def priced_trips(trips: DataFrame, locations: DataFrame, events: DataFrame | Non
     With `events`, `event_id` is the lowest one at the destination on the day of departure. Places
     and events are looked up per trip, so the far larger ticket table is joined only once.
     """
+    routed = _routed(trips, locations)
+    priced = routed.drop("event_date")
+    if events is None:
+        return priced
+    return _with_event(_with_town(routed, locations), events).select(*priced.columns, "event_id")
+
+
+def _routed(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """`priced_trips` without events, and with the `event_date` by which these are looked up."""
     stops = IdSet(locations.select("location_id"))
-    trips = (
-        stops.flag(stops.flag(trips, "origin_id", "departs"), "destination_id", "arrives")
-        .withColumn("is_routed", F.col("departs") & F.col("arrives"))
-        .withColumnRenamed("fare", "amount")
+    flagged = stops.flag(stops.flag(trips, "origin_id", "departs"), "destination_id", "arrives")
+    return flagged.select(
+        "trip_id",
+        (F.col("departs") & F.col("arrives")).alias("is_routed"),
+        "origin_id",
+        "destination_id",
+        "vehicle_id",
+        F.col("fare").alias("amount"),
+        date_of("starts_at").alias("event_date"),
     )
-    from_trip = ["origin_id", "destination_id", "vehicle_id", "amount"]
-    if events is not None:
-        place = (F.min_by(name, "location_id").alias(name) for name in ("city", "state"))
-        places = summarize(locations, ["location_id"], *place)
-        first_events = summarize(events, OCCASION, F.min("event_id").alias("event_id"))
-        trips = (
-            trips.withColumn("event_date", date_of("starts_at"))
-            .join(places.toDF("destination_id", "city", "state"), "destination_id", "left")
-            .join(first_events, OCCASION, "left")
-        )
-        from_trip.append("event_id")
-    return trips.select("trip_id", "is_routed", *from_trip)
+
+
+def _with_town(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    place = (F.min_by(name, "location_id").alias(name) for name in ("city", "state"))
+    places = summarize(locations, ["location_id"], *place)
+    return trips.join(places.toDF("destination_id", "city", "state"), "destination_id", "left")
+
+
+def _with_event(trips: DataFrame, events: DataFrame) -> DataFrame:
+    first_events = summarize(events, OCCASION, F.min("event_id").alias("event_id"))
+    return trips.join(first_events, OCCASION, "left")
+
+
+def _with_stored_event(trips: DataFrame, warehouse: Store) -> DataFrame:
+    """Adds `event_id`. Only events on the trips' days, and trips that may meet one, are joined."""
+    days = F.broadcast(trips.select("event_date").distinct())
+    events = warehouse[DIM_EVENT].join(days, "event_date", "left_semi")
+    arrivals = _with_town(trips, warehouse[DIM_LOCATION])
+    uneventful, rest = split_matches(arrivals, events.select(OCCASION), events.count())
+    return union_all([uneventful, _with_event(rest, events)]).select(*trips.columns, "event_id")
+
+
+def _once_per_id(trips: DataFrame) -> DataFrame:
+    single, rest = split_repeated_ids(trips, "trip_id")
+    return single.unionByName(first_per_key(rest, ["trip_id"], ["trip_id"]))
 
 
 def bookable_trips(trips: DataFrame, locations: DataFrame, events: DataFrame | None) -> DataFrame:
     """What a fact keeps of `priced_trips`, once per trip, so that no ticket is booked twice."""
-    single, rest = split_repeated_ids(trips, "trip_id")
-    once = single.unionByName(first_per_key(rest, ["trip_id"], ["trip_id"]))
-    return priced_trips(once, locations, events).drop("vehicle_id")
+    return priced_trips(_once_per_id(trips), locations, events).drop("vehicle_id")
 
 
 def trips_to_book(warehouse: Store, trips: DataFrame) -> DataFrame:
@@ -87,8 +113,12 @@ def trips_to_book(warehouse: Store, trips: DataFrame) -> DataFrame:
 
 def sold_trips(source: Source) -> DataFrame:
     """The trips that the source has a ticket for."""
-    sold = IdSet(source[TICKET].select("trip_id"))
-    return sold.flag(source[TRIP], "trip_id", "is_sold").where("is_sold").drop("is_sold")
+    return _trips_of(source[TICKET], source[TRIP])
+
+
+def _trips_of(tickets: DataFrame, trips: DataFrame) -> DataFrame:
+    sold = IdSet(tickets.select("trip_id"))
+    return sold.flag(trips, "trip_id", "is_sold").where("is_sold").drop("is_sold")
 
 
 def _reason() -> Column:
@@ -196,8 +226,8 @@ def add_revenue(
     """
     if trips is None:
         is_partial = source.recorded_since or source.recorded_before
-        needed = trips_to_book(warehouse, sold_trips(source) if is_partial else source[TRIP])
-        with staged(needed) as trips:
+        needed = _once_per_id(sold_trips(source) if is_partial else source[TRIP])
+        with staged(_routed(needed, warehouse[DIM_LOCATION]).drop("vehicle_id")) as trips:
             return add_revenue(warehouse, source, order, trips)
 
     facts, tickets = warehouse.table(FACT_REVENUE), source[TICKET]
@@ -229,7 +259,12 @@ def _bare(tickets: DataFrame) -> DataFrame:
 
 
 def _store_facts(warehouse: Store, new: DataFrame, trips: DataFrame, outline: DataFrame) -> None:
-    """One shuffle takes each of the `new` tickets both to its trip and to its month's file."""
+    """One shuffle takes each of the `new` tickets both to its trip and to its month's file.
+
+    Unless the `trips` come with their events, these are looked up for the trips in `outline` alone.
+    """
+    if "event_id" not in trips.columns:
+        trips = _with_stored_event(_trips_of(outline, trips), warehouse)
     with joined_by_month(new, trips, "trip_id", outline, ROWS_PER_FILE) as priced:
         facts = with_fact_keys(_with_payment_method(priced), warehouse)
         warehouse.table(FACT_REVENUE).append_gathered(facts)

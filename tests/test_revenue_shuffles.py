@@ -5,6 +5,8 @@ from functools import partial
 import pytest
 
 from starmart.plans.warehouse import build, catch_up, exports, rehearsals, revenue
+from starmart.schema.star import FACT_REVENUE
+from starmart.sources.store import Store
 from starmart.streaming import facts
 from tests.support import assert_matches_sql, ids, records, rows, shuffled_columns
 
@@ -101,3 +103,38 @@ def test_updates_shuffle_no_members_or_priced_tickets(spark, sales_dir, large_jo
     job = rehearsals.rehearse_updates
     assert_matches_sql(job(spark, sales_dir), job, sales_dir)
     assert n_shuffles(writes, "tax_id") == n_shuffles(writes, "passenger_id", "amount") == 0
+
+
+def test_a_refresh_joins_only_new_sales_that_may_meet_an_event(
+    spark, make_source, monkeypatch, tmp_path
+):
+    days = {1: "2024-03-02", 2: "2024-12-30", 3: "2025-03-02", 4: "2025-03-03"}
+    source = make_source(
+        passenger=ids("passenger_id", 1),
+        address=ids("address_id", 1),
+        trip=[{"trip_id": n, "fare": f"{n}.00", "starts_at": day} for n, day in days.items()],
+        event_feed=[{"line_no": n, "event_date": days[min(n, 3)]} for n in days],
+        ticket=[
+            *({"trip_id": n, "paid_at": day, "recorded_on": day} for n, day in days.items()),
+            {"trip_id": 2, "paid_at": "2024-12-29", "recorded_on": "2025-01-05"},
+        ],
+    )
+    joined, join = [], revenue._with_event
+
+    def note_and_join(trips, events):
+        joined.append((rows(trips, "trip_id"), events.count()))
+        return join(trips, events)
+
+    monkeypatch.setattr(revenue, "_with_event", note_and_join)
+    catch_up.refresh_warehouse(spark, source, tmp_path)
+    stored = rows(Store.at(spark, tmp_path)[FACT_REVENUE], "amount", "event_id")
+    assert stored == [(1, 1), (2, 2), (2, 2), (3, 3), (4, None)]
+    assert joined == [([(1,), (2,)], 2), ([(2,), (3,)], 3)]
+
+
+def test_one_shuffle_both_compares_and_ranks_expenses(spark, awkward_dir, large_joins, writes):
+    job = catch_up.merge_late_expenses
+    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+    loads = [write for write in writes if {"calendar_id", "expense_type"} <= set(write.columns)]
+    # The other shuffle gathers the new facts by month.
+    assert [n_shuffles([load], "description") for load in loads] == [2, 2]
