@@ -12,6 +12,7 @@ from starmart.operators.keys import (
     MAX_SET_WORDS,
     id_place,
     probably_among,
+    scarcer_keys,
     split_repeated_ids,
     split_repeats,
     union_all,
@@ -166,11 +167,21 @@ def insert_violations(spec: TableSpec, new_rows: DataFrame, stored: DataFrame) -
 
 
 def taken_keys(spec: TableSpec, new_rows: DataFrame, stored: DataFrame) -> Faults:
-    """The new rows that have a stored key. Only stored rows that may clash are shuffled."""
+    """The new rows that have a stored key. Only stored rows that may clash are shuffled.
+
+    Most days are nearly all new or nearly all stored. So a key that holds the day is filtered by
+    the scarcer side of each day, which keeps the filter small and spares the new rows too.
+    """
     n_new = new_rows.count()
     for key in (list(spec.primary_key), *([column] for column in spec.unique)):
-        rivals = probably_among(stored.select(key), new_rows.select(key), n_new)
-        clashes = new_rows.join(rivals.distinct(), key, "left_semi")
+        new, old = new_rows.select(key), stored.select(key)
+        if spec.day_key in key:
+            scarce = scarcer_keys(new, old, spec.day_key)
+            n_scarce = scarce.count()
+            new, rivals = (probably_among(side, scarce, n_scarce) for side in (new, old))
+        else:
+            rivals = probably_among(old, new, n_new)
+        clashes = new.join(rivals.distinct(), key, "left_semi")
         yield _labelled(clashes, spec, f"already stored {', '.join(key)}")
 
 

@@ -177,6 +177,16 @@ def without_keys(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     return unmatched.unionByName(rest.join(keys, keys.columns, "left_anti"))
 
 
+def scarcer_keys(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
+    """Per value of `group`, the keys of the side that has fewer. Every shared key is among them.
+
+    `group` is a column of the key with few values, such as its day. No key is shuffled.
+    """
+    both = union_all([left.withColumn("_side", F.lit(1)), right.withColumn("_side", F.lit(-1))])
+    scarcer = both.groupBy(group).agg(F.when(F.sum("_side") > 0, -1).otherwise(1).alias("_side"))
+    return both.join(F.broadcast(scarcer), [group, "_side"], "left_semi").select(left.columns)
+
+
 def _split(
     rows: DataFrame, bloom: DataFrame, word: Column, bits: Column
 ) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from starmart.operators.keys import (
     IdSet,
     drop_rare_repeats,
     first_per_key,
+    probably_among,
     split_matches,
     split_repeated_ids,
     summarize,
@@ -38,7 +39,7 @@ from starmart.schema.star import DIM_EVENT, DIM_LOCATION, DIM_PASSENGER, FACT_RE
 from starmart.schema.table import ID, REASON
 from starmart.sources.raw import Source
 from starmart.sources.store import Store
-from starmart.sources.tables import ROWS_PER_FILE, Table, possible_rivals, rows_per_month
+from starmart.sources.tables import ROWS_PER_FILE, Table, rows_per_month
 
 PURCHASE = ("passenger_id", "paid_at")
 
@@ -272,10 +273,26 @@ def _store_facts(warehouse: Store, new: DataFrame, trips: DataFrame, outline: Da
 
 def _not_booked(sound: DataFrame, tickets: DataFrame, warehouse: Store) -> DataFrame:
     """Those of the `sound` ones among `tickets` whose purchase is not stored in its month."""
-    sizes = rows_per_month(tickets.select("paid_at"))
-    stored = with_paid_at(warehouse.table(FACT_REVENUE).scan(list(sizes)), warehouse)
-    rivals = possible_rivals(stored, tickets.select(*PURCHASE), sum(sizes.values()))
-    return sound.join(rivals, list(PURCHASE), "left_anti")
+    return sound.join(_stored_rivals(tickets, warehouse), list(PURCHASE), "left_anti")
+
+
+def _stored_rivals(tickets: DataFrame, warehouse: Store) -> DataFrame:
+    """The stored purchases that have to be joined with `tickets`.
+
+    An update brings its own months whole and a few late tickets for earlier ones. So whether a
+    filter pays, as in `possible_rivals`, is decided month by month.
+    """
+    n_offered = rows_per_month(tickets.select("paid_at"))
+    facts = warehouse.table(FACT_REVENUE).scan(list(n_offered))
+    n_stored = rows_per_month(facts.select("month"))
+    sparse = {month: n for month, n in n_offered.items() if 2 * n < n_stored.get(month, 0)}
+    stored = with_paid_at(facts, warehouse)
+    if not sparse:
+        return stored
+    is_sparse = F.col("month").isin(list(sparse))
+    late = tickets.where(in_months("paid_at", sparse)).select(*PURCHASE)
+    filtered = probably_among(stored.where(is_sparse), late, sum(sparse.values()))
+    return stored.where(~is_sparse).unionByName(filtered)
 
 
 def load_revenue(warehouse: Store, source: Source) -> Table:

@@ -100,6 +100,7 @@ FACT_REVENUE = TableSpec(
         Field("event_id", ID, required=False, parent="dim_event"),
     ),
     by_month=True,
+    day_key="calendar_id",
 )
 
 FACT_EXPENSE = TableSpec(
@@ -115,6 +116,7 @@ FACT_EXPENSE = TableSpec(
         Field("time_of_day", TEXT),
     ),
     by_month=True,
+    day_key="calendar_id",
 )
 
 DIMENSIONS = (

@@ -25,12 +25,16 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and primary key. `by_month` stores it in one folder per month."""
+    """A table's columns and primary key. `by_month` stores it in one folder per month.
+
+    `day_key` names the column of the primary key that stands for a day, if there is one.
+    """
 
     name: str
     primary_key: tuple[str, ...]
     fields: tuple[Field, ...]
     by_month: bool = False
+    day_key: str | None = None
 
     @property
     def columns(self) -> list[str]:
