@@ -17,6 +17,7 @@ from starmart.plans.warehouse.revenue import (
     PURCHASE,
     add_revenue_dimensions,
     bookable_trips,
+    ticket_parents,
     with_fact_keys,
     with_paid_at,
     with_reason,
@@ -138,7 +139,7 @@ def _changed_revenue(warehouse: Store, source: Source) -> DataFrame:
     values = F.struct("origin_id", "destination_id", "amount", "event_id")
     old = with_paid_at(warehouse[FACT_REVENUE], warehouse).select(*PURCHASE, values.alias("old"))
     with staged(priced) as trips:
-        screened = with_reason(source[TICKET], trips, warehouse[DIM_PASSENGER])
+        screened = with_reason(source[TICKET], ticket_parents(trips, warehouse[DIM_PASSENGER]))
         sound = screened.where("reason IS NULL AND paid_at IS NOT NULL")
         # One shuffle by purchase both settles the clashes and finds the stored fact.
         winners = sound.groupBy(*PURCHASE).agg(F.min("trip_id").alias("trip_id"))

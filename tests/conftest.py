@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmart.runtime.session import create_session
 from tests import awkward
-from tests.support import shuffled_columns, write_tables
+from tests.support import ids, records, shuffled_columns, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -108,3 +108,32 @@ def sales_dir(make_source):
             {"trip_id": 2, "paid_at": "2024-03-01 08:10", "recorded_on": "2025-12-05"},
         ],
     )
+
+
+@pytest.fixture
+def odd_sales_dir(make_source):
+    """Tickets with nulls, copies and a clash, and a trip that is listed twice."""
+    return make_source(
+        passenger=ids("passenger_id", 1),
+        address=ids("address_id", 1),
+        trip=records(
+            "trip_id fare origin_id",
+            (1, "1.00", 1),
+            (2, "2.00", 1),
+            (2, "2.00", 1),
+            (3, "3.00", None),
+            (4, "4.00", 1),
+            (5, "5.00", 1),
+            (None, "6.00", 1),
+        ),
+        ticket=records(
+            "passenger_id trip_id paid_at recorded_on",
+            *2 * [(1, 2, "2024-03-01 08:00", "2024-03-01")],
+            (1, 1, "2024-03-01 08:00", "2025-02-01"),
+            *2 * [(1, 4, "2025-02-01 08:00", "2025-02-01")],
+            (1, 5, None, "2025-02-01"),
+            (1, 3, "2024-03-01 09:00", "2024-03-01"),
+            (1, None, "2025-02-01 09:00", "2025-02-01"),
+            (None, 1, "2025-02-01 10:00", "2025-02-01"),
+        ),
+    )

@@ -14,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starmart.crosscheck import sql_for
+from starmart.plans.warehouse.revenue import REJECTED_TICKET
 from starmart.schema import raw
+from starmart.schema.star import FACT_REVENUE
 from starmart.schema.table import DATE, ID, MONEY, TEXT, TIMESTAMP
 from starmart.sources.card_parser import CARD_CLASSES
 
@@ -114,6 +116,16 @@ def assert_matches_sql(result, job, folder):
     assert Counter(_tuples(result.toArrow())) == Counter(_tuples(expected))
 
 
+def assert_odd_sales_are_booked(warehouse):
+    """What loads in the order of recording make of the tickets in `odd_sales_dir`."""
+    assert texts(warehouse[FACT_REVENUE], "passenger_id", "amount") == ["1 | 2.00", "1 | 4.00"]
+    assert rows(warehouse.quarantine[REJECTED_TICKET], "passenger_id", "trip_id", "reason") == [
+        (None, 1, "unknown_passenger"),
+        (1, None, "unknown_trip"),
+        (1, 3, "unknown_address"),
+    ]
+
+
 def shuffled_columns(frame):
     """The names of the columns that each shuffle in the plan of `frame` carries."""
     with redirect_stdout(io.StringIO()) as plan:
@@ -122,6 +134,17 @@ def shuffled_columns(frame):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def counting(frame, n_read):
+    """`frame`, adding to the accumulator `n_read` each row that a job reads from it."""
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)
+
+
 def visible_files(folder):
     """The data files that a reader of `folder` would see, with their contents."""
     return {
