stream_fact_revenue: read batches and parent ids once

Symptom: Every step of a load decoded the whole micro-batch again, and every batch gathered the same trip and passenger ids anew.
Evidence: At 6M tickets in three batches it read 106.2M rows in 131 scans and 204 stages; each batch was decoded six to nine times.
Fix: The parent ids are gathered once per run. A batch is kept on executor disk until it is booked or fails, and its filter of repeated purchases is built once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2064 -> 1756 s, shuffle 2.83 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 10.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 12013 -> 7005 s, shuffle 31.33 -> 18.61 GB, spill 0.00 -> 0.00 GB, read 59.61 -> 69.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 2281 -> 1659 s, shuffle 2.74 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 10.72 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 344 -> 340 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
-from starmart.runtime.scratch import materialize_and_count, release
+from starmart.runtime.scratch import materialize, materialize_and_count, release
 
 # The most 64-bit words in a Bloom filter, which bounds the size of its broadcast.
 MAX_FILTER_WORDS = 1 << 22
@@ -51,17 +51,24 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(*winners).select(*rows.columns)
 
 
-def split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_repeats(
+    rows: DataFrame, key: Sequence[str], is_cached: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Rows whose `key` surely occurs once, and the rest, which has all rows of each of its keys.
 
     Only a short hash of each key is shuffled. The hashes that repeat go into a Bloom filter of
     bounded size, so many repeats make the rest larger and lose nothing. `rows` is computed once
     for the filter and once per part, and should be cheap to read. Without repeats, the rest takes
     no read.
+
+    Pass `is_cached` if `rows` come from a cache. Spark reuses no shuffle of such rows and would
+    build the filter once per part, so it is then kept in the working space.
     """
     digest = F.shiftrightunsigned(F.xxhash64(*key), 64 - _DIGEST_BITS)
     repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
     bloom = _fold(repeated, *_bloom_place(F.xxhash64("digest"), MAX_SET_WORDS))
+    if is_cached:
+        bloom = materialize(bloom)
     return _split(rows, bloom, *_bloom_place(F.xxhash64(digest), MAX_SET_WORDS))
 
 
@@ -78,16 +85,21 @@ def split_repeated_ids(rows: DataFrame, column: str) -> tuple[DataFrame, DataFra
 
 
 def drop_rare_repeats(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    stored: DataFrame | None = None,
+    is_cached: bool = False,
 ) -> DataFrame:
     """`first_per_key` for a key that seldom repeats, less the keys in `stored`.
 
-    Rows without a rival are not shuffled.
+    Rows without a rival are not shuffled. `is_cached` is as in `split_repeats`.
     """
     if stored is None:
-        single, rest = split_repeats(rows, key)
+        single, rest = split_repeats(rows, key, is_cached)
     else:
-        parts = split_repeats(union_all([rows, stored.selectExpr(*key, "true AS _stored")]), key)
+        both = union_all([rows, stored.selectExpr(*key, "true AS _stored")])
+        parts = split_repeats(both, key, is_cached)
         single, rest = (part.where("_stored IS NULL").drop("_stored") for part in parts)
         rest = rest.join(parts[1].where("_stored").select(*key), list(key), "left_anti")
     return single.unionByName(first_per_key(rest, key, order))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,7 +255,8 @@ def add_revenue(
         # Only a ticket of a month that has facts can be stored already.
         stored_months = facts.months_added_after(0)
         is_late = in_months("paid_at", stored_months)
-        new = _bare(drop_rare_repeats(sound.where(~is_late), PURCHASE, order))
+        is_cached = tickets.storageLevel != StorageLevel.NONE
+        new = _bare(drop_rare_repeats(sound.where(~is_late), PURCHASE, order, is_cached=is_cached))
         outline = _bare(tickets.where(~is_late))
         if stored_months:
             unbooked = _not_booked(sound.where(is_late), tickets.where(is_late), warehouse)

@@ -6,6 +6,7 @@ nothing and a stream can take over a warehouse that was built in batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.warehouse.dimensions import add_dates, calendar_keys
@@ -21,13 +22,14 @@ from starmart.plans.warehouse.revenue import (
     PURCHASE,
     add_revenue,
     add_revenue_dimensions,
+    ticket_parents,
     trips_to_book,
     with_event_name,
     with_paid_at,
 )
 from starmart.runtime.scratch import staged
 from starmart.schema.raw import MAINTENANCE, PAYROLL, TICKET, TRIP
-from starmart.schema.star import DIM_CALENDAR, FACT_EXPENSE, FACT_REVENUE
+from starmart.schema.star import DIM_CALENDAR, DIM_PASSENGER, FACT_EXPENSE, FACT_REVENUE
 from starmart.sources.raw import Source
 from starmart.sources.store import Store
 from starmart.streaming.inbox import BATCH_BYTES, Batch, Stream
@@ -48,10 +50,17 @@ def stream_fact_revenue(
 
     def book(batch: Batch) -> None:
         arrived = source.replacing(TICKET, batch[TICKET])
-        add_dates(warehouse, arrived, [TICKET])
-        add_revenue(warehouse, arrived, FIRST_RECORDED, trips)
+        # Spark pushes no filter or choice of columns into a micro-batch, so every step of the load
+        # would decode all of it again. The copy is one batch large and takes no memory from tasks.
+        tickets = arrived[TICKET].persist(StorageLevel.DISK_ONLY)
+        try:
+            add_dates(warehouse, arrived, [TICKET])
+            add_revenue(warehouse, arrived, FIRST_RECORDED, trips, parents)
+        finally:
+            tickets.unpersist()
 
     with staged(trips_to_book(warehouse, source[TRIP])) as trips:
+        parents = ticket_parents(trips, warehouse[DIM_PASSENGER])
         Stream("revenue", [TICKET], warehouse, batch_bytes).run(book, source, inbox_dir)
     labelled = with_event_name(with_paid_at(facts.read(), warehouse), warehouse)
     return labelled.select(*PURCHASE, "origin_id", "destination_id", "amount", "event_name")
